@@ -1,0 +1,106 @@
+"""Run batch operators over a stream, in event-time order.
+
+Spark's state store holds each event until the watermark has passed it. That state is keyed by the
+whole event, so a busy user or order is spread over the cluster like any other rows; per-key state
+would send all of them through one task. What is released is final, and goes to the same operators
+that serve stored tables, together with the little that the step before carried over.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.time import MILLISECOND, floor_to, micros
+from footfall.sinks import BatchTable
+from footfall.streaming.job import END_OF_TIME, Job, with_watermark
+
+
+@dataclass(frozen=True)
+class Step:
+    """One advance of the watermark, from `previous` to `watermark` in microseconds since 1970.
+
+    `counted` has the events with a time in `[previous, watermark)`, equal ones folded into `cnt`.
+    `carried` is what the step before passed to its `carry`.
+    """
+
+    batch: int
+    previous: int
+    watermark: int
+    counted: DataFrame
+    carried: DataFrame | None
+    carry: Callable[[DataFrame], None]
+
+    @property
+    def events(self) -> DataFrame:
+        """The released events, one row each."""
+        copies = F.explode(F.sequence(F.lit(1), "cnt")).alias("copy")
+        return self.counted.select("*", copies).drop("cnt", "copy")
+
+    def with_carried(self, rows: DataFrame) -> DataFrame:
+        """Add the carried rows to new ones."""
+        return rows if self.carried is None else rows.unionByName(self.carried)
+
+    def passes(self, time: Column | str) -> Column:
+        """This is the one step in which the watermark passes `time`."""
+        return F.unix_micros(time).between(self.previous, self.watermark - 1)
+
+    def within(self, reach: timedelta, time: Column | str = "ts") -> Column:
+        """`time` is at most `reach` behind the watermark."""
+        return F.unix_micros(time) >= self.watermark - micros(reach)
+
+
+def process_in_order(
+    job: Job,
+    events: DataFrame,
+    delay: timedelta,
+    keep: Column,
+    handle: Callable[[Step], None],
+    carry_schema: str | None = None,
+) -> None:
+    """Hand the events that meet `keep` to `handle`, step by step as the watermark advances.
+
+    With a `carry_schema`, every step must `carry` rows to the next, and they are stored with the
+    checkpoint. A step that is repeated after a crash sees exactly what it saw the first time.
+    Events that arrive more than `delay` behind the newest may be dropped.
+    """
+    carries = BatchTable(job.state_folder("carried"), carry_schema) if carry_schema else None
+
+    def on_release(released: DataFrame, batch: int) -> None:
+        watermark = released.agg(F.max(F.unix_micros("due"))).first()[0]
+        counted = released.where(F.col("event").isNotNull()).select("event.*", "cnt")
+        previous, carried = -END_OF_TIME, None
+        if carries and (earlier := carries.batches(before=watermark)):
+            previous = earlier[-1]
+            carried = carries.read_batch(previous)
+
+        def carry(rows: DataFrame) -> None:
+            if watermark < END_OF_TIME - micros(delay):
+                carries.append(rows, watermark)
+                carries.forget(before=previous)
+
+        handle(Step(batch, previous, watermark, counted, carried, carry))
+
+    job.for_each_batch("in_order", _held_until_due(job, events, delay, keep), on_release)
+
+
+def _held_until_due(job: Job, events: DataFrame, delay: timedelta, keep: Column) -> DataFrame:
+    """Stream `(due, event, cnt)`, each row once the watermark has reached `due`.
+
+    Every input row also leaves a tick, a row without an event, at the watermark that it implies.
+    The newest tick is released exactly when the watermark moves, so a batch tells how far time has
+    come, and deadlines pass even for keys that stay quiet.
+    """
+    wrapped = events.where(F.col("ts").isNotNull()).select(
+        "ts", F.when(keep, F.struct(*events.columns)).alias("event")
+    )
+    due = F.unix_micros("ts") + 1
+    tick = floor_to(due, micros(MILLISECOND)) - micros(delay)
+    both = F.stack(
+        F.lit(2), F.timestamp_micros(due), F.col("event"), F.timestamp_micros(tick), F.lit(None)
+    )
+    timed = job.with_end_marker(wrapped).select(both.alias("due", "event"))
+    held = with_watermark(timed, "due", delay).groupBy("due", "event")
+    return held.agg(F.count("*").alias("cnt"))
