@@ -142,7 +142,7 @@ WHERE epoch_us(ts) BETWEEN 0 AND 9999999999999999
 
 def behavior_merge_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream behaviour, with its redeliveries, into a table that holds each record once."""
-    job = replay(spark, data_dir, jobs.merge_once, Feed("behavior_log"), widen_delay=False)
+    job = replay(spark, data_dir, jobs.merge_once, Feed("behavior_log"), loads=3, widen_delay=False)
     return job.read("records")
 
 

@@ -218,7 +218,8 @@ ITEM_VIEW_COUNTS_FROM_LINES_SQL = f"SELECT * FROM {_counts_sql(sql.BEHAVIOR_LINE
 def stream_item_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream typed behaviour with the true three-second delay, so late views miss closed windows."""
     feed = Feed("behavior_log")
-    return replay(spark, data_dir, jobs.item_view_counts, feed, widen_delay=False).read("counts")
+    job = replay(spark, data_dir, jobs.item_view_counts, feed, loads=4, widen_delay=False)
+    return job.read("counts")
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

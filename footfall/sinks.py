@@ -19,6 +19,7 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: str):
         self._fields = StructType.fromDDL(schema)
         self.columns = self._fields.names
+        self.path = folder.path
         self._folder = folder.create()
         self._schema = schema
         self._written_here: dict[int, OwnFolder] = {}
@@ -44,12 +45,12 @@ class BatchTable:
     def read_batch(self, batch: int) -> DataFrame:
         """Read one stored batch."""
         reader = self._folder.spark.read.schema(self._schema)
-        return reader.parquet(f"{self._folder.path}/batch={batch}")
+        return reader.parquet(f"{self.path}/batch={batch}")
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         """Like `read`, with the column `batch`."""
         reader = self._folder.spark.read.schema(f"{self._schema}, batch bigint")
-        rows = reader.parquet(self._folder.path)
+        rows = reader.parquet(self.path)
         return rows if before is None else rows.where(F.col("batch") < before)
 
     def forget(self, before: int) -> None:

@@ -6,7 +6,7 @@ ignored. A table of lines has the columns `seq` and `line`.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,14 @@ class LineFormat:
 
     def records(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Replace good lines by their fields. With `strict`, a bad line fails the query."""
-        good = F.col("reason").isNull()
-        if strict:
-            complaint = F.format_string("bad line (%s) at %s: %s", "reason", "seq", "line")
-            good = F.when(good, True).otherwise(F.raise_error(complaint))
-        return self._checked(lines).where(good).drop("line", "reason")
+        checked, good = self._checked(lines), F.col("reason").isNull()
+        kept = [name for name in checked.columns if name not in ("line", "reason")]
+        if not strict:
+            return checked.where(good).select(*kept)
+        # As a filter, the check could be reordered behind others that drop the bad line unseen.
+        complaint = F.format_string("bad line (%s) at %s: %s", "reason", "seq", "line")
+        record = F.when(good, F.array(F.struct(*kept))).otherwise(F.raise_error(complaint))
+        return checked.select(F.inline(record))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """List the bad lines, unchanged, each with the first `reason` that applies to it.
@@ -55,19 +58,28 @@ class LineFormat:
         return bad.select("seq", "line", "reason")
 
     def _checked(self, lines: DataFrame) -> DataFrame:
-        needed = max(field.position for field in self.fields) + 1
-        split = lines.withColumn("parts", F.split("line", self.separator, needed + 1))
+        split = lines.withColumn("parts", F.split("line", self.separator, self._needed + 1))
+        parsed = split.select(*lines.columns, self._record)
+        return parsed.withColumn("reason", self._reason).drop("found")
+
+    @property
+    def _needed(self) -> int:
+        return max(field.position for field in self.fields) + 1
+
+    @cached_property
+    def _record(self) -> Column:
         values = [f.read(F.get("parts", f.position)).alias(f.name) for f in self.fields]
         # A generator keeps later filters from each getting their own copy of the parsing.
-        record = F.inline(F.array(F.struct(F.size("parts").alias("found"), *values)))
+        return F.inline(F.array(F.struct(F.size("parts").alias("found"), *values)))
 
+    @cached_property
+    def _reason(self) -> Column:
         reason = F.when(non_empty(F.col("line")).isNull(), "empty")
-        reason = reason.when(F.col("found") < needed, "short")
+        reason = reason.when(F.col("found") < self._needed, "short")
         for field in self.fields:
             if field.required and field.name != "ts":
                 reason = reason.when(F.col(field.name).isNull(), "bad_field")
-        reason = reason.when(F.col("ts").isNull(), "bad_time")
-        return split.select(*lines.columns, record).withColumn("reason", reason).drop("found")
+        return reason.when(F.col("ts").isNull(), "bad_time")
 
 
 BEHAVIOR = LineFormat(
@@ -113,6 +125,7 @@ ORDERS = LineFormat(
 )
 
 
+@cache
 def access_log(zone: str) -> LineFormat:
     """Describe a web access log whose times are on the clock of `zone`.
 

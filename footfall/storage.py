@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class Folder:
@@ -85,16 +85,29 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` by writing them to shared storage, which outlives executors."""
-    path = work_folder(rows.sparkSession, "table").path
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, work_folder(rows.sparkSession, "table"))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and compute aggregates over the rows in the same pass."""
-    observation = Observation()
+    """Like `materialize`, and also give the values of some aggregates over the stored rows."""
+    stored = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return stored, stored.agg(*named).first().asDict()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of the block; the table is removed afterwards."""
+    folder = work_folder(rows.sparkSession, "stage")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -26,6 +26,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -83,9 +84,11 @@ class Job:
         mode: str = "append",
     ) -> None:
         """Call `handle(rows, batch)` for each micro-batch with rows; a crash may repeat a call."""
+        adaptive = self.spark.conf.get(_ADAPTIVE_SETTING)
 
         def on_batch(rows: DataFrame, batch: int) -> None:
-            with cached(rows):
+            # A stream turns adaptive execution off, but what `handle` runs are plain batch queries.
+            with settings(rows.sparkSession, {_ADAPTIVE_SETTING: adaptive}), cached(rows):
                 # Counting also makes every partition commit its state, whatever `handle` reads.
                 if rows.count():
                     handle(rows, batch)

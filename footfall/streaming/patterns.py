@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import filled
 from footfall.functions.time import shifted
 from footfall.operators.episodes import episodes
-from footfall.storage import cached
+from footfall.storage import staged
 from footfall.streaming.job import Job
 from footfall.streaming.ordering import Step, process_in_order
 
@@ -61,7 +61,7 @@ def follow_episodes(
     def handle(step: Step) -> None:
         known = step.with_carried(step.events)
         found = episodes(known, keys, opens, closes, horizon)
-        with cached(found.where(step.passes(shifted("first_ts", horizon)))) as ended:
+        with staged(found.where(step.passes(shifted("first_ts", horizon)))) as ended:
             emit(ended, step.batch)
             reaching = ended.where(step.within(horizon, "last_ts"))
             step.carry(_without_members(known.where(step.within(horizon)), reaching, keys))

@@ -1,11 +1,11 @@
 """Run a streaming job over stored feeds, to backfill its outputs or to try it on history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import SECOND
@@ -17,8 +17,6 @@ from footfall.sources.topics import Topic
 from footfall.storage import Folder, work_folder
 from footfall.streaming.job import Job
 
-LOADS = 3
-
 _ROWS_PER_PARTITION = 2_000_000
 
 
@@ -57,12 +55,37 @@ class TopicFeed(Feed):
         return Topic(inbox.path, self.name).stream_lines(inbox.spark)
 
 
+@dataclass(frozen=True)
+class _Loads:
+    """A feed's table, and one range of `seq` per load."""
+
+    feed: Feed
+    table: DataFrame
+    size: int
+    ranges: list[Column]
+
+    @classmethod
+    def of(cls, feed: Feed, table: DataFrame, loads: int) -> "_Loads":
+        shares = [number / loads for number in range(1, loads + 1)]
+        size, quantiles = table.agg(F.count("*"), F.percentile_approx("seq", shares, 100)).first()
+        cuts = (quantiles or [0] * loads)[:-1]
+        above = [F.lit(True), *(F.col("seq") > cut for cut in cuts)]
+        up_to = [*(F.col("seq") <= cut for cut in cuts), F.lit(True)]
+        return cls(feed, table, size, [low & high for low, high in zip(above, up_to)])
+
+    def times(self) -> DataFrame:
+        line_format = LINE_FORMATS.get(self.feed.name)
+        events = line_format.records(self.table) if line_format else self.table
+        load = F.coalesce(*[F.when(inside, number) for number, inside in enumerate(self.ranges)])
+        return events.select(load.alias("load"), F.unix_seconds("ts").alias("second")).dropna()
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
     build: Callable[..., Job],
     *feeds: Feed,
-    loads: int = LOADS,
+    loads: int = 2,
     widen_delay: bool = True,
     **options,
 ) -> Job:
@@ -72,53 +95,36 @@ def replay(
     and resumes from its checkpoint. With `widen_delay` its `delay` is set just long enough for the
     disorder between the loads, so that no row is late.
     """
-    tables = [read_table(spark, data_dir, feed.name) for feed in feeds]
-    sizes, parts = zip(*(_cut(table, loads) for table in tables))
+    inputs = [_Loads.of(feed, read_table(spark, data_dir, feed.name), loads) for feed in feeds]
     if widen_delay:
-        options["delay"] = _disorder(dict(zip(feeds, parts))) + SECOND
+        options["delay"] = _disorder(inputs) + SECOND
 
     # The checkpoint fixes the number of state partitions, so size it for these feeds.
-    partitions = max(spark.sparkContext.defaultParallelism, sum(sizes) // _ROWS_PER_PARTITION)
+    needed = sum(cut.size for cut in inputs) // _ROWS_PER_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, needed)
     sizing = unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     home, inbox = work_folder(spark, "job"), work_folder(spark, "inbox")
     try:
         for feed in feeds:
             (inbox / feed.name).create()
         streams = [feed.stream(inbox) for feed in feeds]
-        job = build(*streams, (home / "output").path, (home / "checkpoint").path, **options)
+        job = build(*streams, f"{home.path}/output", f"{home.path}/checkpoint", **options)
         with settings(spark, sizing):
-            for number, load in enumerate(zip(*parts), start=1):
-                for feed, rows in zip(feeds, load):
-                    feed.deliver(rows, inbox)
-                if number < loads:
+            for load in range(loads):
+                if load:
                     job.catch_up(flush=False)
+                for cut in inputs:
+                    cut.feed.deliver(cut.table.where(cut.ranges[load]), inbox)
             job.finish(throttled=False)
     finally:
         inbox.remove()
     return job
 
 
-def _cut(table: DataFrame, loads: int) -> tuple[int, list[DataFrame]]:
-    """Count a table's rows, and cut it at quantiles of `seq`."""
-    shares = [number / loads for number in range(1, loads + 1)]
-    size, quantiles = table.agg(F.count("*"), F.percentile_approx("seq", shares, 100)).first()
-    cuts = (quantiles or [0] * loads)[:-1]
-    above = [F.lit(True), *(F.col("seq") > cut for cut in cuts)]
-    up_to = [*(F.col("seq") <= cut for cut in cuts), F.lit(True)]
-    return size, [table.where(low & high) for low, high in zip(above, up_to)]
-
-
-def _disorder(parts: dict[Feed, list[DataFrame]]) -> timedelta:
+def _disorder(inputs: Sequence[_Loads]) -> timedelta:
     """Bound how far an event lies behind the newest event of an earlier load."""
-    times = [
-        (LINE_FORMATS[feed.name].records(rows) if feed.name in LINE_FORMATS else rows).select(
-            F.lit(number).alias("load"), F.unix_seconds("ts").alias("second")
-        )
-        for feed, loads in parts.items()
-        for number, rows in enumerate(loads)
-    ]
-    timed = reduce(DataFrame.union, times).where(F.col("second").isNotNull())
-    spans = sorted(timed.groupBy("load").agg(F.min("second"), F.max("second")).collect())
+    times = reduce(DataFrame.union, [cut.times() for cut in inputs])
+    spans = sorted(times.groupBy("load").agg(F.min("second"), F.max("second")).collect())
     lags = [
         newest + 1 - oldest
         for position, (_, oldest, _) in enumerate(spans)
