@@ -34,6 +34,7 @@ def lateness(feeds: Mapping[str, tuple[DataFrame, timedelta]]) -> DataFrame:
         for name, (events, delay) in feeds.items()
     ]
     rows = reduce(DataFrame.union, arrivals)
+    # Folding redelivered rows leaves each `seq` once, however often a record came.
     records = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     lag = elapsed("ts", "newest")
 

@@ -39,6 +39,9 @@ BEHAVIOR_DELAY = 3 * SECOND
 # The captions of the item leaderboard: window end time, item id and item popularity.
 ITEM_LABELS = Labels("窗口结束时间", "商品ID", "商品热度")
 
+# So many tasks merge the sketches of all input tasks, before one merges theirs.
+_SKETCH_MERGERS = 512
+
 
 def item_views(behavior: DataFrame) -> DataFrame:
     """Keep the views that have an item and a time."""
@@ -206,9 +209,19 @@ def heavy_hitters(behavior: DataFrame, one_in: int = 1000) -> DataFrame:
     of the threshold, so every heavy item is among them, and only they are then counted.
     """
     views = behavior.where(is_view() & filled("item_id")).select("item_id")
-    sketch = F.call_function("approx_top_k", "item_id", F.lit(2 * one_in), F.lit(10 * one_in))
-    summary = views.agg(sketch.alias("frequent"), F.count("*").alias("total_views"))
-    candidates = summary.select(F.explode("frequent.item").alias("item_id"), "total_views")
+    counters = F.lit(10 * one_in)
+    partial = F.call_function("approx_top_k_accumulate", "item_id", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
+    candidates = (
+        views.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(partial.alias("sketch"), F.count("*").alias("views"))
+        # One group instead of none, as Spark cannot merge the sketches of an empty table.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("views").alias("total_views"))
+        .select(F.explode(frequent["item"]).alias("item_id"), "total_views")
+    )
     return (
         views.join(F.broadcast(candidates), "item_id")
         .groupBy("item_id")

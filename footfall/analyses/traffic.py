@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,17 +71,12 @@ def bitmap_collisions(
     behavior: DataFrame, window: timedelta = HOUR, sizes: Sequence[int] = TRIAL_BITMAP_SIZES
 ) -> DataFrame:
     """Set the exact visitors of each window beside the bitmap count at several sizes."""
-    trials = [
-        F.struct(
-            F.lit(bits).cast("bigint").alias("bits"),
-            bitmap_offset(F.col("user_id"), bits).alias("offset"),
-        )
-        for bits in sizes
-    ]
     visitors = in_windows(visits(behavior), window).select("window_end", "user_id").distinct()
+    # The offset in a bitmap whose size is a multiple of all sizes gives the offset in each.
     return (
-        visitors.select("window_end", F.inline(F.array(*trials)))
-        .withColumns(bit_address(F.col("offset")))
+        visitors.withColumn("offset", bitmap_offset(F.col("user_id"), lcm(*sizes)))
+        .withColumn("bits", F.explode(F.lit(list(sizes)).cast("array<bigint>")))
+        .withColumns(bit_address(F.col("offset") % F.col("bits")))
         .groupBy("window_end", "bits", "word")
         .agg(F.count("*").alias("users"), F.bit_or("mask").alias("mask"))
         .groupBy("window_end", "bits")

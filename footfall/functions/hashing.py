@@ -8,21 +8,29 @@ BITMAP_BITS = 1 << 29
 HASH_MULTIPLIER = 61
 
 _MOST_BITS = 1 << 48
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 
 
 def bitmap_offset(user_id: Column, bits: int = BITMAP_BITS) -> Column:
     """Hash the decimal form of a 64-bit id to an offset in `0 .. bits - 1`.
 
-    The hash reads the characters' codes as the digits of a number in base 61, modulo `bits`. It is
-    written as a sum over fixed positions, which Spark compiles; a fold would be interpreted.
+    The hash reads the characters' codes as the digits of a number in base 61, modulo `bits`. Being
+    linear, it is the hash of an id of zeros with the same sign and length, plus each digit times its
+    weight. That is integer arithmetic, and many times faster than walking through the text.
     """
     if not 1 <= bits <= _MOST_BITS:
         raise ValueError(f"a bitmap has 1 to {_MOST_BITS} bits, not {bits}")
-    backwards = F.reverse(user_id.cast("string"))
-    terms = (
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("bigint")
-        * pow(HASH_MULTIPLIER, place, bits)
-        for place in range(_LONGEST_ID)
-    )
-    return sum(terms) % bits
+    weights = [pow(HASH_MULTIPLIER, place, bits) for place in range(_MOST_DIGITS + 1)]
+
+    def of_zeros(first_character: str) -> Column:
+        by_length = [
+            ord(first_character) * weight + ord("0") * sum(weights[:place])
+            for place, weight in enumerate(weights)
+        ]
+        return F.element_at(F.lit(by_length), F.length(user_id.cast("string")))
+
+    total = F.when(user_id < 0, of_zeros("-")).otherwise(of_zeros("0"))
+    for place in range(_MOST_DIGITS):
+        digit = F.abs(F.call_function("div", user_id, F.lit(10**place)) % 10)
+        total += digit * weights[place]
+    return total % bits

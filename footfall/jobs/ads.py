@@ -15,10 +15,10 @@ from footfall.operators.windows import Sliding, each_window
 from footfall.sinks import KeyedTable
 from footfall.sources.formats import AD_CLICKS
 from footfall.sources.tables import SCHEMAS
-from footfall.storage import cached
+from footfall.storage import staged
 from footfall.streaming.job import Job
-from footfall.streaming.ordering import Step, process_in_order
-from footfall.streaming.windows import closed_stretches
+from footfall.streaming.steps import Step, process_in_steps
+from footfall.streaming.windows import close_windows, one_event
 
 _CAPPED = "user_id bigint, ad_id bigint, day date"
 _WARNINGS = f"{_CAPPED}, ts timestamp, msg string"
@@ -41,15 +41,20 @@ def province_clicks(
     counts = job.table("counts", "window_end timestamp, province string, cnt bigint")
 
     def publish(step: Step) -> None:
-        with counter.numbered(step) as numbered:
+        # Two kinds of rows are carried: panes with a count, and clicks that wait for their turn.
+        panes = step.carried.where(filled("cnt"))
+        clicks = step.events.unionByName(step.carried.where(~filled("cnt")).drop("cnt"))
+        with counter.numbered(step, clicks.where(step.passes("ts"))) as numbered:
             warnings.append(cap_warnings(numbered, cap), step.batch)
-            passed = cap.passed(numbered).where(filled("province")).withColumn("cnt", F.lit(1))
-            closed = closed_stretches(step, passed, ["province"], window)
+            passed = cap.passed(numbered).where(filled("province")).select("*", one_event())
+            counted = passed.drop("day").unionByName(panes)
+            closed, still_open = close_windows(step, counted, "province", window)
             counts.append(each_window(closed, window), step.batch)
+            step.carry(clicks.where(step.within()).unionByName(still_open, allowMissingColumns=True))
 
-    clicks = job.records(source, AD_CLICKS, strict).drop("city")
-    panes = "province string, ts timestamp, cnt bigint"
-    process_in_order(job, clicks, delay, filled(*cap.keys), publish, panes)
+    events = job.records(source, AD_CLICKS, strict).drop("city")
+    carried = f"{events.schema.toDDL()}, cnt bigint"
+    process_in_steps(job, events, delay, filled(*cap.keys), publish, carried)
     return job
 
 
@@ -73,14 +78,16 @@ def click_verdicts(
     blacklist = job.table("blacklist", _WARNINGS)
 
     def publish(step: Step) -> None:
-        with counter.numbered(step) as numbered:
+        due = step.known.where(step.passes("ts"))
+        with counter.numbered(step, due) as numbered:
             warned = cap.first_over(numbered).drop("day").withColumn("verdict", F.lit("warn"))
-            rest = step.events.exceptAll(numbered.drop("day", "rank"))
+            rest = due.exceptAll(numbered.drop("day", "rank"))
             passed.append(cap.passed(numbered).withColumn("verdict", F.lit("pass")), step.batch)
             blocked.append(warned.union(rest.withColumn("verdict", F.lit("drop"))), step.batch)
             blacklist.append(cap_warnings(numbered, cap), step.batch)
+        step.carry(step.known.where(step.within()))
 
-    process_in_order(job, job.records(source, AD_CLICKS, strict), delay, filled(*cap.keys), publish)
+    process_in_steps(job, job.records(source, AD_CLICKS, strict), delay, filled(*cap.keys), publish)
     return job
 
 
@@ -92,12 +99,12 @@ class _ClickCounter:
         self._seen = KeyedTable(job.state_folder("seen"), f"{_CAPPED}, seen int", cap.groups)
 
     @contextmanager
-    def numbered(self, step: Step) -> Iterator[DataFrame]:
-        """Number a step's clicks on from the stored counts, and afterwards store the new counts."""
+    def numbered(self, step: Step, due: DataFrame) -> Iterator[DataFrame]:
+        """Number the due clicks on from the stored counts, and afterwards store the new counts."""
         cap = self._cap
-        touched = cap.dated(step.counted).select(*cap.groups).distinct()
+        touched = cap.dated(due).select(*cap.groups).distinct()
         earlier = self._seen.read(before=step.batch, among=touched)
-        with cached(cap.numbered(step.events, earlier)) as numbered:
+        with staged(cap.numbered(due, earlier)) as numbered:
             yield numbered
             today = calendar_date(F.timestamp_micros(F.lit(step.watermark)), cap.utc_offset)
             current = F.col("day") >= today

@@ -19,8 +19,8 @@ def ingest(
 def merge_once(source: DataFrame, output: str, checkpoint: str) -> Job:
     """Merge a stream that redelivers records into `records`, which holds each `seq` once.
 
-    The table itself is the memory of what has come, so a copy is recognised however late it is.
-    Only its files that overlap a batch's range of `seq` are scanned.
+    Rows with one `seq` must be equal. The table itself is the memory of what has come, so a copy is
+    recognised however late it is. Only files that overlap a batch's range of `seq` are scanned.
     """
     job = Job(source.sparkSession, output, checkpoint)
     table = job.table("records", source.schema.toDDL())
@@ -28,7 +28,7 @@ def merge_once(source: DataFrame, output: str, checkpoint: str) -> Job:
     def merge(rows: DataFrame, batch: int) -> None:
         lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
         stored = table.read(before=batch).where(F.col("seq").between(lowest, highest))
-        table.append(rows.dropDuplicates(["seq"]).join(stored, "seq", "left_anti"), batch)
+        table.append(rows.distinct().join(stored, "seq", "left_anti"), batch)
 
     job.for_each_batch("records", source, merge)
     return job

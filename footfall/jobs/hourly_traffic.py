@@ -9,7 +9,7 @@ from footfall.analyses.traffic import in_windows
 from footfall.functions.predicates import filled, is_view
 from footfall.functions.time import DAY, HOUR, calendar_date, micros
 from footfall.sinks import BatchTable, KeyedTable
-from footfall.storage import Folder, cached
+from footfall.storage import Folder
 
 _EPOCH = date(1970, 1, 1)
 
@@ -24,7 +24,7 @@ class HourlyTraffic:
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
         self._loads = BatchTable(
-            folder / "loads", "window_end timestamp, visitor bigint, events bigint, loaded date"
+            folder / "loads", "window_end timestamp, visitor bigint, events bigint"
         )
         self._totals = KeyedTable(
             folder / "totals",
@@ -42,18 +42,17 @@ class HourlyTraffic:
         arrived = behavior.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         visitor = F.when(is_view(), F.col("user_id")).alias("visitor")
         groups = in_windows(arrived, HOUR).groupBy("window_end", visitor)
-        with cached(groups.agg(F.count("*").alias("events"), F.lit(day).alias("loaded"))) as load:
-            self._loads.append(load, batch)
-            oldest = load.agg(F.min(F.unix_micros("window_end"))).first()[0]
+        self._loads.append(groups.agg(F.count("*").alias("events")), batch)
 
+        oldest = self._loads.read_batch(batch).agg(F.min(F.unix_micros("window_end"))).first()[0]
         totals = (
-            self._loads.read(before=batch + 1)
+            self._loads.read_numbered(before=batch + 1)
             .where(F.col("window_end") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
             .groupBy("window_end")
             .agg(
                 F.sum("events").alias("events"),
                 F.count_distinct("visitor").alias("visitors"),
-                F.max("loaded").alias("last_load"),
+                F.date_from_unix_date(F.max("batch").cast("int")).alias("last_load"),
             )
         )
         self._totals.upsert(totals.where(F.col("last_load") == F.lit(day)), batch)

@@ -14,12 +14,12 @@ from footfall.analyses.items import (
     item_leaderboards,
 )
 from footfall.functions.predicates import filled, is_view
-from footfall.operators.ranking import Labels, ranking_changes, top_n
+from footfall.operators.ranking import Labels, ranking_changes, top_n, top_per_window
 from footfall.operators.windows import Sliding
 from footfall.sources.formats import BEHAVIOR
-from footfall.storage import cached
+from footfall.storage import staged
 from footfall.streaming.job import Job
-from footfall.streaming.windows import window_aggregate
+from footfall.streaming.windows import follow_counts, window_aggregate
 
 
 def item_view_counts(
@@ -54,11 +54,11 @@ def hot_items(
     reports = job.table("leaderboards", "window_end timestamp, report string")
 
     def publish(closed: DataFrame, batch: int) -> None:
-        ranking = top_n(closed, ["window_end"], "item_id", top)
+        ranking = top_per_window(closed, "item_id", window, top)
         reports.append(item_leaderboards(ranking, labels, zone), batch)
 
-    # All counts of a window leave the state in the same micro-batch, so each is ranked whole.
-    job.for_each_batch("leaderboards", _view_counts(job, source, window, delay, strict), publish)
+    events = job.records(source, BEHAVIOR, strict)
+    follow_counts(job, events, delay, is_view(), "item_id", window, publish)
     return job
 
 
@@ -82,6 +82,7 @@ def hot_items_traced(
         counts.append(closed, batch)
         ranking.append(top_n(closed, ["window_end"], "item_id", top), batch)
 
+    # All counts of a window leave the state in the same micro-batch, so each is ranked whole.
     job.for_each_batch("ranking", _view_counts(job, source, window, delay, strict), publish)
     return job
 
@@ -107,12 +108,11 @@ def hot_items_sql(
     standings = job.keyed_table("standings", f"{entry}, cnt bigint", ["window_end", "row_num"])
 
     def publish(changed: DataFrame, batch: int) -> None:
-        touched = changed.select("window_end").distinct()
-        with cached(standings.read(before=batch, among=touched)) as old:
-            contenders = changed.unionByName(old.drop("row_num")).groupBy("item_id", "window_end")
-            with cached(item_sql.rank(contenders.agg(F.max("cnt").alias("cnt")), top)) as new:
-                changes.append(ranking_changes(old.drop("cnt"), new.drop("cnt")), batch)
-                standings.upsert(new, batch)
+        old = standings.read(before=batch, among=changed.select("window_end").distinct())
+        contenders = changed.unionByName(old.drop("row_num")).groupBy("item_id", "window_end")
+        with staged(item_sql.rank(contenders.agg(F.max("cnt").alias("cnt")), top)) as new:
+            changes.append(ranking_changes(old.drop("cnt"), new.drop("cnt")), batch)
+            standings.upsert(new, batch)
 
     events = job.watermarked(job.records(source, BEHAVIOR, strict), delay, filled("item_id"))
     job.for_each_batch("changes", item_sql.event_counts(events, window), publish, mode="update")

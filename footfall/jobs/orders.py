@@ -11,7 +11,7 @@ from footfall.analyses.orders import ORDER_DELAY, PAY_TIMEOUT, RECEIPT_TOLERANCE
 from footfall.functions.predicates import is_create, is_pay
 from footfall.functions.time import shifted
 from footfall.sources.formats import ORDERS
-from footfall.storage import cached
+from footfall.storage import staged
 from footfall.streaming.job import Job
 from footfall.streaming.patterns import follow_episodes, follow_pattern
 
@@ -51,8 +51,8 @@ def order_payments(
     result = "order_id bigint, create_ts timestamp, msg string"
     success, late = job.table("success", result), job.table("late", result)
 
-    def route(outcomes: DataFrame, batch: int) -> None:
-        with cached(outcomes):
+    def route(decided: DataFrame, batch: int) -> None:
+        with staged(decided) as outcomes:
             success.append(orders.paid(outcomes), batch)
             late.append(orders.timed_out(outcomes), batch)
 
@@ -116,8 +116,8 @@ def reconcile_payments(
     matched, unmatched = job.table("matched", result), job.table("unmatched", result)
     is_receipt, is_matched = F.col("event_type").isNull(), F.col("status") == "matched"
 
-    def route(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+    def route(decided: DataFrame, batch: int) -> None:
+        with staged(decided) as rows:
             matched.append(rows.where(is_matched), batch)
             unmatched.append(rows.where(~is_matched), batch)
 

@@ -1,8 +1,4 @@
-"""Hot pages and request listings, from the access log.
-
-Each request lies in 60 windows, so these jobs keep panes and not windows. A request that is later
-than the allowed delay misses all of its windows.
-"""
+"""Hot pages and request listings, from the access log."""
 
 from datetime import timedelta
 
@@ -24,10 +20,8 @@ from footfall.operators.ranking import Labels, top_per_window
 from footfall.operators.windows import Sliding, clip, each_window
 from footfall.sources.formats import ACCESS_LOG, access_log
 from footfall.streaming.job import Job
-from footfall.streaming.ordering import Step, process_in_order
-from footfall.streaming.windows import closed_stretches
-
-_PANES = "url string, ts timestamp, cnt bigint"
+from footfall.streaming.steps import Step, process_in_steps
+from footfall.streaming.windows import follow_counts
 
 
 def hot_pages(
@@ -46,13 +40,12 @@ def hot_pages(
     job = Job(source.sparkSession, output, checkpoint)
     reports = job.table("leaderboards", "window_end timestamp, report string")
 
-    def publish(step: Step) -> None:
-        closed = closed_stretches(step, step.counted, ["url"], window)
+    def publish(closed: DataFrame, batch: int) -> None:
         ranking = top_per_window(closed, "url", window, top)
-        reports.append(page_leaderboards(ranking, labels), step.batch)
+        reports.append(page_leaderboards(ranking, labels), batch)
 
-    hits = job.records(source, access_log(zone), strict).select("url", "ts")
-    process_in_order(job, hits, delay, filled("url"), publish, _PANES)
+    hits = job.records(source, access_log(zone), strict)
+    follow_counts(job, hits, delay, filled("url"), "url", window, publish)
     return job
 
 
@@ -71,13 +64,12 @@ def page_listings(
     listings = job.table("listings", "window_end timestamp, url string, listing string")
 
     def publish(step: Step) -> None:
-        known = step.with_carried(step.events)
-        closed = clip(pane_listings(known, window), window, step.previous, step.watermark)
+        closed = clip(pane_listings(step.known, window), window, step.previous, step.watermark)
         listings.append(window_listings(closed, window), step.batch)
-        step.carry(known.where(step.within(window.size)))
+        step.carry(step.known.where(step.within(window.size)))
 
     hits = job.records(source, access_log(zone), strict)
-    process_in_order(job, hits, delay, filled("url"), publish, hits.schema.toDDL())
+    process_in_steps(job, hits, delay, filled("url"), publish, takes_late=True)
     return job
 
 
@@ -92,14 +84,14 @@ def wall_clock_page_counts(
     """Append each URL's hits per window of processing time to `counts`, ignoring the log's clock.
 
     A hit is stamped with its micro-batch's start, which the checkpoint records for any replay.
+    A window is written by the first micro-batch after its end.
     """
     job = Job(source.sparkSession, output, checkpoint)
     counts = job.table("counts", "window_end timestamp, url string, cnt bigint")
 
-    def publish(step: Step) -> None:
-        closed = closed_stretches(step, step.counted, ["url"], window)
-        counts.append(each_window(closed, window), step.batch)
+    def publish(closed: DataFrame, batch: int) -> None:
+        counts.append(each_window(closed, window), batch)
 
-    hits = job.records(source, ACCESS_LOG, strict).select("url", F.current_timestamp().alias("ts"))
-    process_in_order(job, hits, ZERO, filled("url"), publish, _PANES)
+    hits = job.records(source, ACCESS_LOG, strict).withColumn("ts", F.current_timestamp())
+    follow_counts(job, hits, ZERO, filled("url"), "url", window, publish)
     return job

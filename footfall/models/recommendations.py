@@ -48,9 +48,11 @@ def recommend(behavior: DataFrame, top: int = 10) -> DataFrame:
     taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("met") / F.col("shelf_fans")).otherwise(0)
     scores = (
         places.join_to(wanted, ["shelf", "place"])
+        .select("user_id", "item_id", (F.col("fans") * (taste + prior_per_fan)).alias("score"))
+        .unionByName(met.select("user_id", "item_id"), allowMissingColumns=True)
         .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("fans") * (taste + prior_per_fan)).alias("score"))
-        .join(met, ["user_id", "item_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_and(filled("score")).alias("is_new"))
+        .where("is_new")
     )
     lists = top_n(scores, ["user_id"], "item_id", top, by="score")
     return lists.select("user_id", "rank", "item_id", "score")

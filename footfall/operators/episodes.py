@@ -1,14 +1,9 @@
 """Episodes: an opening event starts a deadline, and a closing event in time cancels it.
 
-Where an episode starts depends on where the one before it did, so a key's episodes form a chain
-that no window function can express. The chain is followed in three steps, none of which needs all
-of a key's events in one place:
-
-1. Every instant works out the episode that it would start. Those that would be cancelled are left
-   out, as they could only swallow instants that the same closing event cancels too.
-2. Each time slice says where its last episode would end, for each instant at which the chain could
-   enter it. Chaining these few handovers fixes every slice's true entry.
-3. Each slice follows the chain from its entry, on its own.
+Where an episode starts depends on where the one before it did, which no window function can
+express. So every instant first works out, within its time slice, the episode that it would start.
+Those that would be cancelled are left out, as they could only swallow instants that the same closing
+event cancels too. The true episodes are then the chain through the rest.
 """
 
 from collections.abc import Sequence
@@ -18,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import ZERO, micros
+from footfall.operators.chains import chain
 from footfall.operators.sequences import in_slices
+from footfall.storage import materialize
 
-_HORIZONS_PER_SLICE = 128
+_HORIZONS_PER_SLICE = 4
 
 
 def episodes(
@@ -31,89 +28,52 @@ def episodes(
     An opening event starts an episode if none is open. Opening events up to and including `horizon`
     later join it, without moving that deadline. A closing event in that span cancels it.
     """
-    if horizon <= ZERO:
-        raise ValueError(f"an episode needs a positive horizon, not {horizon}")
-    slices = _candidates(_instants(events, keys, opens, closes), keys, horizon)
-    entered = slices.join(_entries(slices, keys, horizon), [*keys, "slice"], "left")
-    taken_until = F.coalesce("taken_until", F.col("slice") - 1)
-    free = F.filter("candidates", lambda candidate: candidate["start"] > taken_until)
-    return entered.select(*keys, F.inline(_chain(free))).select(
-        *keys, F.timestamp_micros("start").alias("first_ts"), "last_ts", "events"
-    )
-
-
-def _instants(events: DataFrame, keys: Sequence[str], opens: Column, closes: Column) -> DataFrame:
-    """Fold a key's simultaneous events: did one close, and how many opened after the last such?"""
-    roles = events.where(opens | closes).select(*keys, "ts", "seq", closes.alias("closes"))
-    last_close = F.max(F.when(F.col("closes"), F.col("seq"))).over(Window.partitionBy(*keys, "ts"))
-    survives = F.col("last_close").isNull() | (F.col("seq") > F.col("last_close"))
-    return (
-        roles.withColumn("last_close", last_close)
-        .groupBy(*keys, "ts")
-        .agg(F.count_if(survives).alias("opened"), F.bool_or("closes").alias("closed"))
-    )
-
+    return chosen(materialize(candidates(events, keys, opens, closes, horizon)), keys, horizon)
 
-def _candidates(instants: DataFrame, keys: Sequence[str], horizon: timedelta) -> DataFrame:
-    """Gather, per key and slice and in time order, the episodes that would not be cancelled.
 
-    `successor` is the index of the first candidate past a candidate's deadline, `end`.
-    """
+def candidates(
+    events: DataFrame, keys: Sequence[str], opens: Column, closes: Column, horizon: timedelta
+) -> DataFrame:
+    """Give the episode that each instant would start, unless it would be cancelled."""
+    if horizon <= ZERO:
+        raise ValueError(f"an episode needs a positive horizon, not {horizon}")
     ordered = Window.partitionBy(*keys, "slice").orderBy("start")
     until_now = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     until_deadline = ordered.rangeBetween(Window.unboundedPreceding, micros(horizon))
     joining = F.sum("opened").over(until_deadline) - F.sum("opened").over(until_now)
     closing = F.count_if("closed").over(until_deadline) - F.count_if("closed").over(until_now)
-    end = (F.col("start") + micros(horizon)).alias("end")
-    candidate = F.struct("start", end, "last_ts", "events", "successor")
     return (
-        in_slices(instants, _HORIZONS_PER_SLICE * horizon, horizon)
+        in_slices(_instants(events, keys, opens, closes), _HORIZONS_PER_SLICE * horizon, horizon)
         .withColumn("start", F.unix_micros("ts"))
         .withColumns(
             {
-                "events": F.col("opened") + joining,
                 "last_ts": F.max("ts").over(until_deadline),
+                "events": F.col("opened") + joining,
                 "cancelled": closing > 0,
             }
         )
         .where(F.col("own") & (F.col("opened") > 0) & ~F.col("cancelled"))
-        .withColumn("successor", F.count("*").over(until_deadline).cast("int"))
-        .groupBy(*keys, "slice")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+        .select(*keys, "start", "last_ts", "events")
     )
 
 
-def _entries(slices: DataFrame, keys: Sequence[str], horizon: timedelta) -> DataFrame:
-    """Find, as `(*keys, slice, taken_until)`, how far into a slice an earlier episode reaches."""
-    width = _HORIZONS_PER_SLICE * micros(horizon)
-    candidates, next_slice = F.col("candidates"), F.col("slice") + width
+def chosen(stored_candidates: DataFrame, keys: Sequence[str], horizon: timedelta) -> DataFrame:
+    """Pick the true episodes among candidates, which are read several times."""
+    return chain(stored_candidates, keys, micros(horizon)).select(
+        *keys, F.timestamp_micros("start").alias("first_ts"), "last_ts", "events"
+    )
 
-    def handover(entry: Column) -> Column:
-        hops = F.array_repeat(F.lit(0), F.least(F.size(candidates), F.lit(_HORIZONS_PER_SLICE)))
-        last = F.aggregate(
-            hops, entry, lambda at, _: F.coalesce(F.get(candidates, at["successor"]), at)
-        )
-        end = F.greatest(last["end"], next_slice - 1)
-        return F.struct(entry["start"].alias("start"), end.alias("end"), next_slice.alias("slice"))
 
-    # An earlier episode can cover only a slice's first horizon, so the chain enters at a candidate
-    # in there or at the one after.
-    coverable = F.filter(candidates, lambda c: c["start"] < F.col("slice") + micros(horizon))
-    handovers = F.transform(F.slice(candidates, 1, F.size(coverable) + 1), handover)
+def _instants(events: DataFrame, keys: Sequence[str], opens: Column, closes: Column) -> DataFrame:
+    """Fold a key's simultaneous events: did one close, and how many opened after the last such?"""
+    roles = events.where(opens | closes).select(*keys, "ts", "seq", closes.alias("closes"))
+    last_close = F.max(F.when(F.col("closes"), F.col("seq"))).over(Window.partitionBy(*keys, "ts"))
+    survives = F.col("last_close").isNull() | (F.col("seq") > F.col("last_close"))
     return (
-        slices.where(F.element_at(candidates, -1)["end"] >= next_slice)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.collect_list(handovers))).alias("handovers"))
-        .select(*keys, F.inline(_chain(F.col("handovers"))))
-        .select(*keys, "slice", F.col("end").alias("taken_until"))
+        roles.withColumn("last_close", last_close)
+        .groupBy(*keys, "ts")
+        .agg(
+            F.count_if(survives & ~F.col("closes")).alias("opened"),
+            F.bool_or("closes").alias("closed"),
+        )
     )
-
-
-def _chain(spans: Column) -> Column:
-    """Take the first of the sorted spans, then each that starts after the last one taken ends."""
-
-    def take_if_free(taken: Column, span: Column) -> Column:
-        free = span["start"] > F.element_at(taken, -1)["end"]
-        return F.when(free, F.concat(taken, F.array(span))).otherwise(taken)
-
-    return F.aggregate(spans, F.slice(spans, 1, 1), take_if_free)

@@ -4,12 +4,10 @@ Each pass writes its result to shared storage, so lineage stays short and a lost
 most one pass. Hubs are handled by the salted joins of `operators.joins`.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import Lookup, Salted, fits_broadcast
+from footfall.operators.joins import Lookup, Salted
 from footfall.storage import materialize, materialize_measured
 
 _STEPS_PER_PASS = 6
@@ -22,28 +20,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     probability `damping`; otherwise, and from dead ends, it jumps to any node. The scores' errors
     add up to less than `tolerance`.
     """
-    edges = materialize(edges.select("source", "target", "share"))
     ends = F.stack(F.lit(2), "source", F.lit(False), "target", F.lit(True))
+    names = edges.select(ends.alias("name", "dead_end")).groupBy("name")
+    # The many steps shuffle numbers instead of names, which can be long. Storing fixes them.
     nodes = Lookup.of(
-        edges.select(ends.alias("node", "dead_end"))
-        .groupBy("node")
-        .agg(F.bool_and("dead_end").alias("dead_end"))
+        names.agg(F.bool_and("dead_end").alias("dead_end")).withColumn(
+            "node", F.monotonically_increasing_id()
+        )
     )
-    scores = nodes.table.select("node", F.lit(1 / max(nodes.count, 1)).alias("score"))
     if not nodes.count:
-        return scores
-    salted = None if fits_broadcast(edges, nodes.size) else Salted(edges, ["source"])
+        return nodes.table.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
+    numbered = materialize(_relabelled(edges, nodes.only("name", "node"), "name", "node"))
+    scores = _settled(Salted(numbered, ["source"]), nodes.only("node", "dead_end"), damping, tolerance)
+    return scores.join(nodes.table, "node").select(F.col("name").alias("node"), "score")
+
+
+def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) -> DataFrame:
+    """Run the power iteration, several steps to a pass.
+
+    The mass that jumps is measured once per pass and held for its steps. Whatever it is held at,
+    the steps converge on a multiple of the answer, at least at the rate `damping`.
+    """
 
     def inflow(current: DataFrame) -> DataFrame:
-        at_source = current.select(F.col("node").alias("source"), "score")
-        sent = salted.join(at_source) if salted else edges.join(F.broadcast(at_source), "source")
-        amount = F.col("score") * F.col("share") * damping
-        return sent.select(F.col("target").alias("node"), amount.alias("score"))
+        sent = edges.join(current.select(F.col("node").alias("source"), "score").hint("merge"))
+        return sent.select(F.col("target").alias("node"), passed_on)
 
-    # The mass that jumps is measured once per pass and held for its steps. Whatever it is held at,
-    # the steps converge on a multiple of the answer, at least at the rate `damping`.
+    passed_on = (F.col("score") * F.col("share") * damping).alias("score")
     contraction = damping**_STEPS_PER_PASS
-    jumping = 1 - damping
+    scores, jumping = nodes.table.withColumn("score", F.lit(1 / nodes.count)), 1 - damping
     while True:
         jumps = nodes.table.withColumn("score", F.lit(jumping / nodes.count))
         before = scores.select("node", F.col("score").alias("before"))
@@ -88,29 +93,20 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give `(node, component)` for the ends of undirected edges; a component is named by a member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every pass each node merges
-    into the node with the least hash among itself and its neighbours, which shrinks the graph by a
-    constant factor, so even a long chain takes a logarithmic number of passes.
+    Nodes are 64-bit integers. In every pass each node merges into the one with the least hash among
+    itself and its neighbours (after Bögeholz, Brand and Todor, 2020). The hash puts nodes in random
+    order, so a long chain shrinks by a constant factor per pass, and a star is gone in two.
     """
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
+    option = F.explode(F.array("node", "neighbour")).alias("option")
+    chosen = F.min_by("option", F.xxhash64("option")).alias("component")
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     merges = []
-    for seed in count():
-        both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
-        options = edges.select(both_ways.alias("node", "neighbour")).select(
-            "node", F.explode(F.array("node", "neighbour")).alias("option")
-        )
-        chosen = F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("component")
-        merge = Lookup.of(options.groupBy("node").agg(chosen))
-        merges.append(merge)
-        for end in ("source", "target"):
-            renamed = merge.renamed(node=end).join_to(edges, [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        between = edges.where(F.col("source") != F.col("target")).select(
-            F.least("source", "target").alias("source"),
-            F.greatest("source", "target").alias("target"),
-        )
-        edges, left = materialize_measured(between.distinct(), edges=F.count("*"))
-        if not left["edges"]:
-            break
+    while not merges or not edges.isEmpty():
+        options = edges.select(both_ways).select("node", option)
+        merges.append(Lookup.of(options.groupBy("node").agg(chosen)))
+        merged = _relabelled(edges, merges[-1], "node", "component")
+        edges = materialize(merged.where(F.col("source") != F.col("target")).select(*ends).distinct())
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -120,6 +116,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.table
 
 
+def _relabelled(edges: DataFrame, labels: Lookup, old: str, new: str) -> DataFrame:
+    """Replace both ends of every edge, by a table with the columns `old` and `new`."""
+    for end in ("source", "target"):
+        found = labels.renamed(**{old: end}).join_to(edges, [end])
+        edges = found.drop(end).withColumnRenamed(new, end)
+    return edges
+
+
 def _union_all(tables: list[DataFrame]) -> DataFrame:
     """Unite by halves, so that the plan stays shallow for any number of tables."""
     middle = len(tables) // 2

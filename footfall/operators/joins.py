@@ -13,13 +13,14 @@ from footfall.storage import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.footfall.broadcastBytes"
 
-_BROADCAST_BYTES = 32 << 20
+_BROADCAST_BYTES = str(32 << 20)
 _BYTES_PER_VALUE = 16
 _HOT_KEYS = 1000
 _ROWS_PER_SALT = 100_000
+_SHARE_COUNTED = 0.01
 
 
-def stored_bytes(rows: DataFrame) -> Column:
+def _stored_bytes(rows: DataFrame) -> Column:
     """Aggregate an upper bound on the memory that rows of strings and fixed-size values take."""
     texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
@@ -27,36 +28,35 @@ def stored_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(sum(lengths, fixed)), F.lit(0))
 
 
-def fits_broadcast(rows: DataFrame, size: int) -> bool:
-    """Tell whether `size` bytes may be sent to every executor of the rows' session."""
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_BYTES)))
-
-
 class Salted:
     """Rows whose busiest keys are split into parts, ready for any number of shuffle joins.
 
     The thousand busiest keys get parts in proportion to their rows; no other key can hold more than
-    a thousandth of the rows. Only those keys' rows are copied on the other side of a join.
+    a thousandth of the rows. Only those keys' rows are copied on the other side of a join. Sizes are
+    estimated, which affects the balance and never the result. Rows that are equal in all columns
+    share a part, and are left to Spark's own splitting of skewed join partitions.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_parts"))
-        busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_HOT_KEYS)
+        self._rows, self._keys = rows, list(keys)
+        parts = F.ceil(F.count("*") / (_ROWS_PER_SALT * _SHARE_COUNTED)).alias("_parts")
         # As a struct, a null key finds its own entry.
-        self._parts = materialize(busiest.select(F.struct(*keys).alias("_key"), "_parts"))
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col("_parts"))
-        self._rows = self._with_parts(rows).withColumn("_salt", salt).drop("_parts")
+        sizes = rows.sample(_SHARE_COUNTED, 0).groupBy(F.struct(*keys).alias("_key")).agg(parts)
+        busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_HOT_KEYS)
+        self._parts = materialize(busiest)
+        self._balanced = self._parts.isEmpty()
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        copies = self._with_parts(other).withColumn("_salt", salts).drop("_parts")
-        return self._rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        if self._balanced:
+            return self._rows.join(other, self._keys, how)
+        rows = self._salted(self._rows, F.pmod(F.xxhash64(*self._rows.columns), F.col("_parts")))
+        copies = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         found = rows.join(F.broadcast(self._parts), F.struct(*self._keys) == F.col("_key"), "left")
-        return found.select(*rows.columns, F.coalesce("_parts", F.lit(1)).alias("_parts"))
+        return found.fillna(1, ["_parts"]).select(*rows.columns, salt.alias("_salt"))
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Store `rows` and measure them."""
-        table, found = materialize_measured(rows, count=F.count("*"), size=stored_bytes(rows))
+        table, found = materialize_measured(rows, count=F.count("*"), size=_stored_bytes(rows))
         return cls(table, found["count"], found["size"])
 
     def only(self, *columns: str) -> "Lookup":
@@ -83,7 +83,7 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows` to the table: by broadcast if it is small, else with busy keys salted."""
-        if fits_broadcast(rows, self.size):
+        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _BROADCAST_BYTES)):
             return rows.join(F.broadcast(self.table), list(keys), how)
         return Salted(rows, keys).join(self.table, how)
 

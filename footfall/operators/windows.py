@@ -67,23 +67,22 @@ def sweep(
     last_block = floor_to(F.col("until"), width)
     enter, leave = edge(F.col("since"), 1, change=1), edge(F.col("until"), -1, change=-1)
     carry = edge(F.when(F.col("since") < last_block, last_block), 1, change=0)
-    steps = (
+    edges = (
         stretches.select(*keys, F.inline(F.array(enter, carry, leave)))
-        .where(F.col("since").isNotNull())
+        .where(filled("since"))
         .withColumn("block", floor_to(F.col("since"), width))
-        .repartition(*keys, "block")
-        .groupBy(*keys, "block", "since")
-        .agg(*[F.sum(name).alias(name) for name in ("change", *amounts)])
     )
     in_block = Window.partitionBy(*keys, "block").orderBy("since")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.select(
+    totals = edges.select(
         *keys,
         "since",
         F.coalesce(F.lead("since").over(in_block), F.col("block") + width).alias("until"),
         *[F.sum(amount).over(so_far).alias(amount) for amount in amounts],
-        (F.col("change") != 0).alias("changed"),
+        (F.sum("change").over(in_block.rangeBetween(0, 0)) != 0).alias("changed"),
     )
+    # Of the edges at one window end, only the last has the full total and a stretch after it.
+    return totals.where(F.col("since") < F.col("until"))
 
 
 def count_stretches(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:

@@ -17,7 +17,7 @@ class BatchTable:
     """An append-only table, partitioned by the `batch` that brought each row."""
 
     def __init__(self, folder: Folder, schema: str):
-        self._fields = StructType.fromDDL(schema)
+        self._fields = StructType.fromDDL(schema).toNullable()
         self.columns = self._fields.names
         self.path = folder.path
         self._folder = folder.create()
@@ -28,13 +28,15 @@ class BatchTable:
         """List the stored batches in ascending order."""
         return [n for n in self._folder.numbers("batch") if before is None or n < before]
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows, unless this batch is already there."""
+    def append(self, rows: DataFrame, batch: int, note: str | None = None) -> None:
+        """Store the rows, and any short note with them, unless this batch is already there."""
         target = self._folder / f"batch={batch}"
         if target.exists():
             return
         draft = OwnFolder(self._folder, "_draft")
         rows.select(*self.columns).to(self._fields).write.mode("append").parquet(draft.path)
+        if note is not None:
+            draft.write_text("_note", note)
         draft.publish_as(target)
         self._written_here[batch] = draft
 
@@ -42,10 +44,15 @@ class BatchTable:
         """Read the table, or what it held before some batch."""
         return self.read_numbered(before).drop("batch")
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """Read one stored batch."""
-        reader = self._folder.spark.read.schema(self._schema)
-        return reader.parquet(f"{self.path}/batch={batch}")
+    def note(self, batch: int) -> str:
+        """Read the note that was stored with a batch."""
+        return (self._folder / f"batch={batch}").read_text("_note")
+
+    def read_batch(self, batch: int | None) -> DataFrame:
+        """Read one stored batch, or no rows for None."""
+        if batch is None:
+            return self.read().limit(0)
+        return self._folder.spark.read.schema(self._schema).parquet(f"{self.path}/batch={batch}")
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         """Like `read`, with the column `batch`."""

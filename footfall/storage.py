@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -35,13 +35,15 @@ class Folder:
         found = self.files.globStatus((self / f"{label}=*").location) or []
         return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
 
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        with closing(self.files.open((self / name).location)) as stream:
+            return stream.readAllBytes().decode()
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file."""
-        stream = self.files.create((self / name).location, False)
-        try:
+        with closing(self.files.create((self / name).location, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
 
 class OwnFolder(Folder):
@@ -96,9 +98,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of the block; the table is removed afterwards."""
-    folder = work_folder(rows.sparkSession, "stage")
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of the block; the table is removed afterwards.
+
+    It is read by the session `reader`, by default that of the rows.
+    """
+    folder = work_folder(reader or rows.sparkSession, "stage")
     try:
         yield _store(rows, folder)
     finally:
@@ -107,13 +112,4 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors' cache for the length of the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

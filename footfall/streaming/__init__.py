@@ -1 +1 @@
-"""What the streaming jobs share: running and draining them, and taking events in time order."""
+"""What the streaming jobs share: running, draining and replaying them, and their state."""

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.functions.time import MILLISECOND, ZERO, duration
+from footfall.functions.time import ZERO, duration
 from footfall.session import settings, unless_set
 from footfall.sinks import BatchTable, KeyedTable
 from footfall.sources.formats import LineFormat
-from footfall.storage import Folder, OwnFolder, cached
+from footfall.storage import Folder, OwnFolder, staged
 
 # Microseconds since 1970 of a time some 95,000 years on: past any event plus any allowed delay.
 END_OF_TIME = 3 * 10**18
@@ -26,7 +26,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -68,7 +67,7 @@ class Job:
         # Spark moves a filter in front of the watermark unless it involves the event time. Other
         # rows would then no longer move time on, so `keep` is made part of the test on `ts`.
         wanted = F.coalesce(keep & (F.unix_micros("ts") < END_OF_TIME), F.lit(False))
-        return with_watermark(marked, "ts", delay).where(wanted)
+        return marked.withWatermark("ts", duration(delay)).where(wanted)
 
     def append(self, name: str, stream: DataFrame) -> None:
         """Write a stream's final rows to the output `name`."""
@@ -83,14 +82,15 @@ class Job:
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> None:
-        """Call `handle(rows, batch)` for each micro-batch with rows; a crash may repeat a call."""
-        adaptive = self.spark.conf.get(_ADAPTIVE_SETTING)
-
-        def on_batch(rows: DataFrame, batch: int) -> None:
-            # A stream turns adaptive execution off, but what `handle` runs are plain batch queries.
-            with settings(rows.sparkSession, {_ADAPTIVE_SETTING: adaptive}), cached(rows):
-                # Counting also makes every partition commit its state, whatever `handle` reads.
-                if rows.count():
+        """Call `handle(rows, batch)` for each micro-batch with rows; a crash may repeat a call.
+
+        The rows are staged in shared storage first. However often `handle` reads them, the stream
+        then parses its input and commits its state once.
+        """
+
+        def on_batch(micro_batch: DataFrame, batch: int) -> None:
+            with staged(micro_batch, self.spark) as rows:
+                if not rows.isEmpty():
                     handle(rows, batch)
 
         self._add(name, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
@@ -165,13 +165,6 @@ class Job:
             raise RuntimeError(f"the job at {self.checkpoint.path} has finished")
 
 
-def with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
-    """Set a stream's watermark, which Spark keeps in whole milliseconds."""
-    if delay < ZERO or delay % MILLISECOND:
-        raise ValueError(f"the delay must be zero or more whole milliseconds, not {delay}")
-    return stream.withWatermark(column, duration(delay))
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     waiting = list(queries)

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
-from footfall.functions.time import shifted
-from footfall.operators.episodes import episodes
+from footfall.functions.time import micros
+from footfall.operators.episodes import candidates, chosen
 from footfall.storage import staged
 from footfall.streaming.job import Job
-from footfall.streaming.ordering import Step, process_in_order
+from footfall.streaming.steps import Step, process_in_steps
 
 Emit = Callable[[DataFrame, int], None]
 
@@ -35,11 +35,10 @@ def follow_pattern(
     """
 
     def handle(step: Step) -> None:
-        known = step.with_carried(step.events)
-        emit(match(known).where(step.passes(decided_at)), step.batch)
-        step.carry(known.where(step.within(reach)))
+        emit(match(step.settled).where(step.passes(decided_at)), step.batch)
+        step.carry(step.known.where(step.within(reach)))
 
-    process_in_order(job, events, delay, keep, handle, events.schema.toDDL())
+    process_in_steps(job, events, delay, keep, handle)
 
 
 def follow_episodes(
@@ -59,15 +58,15 @@ def follow_episodes(
     """
 
     def handle(step: Step) -> None:
-        known = step.with_carried(step.events)
-        found = episodes(known, keys, opens, closes, horizon)
-        with staged(found.where(step.passes(shifted("first_ts", horizon)))) as ended:
+        past_deadline = F.col("start") < step.watermark - micros(horizon)
+        possible = candidates(step.settled, keys, opens, closes, horizon).where(past_deadline)
+        with staged(possible) as stored, staged(chosen(stored, keys, horizon)) as ended:
             emit(ended, step.batch)
             reaching = ended.where(step.within(horizon, "last_ts"))
-            step.carry(_without_members(known.where(step.within(horizon)), reaching, keys))
+            step.carry(_without_members(step.known.where(step.within(horizon)), reaching, keys))
 
     keep = filled(*keys) & (opens | closes)
-    process_in_order(job, events, delay, keep, handle, events.schema.toDDL())
+    process_in_steps(job, events, delay, keep, handle)
 
 
 def _without_members(recent: DataFrame, ended: DataFrame, keys: Sequence[str]) -> DataFrame:

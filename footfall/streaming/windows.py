@@ -1,13 +1,15 @@
-"""Window aggregates on streams."""
+"""Window aggregates on streams. A late event still counts in those of its windows that are open."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import duration
 from footfall.operators.windows import Sliding, clip, count_stretches
-from footfall.streaming.ordering import Step
+from footfall.streaming.job import Job
+from footfall.streaming.steps import Step, process_in_steps
 
 
 def window_aggregate(
@@ -15,23 +17,46 @@ def window_aggregate(
 ) -> DataFrame:
     """Aggregate a watermarked stream, as `(window_end, *keys, *aggregates)`; by default count.
 
-    The state has a row for every key and open window, and a late event still counts in those of its
-    windows that are open. That suits windows with few overlaps; for many, see `closed_stretches`.
+    Spark's state has a row for every key and open window. That suits back-to-back windows, and jobs
+    that write all those rows anyway; for the others there is `follow_counts`.
     """
     window = F.window("ts", duration(windows.size), duration(windows.slide))
     totals = events.groupBy(window, *keys).agg(*(aggregates or [F.count("*").alias("cnt")]))
     return totals.select(F.col("window.end").alias("window_end"), *totals.columns[1:])
 
 
-def closed_stretches(
-    step: Step, counted: DataFrame, keys: Sequence[str], windows: Sliding
-) -> DataFrame:
-    """Count over the windows that a step closes, as `(*keys, since, until, cnt)`.
+def follow_counts(
+    job: Job,
+    events: DataFrame,
+    delay: timedelta,
+    keep: Column,
+    key: str,
+    windows: Sliding,
+    emit: Callable[[DataFrame, int], None],
+) -> None:
+    """Emit a key's counts over the windows that close, as stretches `(key, since, until, cnt)`.
 
-    `counted` is `(*keys, ts, cnt)` for the step's new events. One window's length of pane counts is
-    carried, in that shape, so the state does not grow with the number of overlapping windows.
+    Only pane counts are carried, so the state does not grow with the number of overlapping windows.
     """
-    known = step.with_carried(counted.select(*keys, "ts", "cnt"))
-    panes = known.groupBy(*keys, windows.pane()).agg(F.sum("cnt").alias("cnt"))
-    step.carry(panes.where(step.within(windows.size)))
-    return clip(count_stretches(panes, keys, windows), windows, step.previous, step.watermark)
+
+    def handle(step: Step) -> None:
+        closed, still_open = close_windows(step, step.known, key, windows)
+        emit(closed, step.batch)
+        step.carry(still_open)
+
+    counted = events.select(F.when(keep, F.col(key)).alias(key), "ts", one_event())
+    process_in_steps(job, counted, delay, F.col(key).isNotNull(), handle, takes_late=True)
+
+
+def close_windows(
+    step: Step, counted: DataFrame, key: str, windows: Sliding
+) -> tuple[DataFrame, DataFrame]:
+    """From rows `(key, ts, cnt)`, give the stretches that a step closes and the panes to carry."""
+    panes = counted.groupBy(key, windows.pane()).agg(F.sum("cnt").alias("cnt"))
+    closed = clip(count_stretches(panes, [key], windows), windows, step.previous, step.watermark)
+    return closed, panes.where(step.within(windows.size))
+
+
+def one_event() -> Column:
+    """Give the `cnt` of a single event, which lets it mix with carried panes."""
+    return F.lit(1).cast("bigint").alias("cnt")

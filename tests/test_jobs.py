@@ -87,6 +87,16 @@ def test_windows_close_by_the_watermark_and_late_views_miss_only_closed_ones(spa
         job.catch_up()
 
 
+def test_a_late_view_counts_in_the_leaderboards_that_are_still_open(spark, tmp_path):
+    bench = Bench(spark, tmp_path, items.hot_items, window=Sliding(2 * MINUTE, MINUTE), top=1)
+    bench.feed(view(1, 10), view(1, 63, behavior="buy"))
+    reports = records(bench.finish(view(2, 20), view(2, 21)).read("leaderboards"))
+    assert sorted((row.window_end, row.report.splitlines()[1]) for row in reports) == [
+        (at(60), "NO:1\t商品ID:1\t商品热度:1"),
+        (at(120), "NO:1\t商品ID:2\t商品热度:2"),
+    ]
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     bench = Bench(spark, tmp_path, traffic.page_views, strict=True)
     job = bench.job()
@@ -143,11 +153,12 @@ def test_a_quiet_users_burst_is_reported_when_its_deadline_passes(spark, tmp_pat
     assert_rows(job.read("alerts"), [(1, at(0), at(2), "")])
 
 
-def test_a_delayed_success_still_breaks_a_pair_but_a_late_failure_is_lost(spark, tmp_path):
+def test_a_delayed_success_still_breaks_a_pair_and_a_late_failure_is_set_aside(spark, tmp_path):
     bench = Bench(spark, tmp_path, logins.login_failure_runs, within=3 * SECOND)
     bench.feed(login("fail", 10), login("fail", 12))
     job = bench.finish(login("success", 11), login("fail", 8), login("fail", 13))
     assert_rows(job.read("alerts"), [(1, at(12), at(13), "login fail")])
+    assert_rows(job.read("too_late").select("flag", "ts"), [("fail", at(8))])
 
 
 def test_orders_are_routed_when_they_are_decided(spark, tmp_path, crash_after):

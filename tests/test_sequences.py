@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.analyses import logins, orders
 from footfall.functions.time import HOUR, SECOND
 from footfall.operators.capping import DailyCap
+from footfall.operators.chains import chain
 from footfall.operators.episodes import episodes
 from footfall.operators.running import by_arrival, by_time, running, with_next, with_previous
 from footfall.operators.sequences import consecutive, followed_by
@@ -62,6 +63,18 @@ def test_episodes(events, histories, horizon):
     assert_rows(episodes(events, ["key"], kind_is("open"), kind_is("close"), horizon), expected)
 
 
+@pytest.mark.parametrize("longest_array", [1000, 10], ids=["by slices", "by doubling"])
+def test_chain(spark, longest_array):
+    starts = {1: sorted(random.Random(5).sample(range(-900, 900), 500)), 2: [0, 10, 11], 3: [7]}
+    expected = []
+    for key, candidates in starts.items():
+        kept = candidates[:1]
+        kept.extend(start for start in candidates if start > kept[-1] + 10)
+        expected += [(key, start) for start in kept]
+    rows = table(spark, "key int, start bigint", [(k, s) for k in starts for s in starts[k]])
+    assert_rows(chain(rows, ["key"], 10, longest_array), expected)
+
+
 @pytest.mark.parametrize(("length", "within"), [(1, SECOND), (2, 2 * SECOND), (4, 120 * SECOND)])
 def test_consecutive(events, histories, length, within):
     expected = [
