@@ -44,7 +44,7 @@ def category_overlap(behavior: DataFrame) -> DataFrame:
     """Estimate for every two categories the users who viewed both, and those who viewed either.
 
     Users and events are never paired: each category is first reduced to one theta sketch. The
-    report has a row per two categories, and its matrix is filled in square tiles across the cluster.
+    report has a row per two categories, and its matrix is filled in tiles across the cluster.
     """
     views = behavior.where(is_view() & filled("category_id", "user_id"))
     sketch = F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("sketch")
@@ -98,7 +98,8 @@ def new_visitors(behavior: DataFrame, filter_path: str, capacity: int | None = N
     if stored is not None:
         words = words.unionByName(stored.drop("blocks"), allowMissingColumns=True)
     if found["last"] is not None:
-        versions.append(bloom.merged(words).withColumn("blocks", F.lit(bloom.blocks)), found["last"])
+        updated = bloom.merged(words).withColumn("blocks", F.lit(bloom.blocks))
+        versions.append(updated, found["last"])
     return (
         bloom.with_seen(words, "day")
         .where(filled("user_id"))

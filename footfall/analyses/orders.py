@@ -149,7 +149,7 @@ def settlement(
 
 
 def pay_latency(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Estimate per UTC day the quantiles of the seconds from a create to its next pay, however late.
+    """Estimate per UTC day quantiles of the seconds from a create to its next pay, however late.
 
     Each is a real wait, whose rank is off by at most one in `accuracy`.
     """

@@ -1,8 +1,8 @@
 """How people shop: their visits, their way to a purchase, their baskets and their return."""
 
 from datetime import timedelta
+from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +10,9 @@ from footfall.analyses.traffic import visits
 from footfall.functions.predicates import filled, is_purchase, is_view
 from footfall.functions.time import MINUTE, calendar_date
 from footfall.operators.funnels import Funnel, funnel_counts
-from footfall.operators.joins import Lookup
+from footfall.operators.itemsets import frequent_sets
 from footfall.operators.sessions import with_session_no
-from footfall.storage import materialize, materialize_measured
+from footfall.storage import materialize
 
 SESSION_GAP = 30 * MINUTE
 
@@ -70,28 +70,13 @@ def retention(behavior: DataFrame) -> DataFrame:
 def frequent_baskets(behavior: DataFrame, one_in: int = 2000, at_least: int = 2) -> DataFrame:
     """Find the sets of items in `at_least` so many baskets, and in one of every `one_in`.
 
-    A basket is what one user bought on one UTC day. Rare items cannot be in a frequent set and are
-    removed before baskets are gathered, so even a huge basket holds only frequent items.
+    A basket is what one user bought on one UTC day.
     """
     basket = ["user_id", "day"]
     purchases = behavior.where(is_purchase() & filled("user_id", "item_id", "ts"))
     dated = purchases.withColumn("day", calendar_date("ts"))
     bought = materialize(dated.select(*basket, "item_id").distinct())
     total = bought.select(*basket).distinct().count()
-    needed = max(at_least, -(-total // one_in))
-
-    popularity = bought.groupBy("item_id").count()
-    frequent = Lookup.of(popularity.where(F.col("count") >= needed).select("item_id"))
-    kept = frequent.join_to(bought, ["item_id"], "left_semi").groupBy(*basket)
-    baskets, found = materialize_measured(
-        kept.agg(F.collect_list("item_id").alias("items")).select("items"), n=F.count("*")
-    )
-    # Half a basket under the threshold keeps floating-point error from moving it.
-    support = min(1.0, (needed - 0.5) / max(found["n"], 1))
-    item_sets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return item_sets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
-        F.size("items").alias("n_items"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / max(total, 1)).alias("support"),
-    )
+    needed = max(at_least, ceil(total / one_in))
+    found = frequent_sets(bought, basket, "item_id", needed).withColumnRenamed("items", "item_ids")
+    return found.withColumn("support", F.col("baskets") / max(total, 1))

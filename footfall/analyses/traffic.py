@@ -59,7 +59,7 @@ def rolling_visitors(behavior: DataFrame, windows: Sliding = LAST_24_HOURS) -> D
 def bitmap_visitors(
     behavior: DataFrame, window: timedelta = HOUR, bits: int = BITMAP_BITS
 ) -> DataFrame:
-    """Count the bits that each window's visitors set in a bitmap; collisions make it an undercount."""
+    """Count the bits that each window's visitors set in a bitmap; collisions lower the count."""
     offsets = in_windows(visits(behavior), window).withColumn(
         "offset", bitmap_offset(F.col("user_id"), bits)
     )

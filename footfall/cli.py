@@ -87,7 +87,8 @@ def _publish(spark: SparkSession, given: Namespace) -> None:
 
 def _load_traffic(spark: SparkSession, given: Namespace) -> None:
     """Bring the table of hourly traffic up to date with a day's arrivals."""
-    table, behavior = HourlyTraffic(spark, given.table), read_table(spark, given.data, "behavior_log")
+    table = HourlyTraffic(spark, given.table)
+    behavior = read_table(spark, given.data, "behavior_log")
     if given.day:
         table.load(behavior, given.day)
     else:
@@ -108,7 +109,7 @@ def _add_job_arguments(parser: ArgumentParser, entry: JobEntry) -> None:
     )
     parser.add_argument("--every", type=parse_duration, default="10s", help="time between batches")
     parser.add_argument("--batch-limit", type=int, help="most files or Kafka records in a batch")
-    parser.add_argument("--show", action="store_true", help="print each output's first rows at the end")
+    parser.add_argument("--show", action="store_true", help="print the outputs' first rows")
 
     for name, default in _settings(entry).items():
         for option, value in _options(name, default).items():
@@ -172,5 +173,7 @@ def _options(name: str, default: object) -> dict[str, object]:
 
 
 def _chosen(name: str, default: object, given: Namespace) -> object:
+    if not dataclasses.is_dataclass(default):
+        return getattr(given, name)
     values = {o.removeprefix(f"{name}_"): getattr(given, o) for o in _options(name, default)}
-    return dataclasses.replace(default, **values) if dataclasses.is_dataclass(default) else values[name]
+    return dataclasses.replace(default, **values)

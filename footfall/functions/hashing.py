@@ -15,8 +15,8 @@ def bitmap_offset(user_id: Column, bits: int = BITMAP_BITS) -> Column:
     """Hash the decimal form of a 64-bit id to an offset in `0 .. bits - 1`.
 
     The hash reads the characters' codes as the digits of a number in base 61, modulo `bits`. Being
-    linear, it is the hash of an id of zeros with the same sign and length, plus each digit times its
-    weight. That is integer arithmetic, and many times faster than walking through the text.
+    linear, it is the hash of an id of zeros with the same sign and length, plus each digit times
+    its weight. That is integer arithmetic, and many times faster than walking through the text.
     """
     if not 1 <= bits <= _MOST_BITS:
         raise ValueError(f"a bitmap has 1 to {_MOST_BITS} bits, not {bits}")

@@ -2,6 +2,6 @@
 
 Each function takes its input streams, an output folder and a checkpoint folder, and returns a `Job`
 that has not started. A job for a feed with a line format takes lines or typed records; it sets bad
-lines aside in the output `quarantine`, or with `strict` fails on them. `delay` is how far behind the
-newest event another may arrive and still be sure to count.
+lines aside in the output `quarantine`, or with `strict` fails on them. `delay` is how far behind
+the newest event another may arrive and still be sure to count.
 """

@@ -50,7 +50,8 @@ def province_clicks(
             counted = passed.drop("day").unionByName(panes)
             closed, still_open = close_windows(step, counted, "province", window)
             counts.append(each_window(closed, window), step.batch)
-            step.carry(clicks.where(step.within()).unionByName(still_open, allowMissingColumns=True))
+            waiting = clicks.where(step.within())
+            step.carry(waiting.unionByName(still_open, allowMissingColumns=True))
 
     events = job.records(source, AD_CLICKS, strict).drop("city")
     carried = f"{events.schema.toDDL()}, cnt bigint"

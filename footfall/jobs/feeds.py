@@ -8,7 +8,12 @@ from footfall.streaming.job import Job
 
 
 def ingest(
-    source: DataFrame, output: str, checkpoint: str, *, line_format: LineFormat, strict: bool = False
+    source: DataFrame,
+    output: str,
+    checkpoint: str,
+    *,
+    line_format: LineFormat,
+    strict: bool = False,
 ) -> Job:
     """Load good lines into the typed table `records`; a rerun takes only input that is new."""
     job = Job(source.sparkSession, output, checkpoint)

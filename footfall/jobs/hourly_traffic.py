@@ -33,7 +33,7 @@ class HourlyTraffic:
         )
 
     def load(self, behavior: DataFrame, day: date) -> None:
-        """Take in the rows that arrived on a UTC day. Days go oldest first; a repeat does nothing."""
+        """Take in a UTC day's arrivals. Days go oldest first; a repeat does nothing."""
         batch, loaded = (day - _EPOCH).days, self._loads.batches()
         if loaded and batch < loaded[-1] and batch not in loaded:
             raise ValueError(f"cannot load {day} after a later day")

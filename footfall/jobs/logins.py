@@ -50,7 +50,7 @@ def login_failure_bursts(
     delay: timedelta = LOGIN_DELAY,
     strict: bool = False,
 ) -> Job:
-    """Write to `alerts` when `horizon` has passed with `at_least` so many failures and no success."""
+    """Write to `alerts` after a `horizon` with `at_least` so many failures and no success."""
     job = Job(source.sparkSession, output, checkpoint)
     alerts = job.table("alerts", _ALERTS)
 

@@ -15,7 +15,9 @@ from footfall.streaming.windows import window_aggregate
 # A day's state is one number per behaviour and channel, so it can wait long for stragglers.
 MARKETING_DELAY = WEEK
 
-_COUNTS = "window_start timestamp, window_end timestamp, behavior string, channel string, cnt bigint"
+_COUNTS = (
+    "window_start timestamp, window_end timestamp, behavior string, channel string, cnt bigint"
+)
 
 
 def channel_counts(

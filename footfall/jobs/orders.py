@@ -78,7 +78,7 @@ def unpaired_orders(
     delay: timedelta = ORDER_DELAY,
     strict: bool = False,
 ) -> Job:
-    """Write a create to `unpaired` at its deadline, if no pay lies within `timeout` on either side."""
+    """Write a create to `unpaired` at its deadline, if no pay lies within `timeout` of it."""
     job = Job(source.sparkSession, output, checkpoint)
     unpaired = job.table("unpaired", "create_seq bigint, order_id bigint, create_ts timestamp")
     follow_pattern(

@@ -8,7 +8,9 @@ from footfall.sources.text import read_text
 from footfall.sources.topics import Topic
 
 
-def publish_files(spark: SparkSession, path: str, topic: Topic, line_end: str | None = None) -> None:
+def publish_files(
+    spark: SparkSession, path: str, topic: Topic, line_end: str | None = None
+) -> None:
     """Publish a text file or folder, one record per line and with nothing parsed or left out."""
     topic.publish(read_text(spark, path, line_end))
 
@@ -17,4 +19,4 @@ def publish_records(behavior: DataFrame, topic: Topic, rejects: str) -> None:
     """Publish typed records as lines, and append those that no line can carry to `rejects`."""
     encoded = behavior.withColumn("line", behavior_line())
     encoded.where(~filled("line")).drop("line").write.mode("append").parquet(rejects)
-    topic.publish(encoded)
+    topic.publish(encoded.where(filled("line")))

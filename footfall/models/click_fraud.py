@@ -10,7 +10,7 @@ from footfall.operators.capping import DailyCap
 from footfall.operators.joins import Lookup
 from footfall.storage import materialize, materialize_measured
 
-# Nearly everyone clicks an ad once, so without a floor on the spread a second click would stand out.
+# Nearly everyone clicks an ad once; without a floor on the spread, a second click would stand out.
 _LEAST_SPREAD = 0.4
 
 
@@ -61,7 +61,10 @@ def _click_days(clicks: DataFrame, behavior: DataFrame, cap: DailyCap) -> DataFr
         per_ad.select("user_id", "day", "clicks")
         .unionByName(shopping, allowMissingColumns=True)
         .groupBy("user_id", "day")
-        .agg(F.sum("clicks").alias("all_clicks"), F.count_if(~filled("clicks")).alias("shop_events"))
+        .agg(
+            F.sum("clicks").alias("all_clicks"),
+            F.count_if(~filled("clicks")).alias("shop_events"),
+        )
         .where(filled("all_clicks"))
     )
     described = Lookup.of(per_user).join_to(per_ad, ["user_id", "day"])

@@ -16,7 +16,7 @@ def day_number() -> Column:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Stored rows with a `day` number, of which the latest, `held_out`, must not be learned from."""
+    """Stored rows with a `day` number. The latest day, `held_out`, must not be learned from."""
 
     rows: DataFrame
     first: int

@@ -40,7 +40,8 @@ def purchase_propensity(
         points = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
         labelled = points.where(for_training).withColumn("label", F.col("bought").cast("double"))
         model = LogisticRegression(regParam=1e-3, family="binomial", tol=1e-4).fit(labelled)
-        scored = model.transform(points).withColumn("probability", vector_to_array("probability")[1])
+        of_buying = vector_to_array("probability")[1]
+        scored = model.transform(points).withColumn("probability", of_buying)
     return scored.where(~for_training).select("user_id", "past_buys", "bought", "probability")
 
 

@@ -1,7 +1,7 @@
 """Personal hot lists: new items for each shopper, from their taste in categories.
 
 A shopper is taken to pick a category by their own taste, and then an item in it by its popularity.
-Tastes have a Dirichlet prior around the shop's overall mix, whose strength is learned from the data.
+Tastes have a Dirichlet prior around the shop's overall mix; its strength is learned from the data.
 """
 
 from pyspark.sql import DataFrame

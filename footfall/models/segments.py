@@ -27,7 +27,8 @@ def user_segments(behavior: DataFrame, segments: int = 4, starts: int = 3) -> Da
 
     point = array_to_vector(F.array(*[F.log1p(name) for name in _COUNTED]))
     means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
-    fits = [means.setSeed(seed).fit(profiles.withColumn("features", point)) for seed in range(starts)]
+    points = profiles.withColumn("features", point)
+    fits = [means.setSeed(seed).fit(points) for seed in range(starts)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     activity = [(center.sum(), cluster) for cluster, center in enumerate(model.clusterCenters())]

@@ -16,7 +16,7 @@ from footfall.operators.joins import Lookup
 from footfall.operators.running import Order, running
 from footfall.storage import materialize
 
-LONGEST_ARRAY = 500_000
+LONGEST_ARRAY = 100_000
 
 _REACHES_PER_SLICE = 64
 
@@ -37,8 +37,8 @@ def chain(
         .agg(F.greatest(F.max("spans"), F.sum("handovers")).alias("length"))
         .where(F.col("length") > longest_array)
     )
-    kept = _by_slices(sliced, keys, reach) if too_long.isEmpty() else _by_doubling(rows, keys, reach)
-    return kept.select(*rows.columns)
+    follow = _by_slices if too_long.isEmpty() else _by_doubling
+    return follow(sliced, keys, reach).select(*rows.columns)
 
 
 def _by_slices(sliced: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
@@ -62,8 +62,8 @@ def _entries(slices: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Find, as `(*keys, slice, taken_until)`, how far into a slice the chain before it reaches.
 
     That is within the slice's first `reach`, so the chain comes in at a span in there or at the one
-    after. For each of these, a slice tells where the chain would leave it. These handovers are spans
-    themselves, and the chain through them is the true one.
+    after. For each of these, a slice tells where the chain would leave it. These handovers are
+    spans themselves, and the chain through them is the true one.
     """
     spans, next_slice = F.col("spans"), F.col("slice") + _REACHES_PER_SLICE * reach
 

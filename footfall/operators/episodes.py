@@ -2,8 +2,8 @@
 
 Where an episode starts depends on where the one before it did, which no window function can
 express. So every instant first works out, within its time slice, the episode that it would start.
-Those that would be cancelled are left out, as they could only swallow instants that the same closing
-event cancels too. The true episodes are then the chain through the rest.
+Those that would be cancelled are left out, as they could only swallow instants that the same
+closing event cancels too. The true episodes are then the chain through the rest.
 """
 
 from collections.abc import Sequence

@@ -31,7 +31,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not nodes.count:
         return nodes.table.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
     numbered = materialize(_relabelled(edges, nodes.only("name", "node"), "name", "node"))
-    scores = _settled(Salted(numbered, ["source"]), nodes.only("node", "dead_end"), damping, tolerance)
+    by_source = Salted(numbered, ["source"])
+    scores = _settled(by_source, nodes.only("node", "dead_end"), damping, tolerance)
     return scores.join(nodes.table, "node").select(F.col("name").alias("node"), "score")
 
 
@@ -100,19 +101,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
     option = F.explode(F.array("node", "neighbour")).alias("option")
     chosen = F.min_by("option", F.xxhash64("option")).alias("component")
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    one_way = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
     merges = []
     while not merges or not edges.isEmpty():
         options = edges.select(both_ways).select("node", option)
         merges.append(Lookup.of(options.groupBy("node").agg(chosen)))
-        merged = _relabelled(edges, merges[-1], "node", "component")
-        edges = materialize(merged.where(F.col("source") != F.col("target")).select(*ends).distinct())
+        merged = _relabelled(edges, merges[-1], "node", "component").withColumns(one_way)
+        edges = materialize(merged.where(F.col("source") != F.col("target")).distinct())
 
     labels = merges.pop()
     for merge in reversed(merges):
         onward = labels.renamed(component="final").renamed(node="component")
         joined = onward.join_to(merge.table, ["component"], "left")
-        labels = Lookup.of(joined.select("node", F.coalesce("final", "component").alias("component")))
+        final = F.coalesce("final", "component").alias("component")
+        labels = Lookup.of(joined.select("node", final))
     return labels.table
 
 

@@ -32,9 +32,9 @@ class Salted:
     """Rows whose busiest keys are split into parts, ready for any number of shuffle joins.
 
     The thousand busiest keys get parts in proportion to their rows; no other key can hold more than
-    a thousandth of the rows. Only those keys' rows are copied on the other side of a join. Sizes are
-    estimated, which affects the balance and never the result. Rows that are equal in all columns
-    share a part, and are left to Spark's own splitting of skewed join partitions.
+    a thousandth of the rows. Only those keys' rows are copied on the other side of a join. Sizes
+    are estimated, which affects the balance and never the result. Rows that are equal in all
+    columns share a part, and are left to Spark's own splitting of skewed join partitions.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):

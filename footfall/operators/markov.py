@@ -48,7 +48,7 @@ def _in_memory(moves: DataFrame) -> DataFrame:
 def _by_joins(moves: DataFrame) -> DataFrame:
     series = moves.select("source", "target", "chance", F.col("chance").alias("visits"))
     while True:
-        first = series.select("source", F.col("target").alias("via"), F.col("chance").alias("there"))
+        first = series.drop("visits").toDF("source", "via", "there")
         longer = first.join(series.withColumnRenamed("source", "via"), "via").select(
             "source",
             "target",

@@ -17,7 +17,9 @@ from footfall.functions.time import elapsed, micros, period_start
 def with_session_no(events: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Add `session_no`, from 1 per key. Only a pause of more than `gap` starts a new session."""
     located = events.withColumn("cell", period_start("ts", gap))
-    cells = located.groupBy(*keys, "cell").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    cells = located.groupBy(*keys, "cell").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
     in_time = Window.partitionBy(*keys).orderBy("cell")
     continues = elapsed(F.lag("last").over(in_time), "first") <= micros(gap)
     numbered = cells.withColumn("starts", F.when(continues, 0).otherwise(1)).select(

@@ -38,7 +38,8 @@ def _every_window_sql(rows: str) -> str:
     FROM (SELECT DISTINCT province, window_end::DATE::TIMESTAMP AS day FROM panes)
   )
   SELECT window_end, province, ifnull(sum(clicks) OVER (
-    PARTITION BY province ORDER BY window_end RANGE INTERVAL 86395 SECONDS PRECEDING), 0)::BIGINT AS cnt
+    PARTITION BY province ORDER BY window_end RANGE INTERVAL 86395 SECONDS PRECEDING
+  ), 0)::BIGINT AS cnt
   FROM grid LEFT JOIN panes USING (province, window_end))"""
 
 
@@ -99,7 +100,8 @@ def top_ads_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ADS_SQL = f"""
-WITH counts AS {sql.counted(sql.where(_NUMBERED, "n <= 100", "province"), "province, click_date, ad_id")}
+WITH passed AS {sql.where(_NUMBERED, "n <= 100", "province")},
+counts AS {sql.counted("passed", "province, click_date, ad_id")}
 SELECT province, click_date, rank, ad_id, cnt
 FROM {sql.top_five("counts", "province, click_date", "ad_id")}"""
 

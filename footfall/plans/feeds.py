@@ -20,7 +20,7 @@ from footfall.sources.topics import Topic
 from footfall.storage import work_folder
 from footfall.streaming.replay import Feed, replay
 
-_ALLOWED_DELAYS = {
+_DELAYS = {
     "behavior_log": BEHAVIOR_DELAY,
     "page_hits": ACCESS_DELAY,
     "ad_click_log": CLICK_DELAY,
@@ -83,7 +83,8 @@ SELECT '{feed}' AS feed, seq, line,
             WHEN len(f) < {fields} THEN 'short'
             WHEN NOT ({well_formed}) THEN 'bad_field'
             ELSE 'bad_time' END AS reason
-FROM (SELECT *, string_split(line, '{separator}') AS f FROM {feed}) ANTI JOIN {parsed} USING (seq)"""
+FROM (SELECT *, string_split(line, '{separator}') AS f FROM {feed})
+ANTI JOIN {parsed} USING (seq)"""
 
 
 def _integers_sql(*kinds: str) -> str:
@@ -106,7 +107,7 @@ REJECTED_LINES_SQL = " UNION ALL ".join(
 
 
 def publish_behavior_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish behaviour text files to the topic `hotitems`, and read it from its earliest record."""
+    """Publish behaviour text files to the topic `hotitems`, and read all of it back."""
     lines = read_table(spark, data_dir, "behavior_lines").where(filled("line"))
     files, topic = work_folder(spark, "lines"), Topic(work_folder(spark, "topics").path)
     try:
@@ -134,7 +135,8 @@ def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 ROUND_TRIP_SQL = f"""
 SELECT concat_ws(',', user_id, item_id, category_id, ifnull(behavior, ''), epoch_us(ts) // 1000000)
        AS value,
-       user_id, item_id, category_id, nullif(behavior, '') AS behavior, date_trunc('second', ts) AS ts
+       user_id, item_id, category_id, nullif(behavior, '') AS behavior,
+       date_trunc('second', ts) AS ts
 FROM {sql.where(sql.BEHAVIOR, filled="user_id item_id category_id")}
 WHERE epoch_us(ts) BETWEEN 0 AND 9999999999999999
   AND NOT regexp_matches(ifnull(behavior, ''), '[,\\r\\n]')"""
@@ -152,7 +154,7 @@ DISTINCT_BEHAVIOR_SQL = f"SELECT DISTINCT * FROM {sql.BEHAVIOR}"
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feed and day how far rows run out of order, against its jobs' default delay."""
     return feeds.lateness(
-        {name: (read_table(spark, data_dir, name), delay) for name, delay in _ALLOWED_DELAYS.items()}
+        {name: (read_table(spark, data_dir, name), delay) for name, delay in _DELAYS.items()}
     )
 
 

@@ -66,7 +66,7 @@ RANKED_VIEW_COUNTS_SQL = f"SELECT item_id, window_end, cnt, rank AS row_num FROM
 
 
 def item_window_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish behaviour as the SQL view `item_events`, and count all of each item's events in SQL."""
+    """Publish behaviour as the SQL view `item_events`, and count each item's events in SQL."""
     return item_sql.event_counts(_behavior(spark, data_dir))
 
 
@@ -216,7 +216,7 @@ ITEM_VIEW_COUNTS_FROM_LINES_SQL = f"SELECT * FROM {_counts_sql(sql.BEHAVIOR_LINE
 
 
 def stream_item_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream typed behaviour with the true three-second delay, so late views miss closed windows."""
+    """Stream typed behaviour with a delay of only three seconds; late views miss closed windows."""
     feed = Feed("behavior_log")
     job = replay(spark, data_dir, jobs.item_view_counts, feed, loads=4, widen_delay=False)
     return job.read("counts")
@@ -241,7 +241,7 @@ SELECT window_end, rank, item_id, cnt FROM {_ranking_sql(sql.BEHAVIOR_LINES)}"""
 
 
 def hot_items_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank a topic's items over all behaviours in SQL, and apply the logged adds and retractions."""
+    """Rank a topic's items over all behaviours in SQL, and apply the logged changes."""
     job = replay(spark, data_dir, jobs.hot_items_sql, TopicFeed("behavior_lines"))
     return apply_changes(job.read("changes"))
 

@@ -109,8 +109,8 @@ WITH alerts AS (
   SELECT user_id, (ts + INTERVAL 8 HOURS)::DATE AS risk_date, count(*) AS n
   FROM {sql.BEHAVIOR} WHERE behavior = 'buy' GROUP BY ALL
 )
-SELECT user_id, risk_date, ifnull(alerts.n, 0) AS login_alerts, ifnull(warnings.n, 0) AS ad_warnings,
-       ifnull(purchases.n, 0) AS buys
+SELECT user_id, risk_date, ifnull(alerts.n, 0) AS login_alerts,
+       ifnull(warnings.n, 0) AS ad_warnings, ifnull(purchases.n, 0) AS buys
 FROM alerts FULL JOIN warnings USING (user_id, risk_date)
 LEFT JOIN purchases USING (user_id, risk_date)"""
 
@@ -120,7 +120,8 @@ def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, jobs.login_failure_runs, Feed("login_lines")).read("alerts")
 
 
-FAILURE_PAIRS_FROM_LINES_SQL = f"SELECT * EXCLUDE (first_seq) FROM ({_runs_sql(sql.LOGIN_LINES, 2)})"
+FAILURE_PAIRS_FROM_LINES_SQL = f"""
+SELECT * EXCLUDE (first_seq) FROM ({_runs_sql(sql.LOGIN_LINES, 2)})"""
 
 
 def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:

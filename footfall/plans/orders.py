@@ -32,7 +32,8 @@ def _next_pay_sql(rows: str) -> str:
 
 
 def _overdue_sql(rows: str) -> str:
-    found = sql.episodes(rows, "order_id", "event_type = 'create'", "event_type = 'pay'", "15 minutes")
+    opens, closes = "event_type = 'create'", "event_type = 'pay'"
+    found = sql.episodes(rows, "order_id", opens, closes, "15 minutes")
     return f"SELECT order_id, first_ts AS create_ts, events AS creates FROM {found}"
 
 

@@ -24,8 +24,9 @@ def _ranking_sql(rows: str) -> str:
 def _listings_sql(rows: str) -> str:
     return f"""
 SELECT window_end, url, url || ':' || string_agg(
-  '(' || concat_ws(',', ifnull(ip, 'null'), ifnull(user_id, 'null'), epoch_ms(ts),
-                   ifnull(method, 'null'), url) || ')', ',' ORDER BY ts, seq) AS listing
+  '(' || concat_ws(',', ifnull(ip, 'null'), ifnull(user_id, 'null'),
+                   floor(epoch_us(ts) / 1000)::BIGINT, ifnull(method, 'null'), url) || ')',
+  ',' ORDER BY ts, seq) AS listing
 FROM {_windowed_sql(rows)} GROUP BY window_end, url"""
 
 

@@ -69,8 +69,9 @@ VISITOR_RETENTION_SQL = f"""
 WITH views AS {sql.where(sql.BEHAVIOR, "behavior = 'pv'", "user_id ts")},
 firsts AS (SELECT user_id, min(ts)::DATE AS cohort_date FROM views GROUP BY ALL),
 cohorts AS {sql.counted("firsts", "cohort_date")}
-SELECT cohort_date, (ts::DATE - cohort_date)::INT AS day_offset, count(DISTINCT user_id) AS visitors,
-       min(cnt) AS cohort_size, visitors / cohort_size AS retention
+SELECT cohort_date, (ts::DATE - cohort_date)::INT AS day_offset,
+       count(DISTINCT user_id) AS visitors, min(cnt) AS cohort_size,
+       visitors / cohort_size AS retention
 FROM views JOIN firsts USING (user_id) JOIN cohorts USING (cohort_date) GROUP BY 1, 2"""
 
 

@@ -1,4 +1,4 @@
-"""Pieces that the queries' SQL statements share. Each is a subquery with times as UTC clock times."""
+"""Pieces that the queries' SQL statements share. Each is a subquery, with times in UTC."""
 
 
 def _table(name: str, *times: str) -> str:
@@ -13,7 +13,7 @@ def _comma_lines(name: str, fields: dict[str, str]) -> str:
             columns.append(f"nullif(f[{position}], '') AS {field}")
         else:
             columns.append(f"TRY_CAST(f[{position}] AS {kind}) AS {field}")
-            checks.append(f"regexp_full_match(f[{position}], '[+-]?[0-9]+') AND {field} IS NOT NULL")
+            checks += [f"regexp_full_match(f[{position}], '[+-]?[0-9]+')", f"{field} IS NOT NULL"]
     return f"""(
   SELECT * EXCLUDE (epoch_s), make_timestamp(epoch_s * 1000000) AS ts
   FROM (
@@ -50,6 +50,7 @@ def top_five(rows: str, groups: str, key: str, by: str = "cnt") -> str:
 
 def episodes(rows: str, key: str, opens: str, closes: str, horizon: str) -> str:
     """Walk each key's events one by one, for `(key, first_ts, last_ts, events)` per episode."""
+    still_open = f"w.opens AND e.ts <= w.opened + INTERVAL '{horizon}'"
     return f"""(
   WITH RECURSIVE ordered AS MATERIALIZED (
     SELECT {key}, ts, {opens} AS opens, row_number() OVER (PARTITION BY {key} ORDER BY ts, seq) AS n
@@ -59,8 +60,8 @@ def episodes(rows: str, key: str, opens: str, closes: str, horizon: str) -> str:
     FROM ordered WHERE n = 1
     UNION ALL
     SELECT e.{key}, e.n, e.ts, e.opens,
-           if(w.opens AND e.ts <= w.opened + INTERVAL '{horizon}', w.opened, if(e.opens, e.ts, NULL)),
-           if(w.opens AND e.ts <= w.opened + INTERVAL '{horizon}', w.episode, if(e.opens, e.n, NULL))
+           if({still_open}, w.opened, if(e.opens, e.ts, NULL)),
+           if({still_open}, w.episode, if(e.opens, e.n, NULL))
     FROM walk w JOIN ordered e ON e.{key} = w.{key} AND e.n = w.n + 1
   )
   SELECT {key}, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events

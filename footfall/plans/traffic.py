@@ -34,7 +34,8 @@ def pv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.page_views(_behavior(spark, data_dir))
 
 
-HOURLY_EVENTS_SQL = f"SELECT * FROM {sql.counted(sql.windowed(sql.BEHAVIOR, '1 hour'), 'window_end')}"
+HOURLY_EVENTS_SQL = f"""
+SELECT * FROM {sql.counted(sql.windowed(sql.BEHAVIOR, "1 hour"), "window_end")}"""
 
 
 def pv_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ FROM {sql.windowed(sql.BEHAVIOR, "1 hour")} GROUP BY ALL"""
 
 
 def uv_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a visitor sketch per category and day, and estimate daily and weekly reach from them."""
+    """Store a visitor sketch per category and day, and get daily and weekly reach from them."""
     stored = materialize(audience.daily_sketches(_behavior(spark, data_dir)))
     return audience.weekly_reach(stored)
 

@@ -30,8 +30,8 @@ class Topic:
         return self.location.removeprefix(_KAFKA_SCHEME) if on_kafka else None
 
     def publish(self, lines: DataFrame) -> None:
-        """Send every non-null `line`, unchanged and in UTF-8, as a record without a key."""
-        records = lines.where(F.col("line").isNotNull()).select(
+        """Send every `line`, unchanged and in UTF-8, as the value of a record without a key."""
+        records = lines.select(
             F.lit(None).cast("binary").alias("key"), F.col("line").cast("binary").alias("value")
         )
         writer = records.write.mode("append")

@@ -47,7 +47,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that is made here, under a fresh name. Only such a folder can be moved or removed."""
+    """A folder that is made here, under a fresh name. No other can be moved or removed."""
 
     def __init__(self, parent: Folder, purpose: str):
         super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")

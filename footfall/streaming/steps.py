@@ -88,7 +88,8 @@ def process_in_steps(
             kept = kept.where(time >= previous)
 
         def carry(onward: DataFrame) -> None:
-            carries.append(onward if newest < END_OF_TIME else onward.limit(0), batch, str(watermark))
+            finished = newest == END_OF_TIME
+            carries.append(onward.limit(0) if finished else onward, batch, note=str(watermark))
             carries.forget(before=last or 0)
 
         handle(Step(batch, previous, watermark, kept, carries.read_batch(last), carry))

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -47,7 +47,8 @@ def write_feeds(folder, **rows):
 
 
 def read_feed(data_dir, name):
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return [SimpleNamespace(**row) for row in rows]
 
 
 def records(result):

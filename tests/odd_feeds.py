@@ -177,9 +177,10 @@ def _orders(rng):
     for _ in range(700):
         order = rng.choice([500] * 40 + list(range(90)) + [None])
         kind = rng.choice(["create"] * 5 + ["pay"] * (1 if order == 500 else 4) + ["PAY", None])
-        second = _moment(rng, 300, 250) if order == 500 else _moment(rng, 450, 5) + 1800 * (order or 0)
-        transaction = rng.choice([f"t{order}"] * 6 + ["shared", "", None]) if kind == "pay" else None
-        events.append((order, kind, transaction, second))
+        step, steps, start = (300, 250, 0) if order == 500 else (450, 5, 1800 * (order or 0))
+        second = start + _moment(rng, step, steps)
+        tx_id = rng.choice([f"t{order}"] * 6 + ["shared", "", None]) if kind == "pay" else None
+        events.append((order, kind, tx_id, second))
     return events
 
 

@@ -37,14 +37,16 @@ def test_publish_and_rank_with_other_settings(spark, tmp_path, capsys):
         tmp_path,
     )
     report = "End:2024-03-01 08:01:00.0\nNO:1\tItem:8\tViews:2\n" + "=" * 35
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/leaderboards").drop("batch"), [(at(60), report)])
+    written = spark.read.parquet(f"{tmp_path}/out/leaderboards")
+    assert_rows(written.drop("batch"), [(at(60), report)])
     assert "leaderboards>" in capsys.readouterr().out
 
 
 def test_lines_of_a_text_file_break_ties_in_their_order(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for order, kinds in enumerate([("create", "pay"), ("pay", "create"), ("create", "pay")]):
-        (tmp_path / "in" / f"{order}.csv").write_text("\n".join(line(order, k, "", 0) for k in kinds))
+        lines = [line(order, kind, "", 0) for kind in kinds]
+        (tmp_path / "in" / f"{order}.csv").write_text("\n".join(lines))
     run(
         "order-payments --source {0}/in --output {0}/out --checkpoint {0}/state --mode finish "
         "--batch-limit 1",

@@ -54,7 +54,8 @@ def stationary_scores(steps):
 
 def test_page_importance(spark, data_dir):
     expected = stationary_scores(navigation(data_dir)[1])
-    assert dict(pages.page_importance(spark, data_dir).collect()) == pytest.approx(expected, abs=1e-9)
+    scores = dict(pages.page_importance(spark, data_dir).collect())
+    assert scores == pytest.approx(expected, abs=1e-9)
 
 
 def test_page_rank_of_a_graph_too_large_to_broadcast(spark):
@@ -84,7 +85,8 @@ def test_nothing_has_a_depth_without_a_home_page(spark, tmp_path):
 
 
 def test_attack_rings(spark, data_dir):
-    failures = [r for r in having(read_feed(data_dir, "login_log"), "user_id", "ip") if r.flag == "fail"]
+    attempts = having(read_feed(data_dir, "login_log"), "user_id", "ip")
+    failures = [row for row in attempts if row.flag == "fail"]
     rings = []
     for rows in grouped(failures, lambda row: row.ip).values():
         members = {row.user_id for row in rows}
@@ -120,11 +122,13 @@ def test_removal_effects(spark, data_dir):
         return visits[states.index("Start"), states.index("Installed")]
 
     result = records(marketing.channel_removal_effect(spark, data_dir))
-    assert sorted(f"in {row.channel}" for row in result) == [s for s in states if s.startswith("in ")]
+    channels = [state for state in states if state.startswith("in ")]
+    assert sorted(f"in {row.channel}" for row in result) == channels
     for row in result:
         state = f"in {row.channel}"
         assert row.touches == counts[states.index(state)].sum()
-        assert row.removal_effect == pytest.approx(1 - chance_of_install(state) / chance_of_install())
+        remaining = chance_of_install(without=state) / chance_of_install()
+        assert row.removal_effect == pytest.approx(1 - remaining)
 
 
 @pytest.mark.parametrize(("last", "effects"), [("install", (1.0, 0.0)), ("download", (None, None))])
@@ -159,3 +163,11 @@ def test_frequent_baskets(spark, data_dir):
                 yield from frequent_extensions([*items, item], still)
 
     assert_rows(shoppers.frequent_baskets(spark, data_dir), frequent_extensions([], baskets))
+
+
+def test_one_huge_basket_is_mined_like_any_other(spark, tmp_path):
+    purchases = [(-1, item) for item in range(1500)] + [(item // 2, item) for item in range(1500)]
+    rows = [(seq, *purchase, 1, "buy", at(0), at(0)) for seq, purchase in enumerate(purchases)]
+    found = shoppers.frequent_baskets(spark, write_feeds(tmp_path, behavior_log=rows))
+    sets = [*map(str, range(1500)), *(f"{item},{item + 1}" for item in range(0, 1500, 2))]
+    assert_rows(found.select("item_ids", "baskets"), [(items, 2) for items in sets])

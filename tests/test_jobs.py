@@ -47,8 +47,8 @@ def crash_after(monkeypatch):
     def crash(table_name, bench, *rows):
         append = BatchTable.append
 
-        def append_and_die(self, *arguments):
-            append(self, *arguments)
+        def append_and_die(self, rows, batch, note=None):
+            append(self, rows, batch, note)
             if f"/{table_name}" in self.path.removeprefix(str(bench.folder)):
                 raise RuntimeError("power cut")
 
@@ -201,7 +201,8 @@ def test_access_log_times_follow_the_given_zone(spark, tmp_path):
 
 def test_an_orders_status_is_corrected_by_a_late_create(spark, tmp_path, crash_after):
     bench = Bench(spark, tmp_path, orders.order_status)
-    assert_rows(bench.feed(line(1, "pay", "t", 1000)).read("orders").select("status"), [("pay_only",)])
+    job = bench.feed(line(1, "pay", "t", 1000))
+    assert_rows(job.read("orders").select("status"), [("pay_only",)])
     crash_after("orders", bench, line(1, "create", "", 500))
     job = bench.feed(line(1, "create", "", 0))
     assert_rows(job.read("orders").drop("pay_seq"), [(1, at(0), at(1000), "t", "paid_late")])
@@ -218,7 +219,8 @@ def test_a_redelivered_record_is_merged_once(spark, tmp_path, crash_after):
 def test_loads_correct_past_hours_and_can_be_repeated(spark, tmp_path):
     arrivals = [(1, 0), (1, 86_400), (2, 86_400)]
     rows = [(n, user, 1, 1, "pv", at(0), at(arrived)) for n, (user, arrived) in enumerate(arrivals)]
-    behavior, hours = table(spark, SCHEMAS["behavior_log"], rows), HourlyTraffic(spark, str(tmp_path))
+    behavior = table(spark, SCHEMAS["behavior_log"], rows)
+    hours = HourlyTraffic(spark, str(tmp_path))
     hours.load(behavior, date(2024, 3, 1))
     assert_rows(hours.read(), [(at(3600), 1, 1, date(2024, 3, 1))])
     for day in (2, 2, 1):

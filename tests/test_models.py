@@ -53,7 +53,8 @@ def test_recommendations(spark, data_dir):
 
 
 def test_purchase_propensity(spark, data_dir):
-    earlier, held_out = split_off_last_day(having(read_feed(data_dir, "behavior_log"), "user_id", "ts"))
+    rows = having(read_feed(data_dir, "behavior_log"), "user_id", "ts")
+    earlier, held_out = split_off_last_day(rows)
     past_buys = Counter(row.user_id for row in earlier if row.behavior == "buy")
     buyers = {row.user_id for row in held_out if row.behavior == "buy"}
 
@@ -122,18 +123,23 @@ def test_traffic_forecast(spark, data_dir):
         (traffic.traffic_forecast, ["category_id", "window_end", "float(forecast)"]),
     ],
 )
-def test_nothing_is_learned_from_the_held_out_day(spark, odd_dir, odd_rows, tmp_path, query, predicted):
+def test_nothing_is_learned_from_the_held_out_day(
+    spark, odd_dir, odd_rows, tmp_path, query, predicted
+):
     latest = max(row[5] for row in odd_rows["behavior_log"] if row[5])
-    spree = [
-        (2**62 + n, 8, 4, 1, "buy" if n % 2 else "pv", latest, latest) for n in range(200)
-    ]
+    spree = [(2**62 + n, 8, 4, 1, "buy" if n % 2 else "pv", latest, latest) for n in range(200)]
     altered = write_feeds(tmp_path, behavior_log=odd_rows["behavior_log"] + spree)
     before, after = (query(spark, folder).selectExpr(*predicted) for folder in (odd_dir, altered))
     assert bag(before) == bag(after)
 
 
 def test_scripts_under_the_cap_are_suspected_and_people_are_not(spark, tmp_path):
-    people = [(user, ad, 3000 * ad + 900 * n) for user in range(200) for ad in range(3) for n in range(1 + user % 3)]
+    people = [
+        (user, ad, 3000 * ad + 900 * n)
+        for user in range(200)
+        for ad in range(3)
+        for n in range(1 + user % 3)
+    ]
     scripts = {1001: 40, 1002: 100, 1003: 101}
     scripted = [(user, 1, 5 * n) for user, clicks in scripts.items() for n in range(clicks)]
     clicks = [

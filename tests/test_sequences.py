@@ -124,7 +124,8 @@ def test_running_maximum_over_the_whole_range_of_positions(events, histories):
 
 def test_three_failures_a_second_apart(spark):
     # The address is made up for the test.
-    attempts = table(spark, SCHEMAS["login_log"], [(n, 1, "192.0.2.1", "fail", at(n)) for n in range(3)])
+    failures = [(n, 1, "192.0.2.1", "fail", at(n)) for n in range(3)]
+    attempts = table(spark, SCHEMAS["login_log"], failures)
     assert_rows(logins.failure_runs(attempts).select("first_seq"), [(0,), (1,)])
     assert logins.failure_runs(attempts, length=3).count() == 0
     assert logins.failure_runs(attempts, length=3, within=3 * SECOND).count() == 1
@@ -132,14 +133,16 @@ def test_three_failures_a_second_apart(spark):
 
 
 def test_a_pay_exactly_at_the_deadline_times_out_but_is_not_overdue(spark):
-    log = table(spark, SCHEMAS["order_log"], [(1, 9, "create", None, at(0)), (2, 9, "pay", "t", at(900))])
+    rows = [(1, 9, "create", None, at(0)), (2, 9, "pay", "t", at(900))]
+    log = table(spark, SCHEMAS["order_log"], rows)
     assert_rows(orders.payment_outcomes(log).select("msg"), [("9 is time out",)])
     assert orders.overdue(log).count() == orders.unpaired(log).count() == 0
 
 
 def test_the_cap_restarts_with_the_day_at_its_offset(spark):
     seconds = [16 * 3600 - 1] * 4 + [16 * 3600] * 2
-    clicks = table(spark, "seq int, user int, ts timestamp", [(n, 1, at(s)) for n, s in enumerate(seconds)])
+    rows = [(seq, 1, at(second)) for seq, second in enumerate(seconds)]
+    clicks = table(spark, "seq int, user int, ts timestamp", rows)
     cap = DailyCap(("user",), limit=2, utc_offset=8 * HOUR)
     assert_rows(cap.passed(cap.numbered(clicks)).select("seq"), [(0,), (1,), (4,), (5,)])
     assert_rows(cap.first_over(cap.numbered(clicks)).select("seq"), [(2,)])

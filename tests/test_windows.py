@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.analyses import traffic
-from footfall.functions.time import SECOND, ZERO
+from footfall.functions.time import SECOND
 from footfall.operators import ranking, windows
 from footfall.operators.ranges import each_in_range
 from footfall.operators.windows import Sliding
@@ -60,10 +60,10 @@ def test_changes_are_exactly_where_the_count_moves(spark, events, size, slide):
     assert_rows(windows.sliding_count_changes(as_table(spark, events), ["key"], shape), expected)
 
 
-@pytest.mark.parametrize(("size", "slide"), [(7 * SECOND, 2 * SECOND), (SECOND, ZERO), (ZERO, SECOND)])
+@pytest.mark.parametrize(("size", "slide"), [(7, 2), (1, 0), (0, 1)])
 def test_a_window_is_a_whole_number_of_slides(size, slide):
     with pytest.raises(ValueError, match="multiple"):
-        Sliding(size, slide)
+        Sliding(size * SECOND, slide * SECOND)
 
 
 def test_page_views_can_be_limited_to_one_behaviour(spark):
