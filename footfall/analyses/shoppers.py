@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analyses.traffic import visits
-from footfall.functions.predicates import filled, is_purchase, is_view
+from footfall.functions.predicates import filled, is_purchase, is_save, is_view
 from footfall.functions.time import MINUTE, calendar_date
 from footfall.operators.funnels import Funnel, funnel_counts
 from footfall.operators.itemsets import frequent_sets
@@ -42,7 +42,7 @@ def conversion_funnel(behavior: DataFrame) -> DataFrame:
     """Count per category the journeys of a user with an item: viewed, then saved, then bought."""
     journey = ["user_id", "item_id", "category_id"]
     viewed = Funnel(behavior.where(filled(*journey, "ts")), journey).then(is_view())
-    saved = viewed.then(F.col("behavior").isin("cart", "fav"))
+    saved = viewed.then(is_save())
     stages = {
         "viewed": viewed,
         "saved": saved,

@@ -130,8 +130,9 @@ def _run_job(spark: SparkSession, given: Namespace) -> None:
     chosen = {name: _chosen(name, default, given) for name, default in _settings(entry).items()}
     job = entry.build(*streams, given.output, given.checkpoint, **chosen)
     if given.mode == "follow":
-        await_all(job.start(given.every))
-    elif given.mode == "catch-up":
+        await_all(job.start(given.every) + (job.echo(given.every) if given.show else []))
+        return
+    if given.mode == "catch-up":
         job.catch_up()
     else:
         job.finish(throttled=given.batch_limit is not None)

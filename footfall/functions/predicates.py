@@ -17,6 +17,11 @@ def is_view() -> Column:
     return F.col("behavior") == "pv"
 
 
+def is_save() -> Column:
+    """The behaviour record puts an item in the cart or among the favourites."""
+    return F.col("behavior").isin("cart", "fav")
+
+
 def is_purchase() -> Column:
     """The behaviour record is a purchase."""
     return F.col("behavior") == "buy"

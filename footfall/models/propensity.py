@@ -6,11 +6,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import filled, is_purchase
+from footfall.functions.predicates import filled, is_purchase, is_save
 from footfall.models.holdout import Holdout, day_number
 from footfall.storage import materialize_measured
 
-_FEATURES = ["buy_rate", "event_rate", "presence"]
+_FEATURES = ["buy_rate", "save_rate", "event_rate", "presence", "tenure"]
 _FEWEST_EXAMPLES = 10
 
 
@@ -25,7 +25,11 @@ def purchase_propensity(
     """
     user_days = behavior.where(filled("user_id", "ts")).groupBy("user_id", day_number())
     split = Holdout.of(
-        user_days.agg(F.count("*").alias("events"), F.count_if(is_purchase()).alias("buys"))
+        user_days.agg(
+            F.count("*").alias("events"),
+            F.count_if(is_save()).alias("saves"),
+            F.count_if(is_purchase()).alias("buys"),
+        )
     )
     for_training = F.col("target") < split.held_out
     examples, found = materialize_measured(
@@ -58,8 +62,8 @@ def _examples(split: Holdout, training_days: int, history_days: int) -> DataFram
     def total(value: Column, which: Column) -> Column:
         return F.sum(F.when(which, value).otherwise(0))
 
-    def log_rate(value: Column) -> Column:
-        return F.log((total(value, recent) + 0.5) / days)
+    def log_rate(amount: Column) -> Column:
+        return F.log((amount + 0.5) / days)
 
     return (
         split.rows.withColumn("target", F.explode(targets))
@@ -68,9 +72,11 @@ def _examples(split: Holdout, training_days: int, history_days: int) -> DataFram
             F.bool_or(age > 0).alias("known"),
             total(F.col("buys"), age > 0).alias("past_buys"),
             (total(F.col("buys"), age == 0) > 0).alias("bought"),
-            log_rate(F.col("buys")).alias("buy_rate"),
-            log_rate(F.col("events")).alias("event_rate"),
-            log_rate(F.lit(1)).alias("presence"),
+            log_rate(total(F.col("buys"), recent)).alias("buy_rate"),
+            log_rate(total(F.col("saves"), recent)).alias("save_rate"),
+            log_rate(total(F.col("events"), recent)).alias("event_rate"),
+            log_rate(F.count_if(recent)).alias("presence"),
+            log_rate(F.least(F.max(age), days)).alias("tenure"),
         )
         .where("known")
     )

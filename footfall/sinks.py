@@ -1,7 +1,7 @@
 """Parquet tables that take each numbered batch exactly once, however often it is delivered.
 
-A batch is written under a hidden name and then renamed, so the file system must rename folders
-atomically. Nothing is ever overwritten.
+Where Spark's file sink cannot serve, a batch is written under a hidden name and then renamed, so
+the file system must rename folders atomically. Nothing is ever overwritten.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,23 @@ from pyspark.sql.types import StructType
 from footfall.storage import Folder, OwnFolder
 
 
+class FileSinkTable:
+    """A table that Spark's own streaming file sink writes."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.path = folder.path
+        self._folder = folder
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """Read the table."""
+        return self._folder.spark.read.schema(self._schema).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        """Follow the table as a stream of its rows."""
+        return self._folder.spark.readStream.schema(self._schema).parquet(self.path)
+
+
 class BatchTable:
     """An append-only table, partitioned by the `batch` that brought each row."""
 
@@ -60,6 +77,11 @@ class BatchTable:
         rows = reader.parquet(self.path)
         return rows if before is None else rows.where(F.col("batch") < before)
 
+    def stream(self) -> DataFrame:
+        """Follow the table as a stream of its rows, with their `batch`."""
+        reader = self._folder.spark.readStream.schema(f"{self._schema}, batch bigint")
+        return reader.parquet(self.path)
+
     def forget(self, before: int) -> None:
         """Remove the older batches that this very object wrote; those of earlier runs stay."""
         for batch in [n for n in self._written_here if n < before]:
@@ -94,6 +116,10 @@ class KeyedTable:
             self._snapshots.forget(before=latest)
             self._changes.forget(before=latest)
 
+    def stream(self) -> DataFrame:
+        """Follow the table as a stream of the upserted rows, with their `batch`."""
+        return self._changes.stream()
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Read the table, or what it held before some batch.
 

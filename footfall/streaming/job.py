@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.time import ZERO, duration
 from footfall.session import settings, unless_set
-from footfall.sinks import BatchTable, KeyedTable
+from footfall.sinks import BatchTable, FileSinkTable, KeyedTable
 from footfall.sources.formats import LineFormat
 from footfall.storage import Folder, OwnFolder, staged
 
@@ -42,7 +42,7 @@ class Job:
         self.checkpoint = Folder(spark, checkpoint)
         self._signals = self.checkpoint / "signals"
         self._writers: list[DataStreamWriter] = []
-        self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self.outputs: dict[str, FileSinkTable | BatchTable | KeyedTable] = {}
 
     def records(self, source: DataFrame, line_format: LineFormat, strict: bool) -> DataFrame:
         """Parse a stream of lines; a stream of typed records is taken as it is.
@@ -71,9 +71,8 @@ class Job:
 
     def append(self, name: str, stream: DataFrame) -> None:
         """Write a stream's final rows to the output `name`."""
-        path = (self.output / name).path
-        self._add(name, stream.writeStream.format("parquet").option("path", path))
-        self._readers[name] = lambda: self.spark.read.schema(stream.schema.toDDL()).parquet(path)
+        table = self.outputs[name] = FileSinkTable(self.output / name, stream.schema.toDDL())
+        self._add(name, stream.writeStream.format("parquet").option("path", table.path))
 
     def for_each_batch(
         self,
@@ -97,28 +96,33 @@ class Job:
 
     def table(self, name: str, schema: str) -> BatchTable:
         """Declare an output that batch handlers append to."""
-        table = BatchTable(self.output / name, schema)
-        self._readers[name] = table.read
+        table = self.outputs[name] = BatchTable(self.output / name, schema)
         return table
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """Declare an output that batch handlers upsert into."""
-        table = KeyedTable(self.output / name, schema, keys)
-        self._readers[name] = table.read
+        table = self.outputs[name] = KeyedTable(self.output / name, schema, keys)
         return table
 
     def state_folder(self, name: str) -> Folder:
         """Name a folder, beside the checkpoints, for a table that only the job itself reads."""
         return self.checkpoint / f"tables/{name}"
 
-    @property
-    def outputs(self) -> list[str]:
-        """The names of the job's outputs."""
-        return list(self._readers)
-
     def read(self, name: str) -> DataFrame:
         """Read what the job has written to an output so far."""
-        return self._readers[name]()
+        return self.outputs[name].read()
+
+    def echo(self, every: timedelta = ZERO) -> list[StreamingQuery]:
+        """Print the first of the rows that reach each output of a started job, under its name."""
+        return [
+            table.stream()
+            .select(F.lit(name).alias("output"), "*")
+            .writeStream.format("console")
+            .options(truncate=False, checkpointLocation=f"{self.checkpoint.path}/echo/{name}")
+            .trigger(processingTime=duration(every))
+            .start()
+            for name, table in self.outputs.items()
+        ]
 
     def start(self, every: timedelta = ZERO) -> list[StreamingQuery]:
         """Start following the input, with a micro-batch at most `every` so often."""

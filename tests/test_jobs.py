@@ -97,16 +97,20 @@ def test_a_late_view_counts_in_the_leaderboards_that_are_still_open(spark, tmp_p
     ]
 
 
-def test_a_running_job_follows_new_files(spark, tmp_path):
-    bench = Bench(spark, tmp_path, traffic.page_views, strict=True)
+def test_a_running_job_follows_new_files_and_echoes_its_outputs(spark, tmp_path):
+    bench = Bench(spark, tmp_path, items.hot_items_traced, window=HOURLY, top=1, strict=True)
     job = bench.job()
-    (query,) = job.start()
+    queries, echoes = job.start(), job.echo()
     try:
-        bench.deliver(view(1, 0), view(1, 4000))
-        query.processAllAvailable()
+        bench.deliver(view(1, 0), view(2, 0), view(1, 4000))
+        for query in queries + echoes:
+            query.processAllAvailable()
     finally:
-        query.stop()
-    assert_rows(job.read("counts"), [(at(3600), 1)])
+        for query in queries + echoes:
+            query.stop()
+    assert_rows(job.read("ranking"), [(at(3600), 1, 1, 1)])
+    echoed = [sum(progress.numInputRows for progress in echo.recentProgress) for echo in echoes]
+    assert dict(zip(job.outputs, echoed)) == {"data": 3, "agg": 2, "ranking": 1}
 
 
 def test_all_three_outputs_of_the_traced_ranking_survive_a_crash(spark, tmp_path, crash_after):
