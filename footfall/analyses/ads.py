@@ -16,6 +16,9 @@ CLICK_CAP = DailyCap(("user_id", "ad_id"), limit=100, utc_offset=8 * HOUR)
 SLIDING_DAY = Sliding(DAY, 5 * SECOND)
 CLICK_DELAY = 3 * SECOND
 
+# The text of a warning, from the user, the ad and the cap.
+_WARNING = "%s click %s over %s times"
+
 
 def passed_clicks(clicks: DataFrame, cap: DailyCap = CLICK_CAP) -> DataFrame:
     """Keep a user's clicks on an ad up to the day's cap, and add that `day`."""
@@ -24,7 +27,7 @@ def passed_clicks(clicks: DataFrame, cap: DailyCap = CLICK_CAP) -> DataFrame:
 
 def cap_warnings(numbered: DataFrame, cap: DailyCap = CLICK_CAP) -> DataFrame:
     """Warn at the click that goes over the cap, as `(user_id, ad_id, day, ts, msg)`."""
-    msg = F.format_string(f"%s click %s over {cap.limit} times", "user_id", "ad_id")
+    msg = F.format_string(_WARNING, "user_id", "ad_id", F.lit(cap.limit))
     return cap.first_over(numbered).select("user_id", "ad_id", "day", "ts", msg.alias("msg"))
 
 
@@ -69,7 +72,8 @@ def attribute_purchases(
     """Credit each purchase to the buyer's last click at most `lookback` before it, if any."""
     purchases = behavior.where(is_purchase() & filled("user_id", "ts"))
     purchases = purchases.select("seq", "user_id", "item_id", "ts").distinct()
-    events = purchases.unionByName(passed.select("seq", "user_id", "ad_id", "ts"), True)
+    clicks = passed.select("seq", "user_id", "ad_id", "ts")
+    events = purchases.unionByName(clicks, allowMissingColumns=True)
 
     # The two feeds' `seq` do not compare; a click in the purchase's own instant comes before it.
     is_click = filled("ad_id")

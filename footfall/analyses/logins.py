@@ -19,6 +19,9 @@ from footfall.storage import materialize
 FAILURE_SPAN = 2 * SECOND
 LOGIN_DELAY = 3 * SECOND
 
+# The text of an alert on a run of failures.
+_ALERT = "login fail"
+
 
 def attempts(logins: DataFrame) -> DataFrame:
     """Keep the attempts that have a user and a time."""
@@ -28,7 +31,7 @@ def attempts(logins: DataFrame) -> DataFrame:
 def failure_runs(logins: DataFrame, length: int = 2, within: timedelta = FAILURE_SPAN) -> DataFrame:
     """Alert on `length` failures of a user in a row that take less than `within`."""
     runs = consecutive(attempts(logins), ["user_id"], is_failure(), length, within)
-    return runs.withColumn("msg", F.lit("login fail"))
+    return runs.withColumn("msg", F.lit(_ALERT))
 
 
 def failure_bursts(

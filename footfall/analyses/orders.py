@@ -26,6 +26,9 @@ PAY_TIMEOUT = 15 * MINUTE
 RECEIPT_TOLERANCE = 15 * MINUTE
 ORDER_DELAY = ZERO
 
+# The texts that follow the order id in the message for a paid and for a timed-out create.
+_PAID, _TIMED_OUT = " is success", " is time out"
+
 _QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 
 
@@ -41,7 +44,7 @@ def payment_outcomes(orders: DataFrame, timeout: timedelta = PAY_TIMEOUT) -> Dat
     """
     events = orders.where(is_order_event())
     matches = followed_by(events, ["order_id"], is_create(), is_pay(), timeout, ["tx_id"])
-    outcome = F.when(filled("answer"), " is success").otherwise(" is time out")
+    outcome = F.when(filled("answer"), _PAID).otherwise(_TIMED_OUT)
     return matches.select(
         F.col("seq").alias("create_seq"),
         "order_id",

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
@@ -15,6 +15,7 @@ from footfall.operators.windows import (
     Sliding,
     count_stretches,
     each_window,
+    gather,
     pane_counts,
     sliding_counts,
 )
@@ -27,6 +28,8 @@ LONGEST_STEP = 30 * MINUTE
 
 # The captions of the page leaderboard: window end time, URL and popularity.
 PAGE_LABELS = Labels("窗口结束时间", "URL", "热度")
+# A request in a listing: its ip, user id, time in milliseconds, method and URL.
+_REQUEST = "(%s,%s,%s,%s,%s)"
 
 
 def hit_counts(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
@@ -45,32 +48,26 @@ def page_leaderboards(ranking: DataFrame, labels: Labels = PAGE_LABELS) -> DataF
     return leaderboards(ranking, "url", labels, F.unix_millis("window_end"))
 
 
-def pane_listings(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
-    """Write each URL's requests of a pane as one text, with the stretch of windows that hold it.
+def listing_stretches(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
+    """Give `(url, since, until, listing)` for each stretch of windows with the same requests.
 
-    A request is thus sorted and formatted once, and not once for each of its windows.
+    A request is sorted, formatted and shuffled as part of its pane, and not once per window.
     """
-    request = F.format_string(
-        "(%s,%s,%s,%s,%s)", "ip", "user_id", F.unix_millis("ts"), "method", "url"
-    )
-    stretches = hits.where(filled("url", "ts")).withColumns(windows.stretch())
-    panes = stretches.groupBy("url", windows.pane(), "since", "until")
-    return panes.agg(_joined(request, "ts", "seq").alias("requests"))
+    request = F.format_string(_REQUEST, "ip", "user_id", F.unix_millis("ts"), "method", "url")
+    in_order = F.sort_array(F.collect_list(F.struct("ts", "seq", request.alias("text"))))
+    panes = hits.where(filled("url", "ts")).groupBy("url", windows.pane())
+    texts = panes.agg(F.array_join(in_order["text"], ",").alias("requests"))
+    listing = F.concat("url", F.lit(":"), F.array_join("requests", ",")).alias("listing")
+    return gather(texts, ["url"], windows, "requests").select("url", "since", "until", listing)
 
 
-def window_listings(panes: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
-    """Join pane texts to `(window_end, url, listing)`: the URL, a colon and all its requests.
+def window_listings(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
+    """Give `(window_end, url, listing)`: the URL, a colon and all its requests in time order.
 
     A listing is one value and is never shortened. Spark limits a value to 2 GB, some 30 million
     requests; a URL that has more in a window needs a shorter window.
     """
-    listing = F.concat("url", F.lit(":"), _joined(F.col("requests"), "ts"))
-    return each_window(panes, windows).groupBy("window_end", "url").agg(listing.alias("listing"))
-
-
-def _joined(text: Column, *order: str) -> Column:
-    ordered = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
-    return F.array_join(ordered["text"], ",")
+    return each_window(listing_stretches(hits, windows), windows)
 
 
 def navigation_steps(hits: DataFrame, longest: timedelta = LONGEST_STEP) -> DataFrame:

@@ -11,17 +11,15 @@ from footfall.functions.predicates import filled, is_purchase, is_save, is_view
 from footfall.functions.time import MINUTE, calendar_date
 from footfall.operators.funnels import Funnel, funnel_counts
 from footfall.operators.itemsets import frequent_sets
-from footfall.operators.sessions import with_session_no
+from footfall.operators.sessions import session_cell, session_cells
 from footfall.storage import materialize
 
 SESSION_GAP = 30 * MINUTE
 
 
-def session_measures() -> list[Column]:
-    """Give the aggregates that describe a visit, in a table and in a stream alike."""
+def session_counts() -> list[Column]:
+    """Give the counts that describe a visit, in a table and in a stream alike."""
     return [
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
         F.count("*").alias("events"),
         F.count_if(is_view()).alias("views"),
         F.count_if(is_purchase()).alias("buys"),
@@ -30,11 +28,20 @@ def session_measures() -> list[Column]:
 
 def sessions(behavior: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Summarise each visit: its times, events, views, purchases and distinct items."""
-    events = behavior.where(filled("user_id", "ts")).select("user_id", "ts", "item_id", "behavior")
+    events = behavior.where(filled("user_id", "ts"))
+    cells = materialize(session_cells(events, ["user_id"], gap, *session_counts()))
+    items = events.where(filled("item_id")).select("user_id", session_cell(gap), "item_id")
+    numbers = cells.select("user_id", "cell", "session_no")
+    placed = items.distinct().join(numbers, ["user_id", "cell"])
     return (
-        with_session_no(events, ["user_id"], gap)
+        cells.unionByName(placed, allowMissingColumns=True)
         .groupBy("user_id", "session_no")
-        .agg(*session_measures(), F.count_distinct("item_id").alias("distinct_items"))
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            *[F.sum(name).alias(name) for name in ("events", "views", "buys")],
+            F.count_distinct("item_id").alias("distinct_items"),
+        )
     )
 
 

@@ -10,9 +10,8 @@ from footfall.analyses.pages import (
     PAGE_LABELS,
     SLIDING_TEN_MINUTES,
     TOP,
+    listing_stretches,
     page_leaderboards,
-    pane_listings,
-    window_listings,
 )
 from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO
@@ -64,8 +63,8 @@ def page_listings(
     listings = job.table("listings", "window_end timestamp, url string, listing string")
 
     def publish(step: Step) -> None:
-        closed = clip(pane_listings(step.known, window), window, step.previous, step.watermark)
-        listings.append(window_listings(closed, window), step.batch)
+        closed = clip(listing_stretches(step.known, window), window, step.previous, step.watermark)
+        listings.append(each_window(closed, window), step.batch)
         step.carry(step.known.where(step.within(window.size)))
 
     hits = job.records(source, access_log(zone), strict)

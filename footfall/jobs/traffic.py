@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.analyses.audience import SKETCH_LOG_SIZE
 from footfall.analyses.items import BEHAVIOR_DELAY
-from footfall.analyses.shoppers import SESSION_GAP, session_measures
+from footfall.analyses.shoppers import SESSION_GAP, session_counts
 from footfall.functions.hashing import BITMAP_BITS, bitmap_offset
 from footfall.functions.predicates import filled, is_view
 from footfall.functions.time import HOUR, duration
@@ -126,8 +126,10 @@ def user_sessions(
     """
     job = Job(source.sparkSession, output, checkpoint)
     events = job.watermarked(job.records(source, BEHAVIOR, strict), delay, filled("user_id"))
-    visits = events.groupBy("user_id", F.session_window("ts", duration(gap)))
-    job.append("sessions", visits.agg(*session_measures()).drop("session_window"))
+    visits = events.groupBy("user_id", F.session_window("ts", duration(gap))).agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *session_counts()
+    )
+    job.append("sessions", visits.drop("session_window"))
     return job
 
 

@@ -20,6 +20,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     probability `damping`; otherwise, and from dead ends, it jumps to any node. The scores' errors
     add up to less than `tolerance`.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the walk needs a damping below 1 and a tolerance above 0 to settle")
     ends = F.stack(F.lit(2), "source", F.lit(False), "target", F.lit(True))
     names = edges.select(ends.alias("name", "dead_end")).groupBy("name")
     # The many steps shuffle numbers instead of names, which can be long. Storing fixes them.
@@ -56,7 +58,9 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
         for _ in range(_STEPS_PER_PASS - 1):
             arrivals = inflow(scores).union(jumps.select("node", "score"))
             scores = arrivals.groupBy("node").agg(F.sum("score").alias("score"))
-        arrivals = inflow(scores).unionByName(jumps, True).unionByName(before, True)
+        arrivals = inflow(scores)
+        for extra in (jumps, before):
+            arrivals = arrivals.unionByName(extra, allowMissingColumns=True)
         scores, found = materialize_measured(
             arrivals.groupBy("node").agg(
                 F.sum("score").alias("score"),

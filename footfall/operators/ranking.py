@@ -12,7 +12,8 @@ from footfall.operators.windows import Sliding, each_window
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
 
-# The line that closes a leaderboard.
+# The caption of a leaderboard's ranks, and the line that closes it.
+_RANK_LABEL = "NO"
 _RULE = "=" * 35
 
 
@@ -75,7 +76,7 @@ def leaderboards(ranking: DataFrame, key: str, labels: Labels, heading: Column)
 
     line = F.concat_ws(
         "\t",
-        captioned("NO", F.col("rank")),
+        captioned(_RANK_LABEL, F.col("rank")),
         captioned(labels.key, F.col(key)),
         captioned(labels.count, F.col("cnt")),
     )

@@ -8,21 +8,28 @@ events the key has.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import elapsed, micros, period_start
 
 
-def with_session_no(events: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Add `session_no`, from 1 per key. Only a pause of more than `gap` starts a new session."""
-    located = events.withColumn("cell", period_start("ts", gap))
-    cells = located.groupBy(*keys, "cell").agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last")
+def session_cell(gap: timedelta) -> Column:
+    """Give an event's `cell`."""
+    return period_start("ts", gap).alias("cell")
+
+
+def session_cells(
+    events: DataFrame, keys: Sequence[str], gap: timedelta, *aggregates: Column
+) -> DataFrame:
+    """Fold events to `(*keys, cell, start_ts, end_ts, *aggregates, session_no)`.
+
+    Sessions are numbered from 1 per key. Only a pause of more than `gap` starts a new one.
+    """
+    cells = events.groupBy(*keys, session_cell(gap)).agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *aggregates
     )
     in_time = Window.partitionBy(*keys).orderBy("cell")
-    continues = elapsed(F.lag("last").over(in_time), "first") <= micros(gap)
-    numbered = cells.withColumn("starts", F.when(continues, 0).otherwise(1)).select(
-        *keys, "cell", F.sum("starts").over(in_time).alias("session_no")
-    )
-    return located.join(numbered, [*keys, "cell"]).drop("cell")
+    continues = elapsed(F.lag("end_ts").over(in_time), "start_ts") <= micros(gap)
+    marked = cells.withColumn("starts", F.when(continues, 0).otherwise(1))
+    return marked.withColumn("session_no", F.sum("starts").over(in_time)).drop("starts")

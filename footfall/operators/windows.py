@@ -20,6 +20,7 @@ from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO, floor_to, micros, period_start
 
 _LEAST_SLIDES_PER_BLOCK = 512
+_WINDOWS_PER_GATHERED_BLOCK = 2
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,37 @@ def sweep(
     return totals.where(F.col("since") < F.col("until"))
 
 
+def gather(panes: DataFrame, keys: Sequence[str], windows: Sliding, value: str) -> DataFrame:
+    """Turn a value per key and pane into the array of a window's values, in time order.
+
+    The result is `(*keys, since, until, value)`. It is swept in blocks like a sum, and the arrays
+    only come into being after the shuffle.
+    """
+    size = micros(windows.size)
+    width = _WINDOWS_PER_GATHERED_BLOCK * size
+
+    def edge(block: Column, at: str, held: Column) -> Column:
+        return F.struct(block.alias("block"), F.col(at).alias("at"), held.alias(value))
+
+    first_block, last_block = (floor_to(F.col(end), width) for end in ("since", "until"))
+    enter, leave = edge(first_block, "since", F.col(value)), edge(last_block, "until", F.lit(None))
+    carry = edge(F.when(first_block < last_block, last_block), "since", F.col(value))
+    edges = (
+        panes.withColumns(windows.stretch())
+        .select(*keys, F.inline(F.array(enter, carry, leave)))
+        .where(filled("block"))
+        .withColumn("since", F.greatest("at", "block"))
+    )
+    in_block = Window.partitionBy(*keys, "block").orderBy("at")
+    gathered = edges.select(
+        *keys,
+        "since",
+        F.coalesce(F.lead("since").over(in_block), F.col("block") + width).alias("until"),
+        F.collect_list(value).over(in_block.rangeBetween(1 - size, 0)).alias(value),
+    )
+    return gathered.where((F.col("since") < F.col("until")) & (F.size(value) > 0))
+
+
 def count_stretches(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
     """Turn pane counts into `(*keys, since, until, cnt)`: the windows with a count above zero."""
     totals = sweep(panes.withColumns(windows.stretch()), keys, windows)

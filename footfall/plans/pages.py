@@ -48,7 +48,7 @@ HOT_PAGES_SQL = f"SELECT * FROM {_ranking_sql(sql.HITS)}"
 
 def page_window_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all stored requests for each URL and window, as one text."""
-    return pages.window_listings(pages.pane_listings(_hits(spark, data_dir)))
+    return pages.window_listings(_hits(spark, data_dir))
 
 
 PAGE_LISTINGS_SQL = _listings_sql(sql.HITS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+# The name of the topic that carries behaviour lines.
 BEHAVIOR_TOPIC = "hotitems"
 
 _KAFKA_SCHEME = "kafka://"

@@ -157,10 +157,19 @@ class Job:
         self._writers.append(writer.option("checkpointLocation", location.path))
 
     def _start(self, flush: bool, **trigger) -> list[StreamingQuery]:
+        self._claim_output()
         values = unless_set(self.spark, _STATE_DEFAULTS) | {_FLUSH_SETTING: str(flush).lower()}
         with settings(self.spark, values):
             return [writer.trigger(**trigger).start() for writer in self._writers]
 
+    def _claim_output(self) -> None:
+        # A new checkpoint counts batches from 0 again, and a used output would skip them.
+        claim, queries = self.output / "_claimed", self.checkpoint / "queries"
+        if claim.exists() and not queries.exists():
+            raise RuntimeError(f"{self.output.path} was written under another checkpoint")
+        queries.create()
+        claim.create()
+
     def _finished(self) -> bool:
         return (self._signals / "end").exists()
 

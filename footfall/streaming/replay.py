@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from footfall.sources.formats import LINE_FORMATS
 from footfall.sources.tables import SCHEMAS, read_table, stream_parquet
 from footfall.sources.text import stream_text, write_text
 from footfall.sources.topics import Topic
-from footfall.storage import Folder, work_folder
+from footfall.storage import Folder, materialize, work_folder
 from footfall.streaming.job import Job
 
 _ROWS_PER_PARTITION = 2_000_000
+_ROWS_PER_LOAD = 500_000_000
+_MOST_LOADS = 240
+_MOST_SCANS = 5
 
 
 @dataclass(frozen=True)
@@ -55,31 +59,6 @@ class TopicFeed(Feed):
         return Topic(inbox.path, self.name).stream_lines(inbox.spark)
 
 
-@dataclass(frozen=True)
-class _Loads:
-    """A feed's table, and one range of `seq` per load."""
-
-    feed: Feed
-    table: DataFrame
-    size: int
-    ranges: list[Column]
-
-    @classmethod
-    def of(cls, feed: Feed, table: DataFrame, loads: int) -> "_Loads":
-        shares = [number / loads for number in range(1, loads + 1)]
-        size, quantiles = table.agg(F.count("*"), F.percentile_approx("seq", shares, 100)).first()
-        cuts = (quantiles or [0] * loads)[:-1]
-        above = [F.lit(True), *(F.col("seq") > cut for cut in cuts)]
-        up_to = [*(F.col("seq") <= cut for cut in cuts), F.lit(True)]
-        return cls(feed, table, size, [low & high for low, high in zip(above, up_to)])
-
-    def times(self) -> DataFrame:
-        line_format = LINE_FORMATS.get(self.feed.name)
-        events = line_format.records(self.table) if line_format else self.table
-        load = F.coalesce(*[F.when(inside, number) for number, inside in enumerate(self.ranges)])
-        return events.select(load.alias("load"), F.unix_seconds("ts").alias("second")).dropna()
-
-
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -91,17 +70,18 @@ def replay(
 ) -> Job:
     """Build a job with `options`, run it over whole feeds and return it, finished.
 
-    The rows arrive unchanged and in `seq` order, cut into `loads`; the job stops after each load
-    and resumes from its checkpoint. With `widen_delay` its `delay` is set just long enough for the
-    disorder between the loads, so that no row is late.
+    The rows arrive unchanged and in `seq` order, cut into `loads`, or into more if they are very
+    many. The job stops after each load and resumes from its checkpoint. With `widen_delay` its
+    `delay` is set just long enough for the disorder between the loads, so that no row is late.
     """
-    inputs = [_Loads.of(feed, read_table(spark, data_dir, feed.name), loads) for feed in feeds]
+    stored = [_StoredFeed(feed, read_table(spark, data_dir, feed.name)) for feed in feeds]
+    size = sum(feed.size for feed in stored)
+    loads = min(max(loads, ceil(size / _ROWS_PER_LOAD)), _MOST_LOADS)
     if widen_delay:
-        options["delay"] = _disorder(inputs) + SECOND
+        options["delay"] = _disorder(stored, loads) + SECOND
 
     # The checkpoint fixes the number of state partitions, so size it for these feeds.
-    needed = sum(cut.size for cut in inputs) // _ROWS_PER_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, needed)
+    partitions = max(spark.sparkContext.defaultParallelism, size // loads // _ROWS_PER_PARTITION)
     sizing = unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     home, inbox = work_folder(spark, "job"), work_folder(spark, "inbox")
     try:
@@ -110,20 +90,50 @@ def replay(
         streams = [feed.stream(inbox) for feed in feeds]
         job = build(*streams, f"{home.path}/output", f"{home.path}/checkpoint", **options)
         with settings(spark, sizing):
-            for load in range(loads):
-                if load:
+            for number, load in enumerate(zip(*(feed.cut(loads) for feed in stored))):
+                if number:
                     job.catch_up(flush=False)
-                for cut in inputs:
-                    cut.feed.deliver(cut.table.where(cut.ranges[load]), inbox)
+                for feed, rows in zip(feeds, load):
+                    feed.deliver(rows, inbox)
             job.finish(throttled=False)
     finally:
         inbox.remove()
     return job
 
 
-def _disorder(inputs: Sequence[_Loads]) -> timedelta:
+class _StoredFeed:
+    """A feed's table, with its size and the quantiles of `seq` at which it can be cut."""
+
+    def __init__(self, feed: Feed, table: DataFrame):
+        self._table, self._format = table, LINE_FORMATS.get(feed.name)
+        shares = [number / _MOST_LOADS for number in range(_MOST_LOADS)]
+        self.size, quantiles = table.agg(F.count("*"), F.percentile_approx("seq", shares)).first()
+        self._quantiles = quantiles or [0] * _MOST_LOADS
+
+    def cut(self, loads: int) -> list[DataFrame]:
+        """Give the rows of each load."""
+        table = self._table
+        if loads > _MOST_SCANS:
+            # Once the files go by `seq`, each load skips those of the others.
+            table = materialize(table.repartitionByRange("seq"))
+        return [table.where(inside) for inside in self._ranges(loads)]
+
+    def times(self, loads: int) -> DataFrame:
+        """Give every event's `load` and `second`."""
+        events = self._format.records(self._table) if self._format else self._table
+        load = F.coalesce(*[F.when(inside, n) for n, inside in enumerate(self._ranges(loads))])
+        return events.select(load.alias("load"), F.unix_seconds("ts").alias("second")).dropna()
+
+    def _ranges(self, loads: int) -> list[Column]:
+        cuts = [self._quantiles[number * _MOST_LOADS // loads] for number in range(1, loads)]
+        above = [F.lit(True), *(F.col("seq") > cut for cut in cuts)]
+        up_to = [*(F.col("seq") <= cut for cut in cuts), F.lit(True)]
+        return [low & high for low, high in zip(above, up_to)]
+
+
+def _disorder(stored: Sequence[_StoredFeed], loads: int) -> timedelta:
     """Bound how far an event lies behind the newest event of an earlier load."""
-    times = reduce(DataFrame.union, [cut.times() for cut in inputs])
+    times = reduce(DataFrame.union, [feed.times(loads) for feed in stored])
     spans = sorted(times.groupBy("load").agg(F.min("second"), F.max("second")).collect())
     lags = [
         newest + 1 - oldest

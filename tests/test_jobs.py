@@ -21,6 +21,7 @@ from footfall.plans.pages import stream_wall_clock_page_counts
 from footfall.sinks import BatchTable
 from footfall.sources.formats import LOGINS
 from footfall.sources.tables import SCHEMAS, read_table
+from footfall.streaming.job import Job
 from footfall.streaming.replay import Feed, replay
 from tests.helpers import Bench, assert_rows, at, bag, having, line, read_feed, records, table
 
@@ -69,6 +70,12 @@ def test_bad_lines_are_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
     assert_rows(job.read("quarantine"), [(1, "1,2", "short"), (2, "", "empty")])
 
 
+def test_a_used_output_is_refused_under_a_new_checkpoint(spark, tmp_path):
+    Job(spark, f"{tmp_path}/output", f"{tmp_path}/first").catch_up()
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        Job(spark, f"{tmp_path}/output", f"{tmp_path}/second").catch_up()
+
+
 @pytest.mark.parametrize("bad_line", ["1,2,3,buy,never", "one,2,3,buy,0", "", None])
 def test_a_strict_job_fails_even_on_a_line_that_it_would_not_count(spark, tmp_path, bad_line):
     bench = Bench(spark, tmp_path, items.item_view_counts, strict=True)
