@@ -1,6 +1,6 @@
 """The health of the feeds themselves: bad lines and disorder."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 from functools import reduce
 
@@ -22,20 +22,22 @@ def rejected_lines(feeds: Mapping[str, tuple[DataFrame, LineFormat]]) -> DataFra
     return reduce(DataFrame.union, rejects)
 
 
-def lateness(feeds: Mapping[str, tuple[DataFrame, timedelta]]) -> DataFrame:
+def lateness(
+    feeds: Mapping[str, tuple[DataFrame, timedelta]], redelivering: Collection[str] = ()
+) -> DataFrame:
     """Report per named feed and UTC day how its rows' lag compares with the delay it is allowed.
 
-    A row's lag is how far it lies behind the newest time that had arrived with or before it.
+    A row's lag is how far it lies behind the newest time that had arrived with or before it. The
+    copies of a record in `redelivering` feeds are folded first, so that they never crowd one task.
     """
-    arrivals = [
-        events.where(filled("ts")).select(
-            F.lit(name).alias("feed"), F.lit(delay // SECOND).alias("delay_s"), "seq", "ts"
-        )
-        for name, (events, delay) in feeds.items()
-    ]
-    rows = reduce(DataFrame.union, arrivals)
-    # Folding redelivered rows leaves each `seq` once, however often a record came.
-    records = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def arrivals(name: str, events: DataFrame, delay: timedelta) -> DataFrame:
+        rows = events.where(filled("ts")).select("seq", "ts", F.lit(1).alias("copies"))
+        if name in redelivering:
+            rows = rows.groupBy("seq", "ts").agg(F.sum("copies").alias("copies"))
+        return rows.withColumns({"feed": F.lit(name), "delay_s": F.lit(delay // SECOND)})
+
+    records = reduce(DataFrame.union, [arrivals(name, *feed) for name, feed in feeds.items()])
     lag = elapsed("ts", "newest")
 
     def lagging(more_than: Column) -> Column:

@@ -18,8 +18,9 @@ from footfall.functions.time import (
     period_end,
 )
 from footfall.operators.capping import DailyCap
+from footfall.operators.changelogs import ranking_history
 from footfall.operators.joins import Lookup
-from footfall.operators.ranking import Labels, leaderboards, ranking_history, top_per_window
+from footfall.operators.ranking import Labels, leaderboards, top_per_window
 from footfall.operators.running import by_arrival, running
 from footfall.operators.windows import (
     Sliding,
@@ -170,14 +171,8 @@ def hot_list_changes(
     """
     batch_end = period_end("arrived_at", batch).alias("batch_end")
     events = behavior.where(filled("item_id", "ts")).select("item_id", "ts", batch_end)
-    # With an item's panes together, its windows are summed and accumulated without more shuffles.
-    panes = pane_counts(events, ["item_id", "batch_end"], windows).repartition("item_id")
-    increments = (
-        each_window(panes.withColumns(windows.stretch()), windows)
-        .groupBy("window_end", "item_id", "batch_end")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    return ranking_history(increments, "item_id", top).withColumnRenamed("rank", "row_num")
+    panes = pane_counts(events, ["item_id", "batch_end"], windows)
+    return ranking_history(panes, "item_id", windows, top).withColumnRenamed("rank", "row_num")
 
 
 def category_stats(behavior: DataFrame, windows: Sliding = SLIDING_HOUR) -> DataFrame:

@@ -14,7 +14,8 @@ from footfall.analyses.items import (
     item_leaderboards,
 )
 from footfall.functions.predicates import filled, is_view
-from footfall.operators.ranking import Labels, ranking_changes, top_n, top_per_window
+from footfall.operators.changelogs import ranking_changes
+from footfall.operators.ranking import Labels, top_n, top_per_window
 from footfall.operators.windows import Sliding
 from footfall.sources.formats import BEHAVIOR
 from footfall.storage import staged

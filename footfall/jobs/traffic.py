@@ -10,7 +10,7 @@ from footfall.analyses.items import BEHAVIOR_DELAY
 from footfall.analyses.shoppers import SESSION_GAP, session_counts
 from footfall.functions.hashing import BITMAP_BITS, bitmap_offset
 from footfall.functions.predicates import filled, is_view
-from footfall.functions.time import HOUR, duration
+from footfall.functions.time import HOUR, duration, micros
 from footfall.operators.bitmaps import bit_address, set_bits
 from footfall.operators.windows import Sliding
 from footfall.sources.formats import BEHAVIOR
@@ -76,7 +76,7 @@ def bitmap_visitors(
     def publish(changed: DataFrame, batch: int) -> None:
         # A window that ended this long before one with events has been closed by the watermark.
         newest = changed.agg(F.max(F.unix_micros("window_end"))).first()[0]
-        still_open = F.col("window_end") >= F.timestamp_micros(F.lit(newest)) - (2 * window + delay)
+        still_open = F.unix_micros("window_end") >= newest - micros(2 * window + delay)
         bitmaps.upsert(changed, batch, retain=still_open)
         touched = changed.select("window_end").distinct()
         counts.upsert(set_bits(bitmaps.read(batch + 1, among=touched), ["window_end"]), batch)

@@ -1,4 +1,4 @@
-"""Top-N lists, their text form and the changes between them."""
+"""Top-N lists and their text form."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import filled
 from footfall.operators.windows import Sliding, each_window
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -83,65 +82,3 @@ def leaderboards(ranking: DataFrame, key: str, labels: Labels, heading: Column)
     lines = F.sort_array(F.collect_list(F.struct("rank", line.alias("line"))))["line"]
     report = F.concat_ws("\n", captioned(labels.window, heading), lines, F.lit(_RULE))
     return ranking.groupBy("window_end").agg(report.alias("report"))
-
-
-def ranking_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """List the entries to add (`is_add`) and to retract, to turn one ranking into another."""
-    both = new.withColumn("is_add", F.lit(True)).unionByName(old.withColumn("is_add", F.lit(False)))
-    changed = _balances(both).where(F.col("balance") != 0)
-    return changed.select((F.col("balance") > 0).alias("is_add"), *new.columns)
-
-
-def apply_changes(changes: DataFrame) -> DataFrame:
-    """Give the entries that are left after a log of add and retract rows."""
-    return _balances(changes).where(F.col("balance") > 0).drop("balance")
-
-
-def _balances(changes: DataFrame) -> DataFrame:
-    entry = [name for name in changes.columns if name != "is_add"]
-    balance = F.sum(F.when(F.col("is_add"), 1).otherwise(-1))
-    return changes.groupBy(*entry).agg(balance.alias("balance"))
-
-
-def ranking_history(increments: DataFrame, key: str, n: int) -> DataFrame:
-    """Replay counts batch by batch, and list how each window's top `n` changes.
-
-    `increments` is `(window_end, key, batch_end, cnt)`; the result is
-    `(batch_end, is_add, window_end, rank, key)`. Counts only grow, so a new top list comes from the
-    old one and the best `n` keys that the batch touched. Only those `n` per batch are gathered.
-    """
-    so_far = Window.partitionBy("window_end", key).orderBy("batch_end")
-    totals = increments.withColumn("cnt", F.sum("cnt").over(so_far))
-    entry = F.struct((-F.col("cnt")).alias("place"), F.col(key).alias("key"))
-    histories = (
-        top_n(totals, ["window_end", "batch_end"], key, n)
-        .groupBy("window_end", "batch_end")
-        .agg(F.sort_array(F.collect_list(entry)).alias("top"))
-        .groupBy("window_end")
-        .agg(F.sort_array(F.collect_list(F.struct("batch_end", "top"))).alias("batches"))
-    )
-
-    def after_batch(standings: Column, batch: Column) -> Column:
-        touched = batch["top"]
-        before = F.element_at(standings, -1)["top"]
-        untouched = F.filter(before, lambda old: ~F.array_contains(touched["key"], old["key"]))
-        top = F.slice(F.sort_array(F.concat(untouched, touched)), 1, n)
-        return F.array_append(standings, batch.withField("top", top))
-
-    first, later = F.slice("batches", 1, 1), F.slice("batches", 2, F.size("batches"))
-    seed = first.cast(histories.schema["batches"].dataType.simpleString())
-    places = (
-        histories.select("window_end", F.inline(F.aggregate(later, seed, after_batch)))
-        .select("window_end", "batch_end", F.posexplode("top.key").alias("index", "holder"))
-        .withColumn(
-            "previous",
-            F.lag("holder").over(Window.partitionBy("window_end", "index").orderBy("batch_end")),
-        )
-        .where(~F.col("holder").eqNullSafe(F.col("previous")))
-    )
-    swap = F.stack(F.lit(2), F.lit(True), F.col("holder"), F.lit(False), F.col("previous"))
-    return (
-        places.select("*", swap.alias("is_add", key))
-        .where(filled(key))
-        .select("batch_end", "is_add", "window_end", (F.col("index") + 1).alias("rank"), key)
-    )

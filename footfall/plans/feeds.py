@@ -153,9 +153,8 @@ DISTINCT_BEHAVIOR_SQL = f"SELECT DISTINCT * FROM {sql.BEHAVIOR}"
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feed and day how far rows run out of order, against its jobs' default delay."""
-    return feeds.lateness(
-        {name: (read_table(spark, data_dir, name), delay) for name, delay in _DELAYS.items()}
-    )
+    tables = {name: (read_table(spark, data_dir, name), delay) for name, delay in _DELAYS.items()}
+    return feeds.lateness(tables, redelivering=["behavior_log"])
 
 
 LATENESS_SQL = " UNION ALL ".join(

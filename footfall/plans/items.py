@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analyses import item_sql, items
 from footfall.jobs import items as jobs
-from footfall.operators.ranking import apply_changes
+from footfall.operators.changelogs import apply_changes
 from footfall.plans import sql
 from footfall.sources.tables import read_table
 from footfall.streaming.replay import Feed, TextFeed, TopicFeed, replay

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.analyses import traffic
 from footfall.functions.time import SECOND
 from footfall.operators import ranking, windows
+from footfall.operators.changelogs import apply_changes, ranking_changes
 from footfall.operators.ranges import each_in_range
 from footfall.operators.windows import Sliding
 from tests.helpers import assert_rows, at, bag, table
@@ -89,10 +90,10 @@ def test_a_leaderboard_takes_any_labels(spark):
 def test_changes_turn_one_ranking_into_another(spark):
     old = table(spark, "rank int, key string", [(1, "a"), (2, "b")])
     new = table(spark, "rank int, key string", [(1, "a"), (2, "c"), (3, "b")])
-    changes = ranking.ranking_changes(old, new)
+    changes = ranking_changes(old, new)
     assert_rows(changes, [(False, 2, "b"), (True, 2, "c"), (True, 3, "b")])
-    log = ranking.ranking_changes(old.limit(0), old).union(changes)
-    assert bag(ranking.apply_changes(log)) == bag(new)
+    log = ranking_changes(old.limit(0), old).union(changes)
+    assert bag(apply_changes(log)) == bag(new)
 
 
 def test_ranges_of_any_length(spark):
