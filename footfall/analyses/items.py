@@ -91,7 +91,10 @@ def without_blacklisted(
 
 
 def hot_streaks(ranking: DataFrame, windows: Sliding = SLIDING_HOUR) -> DataFrame:
-    """Summarise each unbroken run of windows in which an item was on the hot list."""
+    """Summarise each unbroken run of windows in which an item was on the hot list.
+
+    However popular an item is, it has at most one row per window here.
+    """
     listed = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end"))
     # Along a streak the window end and the row number rise in step.
     streak = F.unix_micros("window_end") - listed.cast("bigint") * micros(windows.slide)

@@ -61,7 +61,10 @@ def conversion_funnel(behavior: DataFrame) -> DataFrame:
 
 
 def retention(behavior: DataFrame) -> DataFrame:
-    """Follow each UTC day's first-time visitors: how many have a view so many days later?"""
+    """Follow each UTC day's first-time visitors: how many have a view so many days later?
+
+    Users are folded to one row per day first, so neither window sees more rows than there are days.
+    """
     days = visits(behavior).select("user_id", calendar_date("ts").alias("day")).distinct()
     # Everyone is there on the first day, so that day's count is the cohort's greatest.
     cohort_size = F.max("visitors").over(Window.partitionBy("cohort_date"))

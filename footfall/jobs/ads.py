@@ -74,8 +74,8 @@ def click_verdicts(
     """
     job = Job(source.sparkSession, output, checkpoint)
     counter = _ClickCounter(job, cap)
-    judged = f"{SCHEMAS['ad_click_log']}, verdict string"
-    passed, blocked = job.table("passed", judged), job.table("blocked", judged)
+    schema = f"{SCHEMAS['ad_click_log']}, verdict string"
+    passed, blocked = job.table("passed", schema), job.table("blocked", schema)
     blacklist = job.table("blacklist", _WARNINGS)
 
     def publish(step: Step) -> None:

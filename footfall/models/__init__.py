@@ -1 +1 @@
-"""Models learned from the feeds. Those that predict are judged on the latest day, held out."""
+"""Models learned from the feeds. Those that predict are scored on the latest day, held out."""

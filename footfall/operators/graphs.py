@@ -46,7 +46,7 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
     """
 
     def inflow(current: DataFrame) -> DataFrame:
-        sent = edges.join(current.select(F.col("node").alias("source"), "score").hint("merge"))
+        sent = edges.join(current.select(F.col("node").alias("source"), "score"))
         return sent.select(F.col("target").alias("node"), passed_on)
 
     passed_on = (F.col("score") * F.col("share") * damping).alias("score")

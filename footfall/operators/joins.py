@@ -48,11 +48,12 @@ class Salted:
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
+        # The hints keep Spark from broadcasting a side on a guess at its size.
         if self._balanced:
-            return self._rows.join(other, self._keys, how)
+            return self._rows.join(other.hint("merge"), self._keys, how)
         rows = self._salted(self._rows, F.pmod(F.xxhash64(*self._rows.columns), F.col("_parts")))
         copies = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        return rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        return rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         found = rows.join(F.broadcast(self._parts), F.struct(*self._keys) == F.col("_key"), "left")

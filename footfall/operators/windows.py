@@ -158,7 +158,8 @@ def sliding_distinct(
 ) -> DataFrame:
     """Count exactly the distinct non-null values of a column, as `(window_end, *keys, cnt)`.
 
-    Each pane of a value counts only for the windows that its previous pane no longer reaches.
+    Each pane of a value counts only for the windows that its previous pane no longer reaches. A
+    busy value is folded to one row per pane before it is sorted.
     """
     panes = events.where(filled(counted)).select(*keys, counted, windows.pane()).distinct()
     covered = F.lag("until").over(Window.partitionBy(*keys, counted).orderBy("ts"))

@@ -123,7 +123,7 @@ FROM creates GROUP BY 1"""
 
 
 def pay_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each UTC day's median and tail wait from create to pay, to judge the timeout by."""
+    """Estimate each UTC day's median and tail wait from create to pay, to help choose a timeout."""
     return orders.pay_latency(_orders(spark, data_dir))
 
 

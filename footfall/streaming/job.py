@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _STATE_DEFAULTS = {
 }
 _FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# A query copies the session's settings as it starts, so jobs on other threads must wait their turn.
+_STARTING = Lock()
+
 
 class Job:
     """Streaming queries that write named outputs under `output` and resume from `checkpoint`.
@@ -158,8 +162,8 @@ class Job:
 
     def _start(self, flush: bool, **trigger) -> list[StreamingQuery]:
         self._claim_output()
-        values = unless_set(self.spark, _STATE_DEFAULTS) | {_FLUSH_SETTING: str(flush).lower()}
-        with settings(self.spark, values):
+        flushing = {_FLUSH_SETTING: str(flush).lower()}
+        with _STARTING, settings(self.spark, unless_set(self.spark, _STATE_DEFAULTS) | flushing):
             return [writer.trigger(**trigger).start() for writer in self._writers]
 
     def _claim_output(self) -> None:

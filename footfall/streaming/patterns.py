@@ -78,4 +78,4 @@ def _without_members(recent: DataFrame, ended: DataFrame, keys: Sequence[str]) -
         F.pmod(F.hash("seq"), F.lit(_SALTS)) == F.col("salt"),
         F.col("ts") <= F.col("last_ts"),
     ]
-    return recent.join(limits, member, "left_anti")
+    return recent.join(limits.hint("merge"), member, "left_anti")

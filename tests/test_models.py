@@ -15,7 +15,7 @@ from tests.helpers import at, bag, grouped, having, read_feed, records, write_fe
 
 @pytest.fixture(params=["odd", "large"])
 def data_dir(request, odd_dir, samples):
-    """The odd rows, and a sample that is large enough to judge accuracy on."""
+    """The odd rows, and a sample that is large enough to measure accuracy on."""
     return odd_dir if request.param == "odd" else f"{samples}/sf0.1"
 
 

@@ -95,6 +95,29 @@ JOBS = [
 ]
 
 
+# The queries that look at their data while they are built.
+MEASURING = [
+    items.heavy_hitter_items,
+    items.hot_items_job,
+    traffic.category_audience_overlap,
+    traffic.hourly_traffic_upsert,
+    traffic.new_visitors_approx,
+    traffic.traffic_forecast,
+    traffic.unique_visitors_bitmap_job,
+    shoppers.conversion_funnel,
+    shoppers.frequent_baskets,
+    shoppers.item_recommendations,
+    shoppers.purchase_propensity,
+    shoppers.user_segments,
+    pages.page_click_depth,
+    pages.page_importance,
+    ads.click_fraud_anomaly_scores,
+    marketing.channel_removal_effect,
+    logins.login_attack_rings,
+    orders.orders_overdue,
+]
+
+
 def cases(pairs):
     return [pytest.param(query, sql, id=query.__name__) for query, sql in pairs]
 
@@ -107,3 +130,8 @@ def test_report_matches_sql(spark, data_dir, query, sql):
 @pytest.mark.parametrize(("query", "sql"), cases(JOBS))
 def test_job_matches_sql(spark, odd_dir, query, sql):
     assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0
+
+
+@pytest.mark.parametrize("query", MEASURING)
+def test_empty_feeds_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

@@ -1,13 +1,14 @@
 """Tables that take each batch once, and the shared folder."""
 
 import os
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.session import settings
 from footfall.sinks import BatchTable, KeyedTable
-from footfall.storage import Folder, materialize, staged
+from footfall.storage import Folder, materialize, shared_root, staged
 from tests.helpers import assert_rows, table
 
 SCHEMA = "key int, value string"
@@ -63,6 +64,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert not any(map(os.path.exists, files))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_never_given_a_folder_on_one_machine(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session)
+
+
 def test_settings_are_restored(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "11", "spark.footfall.trial": "on"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "11"

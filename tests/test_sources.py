@@ -1,7 +1,7 @@
 """Text files and topics."""
 
 import os
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 from footfall.jobs.publishing import publish_files, publish_records
 from footfall.session import settings
@@ -57,9 +57,18 @@ def test_a_kafka_topic_is_subscribed_from_its_earliest_record(spark):
     topic = Topic("kafka://broker.invalid:9092")
     assert_rows(topic.stream_lines(Mock(readStream=reader), batch_limit=500), [(41, "é,1")])
     reader.format.assert_called_once_with("kafka")
-    assert {k: v for call in reader.options.call_args_list for k, v in call.kwargs.items()} == {
+    assert {k: v for made in reader.options.call_args_list for k, v in made.kwargs.items()} == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "hotitems",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": 500,
     }
+
+
+def test_a_kafka_topic_is_published_to_by_name(spark):
+    # The address is made up here too.
+    lines = Mock()
+    Topic("kafka://broker.invalid:9092", "clicks").publish(lines)
+    options = {"kafka.bootstrap.servers": "broker.invalid:9092", "topic": "clicks"}
+    sent = call.mode("append").format("kafka").options(**options).save()
+    assert lines.select.return_value.write.mock_calls == sent.call_list()
