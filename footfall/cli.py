@@ -21,9 +21,10 @@ from footfall.sources.topics import BEHAVIOR_TOPIC, Topic
 from footfall.streaming.job import await_all
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
+_RECORDS_HELP = "records:FOLDER for Parquet files of typed records"
 _SOURCE_HELP = (
-    "a folder of text files; lines:FOLDER for Parquet files of (seq, line); records:FOLDER for "
-    "Parquet files of typed records; topic:FOLDER/NAME or topic:kafka://HOST:PORT/NAME"
+    f"a folder of text files; lines:FOLDER for Parquet files of (seq, line); {_RECORDS_HELP}; "
+    "topic:FOLDER/NAME or topic:kafka://HOST:PORT/NAME"
 )
 
 
@@ -41,6 +42,12 @@ def parse_duration(text: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def _records(address: str) -> str:
+    if not address.startswith("records:"):
+        raise ArgumentTypeError(f"this job reads only {_RECORDS_HELP}")
+    return address
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -98,7 +105,10 @@ def _load_traffic(spark: SparkSession, given: Namespace) -> None:
 def _add_job_arguments(parser: ArgumentParser, entry: JobEntry) -> None:
     parser.set_defaults(entry=entry)
     for name in _inputs(entry):
-        parser.add_argument(f"--{name}", required=True, help=_SOURCE_HELP)
+        if entry.takes_lines:
+            parser.add_argument(f"--{name}", required=True, help=_SOURCE_HELP)
+        else:
+            parser.add_argument(f"--{name}", required=True, type=_records, help=_RECORDS_HELP)
     parser.add_argument("--output", required=True, help="the folder for the job's outputs")
     parser.add_argument("--checkpoint", required=True, help="the folder to resume from")
     parser.add_argument(

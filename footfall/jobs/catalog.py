@@ -13,12 +13,14 @@ from footfall.streaming.job import Job
 class JobEntry:
     """A job's function, and for each of its inputs the stored feed whose columns that has.
 
-    A job is `ordered` if it breaks ties in time by arrival, and so needs its lines numbered.
+    A job is `ordered` if it breaks ties in time by arrival, and so needs its lines numbered. One
+    that `takes_lines` can read raw lines as well as typed records.
     """
 
     build: Callable[..., Job]
     feeds: tuple[str, ...]
     ordered: bool = False
+    takes_lines: bool = True
 
 
 def _ingest(feed: str) -> JobEntry:
@@ -32,7 +34,7 @@ JOBS = {
     "ingest-ad-clicks": _ingest("ad_click_lines"),
     "ingest-logins": _ingest("login_lines"),
     "ingest-orders": _ingest("order_lines"),
-    "merge-behavior": JobEntry(feeds.merge_once, ("behavior_log",)),
+    "merge-behavior": JobEntry(feeds.merge_once, ("behavior_log",), takes_lines=False),
     "item-view-counts": JobEntry(items.item_view_counts, ("behavior_log",)),
     "hot-items": JobEntry(items.hot_items, ("behavior_log",)),
     "hot-items-traced": JobEntry(items.hot_items_traced, ("behavior_log",)),
@@ -47,8 +49,10 @@ JOBS = {
     "wall-clock-page-counts": JobEntry(pages.wall_clock_page_counts, ("page_hits",)),
     "province-clicks": JobEntry(ads.province_clicks, ("ad_click_log",), ordered=True),
     "click-verdicts": JobEntry(ads.click_verdicts, ("ad_click_log",), ordered=True),
-    "channel-counts": JobEntry(marketing.channel_counts, ("market_events",)),
-    "channel-running-counts": JobEntry(marketing.channel_running_counts, ("market_events",)),
+    "channel-counts": JobEntry(marketing.channel_counts, ("market_events",), takes_lines=False),
+    "channel-running-counts": JobEntry(
+        marketing.channel_running_counts, ("market_events",), takes_lines=False
+    ),
     "login-failure-runs": JobEntry(logins.login_failure_runs, ("login_log",), ordered=True),
     "login-failure-bursts": JobEntry(logins.login_failure_bursts, ("login_log",), ordered=True),
     "overdue-orders": JobEntry(orders.overdue_orders, ("order_log",), ordered=True),

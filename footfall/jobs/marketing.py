@@ -1,4 +1,7 @@
-"""Live counts per behaviour and channel, from typed marketing events. Uninstalls do not count."""
+"""Live counts per behaviour and channel, from typed marketing events. Uninstalls do not count.
+
+With `wall_clock`, an event counts in the window in which it is processed, whatever its own time.
+"""
 
 from datetime import timedelta
 
@@ -27,11 +30,13 @@ def channel_counts(
     *,
     window: timedelta = DAY,
     delay: timedelta = MARKETING_DELAY,
+    wall_clock: bool = False,
 ) -> Job:
     """Upsert the totals that each batch changes into `totals`, while their window is open."""
     job = Job(source.sparkSession, output, checkpoint)
     totals = job.keyed_table("totals", _COUNTS, GROUP)
-    job.for_each_batch("totals", _totals(job, source, window, delay), totals.upsert, mode="update")
+    changed = _totals(job, source, window, delay, wall_clock)
+    job.for_each_batch("totals", changed, totals.upsert, mode="update")
     return job
 
 
@@ -42,6 +47,7 @@ def channel_running_counts(
     *,
     window: timedelta = DAY,
     delay: timedelta = MARKETING_DELAY,
+    wall_clock: bool = False,
 ) -> Job:
     """Append a row to `counts` for every event, with its group's count so far.
 
@@ -58,11 +64,15 @@ def channel_running_counts(
         counts.append(each_in_range(grown, "cnt", first, F.col("new")), batch)
         totals.upsert(changed, batch)
 
-    job.for_each_batch("counts", _totals(job, source, window, delay), publish, mode="update")
+    updates = _totals(job, source, window, delay, wall_clock)
+    job.for_each_batch("counts", updates, publish, mode="update")
     return job
 
 
-def _totals(job: Job, source: DataFrame, window: timedelta, delay: timedelta) -> DataFrame:
-    events = job.watermarked(source, delay, is_promotion())
+def _totals(
+    job: Job, source: DataFrame, window: timedelta, delay: timedelta, wall_clock: bool
+) -> DataFrame:
+    timed = source.withColumn("ts", F.current_timestamp()) if wall_clock else source
+    events = job.watermarked(timed, delay, is_promotion())
     counts = window_aggregate(events, ["behavior", "channel"], Sliding(window, window))
     return with_window_start(counts, window)

@@ -10,7 +10,7 @@ from footfall.analyses import orders
 from footfall.analyses.orders import ORDER_DELAY, PAY_TIMEOUT, RECEIPT_TOLERANCE, is_order_event
 from footfall.functions.predicates import is_create, is_pay
 from footfall.functions.time import shifted
-from footfall.sources.formats import ORDERS
+from footfall.sources.formats import ORDERS, RECEIPTS
 from footfall.storage import staged
 from footfall.streaming.job import Job
 from footfall.streaming.patterns import follow_episodes, follow_pattern
@@ -122,10 +122,11 @@ def reconcile_payments(
             unmatched.append(rows.where(~is_matched), batch)
 
     pays = job.records(source, ORDERS, strict).where(is_pay())
+    confirmations = job.records(receipts, RECEIPTS, strict, quarantine="receipt_quarantine")
     latest = F.greatest("pay_ts", "receipt_ts")
     follow_pattern(
         job,
-        pays.unionByName(receipts, allowMissingColumns=True),
+        pays.unionByName(confirmations, allowMissingColumns=True),
         delay,
         keep=F.lit(True),
         match=lambda both: orders.reconcile(both, both.where(is_receipt), tolerance),

@@ -124,6 +124,15 @@ ORDERS = LineFormat(
     ),
 )
 
+RECEIPTS = LineFormat(
+    ",",
+    (
+        Field("tx_id", 0, required=False),
+        Field("pay_channel", 1, required=False),
+        Field("ts", 2, epoch_time),
+    ),
+)
+
 
 @cache
 def access_log(zone: str) -> LineFormat:

@@ -48,7 +48,9 @@ class Job:
         self._writers: list[DataStreamWriter] = []
         self.outputs: dict[str, FileSinkTable | BatchTable | KeyedTable] = {}
 
-    def records(self, source: DataFrame, line_format: LineFormat, strict: bool) -> DataFrame:
+    def records(
+        self, source: DataFrame, line_format: LineFormat, strict: bool, quarantine: str = QUARANTINE
+    ) -> DataFrame:
         """Parse a stream of lines; a stream of typed records is taken as it is.
 
         Bad lines go to the output `quarantine`, or with `strict` fail the job.
@@ -56,7 +58,7 @@ class Job:
         if "line" not in source.columns:
             return source
         if not strict:
-            self.append(QUARANTINE, line_format.rejects(source))
+            self.append(quarantine, line_format.rejects(source))
         return line_format.records(source, strict)
 
     def with_end_marker(self, events: DataFrame) -> DataFrame:

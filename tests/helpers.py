@@ -10,10 +10,18 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from footfall.operators.joins import BROADCAST_LIMIT_SETTING
 from footfall.sources.tables import LINES_SCHEMA, SCHEMAS, stream_parquet
 
 MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 
+# Settings under which small tables take the ways that large ones do.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -40,9 +48,13 @@ def table(spark, schema, rows):
 
 
 def write_feeds(folder, **rows):
-    """Write every feed to a folder; those that are not given are empty."""
+    """Write every feed to a folder, in three files each; those that are not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, rows.get(name, [])), f"{folder}/{name}.parquet")
+        feed = Path(folder, f"{name}.parquet")
+        feed.mkdir()
+        for part in range(3):
+            share = arrow_table(schema, rows.get(name, [])[part::3])
+            pq.write_table(share, feed / f"{part}.parquet")
     return str(folder)
 
 
@@ -88,7 +100,8 @@ def assert_matches_sql(result, sql, data_dir):
     ]
     with duckdb.connect() as duck:
         for name in SCHEMAS:
-            duck.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            feed = Path(data_dir, f"{name}.parquet")
+            duck.read_parquet(str(feed / "*" if feed.is_dir() else feed)).create_view(name)
         duck.register("actual", rows.cast(pa.schema(on_utc_clock)))
         duck.execute(f"CREATE TABLE expected AS {sql}")
         actual, expected = duck.sql("FROM actual"), duck.sql("FROM expected")

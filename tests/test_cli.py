@@ -6,7 +6,7 @@ from footfall.cli import main
 from footfall.jobs.catalog import JOBS
 from footfall.jobs.hourly_traffic import HourlyTraffic
 from footfall.plans import traffic
-from tests.helpers import assert_matches_sql, assert_rows, at, line
+from tests.helpers import assert_matches_sql, assert_rows, at, line, write_feeds
 
 
 def run(command, folder):
@@ -26,6 +26,27 @@ def test_a_duration_needs_a_unit(capsys):
     assert "'3' is not a whole number of ms, s, m, h, d" in capsys.readouterr().err
 
 
+def test_a_job_without_a_line_format_refuses_text(capsys):
+    with pytest.raises(SystemExit):
+        run("channel-counts --source a --output b --checkpoint c", "")
+    assert "reads only records:FOLDER" in capsys.readouterr().err
+
+
+def test_typed_pays_are_reconciled_with_receipt_lines(spark, tmp_path):
+    write_feeds(tmp_path, order_log=[(1, 9, "pay", "t1", at(0))])
+    (tmp_path / "receipts").mkdir()
+    lines = [line("t1", "card", -900), line("t2", "card", 0), "t3"]
+    (tmp_path / "receipts" / "today.csv").write_text("\n".join(lines))
+    run(
+        "reconcile-payments --source records:{0}/order_log.parquet --receipts {0}/receipts "
+        "--output {0}/out --checkpoint {0}/state --mode finish",
+        tmp_path,
+    )
+    for output, row in (("matched", ("matched", "t1")), ("unmatched", ("no_payment", "t2"))):
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/{output}").select("status", "tx_id"), [row])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/receipt_quarantine").select("line"), [("t3",)])
+
+
 def test_publish_and_rank_with_other_settings(spark, tmp_path, capsys):
     views = [line(1, item, 5, "pv", 10) for item in (7, 8, 8)]
     (tmp_path / "views.csv").write_text("\n".join(views))

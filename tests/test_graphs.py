@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.graphs import connected_components, page_rank
-from footfall.operators.joins import BROADCAST_LIMIT_SETTING
 from footfall.operators.markov import expected_visits
 from footfall.plans import logins, marketing, pages, shoppers
 from footfall.session import settings
 from tests.helpers import (
+    AS_IF_LARGE,
     assert_rows,
     at,
     grouped,
@@ -61,7 +61,7 @@ def test_page_importance(spark, data_dir):
 def test_page_rank_of_a_graph_too_large_to_broadcast(spark):
     edges = [(1, 2, 0.25), (1, 3, 0.75), (2, 1, 0.5), (2, 4, 0.5), (3, 2, 1.0), (5, 1, 1.0)]
     graph = table(spark, "source bigint, target bigint, share double", edges)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+    with settings(spark, AS_IF_LARGE):
         scores = dict(page_rank(graph, tolerance=1e-4).collect())
     assert scores == pytest.approx(stationary_scores({e[:2]: e[2] for e in edges}), abs=1e-4)
 

@@ -4,7 +4,7 @@ All addresses and broken lines here are made up for the tests.
 """
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -156,6 +156,22 @@ def test_running_counts_go_on_after_a_crash(spark, tmp_path, crash_after):
     assert_rows(job.read("totals"), [(at(0), at(86_400), "view", "store", 4)])
 
 
+def test_channel_counts_can_go_by_the_wall_clock(spark, tmp_path):
+    schema = SCHEMAS["market_events"]
+    bench = Bench(spark, tmp_path, marketing.channel_counts, schema, wall_clock=True)
+    before = datetime.now(UTC)
+    job = bench.feed(("u", "view", "store", at(5), at(5)), ("u", "view", "store", None, at(5)))
+    (total,) = records(job.read("totals"))
+    assert total.cnt == 2 and total.window_start <= datetime.now(UTC) and before < total.window_end
+
+
+def test_a_late_row_joins_two_visits_that_have_not_ended(spark, tmp_path):
+    bench = Bench(spark, tmp_path, traffic.user_sessions, delay=HOUR)
+    assert_rows(bench.feed(view(1, 0), view(1, 3600)).read("sessions"), [])
+    job = bench.feed(view(1, 1800, behavior="buy"), view(1, 9001))
+    assert_rows(job.read("sessions"), [(1, at(0), at(3600), 3, 2, 1)])
+
+
 def test_a_quiet_users_burst_is_reported_when_its_deadline_passes(spark, tmp_path):
     bench = Bench(spark, tmp_path, logins.login_failure_bursts)
     job = bench.feed(login("fail", 0), login("fail", 1), login("locked", 5, user=2))

@@ -3,7 +3,8 @@
 import pytest
 
 from footfall.plans import ads, feeds, items, logins, marketing, orders, pages, shoppers, traffic
-from tests.helpers import assert_matches_sql
+from footfall.session import settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
 
 REPORTS = [
     (feeds.rejected_lines, feeds.REJECTED_LINES_SQL),
@@ -123,10 +124,17 @@ def cases(pairs):
 
 
 @pytest.mark.parametrize(("query", "sql"), cases(REPORTS))
-def test_report_matches_sql(spark, data_dir, query, sql):
+def test_report_matches_sql_on_the_sample(spark, samples, query, sql):
+    data_dir = f"{samples}/sf0.001"
     assert assert_matches_sql(query(spark, data_dir), sql, data_dir) > 0
 
 
+@pytest.mark.parametrize(("query", "sql"), cases(REPORTS))
+def test_report_matches_sql_on_odd_rows_spread_over_tasks(spark, odd_dir, query, sql):
+    with settings(spark, AS_IF_LARGE):
+        assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0
+
+
 @pytest.mark.parametrize(("query", "sql"), cases(JOBS))
 def test_job_matches_sql(spark, odd_dir, query, sql):
     assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0

@@ -5,14 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from footfall.operators.joins import Lookup
 from footfall.plans import ads, items, pages
 from footfall.session import settings
-from tests.helpers import bag
+from tests.helpers import AS_IF_LARGE, bag
 from tests.test_queries import REPORTS
 
-NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture
 def plan(capsys):
@@ -56,7 +54,7 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, plan, how):
         return bag(joined.groupBy("key").agg(F.sum(F.hash(*joined.columns)), F.count("*")))
 
     assert "BroadcastHashJoin [key" in plan(lookup.join_to(rows, ["key"], how))
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, AS_IF_LARGE):
         salted = lookup.join_to(rows, ["key"], how)
         assert re.search(r"hashpartitioning\(key#\w+, _salt", plan(salted))
         assert digest(salted) == digest(rows.join(lookup.table, "key", how))
