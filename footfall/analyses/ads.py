@@ -1,5 +1,6 @@
 """Ad clicks: the daily fraud cap, and reports on the clicks that pass it."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from footfall.functions.predicates import filled, is_purchase
 from footfall.functions.time import DAY, HOUR, SECOND, elapsed, micros
 from footfall.operators.capping import DailyCap
 from footfall.operators.ranking import top_n
-from footfall.operators.running import TIME_SLICE, Order, running
+from footfall.operators.running import by_time, running
 from footfall.operators.windows import Sliding, sliding_count_changes, sliding_counts
 
 CLICK_CAP = DailyCap(("user_id", "ad_id"), limit=100, utc_offset=8 * HOUR)
@@ -70,14 +71,15 @@ def attribute_purchases(
     behavior: DataFrame, passed: DataFrame, lookback: timedelta = DAY
 ) -> DataFrame:
     """Credit each purchase to the buyer's last click at most `lookback` before it, if any."""
-    purchases = behavior.where(is_purchase() & filled("user_id", "ts"))
-    purchases = purchases.select("seq", "user_id", "item_id", "ts").distinct()
+    delivered = behavior.where(is_purchase() & filled("user_id", "ts"))
+    purchases = delivered.select("seq", "user_id", "item_id", "ts").distinct()
     clicks = passed.select("seq", "user_id", "ad_id", "ts")
     events = purchases.unionByName(clicks, allowMissingColumns=True)
 
     # The two feeds' `seq` do not compare; a click in the purchase's own instant comes before it.
     is_click = filled("ad_id")
-    clicks_first = Order(F.unix_micros("ts"), (is_click.desc(),), (micros(TIME_SLICE),))
+    tie = F.when(is_click, -1).otherwise(F.shiftrightunsigned("seq", 1))
+    clicks_first = replace(by_time().fitted(delivered, ["user_id"]), tie=tie)
     click = F.when(is_click, F.struct("ts", "seq", "ad_id"))
     credited = F.when(elapsed("click.ts", "ts") <= micros(lookback), F.col("click"))
     return (

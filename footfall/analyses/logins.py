@@ -62,9 +62,9 @@ def successes_after_failures(logins: DataFrame, at_least: int = 3) -> DataFrame:
     """Find successes that directly follow `at_least` so many failures in a row, however slow."""
     # A run of failures and the attempt that ends it have the same number of other attempts before.
     breaks_run = F.when(is_failure(), None).otherwise(1)
-    runs = running(
-        attempts(logins), ["user_id"], by_time(), "run", F.sum, breaks_run, inclusive=False
-    )
+    known = attempts(logins)
+    order = by_time().fitted(known, ["user_id"])
+    runs = running(known, ["user_id"], order, "run", F.sum, breaks_run, inclusive=False)
     return (
         runs.groupBy("user_id", "run")
         .agg(

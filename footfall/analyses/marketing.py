@@ -48,7 +48,7 @@ def arrival_counts(events: DataFrame, window: timedelta = DAY) -> DataFrame:
 def running_counts(events: DataFrame, window: timedelta = DAY) -> DataFrame:
     """Give each event its position `cnt` among those of its window, behaviour and channel."""
     kept = _in_windows(events, "ts", window).select("seq", "ts", *GROUP)
-    return running(kept, GROUP, by_time(), "cnt", F.sum, F.lit(1))
+    return running(kept, GROUP, by_time().fitted(kept, GROUP), "cnt", F.sum, F.lit(1))
 
 
 def _in_windows(events: DataFrame, time: str, window: timedelta) -> DataFrame:

@@ -58,7 +58,8 @@ def _moves(events: DataFrame) -> DataFrame:
     )
     # An install outranks all views, so this is the view before, unless the path has already ended.
     touch = F.struct("installs", "ts", "seq", "target")
-    linked = running(touches, ["user_id"], by_time(), "before", F.max, touch, inclusive=False)
+    order = by_time().fitted(touches, ["user_id"])
+    linked = running(touches, ["user_id"], order, "before", F.max, touch, inclusive=False)
     return (
         linked.where(~F.coalesce("before.installs", "installs"))
         .groupBy(F.coalesce("before.target", F.lit(_START)).alias("source"), "target")

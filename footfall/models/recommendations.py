@@ -65,7 +65,7 @@ def _also_in_whole_shop(rows: DataFrame) -> DataFrame:
 def _with_place(stock: DataFrame) -> DataFrame:
     """Number each shelf's items by popularity. A hash splits up the long tail of equals."""
     position = F.pmod(F.xxhash64("item_id"), F.lit(_TIE_GROUPS)) - F.col("fans") * _TIE_GROUPS
-    order = Order(position, (F.asc("item_id"),), widths=(1,))
+    order = Order(position, F.col("item_id"), widths=(1,))
     return running(stock, ["shelf"], order, "place", F.sum, F.lit(1))
 
 

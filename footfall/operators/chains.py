@@ -99,7 +99,7 @@ def _by_doubling(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     node = [*keys, "start"]
     roles = F.stack(F.lit(2), "start", F.lit(False), F.col("start") + reach, F.lit(True))
     marks = rows.select(*node, roles.alias("position", "is_end"))
-    backwards = Order(-F.col("position"), (F.desc("is_end"),), (reach,))
+    backwards = Order(-F.col("position"), F.when(F.col("is_end"), 0).otherwise(1), (reach,))
     next_start = F.when(~F.col("is_end"), F.col("start"))
     linked = running(marks, keys, backwards, "next", F.min, next_start)
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import ZERO, micros
 from footfall.operators.chains import chain
+from footfall.operators.joins import Lookup
 from footfall.operators.sequences import in_slices
+from footfall.operators.skew import is_crowded
 from footfall.storage import materialize
 
 _HORIZONS_PER_SLICE = 4
@@ -42,9 +44,9 @@ def candidates(
     until_deadline = ordered.rangeBetween(Window.unboundedPreceding, micros(horizon))
     joining = F.sum("opened").over(until_deadline) - F.sum("opened").over(until_now)
     closing = F.count_if("closed").over(until_deadline) - F.count_if("closed").over(until_now)
+    instants = _instants(events, keys, opens, closes).withColumn("start", F.unix_micros("ts"))
     return (
-        in_slices(_instants(events, keys, opens, closes), _HORIZONS_PER_SLICE * horizon, horizon)
-        .withColumn("start", F.unix_micros("ts"))
+        in_slices(instants, F.col("start"), micros(_HORIZONS_PER_SLICE * horizon), micros(horizon))
         .withColumns(
             {
                 "last_ts": F.max("ts").over(until_deadline),
@@ -67,13 +69,13 @@ def chosen(stored_candidates: DataFrame, keys: Sequence[str], horizon: timedelta
 def _instants(events: DataFrame, keys: Sequence[str], opens: Column, closes: Column) -> DataFrame:
     """Fold a key's simultaneous events: did one close, and how many opened after the last such?"""
     roles = events.where(opens | closes).select(*keys, "ts", "seq", closes.alias("closes"))
-    last_close = F.max(F.when(F.col("closes"), F.col("seq"))).over(Window.partitionBy(*keys, "ts"))
+    instant, last_close = [*keys, "ts"], F.max(F.when(F.col("closes"), F.col("seq")))
+    if is_crowded(roles, instant):
+        closings = roles.where("closes").groupBy(*instant).agg(last_close.alias("last_close"))
+        compared = Lookup.of(closings).join_to(roles, instant, "left")
+    else:
+        compared = roles.withColumn("last_close", last_close.over(Window.partitionBy(*instant)))
     survives = F.col("last_close").isNull() | (F.col("seq") > F.col("last_close"))
-    return (
-        roles.withColumn("last_close", last_close)
-        .groupBy(*keys, "ts")
-        .agg(
-            F.count_if(survives & ~F.col("closes")).alias("opened"),
-            F.bool_or("closes").alias("closed"),
-        )
+    return compared.groupBy(*instant).agg(
+        F.count_if(survives & ~F.col("closes")).alias("opened"), F.bool_or("closes").alias("closed")
     )

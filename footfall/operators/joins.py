@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from footfall.functions.time import elapsed, floor_to, micros
+from footfall.operators.skew import group_limit, group_sizes
 from footfall.storage import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.footfall.broadcastBytes"
@@ -16,8 +17,6 @@ BROADCAST_LIMIT_SETTING = "spark.footfall.broadcastBytes"
 _BROADCAST_BYTES = str(32 << 20)
 _BYTES_PER_VALUE = 16
 _HOT_KEYS = 1000
-_ROWS_PER_SALT = 100_000
-_SHARE_COUNTED = 0.01
 
 
 def _stored_bytes(rows: DataFrame) -> Column:
@@ -39,9 +38,8 @@ class Salted:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows, self._keys = rows, list(keys)
-        parts = F.ceil(F.count("*") / (_ROWS_PER_SALT * _SHARE_COUNTED)).alias("_parts")
-        # As a struct, a null key finds its own entry.
-        sizes = rows.sample(_SHARE_COUNTED, 0).groupBy(F.struct(*keys).alias("_key")).agg(parts)
+        parts = F.ceil(F.col("size") / group_limit(rows)).alias("_parts")
+        sizes = group_sizes(rows, keys).select(F.col("group").alias("_key"), parts)
         busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_HOT_KEYS)
         self._parts = materialize(busiest)
         self._balanced = self._parts.isEmpty()
@@ -56,6 +54,7 @@ class Salted:
         return rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        # As a struct, a null key finds its own entry.
         found = rows.join(F.broadcast(self._parts), F.struct(*self._keys) == F.col("_key"), "left")
         return found.fillna(1, ["_parts"]).select(*rows.columns, salt.alias("_salt"))
 
@@ -106,10 +105,13 @@ def with_nearby(
 
     start, end = time - reach, time + reach
     edges = F.inline(F.array(edge(start, start, nothing), edge(end, nothing, end)))
+    # Grouped by a struct, the cover gets a shuffle of its own for the join. Only then can Spark
+    # split a partition that a flood of events has skewed.
     cover = (
         others.select(*keys, edges)
-        .groupBy(*keys, "_slice")
+        .groupBy(F.struct(*keys, "_slice").alias("_group"))
         .agg(F.min("_since").alias("_since"), F.max("_until").alias("_until"))
+        .select("_group.*", "_since", "_until")
     )
     covered = F.coalesce((time >= F.col("_since")) | (time <= F.col("_until")), F.lit(False))
     return (
@@ -129,7 +131,8 @@ def band_join(
     """Full outer join on equal keys and on `times` (left, right) at most `tolerance` apart.
 
     The time slice is part of the join key, so a busy or null key is spread over the cluster and
-    rows are compared only with rows close to them.
+    rows are compared only with rows close to them. The pairs come from an inner join, whose skewed
+    partitions Spark can split on either side.
     """
     left_time, right_time = times
     reach = micros(tolerance)
@@ -140,13 +143,17 @@ def band_join(
     renamed = {name: f"_right_{name}" for name in (*keys, "_slice")}
     same_slice = [F.col(name) == F.col(other) for name, other in renamed.items()]
     close = F.abs(elapsed(left_time, right_time)) <= reach
-    joined = lefts.join(rights.withColumnsRenamed(renamed), [*same_slice, close], "left")
+    pairs = lefts.join(rights.withColumnsRenamed(renamed), [*same_slice, close])
 
-    partners = left.select(*keys, F.col(left_time).alias("ts"))
-    probes = right.withColumnRenamed(right_time, "ts")
-    alone = with_nearby(probes, partners, keys, tolerance, "_paired").where(~F.col("_paired"))
-    return joined.drop("_slice", *renamed.values()).unionByName(
-        alone.drop("_paired").withColumnRenamed("ts", right_time), allowMissingColumns=True
+    def alone(rows: DataFrame, time: str, others: DataFrame, other_time: str) -> DataFrame:
+        partners = others.select(*keys, F.col(other_time).alias("ts"))
+        probes = with_nearby(rows.withColumnRenamed(time, "ts"), partners, keys, tolerance, "_met")
+        return probes.where(~F.col("_met")).drop("_met").withColumnRenamed("ts", time)
+
+    return (
+        pairs.drop("_slice", *renamed.values())
+        .unionByName(alone(left, left_time, right, right_time), allowMissingColumns=True)
+        .unionByName(alone(right, right_time, left, left_time), allowMissingColumns=True)
     )
 
 

@@ -1,47 +1,57 @@
 """Running aggregates along a key's events that never sort a whole key in one task.
 
 The order is cut into slices. Each slice is reduced to one total, the totals are accumulated, and
-every slice is then scanned on its own, starting from the total of all slices before it.
+every slice is then scanned on its own, starting from the total of all slices before it. Where a
+slice is crowded, as by a flood of copies of one event, a finer level also cuts between ties.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MINUTE, micros
+from footfall.functions.time import MINUTE, floor_to, micros
+from footfall.operators.skew import is_crowded
 
 TIME_SLICE = 5 * MINUTE
 
+_TIES_PER_SLICE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Order:
-    """An order of rows, and how it is cut.
+    """An order of rows by two integers, `position` and then `tie`, and how it is cut.
 
-    Rows go by the integer `position`, then by `ties`. A slice covers `widths[0]` positions, and
-    each further width gathers so many slices of the level below.
+    `widths` are the numbers of positions in a slice, from the finest level up; each is a multiple
+    of the one before. With `cuts_ties` there is a level below them, within each position.
     """
 
     position: Column
-    ties: tuple[Column, ...]
+    tie: Column
     widths: tuple[int, ...]
+    cuts_ties: bool = False
+
+    def fitted(self, events: DataFrame, keys: Sequence[str]) -> "Order":
+        """Look at the events, and cut between ties if a key crowds one of the finest slices."""
+        finest = floor_to(self.position, self.widths[0])
+        return replace(self, cuts_ties=is_crowded(events, [*keys, finest]))
 
 
 def by_time(time_slice: timedelta = TIME_SLICE) -> Order:
     """Order by `ts`, then `seq`."""
-    return Order(F.unix_micros("ts"), (F.asc("seq"),), (micros(time_slice),))
+    return Order(F.unix_micros("ts"), F.col("seq"), (micros(time_slice),))
 
 
 def by_time_backwards(time_slice: timedelta = TIME_SLICE) -> Order:
     """Order by `ts`, then `seq`, latest first."""
-    return Order(-F.unix_micros("ts"), (F.desc("seq"),), (micros(time_slice),))
+    return Order(F.bitwise_not(F.unix_micros("ts")), F.bitwise_not("seq"), (micros(time_slice),))
 
 
 def by_arrival() -> Order:
-    """Order by a unique `seq`. On no level do more than 2^23 of the 64-bit values meet."""
-    return Order(F.col("seq"), (), (1 << 20, 1 << 22))
+    """Order by a unique `seq`. On no level do more than 2^22 of the 64-bit values meet."""
+    return Order(F.col("seq"), F.col("seq"), (1 << 20, 1 << 42))
 
 
 def running(
@@ -58,21 +68,21 @@ def running(
     `aggregate` must be able to merge its own results, as `F.sum`, `F.min` and `F.max` are. The row
     itself takes part only if `inclusive`; where no value does, the result is null.
     """
-    level = len(order.widths)
+    level = len(order.widths) + order.cuts_ties
     part, carried = f"_slice{level}", f"_carried{level}"
     frame = Window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     rows = events.withColumn(name, value)
-    if not order.widths:
-        whole_key = frame.partitionBy(*keys).orderBy(order.position, *order.ties)
+    if not level:
+        whole_key = frame.partitionBy(*keys).orderBy(order.position, order.tie)
         return rows.withColumn(name, aggregate(name).over(whole_key))
 
-    rows = rows.withColumn(part, F.call_function("div", order.position, F.lit(order.widths[0])))
+    finest, of_slices = _finest_level(order, F.col(part))
+    rows = rows.withColumn(part, finest)
     totals = rows.groupBy(*keys, part).agg(aggregate(name).alias(name))
-    of_slices = Order(F.col(part), (), order.widths[1:])
     earlier = running(totals, keys, of_slices, name, aggregate, F.col(name), inclusive=False)
     openings = earlier.where(F.col(name).isNotNull()).withColumn(carried, F.lit(True))
 
-    in_slice = frame.partitionBy(*keys, part).orderBy(F.desc(carried), order.position, *order.ties)
+    in_slice = frame.partitionBy(*keys, part).orderBy(F.desc(carried), order.position, order.tie)
     return (
         rows.withColumn(carried, F.lit(False))
         .unionByName(openings, allowMissingColumns=True)
@@ -82,6 +92,15 @@ def running(
     )
 
 
+def _finest_level(order: Order, part: Column) -> tuple[Column, Order]:
+    """Give a row's finest slice, and the order of those slices once they are the column `part`."""
+    if order.cuts_ties:
+        ties = floor_to(order.tie, _TIES_PER_SLICE)
+        finest = F.struct(order.position.alias("position"), ties.alias("tie"))
+        return finest, Order(part["position"], part["tie"], order.widths)
+    return floor_to(order.position, order.widths[0]), Order(part, part, order.widths[1:])
+
+
 def with_previous(
     events: DataFrame,
     keys: Sequence[str],
@@ -93,7 +112,8 @@ def with_previous(
 
     With `where`, only events that meet it are looked at, which makes this an as-of join.
     """
-    return running(events, keys, by_time(), name, F.max, _event(columns, where), inclusive=False)
+    order = by_time().fitted(events, keys)
+    return running(events, keys, order, name, F.max, _event(columns, where), inclusive=False)
 
 
 def with_next(
@@ -104,7 +124,7 @@ def with_next(
     where: Column | None = None,
 ) -> DataFrame:
     """Like `with_previous`, for the key's first event after each one."""
-    order = by_time_backwards()
+    order = by_time_backwards().fitted(events, keys)
     return running(events, keys, order, name, F.min, _event(columns, where), inclusive=False)
 
 

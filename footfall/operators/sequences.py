@@ -2,7 +2,8 @@
 
 Events go by `ts`, then `seq`. A pattern looks only so far ahead, so time is cut into slices that
 are matched apart, each with a copy of what follows it within the limit. That takes one shuffle, and
-a task sorts one slice of a busy key instead of all of it.
+a task sorts one slice of a busy key instead of all of it. If even a slice is crowded, the pattern
+is built on running aggregates instead, which can cut between simultaneous events.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import MINUTE, elapsed, floor_to, micros
+from footfall.operators.running import by_time, by_time_backwards, running
+from footfall.operators.skew import group_limit
 
 _SHORTEST_SLICE = MINUTE
 
 
-def in_slices(events: DataFrame, width: timedelta, lookahead: timedelta) -> DataFrame:
-    """Put each event in its time `slice`, and copy it to the one before if that can see it.
+def in_slices(rows: DataFrame, position: Column, width: int, lookahead: int) -> DataFrame:
+    """Put each row in the `slice` of its position, and copy it to the one before if that sees it.
 
     `own` is false for the copies. `lookahead` must not exceed `width`.
     """
-    time = F.unix_micros("ts")
-    home, seen_from = (floor_to(time - back, micros(width)) for back in (0, micros(lookahead)))
+    home, seen_from = floor_to(position, width), floor_to(position - lookahead, width)
     slices = F.array(
         F.struct(home.alias("slice"), F.lit(True).alias("own")),
         F.struct(F.when(seen_from < home, seen_from).alias("slice"), F.lit(False).alias("own")),
     )
-    return events.select("*", F.inline(slices)).where(F.col("slice").isNotNull())
+    return rows.select("*", F.inline(slices)).where(F.col("slice").isNotNull())
 
 
 def consecutive(
@@ -41,8 +43,15 @@ def consecutive(
     if length < 1:
         raise ValueError(f"a run has at least one event, not {length}")
     marked = events.select(*keys, "ts", "seq", where.alias("hit"))
+    order = by_time(max(within, _SHORTEST_SLICE)).fitted(marked, keys)
+    if order.cuts_ties:
+        numbered = running(marked, keys, order, "number", F.sum, F.lit(1))
+        sliced = in_slices(numbered, F.col("number"), max(length, group_limit(events)), length - 1)
+    else:
+        sliced = in_slices(marked, order.position, order.widths[0], micros(within))
+
     ordered = Window.partitionBy(*keys, "slice").orderBy("ts", "seq")
-    runs = in_slices(marked, max(within, _SHORTEST_SLICE), within).withColumns(
+    runs = sliced.withColumns(
         {
             "hits": F.count_if("hit").over(ordered.rowsBetween(0, length - 1)),
             "last_ts": F.lead("ts", length - 1).over(ordered),
@@ -75,16 +84,17 @@ def followed_by(
         first.alias("asks"),
         F.when(then, F.struct("ts", "seq", *columns)).alias("answer"),
     )
-    later = (
-        Window.partitionBy(*keys, "slice")
-        .orderBy(F.desc("ts"), F.desc("seq"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    in_time = elapsed("ts", "answer.ts") < micros(within)
-    return (
-        in_slices(roles, max(within, _SHORTEST_SLICE), within)
-        .where(F.col("own") | F.col("answer").isNotNull())
-        .withColumn("answer", F.last("answer", ignorenulls=True).over(later))
-        .where(F.col("own") & F.col("asks"))
-        .select(*keys, "ts", "seq", F.when(in_time, F.col("answer")).alias("answer"))
-    )
+    order = by_time_backwards(max(within, _SHORTEST_SLICE)).fitted(roles, keys)
+    if order.cuts_ties:
+        answered = running(roles, keys, order, "answer", F.min, F.col("answer"), inclusive=False)
+    else:
+        later = Window.partitionBy(*keys, "slice").orderBy(F.desc("ts"), F.desc("seq"))
+        later = later.rowsBetween(Window.unboundedPreceding, -1)
+        answered = (
+            in_slices(roles, F.unix_micros("ts"), order.widths[0], micros(within))
+            .where(F.col("own") | F.col("answer").isNotNull())
+            .withColumn("answer", F.last("answer", ignorenulls=True).over(later))
+            .where("own")
+        )
+    in_time = F.when(elapsed("ts", "answer.ts") < micros(within), F.col("answer"))
+    return answered.where("asks").select(*keys, "ts", "seq", in_time.alias("answer"))

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import Lookup
+from footfall.functions.time import MINUTE
+from footfall.operators.joins import Lookup, with_nearby
+from footfall.operators.running import by_time, running
 from footfall.plans import ads, items, pages
 from footfall.session import settings
 from tests.helpers import AS_IF_LARGE, bag
@@ -58,3 +60,35 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, plan, how):
         salted = lookup.join_to(rows, ["key"], how)
         assert re.search(r"hashpartitioning\(key#\w+, _salt", plan(salted))
         assert digest(salted) == digest(rows.join(lookup.table, "key", how))
+
+
+@pytest.fixture
+def flood(spark):
+    """Events of which a third are copies of one, under positions of their own."""
+    spread = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    events = spark.range(450_000).select(
+        (F.col("id") * 1000).alias("seq"),
+        spread.alias("key"),
+        F.timestamp_seconds(spread).alias("ts"),
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "40"}):
+        yield events
+
+
+def test_a_flood_of_copies_is_numbered_by_many_tasks(flood):
+    numbered = running(flood, ["key"], by_time().fitted(flood, ["key"]), "n", F.sum, F.lit(1))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
+    assert max(rows for _, rows, _ in tasks) < 450_000 / 20
+    assert max(highest for _, _, highest in tasks) == 150_000
+
+
+def test_a_flood_of_copies_is_split_when_it_looks_for_nearby_rows(spark, flood, plan):
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, small):
+        flagged = with_nearby(flood, flood, ["key"], MINUTE, "near")
+        outcome = flagged.agg(F.count_if("near"), F.min("seq"))
+        assert outcome.collect() == [(450_000, 0)]
+        assert "SortMergeJoin(skew=true)" in plan(outcome)

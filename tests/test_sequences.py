@@ -14,6 +14,8 @@ from footfall.operators.chains import chain
 from footfall.operators.episodes import episodes
 from footfall.operators.running import by_arrival, by_time, running, with_next, with_previous
 from footfall.operators.sequences import consecutive, followed_by
+from footfall.operators.skew import GROUP_LIMIT_SETTING, is_crowded
+from footfall.session import settings
 from footfall.sources.tables import SCHEMAS
 from tests.helpers import assert_rows, at, grouped, in_time_order, table
 
@@ -42,12 +44,21 @@ def events(spark, histories):
     return table(spark, "seq bigint, key int, kind string, ts timestamp", sum(histories, []))
 
 
+@pytest.fixture(params=["calm", "crowded"])
+def crowding(request, spark, events):
+    """Run as usual, and under limits by which the simultaneous events of one key are a flood."""
+    tight = {GROUP_LIMIT_SETTING: "20", "spark.sql.shuffle.partitions": "80"}
+    with settings(spark, tight if request.param == "crowded" else {}):
+        assert is_crowded(events, ["key", "ts"]) == (request.param == "crowded")
+        yield
+
+
 def kind_is(kind):
     return F.col("kind") == kind
 
 
 @pytest.mark.parametrize("horizon", [0.25 * SECOND, 2 * SECOND, 90 * SECOND])
-def test_episodes(events, histories, horizon):
+def test_episodes(events, histories, crowding, horizon):
     expected = []
     for history in histories:
         found = []
@@ -76,7 +87,7 @@ def test_chain(spark, longest_array):
 
 
 @pytest.mark.parametrize(("length", "within"), [(1, SECOND), (2, 2 * SECOND), (4, 120 * SECOND)])
-def test_consecutive(events, histories, length, within):
+def test_consecutive(events, histories, crowding, length, within):
     expected = [
         (run[0].seq, run[0].key, run[0].ts, run[-1].ts)
         for history in histories
@@ -87,7 +98,7 @@ def test_consecutive(events, histories, length, within):
 
 
 @pytest.mark.parametrize("within", [3 * SECOND, 300 * SECOND])
-def test_followed_by(events, histories, within):
+def test_followed_by(events, histories, crowding, within):
     expected = []
     for history in histories:
         answer = None
@@ -100,7 +111,7 @@ def test_followed_by(events, histories, within):
     assert_rows(matches.select("seq", F.col("answer.seq").alias("answer")), expected)
 
 
-def test_neighbours(events, histories):
+def test_neighbours(events, histories, crowding):
     expected = []
     for history in histories:
         numbers = [None, *(event.seq for event in history), None]
@@ -109,8 +120,9 @@ def test_neighbours(events, histories):
     assert_rows(both.selectExpr("before.seq AS a", "seq", "after.seq AS b"), expected)
 
 
-def test_running_count(events, histories):
-    counted = running(events, ["key"], by_time(7 * SECOND), "n", F.sum, F.lit(1))
+def test_running_count(events, histories, crowding):
+    order = by_time(7 * SECOND).fitted(events, ["key"])
+    counted = running(events, ["key"], order, "n", F.sum, F.lit(1))
     expected = [(event.seq, n) for history in histories for n, event in enumerate(history, start=1)]
     assert_rows(counted.select("seq", "n"), expected)
 
