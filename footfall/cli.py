@@ -21,6 +21,7 @@ from footfall.sources.topics import BEHAVIOR_TOPIC, Topic
 from footfall.streaming.job import await_all
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
+_DEFAULT_HELP = "default: %(default)s"
 _RECORDS_HELP = "records:FOLDER for Parquet files of typed records"
 _SOURCE_HELP = (
     f"a folder of text files; lines:FOLDER for Parquet files of (seq, line); {_RECORDS_HELP}; "
@@ -42,6 +43,11 @@ def parse_duration(text: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def _duration_text(span: timedelta) -> str:
+    unit = next(name for name, length in reversed(_UNITS.items()) if not span % length)
+    return f"{span // _UNITS[unit]}{unit}" if span else "0s"
+
+
 def _records(address: str) -> str:
     if not address.startswith("records:"):
         raise ArgumentTypeError(f"this job reads only {_RECORDS_HELP}")
@@ -126,9 +132,11 @@ def _add_job_arguments(parser: ArgumentParser, entry: JobEntry) -> None:
             flag = f"--{option.replace('_', '-')}"
             if isinstance(value, bool):
                 parser.add_argument(flag, action="store_true")
+            elif isinstance(value, timedelta):
+                text = _duration_text(value)
+                parser.add_argument(flag, type=parse_duration, default=text, help=_DEFAULT_HELP)
             else:
-                kind = parse_duration if isinstance(value, timedelta) else type(value)
-                parser.add_argument(flag, type=kind, default=value, help="default: %(default)s")
+                parser.add_argument(flag, type=type(value), default=value, help=_DEFAULT_HELP)
 
 
 def _run_job(spark: SparkSession, given: Namespace) -> None:
