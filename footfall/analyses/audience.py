@@ -76,9 +76,10 @@ def category_overlap(behavior: DataFrame) -> DataFrame:
 def new_visitors(behavior: DataFrame, filter_path: str, capacity: int | None = None) -> DataFrame:
     """Count each UTC day's `visitors`, and the `new_visitors` that a Bloom filter has not seen.
 
-    The filter at `filter_path` remembers earlier runs, and a new version with these days is stored
-    for the next one; repeating a run gives the same answer. A returning user is never taken for
-    new. The first run sizes the filter for `capacity` users, by default twice those that it sees.
+    The filter at `filter_path` remembers earlier runs. Each run stores a new version under its
+    latest day, so there is one run a day, and repeating it gives the same answer. A returning user
+    is never taken for new. The first run sizes the filter for `capacity` users, by default twice
+    those that it sees.
     """
     day = F.unix_date(calendar_date("ts")).alias("day")
     visitors, found = materialize_measured(
@@ -90,8 +91,8 @@ def new_visitors(behavior: DataFrame, filter_path: str, capacity: int | None = N
     folder = Folder(behavior.sparkSession, filter_path)
     versions = BatchTable(folder, f"blocks bigint, {BloomFilter.SCHEMA}")
     bloom, stored = BloomFilter.for_capacity(capacity or _AUDIENCE_GROWTH * found["users"]), None
-    if earlier := versions.batches(before=found["first"]):
-        stored = versions.read_batch(earlier[-1]).withColumn("day", F.lit(earlier[-1]))
+    if earlier := versions.batches(before=found["last"]):
+        stored = versions.read_batch(earlier[-1]).withColumn("day", F.lit(found["first"] - 1))
         bloom = BloomFilter(stored.first()["blocks"])
 
     words = bloom.words(visitors, "user_id")

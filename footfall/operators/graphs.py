@@ -4,6 +4,8 @@ Each pass writes its result to shared storage, so lineage stays short and a lost
 most one pass. Hubs are handled by the salted joins of `operators.joins`.
 """
 
+from math import isclose
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
         return sent.select(F.col("target").alias("node"), passed_on)
 
     passed_on = (F.col("score") * F.col("share") * damping).alias("score")
-    contraction = damping**_STEPS_PER_PASS
+    contraction, moves = damping**_STEPS_PER_PASS, []
     scores, jumping = nodes.table.withColumn("score", F.lit(1 / nodes.count)), 1 - damping
     while True:
         jumps = nodes.table.withColumn("score", F.lit(jumping / nodes.count))
@@ -73,7 +75,21 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
         )
         if 2 * found["moved"] * contraction / (1 - contraction) < tolerance * found["mass"]:
             return scores.select("node", (F.col("score") / found["mass"]).alias("score"))
-        jumping = (1 - damping) * found["mass"] + damping * found["stuck"]
+        moves.append(found["moved"])
+        ahead = _moves_to_come(moves)
+        if ahead:
+            moves.clear()
+        scores = scores.withColumn("score", (1 + ahead) * F.col("score") - ahead * F.col("before"))
+        now_jumping = (1 - damping) * found["mass"] + damping * found["stuck"]
+        jumping = (1 + ahead) * now_jumping - ahead * jumping
+
+
+def _moves_to_come(moves: list[float]) -> float:
+    """Once the passes' moves shrink steadily, sum those to come in units of the last (Aitken)."""
+    if len(moves) < 3:
+        return 0.0
+    earlier_rate, rate = moves[-2] / moves[-3], moves[-1] / moves[-2]
+    return rate / (1 - rate) if rate < 0.5 and isclose(rate, earlier_rate, rel_tol=0.1) else 0.0
 
 
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:

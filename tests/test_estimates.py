@@ -101,6 +101,13 @@ def test_the_stored_filter_serves_the_next_run_and_a_repeat(spark, tmp_path):
     assert row.new_visitors == 0
 
 
+def test_late_rows_do_not_make_the_filter_forget(spark, tmp_path):
+    audience.new_visitors(crowd(spark, 0, 100), str(tmp_path))
+    arrivals = crowd(spark, 0, 101, day=1).union(crowd(spark, 100, 101, day=0))
+    days = audience.new_visitors(arrivals, str(tmp_path)).orderBy("view_date")
+    assert days.select("visitors", "new_visitors").collect() == [(1, 1), (101, 0)]
+
+
 def test_heavy_hitters_among_far_more_items_than_counters(spark):
     item = F.when(F.col("id") % 1000 < 3, -1 - F.col("id") % 1000).otherwise(F.col("id"))
     behavior = spark.range(400_000).select(item.alias("item_id"), F.lit("pv").alias("behavior"))
