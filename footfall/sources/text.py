@@ -6,9 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.tables import LINES_SCHEMA
-
-_POSITION_BITS = 31
+from footfall.sources.tables import LINES_SCHEMA, feed_position
 
 
 def read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -59,11 +57,9 @@ def _numbered(text: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"seq": range(position, position + len(lines)), "line": lines})
                 position += len(lines)
 
-    written = F.unix_seconds("_metadata.file_modification_time")
-    start = F.shiftleft(written, _POSITION_BITS) + F.col("_metadata.file_block_start")
     located = text.select(
         F.xxhash64("_metadata.file_path").alias("file"),
-        start.alias("start"),
+        feed_position("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"),
     )
     return located.mapInPandas(count_on, LINES_SCHEMA)

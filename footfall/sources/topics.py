@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from footfall.sources.tables import feed_position
+
 # The name of the topic that carries behaviour lines.
 BEHAVIOR_TOPIC = "hotitems"
 
@@ -69,7 +71,7 @@ class Topic:
             }
             return reader.format("kafka").options(**options).load()
         records = reader.schema(_RECORD_SCHEMA).parquet(f"{self.location}/{self.name}")
-        offset = F.col("_metadata.row_index")
+        offset = feed_position("_metadata.row_index")
         return records.withColumns({"topic": F.lit(self.name), "offset": offset})
 
 

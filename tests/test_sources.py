@@ -38,6 +38,16 @@ def test_a_file_is_published_line_for_line(spark, tmp_path):
     assert_rows(topic.read(spark), [("clicks", None, text) for text in ("a,1", "", " é ", "a,1")])
 
 
+def test_a_folders_offsets_rise_from_one_publication_to_the_next(spark, tmp_path):
+    topic = Topic(str(tmp_path))
+    topic.publish(table(spark, "line string", [("a",), ("b",)]).coalesce(1))
+    for file in (tmp_path / topic.name).iterdir():
+        os.utime(file, (1_700_000_000, 1_700_000_000))
+    topic.publish(table(spark, "line string", [(None,)]))
+    in_order = topic.read_lines(spark).orderBy("seq").collect()
+    assert [row.line for row in in_order] == ["a", "b", None]
+
+
 def test_records_that_no_line_can_carry_are_set_aside(spark, tmp_path):
     before_1970 = at(-at(0).timestamp() - 0.5)
     fields = [(1, None, at(0.9)), (None, "pv", at(0)), (1, "p\nv", at(0)), (1, "pv", before_1970)]
