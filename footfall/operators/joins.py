@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from footfall.functions.time import elapsed, floor_to, micros
 from footfall.operators.skew import group_limit, group_sizes
@@ -20,11 +20,26 @@ _HOT_KEYS = 1000
 
 
 def _stored_bytes(rows: DataFrame) -> Column:
-    """Aggregate an upper bound on the memory that rows of strings and fixed-size values take."""
-    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    fixed = F.lit(_BYTES_PER_VALUE * (len(rows.columns) + 1))
-    return F.coalesce(F.sum(sum(lengths, fixed)), F.lit(0))
+    """Aggregate an upper bound on the memory that the rows take."""
+    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema]
+    return F.coalesce(F.sum(sum(sizes, F.lit(_BYTES_PER_VALUE))), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_VALUE).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            size = fixed + F.octet_length(value)
+        case StructType():
+            size = sum((_value_bytes(value[field.name], field.dataType) for field in kind), fixed)
+        case ArrayType(elementType=inner):
+            size = F.aggregate(value, fixed, lambda total, item: total + _value_bytes(item, inner))
+        case MapType(keyType=keys, valueType=values):
+            size = _value_bytes(F.map_keys(value), ArrayType(keys))
+            size += _value_bytes(F.map_values(value), ArrayType(values))
+        case _:
+            return fixed
+    return F.coalesce(size, fixed)
 
 
 class Salted:

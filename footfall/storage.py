@@ -3,10 +3,12 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class Folder:
@@ -30,10 +32,14 @@ class Folder:
         """Tell whether anything lies at this path."""
         return self.files.exists(self.location)
 
+    def names(self, pattern: str) -> list[str]:
+        """List, in ascending order, the names in the folder that match a glob pattern."""
+        found = self.files.globStatus((self / pattern).location) or []
+        return sorted(status.getPath().getName() for status in found)
+
     def numbers(self, label: str) -> list[int]:
         """List, in ascending order, each `n` for which there is a subfolder `<label>=<n>`."""
-        found = self.files.globStatus((self / f"{label}=*").location) or []
-        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{label}=*"))
 
     def read_text(self, name: str) -> str:
         """Read a small file."""
@@ -41,9 +47,13 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file."""
         with closing(self.files.create((self / name).location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
 
 class OwnFolder(Folder):
@@ -85,16 +95,65 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(Folder(spark, application), purpose)
 
 
+class Scratch:
+    """The tables that `materialize` stores within a `with` block, so that they can be freed.
+
+    Those that are left at the end pass to the enclosing block. If the block fails, all are freed.
+    """
+
+    _innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
+    def __enter__(self) -> "Scratch":
+        self._folders: list[OwnFolder] = []
+        self._outer = self._innermost.set(self)
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        self._innermost.reset(self._outer)
+        if failure:
+            self.keep_only()
+        for folder in self._folders:
+            self.track(folder)
+
+    @classmethod
+    def track(cls, folder: OwnFolder) -> OwnFolder:
+        """Put a table's folder in the care of the innermost open block, if there is one."""
+        if scratch := cls._innermost.get():
+            scratch._folders.append(folder)
+        return folder
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Free every table of this block that none of `needed` reads."""
+        read = {file.split("/")[-2] for rows in needed for file in rows.inputFiles()}
+        for folder in list(self._folders):
+            if folder.path.rpartition("/")[2] not in read:
+                folder.remove()
+                self._folders.remove(folder)
+
+
+def frees_intermediates[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function leave only those of its stored tables that its result reads."""
+
+    @wraps(build)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with Scratch() as scratch:
+            result = build(*args, **kwargs)
+            scratch.keep_only(result)
+        return result
+
+    return tidy
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` by writing them to shared storage, which outlives executors."""
-    return _store(rows, work_folder(rows.sparkSession, "table"))
+    return _store(rows, Scratch.track(work_folder(rows.sparkSession, "table")))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also give the values of some aggregates over the stored rows."""
-    stored = materialize(rows)
+    """Like `materialize`, and also give the values of some aggregates, taken during the write."""
+    seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return stored, stored.agg(*named).first().asDict()
+    return materialize(rows.observe(seen, *named)), seen.get
 
 
 @contextmanager
