@@ -19,11 +19,14 @@ class IsolationForest:
     usual_length: float
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int, tree_rows: int, seed: int) -> "IsolationForest":
+    def fit(
+        cls, points: np.ndarray, normal: np.ndarray, trees: int, tree_rows: int, seed: int
+    ) -> "IsolationForest":
         """Grow each tree on its own draw of `tree_rows` points.
 
-        A feature is picked in proportion to its spread in the node (Guha et al., 2016), so noise in
-        a nearly constant feature isolates nothing. Features must be on comparable scales.
+        Splits range over all points, but a path ends once it is apart from the `normal` ones. Many
+        anomalies of one kind thus cannot hide each other. A feature is picked in proportion to its
+        spread in the node (Guha et al., 2016), so features must be on comparable scales.
         """
         random = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(points))
@@ -32,19 +35,20 @@ class IsolationForest:
         cuts = np.full((trees, 1 << height), np.inf)
         path_lengths = np.zeros((trees, 1 << height))
         for tree in range(trees):
-            waiting = [(1, 0, points[random.choice(len(points), tree_rows, replace=False)])]
+            waiting = [(1, 0, random.choice(len(points), tree_rows, replace=False))]
             while waiting:
-                node, depth, held = waiting.pop()
-                if depth == height or len(held) < 2 or not (spread := np.ptp(held, axis=0)).any():
+                node, depth, rows = waiting.pop()
+                crowd, held = normal[rows].sum(), points[rows]
+                if depth == height or crowd < 2 or not (spread := np.ptp(held, axis=0)).any():
                     leaf = (node << (height - depth)) - (1 << height)
-                    path_lengths[tree, leaf] = depth + _mean_path_length(len(held))
+                    path_lengths[tree, leaf] = depth + _mean_path_length(crowd)
                     continue
                 feature = features[tree, node] = random.choice(len(spread), p=spread / spread.sum())
                 values = held[:, feature]
                 cuts[tree, node] = random.uniform(values.min(), values.max())
                 right = values > cuts[tree, node]
-                waiting.append((2 * node, depth + 1, held[~right]))
-                waiting.append((2 * node + 1, depth + 1, held[right]))
+                waiting.append((2 * node, depth + 1, rows[~right]))
+                waiting.append((2 * node + 1, depth + 1, rows[right]))
         return cls(features, cuts, path_lengths, _mean_path_length(max(tree_rows, 2)))
 
     def score(self, points: np.ndarray) -> np.ndarray:

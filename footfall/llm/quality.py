@@ -78,8 +78,9 @@ def fit_quality_model(
     verdicts = known.agg((F.max("quality") > 0).alias("good"))
     with staged(passed.join(verdicts.hint("merge"), "doc_id")) as labelled:
         drawn = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "features").limit(sample_rows)
-        sample = drawn.select("features").toArrow()["features"].combine_chunks()
-        forest = IsolationForest.fit(_matrix(sample), trees, tree_rows, seed)
+        sample = drawn.toArrow()
+        points, good = _matrix(sample["features"].combine_chunks()), sample["good"].to_numpy()
+        forest = IsolationForest.fit(points, good, trees, tree_rows, seed)
         step = F.ceil(F.col("anomaly") * _SCORE_STEPS).alias("step")
         histogram = _scored(labelled, F.col("features"), forest).groupBy(step, "good").count()
         return QualityModel(forest, _best_threshold(histogram.collect()))

@@ -57,6 +57,6 @@ def test_without_usable_labels_only_the_fixed_rules_reject(spark):
 
 def test_outliers_have_shorter_paths():
     points = np.random.default_rng(0).normal(size=(1000, 3))
-    forest = IsolationForest.fit(points, trees=50, tree_rows=128, seed=1)
+    forest = IsolationForest.fit(points, np.ones(1000, bool), trees=50, tree_rows=128, seed=1)
     centre, far = forest.score(np.array([[0, 0, 0], [6, -6, 6]]))
     assert centre < 0.5 < 0.65 < far
