@@ -82,6 +82,7 @@ def _chain(blocks: list[Block]) -> list[Step]:
     Text features are learned per zone of markup, as a short line or a link means one thing inside
     an announced article and another on a page that announces nothing.
     """
+    blocks = _without_page_wide_roles(blocks)
     prose: Counter[int] = Counter()
     for block in blocks:
         if block.roles[-1:] in ((), (CONTENT,)):
@@ -110,3 +111,12 @@ def _chain(blocks: list[Block]) -> list[Step]:
         chain.append(Step(features, tied=(container, roles) == previous))
         previous = container, roles
     return chain
+
+
+def _without_page_wide_roles(blocks: list[Block]) -> list[Block]:
+    """Ignore a wrapper around all parts of a page, such as a form or the class "has-sidebar"."""
+    paths = {block.roles for block in blocks}
+    if len(paths) < 2 or not (wide := set.intersection(*map(set, paths)) - {CONTENT}):
+        return blocks
+    narrowed = {path: tuple(role for role in path if role not in wide) for path in paths}
+    return [block._replace(roles=narrowed[block.roles]) for block in blocks]
