@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled, is_purchase, is_save
 from footfall.models.holdout import Holdout, day_number
-from footfall.storage import materialize_measured
+from footfall.storage import frees_intermediates, materialize_measured
 
 _FEATURES = ["buy_rate", "save_rate", "event_rate", "presence", "tenure"]
-_FEWEST_EXAMPLES = 10
 
 
-def purchase_propensity(
-    behavior: DataFrame, training_days: int = 3, history_days: int = 90
-) -> DataFrame:
+@frees_intermediates
+def purchase_propensity(behavior: DataFrame, training_days: int = 3) -> DataFrame:
     """Give `(user_id, past_buys, bought, probability)` for everyone seen before the held-out day.
 
     A logistic regression learns from the last `training_days` before it, each time predicting one
-    day from up to `history_days` before. With too few buyers or non-buyers to learn from, the
-    probability comes straight from the user's own rate of buying.
+    day from all earlier ones. Only if those days lack buyers or non-buyers altogether, so that there
+    is nothing to fit, does the probability come straight from the user's own rate of buying.
     """
     user_days = behavior.where(filled("user_id", "ts")).groupBy("user_id", day_number())
     split = Holdout.of(
@@ -33,12 +31,12 @@ def purchase_propensity(
     )
     for_training = F.col("target") < split.held_out
     examples, found = materialize_measured(
-        _examples(split, training_days, history_days),
+        _examples(split, training_days),
         buyers=F.count_if(for_training & F.col("bought")),
         others=F.count_if(for_training & ~F.col("bought")),
     )
 
-    if min(found.values()) < _FEWEST_EXAMPLES:
+    if not all(found.values()):
         scored = examples.withColumn("probability", -F.expm1(-F.exp("buy_rate")))
     else:
         points = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
@@ -49,15 +47,15 @@ def purchase_propensity(
     return scored.where(~for_training).select("user_id", "past_buys", "bought", "probability")
 
 
-def _examples(split: Holdout, training_days: int, history_days: int) -> DataFrame:
+def _examples(split: Holdout, training_days: int) -> DataFrame:
     """Describe each user on the eve of each `target` day, and tell whether they `bought` on it.
 
     Features are daily rates on a log scale, so that they compare across histories of any length.
     """
     targets = F.sequence(F.lit(split.held_out - training_days), F.lit(split.held_out))
     age = F.col("target") - F.col("day")
-    recent = age.between(1, history_days)
-    days = F.greatest(F.least(F.col("target") - split.first, F.lit(history_days)), F.lit(1))
+    past = age > 0
+    days = F.greatest(F.col("target") - split.first, F.lit(1))
 
     def total(value: Column, which: Column) -> Column:
         return F.sum(F.when(which, value).otherwise(0))
@@ -69,13 +67,13 @@ def _examples(split: Holdout, training_days: int, history_days: int) -> DataFram
         split.rows.withColumn("target", F.explode(targets))
         .groupBy("user_id", "target")
         .agg(
-            F.bool_or(age > 0).alias("known"),
-            total(F.col("buys"), age > 0).alias("past_buys"),
+            F.bool_or(past).alias("known"),
+            total(F.col("buys"), past).alias("past_buys"),
             (total(F.col("buys"), age == 0) > 0).alias("bought"),
-            log_rate(total(F.col("buys"), recent)).alias("buy_rate"),
-            log_rate(total(F.col("saves"), recent)).alias("save_rate"),
-            log_rate(total(F.col("events"), recent)).alias("event_rate"),
-            log_rate(F.count_if(recent)).alias("presence"),
+            log_rate(total(F.col("buys"), past)).alias("buy_rate"),
+            log_rate(total(F.col("saves"), past)).alias("save_rate"),
+            log_rate(total(F.col("events"), past)).alias("event_rate"),
+            log_rate(F.count_if(past)).alias("presence"),
             log_rate(F.least(F.max(age), days)).alias("tenure"),
         )
         .where("known")
