@@ -170,13 +170,8 @@ def pay_latency(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def order_status(
-    orders: DataFrame, earlier: DataFrame | None = None, timeout: timedelta = PAY_TIMEOUT
-) -> DataFrame:
-    """Give each order its first create, its first pay and the `status` that follows from them.
-
-    `earlier` is a former result to merge with. Events may come in any order and more than once.
-    """
+def order_status(orders: DataFrame, timeout: timedelta = PAY_TIMEOUT) -> DataFrame:
+    """Give each order its first create, its first pay and the `status` that follows from them."""
     facts = orders.where(is_order_event()).select(
         "order_id",
         F.when(is_create(), F.col("ts")).alias("create_ts"),
@@ -184,8 +179,11 @@ def order_status(
         F.col("seq").alias("pay_seq"),
         "tx_id",
     )
-    if earlier is not None:
-        facts = facts.unionByName(earlier.drop("status"))
+    return merged_status(facts, timeout)
+
+
+def merged_status(facts: DataFrame, timeout: timedelta = PAY_TIMEOUT) -> DataFrame:
+    """Combine rows of `order_status` that come from any parts of the events, even overlapping."""
     pay = F.when(filled("pay_ts"), F.struct("pay_ts", "pay_seq", "tx_id"))
     status = (
         F.when(~filled("create_ts"), "pay_only")

@@ -12,14 +12,16 @@ from footfall.operators.joins import Lookup
 from footfall.operators.ranking import Labels, leaderboards, top_per_window
 from footfall.operators.running import with_previous
 from footfall.operators.windows import (
+    ALL_TIME,
     Sliding,
+    busy_keys,
     count_stretches,
     each_window,
     gather,
     pane_counts,
     sliding_counts,
 )
-from footfall.storage import materialize
+from footfall.storage import frees_intermediates, materialize
 
 SLIDING_TEN_MINUTES = Sliding(10 * MINUTE, 10 * SECOND)
 TOP = 5
@@ -48,17 +50,27 @@ def page_leaderboards(ranking: DataFrame, labels: Labels = PAGE_LABELS) -> DataF
     return leaderboards(ranking, "url", labels, F.unix_millis("window_end"))
 
 
-def listing_stretches(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
+def listing_stretches(
+    hits: DataFrame,
+    windows: Sliding = SLIDING_TEN_MINUTES,
+    ending: tuple[int, int] = ALL_TIME,
+    shown_time: str = "ts",
+) -> DataFrame:
     """Give `(url, since, until, listing)` for each stretch of windows with the same requests.
 
-    A request is sorted, formatted and shuffled as part of its pane, and not once per window.
+    Only windows that end after the first and up to the second time of `ending` are built. A request
+    is sorted and formatted as part of its pane, and not once per window.
     """
-    request = F.format_string(_REQUEST, "ip", "user_id", F.unix_millis("ts"), "method", "url")
+    stretch = windows.stretch()
+    wanted = (stretch["until"] > ending[0]) & (stretch["since"] <= ending[1])
+    hits = hits.where(filled("url", "ts") & wanted)
+    request = F.format_string(_REQUEST, "ip", "user_id", F.unix_millis(shown_time), "method", "url")
     in_order = F.sort_array(F.collect_list(F.struct("ts", "seq", request.alias("text"))))
-    panes = hits.where(filled("url", "ts")).groupBy("url", windows.pane())
+    panes = hits.groupBy("url", windows.pane())
     texts = panes.agg(F.array_join(in_order["text"], ",").alias("requests"))
+    listed = gather(texts, ["url"], windows, "requests", busy_keys(hits, ["url"], windows), ending)
     listing = F.concat("url", F.lit(":"), F.array_join("requests", ",")).alias("listing")
-    return gather(texts, ["url"], windows, "requests").select("url", "since", "until", listing)
+    return listed.select("url", "since", "until", listing)
 
 
 def window_listings(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
@@ -90,11 +102,13 @@ def transitions(hits: DataFrame) -> DataFrame:
     return leaving.join_to(steps, ["source"]).select("source", "target", "cnt", share)
 
 
+@frees_intermediates
 def importance(hits: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score URLs by PageRank over the navigation steps, as `(url, score)`."""
     return page_rank(transitions(hits), damping).withColumnRenamed("node", "url")
 
 
+@frees_intermediates
 def click_depth(hits: DataFrame, home: str = "/") -> DataFrame:
     """Give every URL its least number of steps from `home` and a URL that leads there, or nulls."""
     urls = hits.where(filled("ip", "url", "ts")).select(F.col("url").alias("node")).distinct()

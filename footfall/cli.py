@@ -142,7 +142,7 @@ def _add_job_arguments(parser: ArgumentParser, entry: JobEntry) -> None:
 def _run_job(spark: SparkSession, given: Namespace) -> None:
     entry = given.entry
     streams = [
-        _open_source(spark, getattr(given, name), feed, entry.ordered, given.batch_limit)
+        _open_source(spark, getattr(given, name), feed, given.batch_limit)
         for name, feed in _inputs(entry).items()
     ]
     chosen = {name: _chosen(name, default, given) for name, default in _settings(entry).items()}
@@ -160,7 +160,7 @@ def _run_job(spark: SparkSession, given: Namespace) -> None:
 
 
 def _open_source(
-    spark: SparkSession, address: str, feed: str, ordered: bool, batch_limit: int | None
+    spark: SparkSession, address: str, feed: str, batch_limit: int | None
 ) -> DataFrame:
     kind, _, path = address.partition(":")
     if kind == "topic":
@@ -169,7 +169,7 @@ def _open_source(
     if kind in ("lines", "records"):
         schema = LINES_SCHEMA if kind == "lines" else SCHEMAS[feed]
         return stream_parquet(spark, path, schema, batch_limit)
-    return stream_text(spark, address, batch_limit, numbered=ordered)
+    return stream_text(spark, address, batch_limit)
 
 
 def _inputs(entry: JobEntry) -> dict[str, str]:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from footfall.analyses.ads import CLICK_CAP, CLICK_DELAY, SLIDING_DAY, cap_warnings
 from footfall.functions.predicates import filled
-from footfall.functions.time import calendar_date
+from footfall.functions.time import DAY, micros
 from footfall.operators.capping import DailyCap
 from footfall.operators.windows import Sliding, each_window
 from footfall.sinks import KeyedTable
 from footfall.sources.formats import AD_CLICKS
 from footfall.sources.tables import SCHEMAS
 from footfall.storage import staged
+from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.steps import Step, process_in_steps
 from footfall.streaming.windows import close_windows, one_event
@@ -53,9 +54,9 @@ def province_clicks(
             waiting = clicks.where(step.within())
             step.carry(waiting.unionByName(still_open, allowMissingColumns=True))
 
-    events = job.records(source, AD_CLICKS, strict).drop("city")
-    carried = f"{events.schema.toDDL()}, cnt bigint"
-    process_in_steps(job, events, delay, filled(*cap.keys), publish, carried)
+    events = Input(source, AD_CLICKS, strict, unused=("city",))
+    carried = f"{events.shape.schema.toDDL()}, cnt bigint"
+    process_in_steps(job, [events], delay, filled(*cap.keys), publish, carried)
     return job
 
 
@@ -88,7 +89,7 @@ def click_verdicts(
             blacklist.append(cap_warnings(numbered, cap), step.batch)
         step.carry(step.known.where(step.within()))
 
-    process_in_steps(job, job.records(source, AD_CLICKS, strict), delay, filled(*cap.keys), publish)
+    process_in_steps(job, [Input(source, AD_CLICKS, strict)], delay, filled(*cap.keys), publish)
     return job
 
 
@@ -97,7 +98,8 @@ class _ClickCounter:
 
     def __init__(self, job: Job, cap: DailyCap):
         self._cap = cap
-        self._seen = KeyedTable(job.state_folder("seen"), f"{_CAPPED}, seen int", cap.groups)
+        keys = ["day", *cap.keys]
+        self._seen = KeyedTable(job.state_folder("seen"), f"{_CAPPED}, seen int", keys)
 
     @contextmanager
     def numbered(self, step: Step, due: DataFrame) -> Iterator[DataFrame]:
@@ -107,7 +109,8 @@ class _ClickCounter:
         earlier = self._seen.read(before=step.batch, among=touched)
         with staged(cap.numbered(due, earlier)) as numbered:
             yield numbered
-            today = calendar_date(F.timestamp_micros(F.lit(step.watermark)), cap.utc_offset)
-            current = F.col("day") >= today
-            seen = numbered.where(current).groupBy(*cap.groups).agg(F.max("rank").alias("seen"))
-            self._seen.upsert(seen, step.batch, retain=current)
+            today = (step.watermark + micros(cap.utc_offset)) // micros(DAY)
+            current = numbered.where(F.unix_date("day") >= today).groupBy(*cap.groups)
+            self._seen.upsert(current.agg(F.max("rank").alias("seen")), step.batch)
+        # Not even a repeat of this step looks at a day that had ended before it.
+        self._seen.expire("day", below=(step.previous + micros(cap.utc_offset)) // micros(DAY))

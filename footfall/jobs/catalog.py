@@ -13,19 +13,17 @@ from footfall.streaming.job import Job
 class JobEntry:
     """A job's function, and for each of its inputs the stored feed whose columns that has.
 
-    A job is `ordered` if it breaks ties in time by arrival, and so needs its lines numbered. One
-    that `takes_lines` can read raw lines as well as typed records.
+    A job that `takes_lines` can read raw lines as well as typed records.
     """
 
     build: Callable[..., Job]
     feeds: tuple[str, ...]
-    ordered: bool = False
     takes_lines: bool = True
 
 
 def _ingest(feed: str) -> JobEntry:
     build = partial(feeds.ingest, line_format=LINE_FORMATS[feed])
-    return JobEntry(update_wrapper(build, feeds.ingest), (feed,), ordered=True)
+    return JobEntry(update_wrapper(build, feeds.ingest), (feed,))
 
 
 JOBS = {
@@ -34,6 +32,7 @@ JOBS = {
     "ingest-ad-clicks": _ingest("ad_click_lines"),
     "ingest-logins": _ingest("login_lines"),
     "ingest-orders": _ingest("order_lines"),
+    "number-lines": JobEntry(feeds.number_lines, ("behavior_lines",)),
     "merge-behavior": JobEntry(feeds.merge_once, ("behavior_log",), takes_lines=False),
     "item-view-counts": JobEntry(items.item_view_counts, ("behavior_log",)),
     "hot-items": JobEntry(items.hot_items, ("behavior_log",)),
@@ -45,21 +44,19 @@ JOBS = {
     "approximate-visitors": JobEntry(traffic.approximate_visitors, ("behavior_log",)),
     "user-sessions": JobEntry(traffic.user_sessions, ("behavior_log",)),
     "hot-pages": JobEntry(pages.hot_pages, ("page_hits",)),
-    "page-listings": JobEntry(pages.page_listings, ("page_hits",), ordered=True),
+    "page-listings": JobEntry(pages.page_listings, ("page_hits",)),
     "wall-clock-page-counts": JobEntry(pages.wall_clock_page_counts, ("page_hits",)),
-    "province-clicks": JobEntry(ads.province_clicks, ("ad_click_log",), ordered=True),
-    "click-verdicts": JobEntry(ads.click_verdicts, ("ad_click_log",), ordered=True),
+    "province-clicks": JobEntry(ads.province_clicks, ("ad_click_log",)),
+    "click-verdicts": JobEntry(ads.click_verdicts, ("ad_click_log",)),
     "channel-counts": JobEntry(marketing.channel_counts, ("market_events",), takes_lines=False),
     "channel-running-counts": JobEntry(
         marketing.channel_running_counts, ("market_events",), takes_lines=False
     ),
-    "login-failure-runs": JobEntry(logins.login_failure_runs, ("login_log",), ordered=True),
-    "login-failure-bursts": JobEntry(logins.login_failure_bursts, ("login_log",), ordered=True),
-    "overdue-orders": JobEntry(orders.overdue_orders, ("order_log",), ordered=True),
-    "order-payments": JobEntry(orders.order_payments, ("order_log",), ordered=True),
-    "unpaired-orders": JobEntry(orders.unpaired_orders, ("order_log",), ordered=True),
-    "order-status": JobEntry(orders.order_status, ("order_log",), ordered=True),
-    "reconcile-payments": JobEntry(
-        orders.reconcile_payments, ("order_log", "receipt_log"), ordered=True
-    ),
+    "login-failure-runs": JobEntry(logins.login_failure_runs, ("login_log",)),
+    "login-failure-bursts": JobEntry(logins.login_failure_bursts, ("login_log",)),
+    "overdue-orders": JobEntry(orders.overdue_orders, ("order_log",)),
+    "order-payments": JobEntry(orders.order_payments, ("order_log",)),
+    "unpaired-orders": JobEntry(orders.unpaired_orders, ("order_log",)),
+    "order-status": JobEntry(orders.order_status, ("order_log",)),
+    "reconcile-payments": JobEntry(orders.reconcile_payments, ("order_log", "receipt_log")),
 }

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.formats import LineFormat
+from footfall.sources.positions import ORIGIN
+from footfall.streaming.intake import Arrival, Input, take_in
 from footfall.streaming.job import Job
 
 
@@ -15,12 +17,38 @@ def ingest(
     line_format: LineFormat,
     strict: bool = False,
 ) -> Job:
-    """Load good lines into the typed table `records`; a rerun takes only input that is new."""
+    """Load good lines into the typed table `records`; a rerun takes only input that is new.
+
+    Lines from text files or a topic get their place in the feed, bad lines counted, as `seq`.
+    """
+    job = Job(source.sparkSession, output, checkpoint)
+    if ORIGIN in source.columns:
+        _load(job, "records", Input(source, line_format, strict))
+    else:
+        job.append("records", job.records(source, line_format, strict))
+    return job
+
+
+def number_lines(source: DataFrame, output: str, checkpoint: str) -> Job:
+    """Append every line of text files or a topic, unchanged, to `lines`, with its place as `seq`.
+
+    Places count from 1 without gaps, and stay as they are when more input comes.
+    """
     job = Job(source.sparkSession, output, checkpoint)
-    job.append("records", job.records(source, line_format, strict))
+    _load(job, "lines", Input(source))
     return job
 
 
+def _load(job: Job, name: str, feed: Input) -> None:
+    table = job.table(name, feed.shape.schema.toDDL())
+
+    def store(arrivals: list[Arrival], batch: int) -> None:
+        if arrivals[0].count:
+            table.append(arrivals[0].in_order(), batch)
+
+    take_in(job, name, [feed], store)
+
+
 def merge_once(source: DataFrame, output: str, checkpoint: str) -> Job:
     """Merge a stream that redelivers records into `records`, which holds each `seq` once.
 
@@ -30,10 +58,13 @@ def merge_once(source: DataFrame, output: str, checkpoint: str) -> Job:
     job = Job(source.sparkSession, output, checkpoint)
     table = job.table("records", source.schema.toDDL())
 
-    def merge(rows: DataFrame, batch: int) -> None:
+    def merge(arrivals: list[Arrival], batch: int) -> None:
+        if not arrivals[0].count:
+            return
+        rows = arrivals[0].in_order()
         lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
         stored = table.read(before=batch).where(F.col("seq").between(lowest, highest))
         table.append(rows.distinct().join(stored, "seq", "left_anti"), batch)
 
-    job.for_each_batch("records", source, merge)
+    take_in(job, "records", [Input(source)], merge)
     return job

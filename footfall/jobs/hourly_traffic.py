@@ -9,9 +9,11 @@ from footfall.analyses.traffic import in_windows
 from footfall.functions.predicates import filled, is_view
 from footfall.functions.time import DAY, HOUR, calendar_date, micros
 from footfall.sinks import BatchTable, KeyedTable
-from footfall.storage import Folder
+from footfall.storage import Folder, materialize_measured, temporary_tables
 
 _EPOCH = date(1970, 1, 1)
+# A load is numbered by its day since 1970, above so many bits that count the day's attempts.
+_ATTEMPT_BITS = 32
 
 
 class HourlyTraffic:
@@ -33,29 +35,52 @@ class HourlyTraffic:
         )
 
     def load(self, behavior: DataFrame, day: date) -> None:
-        """Take in a UTC day's arrivals. Days go oldest first; a repeat does nothing."""
-        batch, loaded = (day - _EPOCH).days, self._loads.batches()
-        if loaded and batch < loaded[-1] and batch not in loaded:
+        """Take in a UTC day's arrivals. New days go oldest first.
+
+        Loading a day again replaces its earlier load, so a day can be loaded before it is over. With
+        the same rows, that changes nothing.
+        """
+        number = (day - _EPOCH).days
+        current = {batch >> _ATTEMPT_BITS: batch for batch in self._loads.batches()}
+        if number not in current and any(number < later for later in current):
             raise ValueError(f"cannot load {day} after a later day")
+        replaced = current.pop(number, None)
 
-        start, end = (F.timestamp_micros(F.lit(micros(n * DAY))) for n in (batch, batch + 1))
+        start, end = (F.timestamp_micros(F.lit(micros(n * DAY))) for n in (number, number + 1))
         arrived = behavior.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         visitor = F.when(is_view(), F.col("user_id")).alias("visitor")
         groups = in_windows(arrived, HOUR).groupBy("window_end", visitor)
-        self._loads.append(groups.agg(F.count("*").alias("events")), batch)
+        with temporary_tables():
+            rows, summary = materialize_measured(
+                groups.agg(F.count("*").alias("events")),
+                digest=F.bit_xor(F.xxhash64(*self._loads.columns)),
+                oldest=F.min(F.unix_micros("window_end")),
+            )
+            earlier = {} if replaced is None else self._loads.note(replaced)
+            if summary == earlier:
+                return
+            batch = number << _ATTEMPT_BITS if replaced is None else replaced + 1
+            loads = self._loads.read_batches(list(current.values()))
+            loads = loads.union(rows.withColumn("batch", F.lit(batch)))
+            if touched := {summary["oldest"], earlier.get("oldest")} - {None}:
+                self._recount(loads, self._loads.read_batch(replaced), since=min(touched))
+            # Stored last, a load is only ever taken for done once the totals have it.
+            self._loads.append(rows, batch, note=summary)
 
-        oldest = self._loads.read_batch(batch).agg(F.min(F.unix_micros("window_end"))).first()[0]
+    def _recount(self, loads: DataFrame, replaced: DataFrame, since: int) -> None:
+        """Upsert all hours from `since` on. One that only the replaced load had gets null events."""
         totals = (
-            self._loads.read_numbered(before=batch + 1)
-            .where(F.col("window_end") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+            loads.unionByName(replaced.select("window_end"), allowMissingColumns=True)
+            .where(F.col("window_end") >= F.timestamp_micros(F.lit(since)))
             .groupBy("window_end")
             .agg(
                 F.sum("events").alias("events"),
                 F.count_distinct("visitor").alias("visitors"),
-                F.date_from_unix_date(F.max("batch").cast("int")).alias("last_load"),
+                F.shiftright(F.max("batch"), _ATTEMPT_BITS).cast("int").alias("day"),
             )
         )
-        self._totals.upsert(totals.where(F.col("last_load") == F.lit(day)), batch)
+        dated = totals.withColumn("last_load", F.date_from_unix_date("day"))
+        self._totals.upsert(dated, self._totals.next_batch())
 
     def load_all(self, behavior: DataFrame) -> None:
         """Load every day on which rows arrived."""
@@ -65,4 +90,4 @@ class HourlyTraffic:
 
     def read(self) -> DataFrame:
         """Read `(window_end, events, visitors, last_load)`."""
-        return self._totals.read()
+        return self._totals.read().where(filled("events"))

@@ -1,6 +1,7 @@
 """Hot items, from the behaviour feed."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from footfall.operators.ranking import Labels, top_n, top_per_window
 from footfall.operators.windows import Sliding
 from footfall.sources.formats import BEHAVIOR
 from footfall.storage import staged
+from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.windows import follow_counts, window_aggregate
 
@@ -58,7 +60,7 @@ def hot_items(
         ranking = top_per_window(closed, "item_id", window, top)
         reports.append(item_leaderboards(ranking, labels, zone), batch)
 
-    events = job.records(source, BEHAVIOR, strict)
+    events = Input(source, BEHAVIOR, strict, unused=("user_id", "category_id", "arrived_at"))
     follow_counts(job, events, delay, is_view(), "item_id", window, publish)
     return job
 
@@ -115,8 +117,10 @@ def hot_items_sql(
             changes.append(ranking_changes(old.drop("cnt"), new.drop("cnt")), batch)
             standings.upsert(new, batch)
 
-    events = job.watermarked(job.records(source, BEHAVIOR, strict), delay, filled("item_id"))
-    job.for_each_batch("changes", item_sql.event_counts(events, window), publish, mode="update")
+    events = job.records(source, BEHAVIOR, strict)
+    count = partial(item_sql.event_counts, windows=window)
+    counts = job.aggregated(events, delay, filled("item_id"), window.slide, count)
+    job.for_each_batch("changes", counts, publish, mode="update")
     return job
 
 
@@ -124,5 +128,4 @@ def _view_counts(
     job: Job, source: DataFrame, window: Sliding, delay: timedelta, strict: bool
 ) -> DataFrame:
     events = job.records(source, BEHAVIOR, strict)
-    views = job.watermarked(events, delay, is_view() & filled("item_id"))
-    return window_aggregate(views, ["item_id"], window)
+    return window_aggregate(job, events, delay, is_view() & filled("item_id"), ["item_id"], window)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.analyses.logins import FAILURE_SPAN, LOGIN_DELAY, failure_runs
 from footfall.functions.predicates import filled, is_failure, is_success
 from footfall.sources.formats import LOGINS
+from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.patterns import follow_episodes, follow_pattern
 
@@ -29,7 +30,7 @@ def login_failure_runs(
     job = Job(source.sparkSession, output, checkpoint)
     follow_pattern(
         job,
-        job.records(source, LOGINS, strict).drop("ip"),
+        [Input(source, LOGINS, strict, unused=("ip",))],
         delay,
         keep=filled("user_id"),
         match=partial(failure_runs, length=length, within=within),
@@ -57,6 +58,6 @@ def login_failure_bursts(
     def warn(ended: DataFrame, batch: int) -> None:
         alerts.append(ended.where(F.col("events") >= at_least).withColumn("msg", F.lit("")), batch)
 
-    logins = job.records(source, LOGINS, strict).drop("ip")
+    logins = [Input(source, LOGINS, strict, unused=("ip",))]
     follow_episodes(job, logins, delay, ["user_id"], is_failure(), is_success(), horizon, warn)
     return job

@@ -1,6 +1,8 @@
 """Live counts per behaviour and channel, from typed marketing events. Uninstalls do not count.
 
 With `wall_clock`, an event counts in the window in which it is processed, whatever its own time.
+A window's state is one number per behaviour and channel, so it is kept for good, and an event counts
+however late it comes.
 """
 
 from datetime import timedelta
@@ -8,15 +10,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analyses.marketing import GROUP, is_promotion, with_window_start
-from footfall.functions.time import DAY, WEEK
+from footfall.analyses import marketing
+from footfall.analyses.marketing import GROUP
+from footfall.functions.time import DAY
 from footfall.operators.ranges import each_in_range
-from footfall.operators.windows import Sliding
 from footfall.streaming.job import Job
-from footfall.streaming.windows import window_aggregate
-
-# A day's state is one number per behaviour and channel, so it can wait long for stragglers.
-MARKETING_DELAY = WEEK
 
 _COUNTS = (
     "window_start timestamp, window_end timestamp, behavior string, channel string, cnt bigint"
@@ -29,13 +27,12 @@ def channel_counts(
     checkpoint: str,
     *,
     window: timedelta = DAY,
-    delay: timedelta = MARKETING_DELAY,
     wall_clock: bool = False,
 ) -> Job:
-    """Upsert the totals that each batch changes into `totals`, while their window is open."""
+    """Upsert the totals that each batch changes into `totals`."""
     job = Job(source.sparkSession, output, checkpoint)
     totals = job.keyed_table("totals", _COUNTS, GROUP)
-    changed = _totals(job, source, window, delay, wall_clock)
+    changed = _totals(source, window, wall_clock)
     job.for_each_batch("totals", changed, totals.upsert, mode="update")
     return job
 
@@ -46,7 +43,6 @@ def channel_running_counts(
     checkpoint: str,
     *,
     window: timedelta = DAY,
-    delay: timedelta = MARKETING_DELAY,
     wall_clock: bool = False,
 ) -> Job:
     """Append a row to `counts` for every event, with its group's count so far.
@@ -58,21 +54,18 @@ def channel_running_counts(
     totals, counts = job.keyed_table("totals", _COUNTS, GROUP), job.table("counts", _COUNTS)
 
     def publish(changed: DataFrame, batch: int) -> None:
-        old = totals.read(before=batch).select(*GROUP, F.col("cnt").alias("old"))
+        touched = changed.select("window_end").distinct()
+        old = totals.read(before=batch, among=touched).select(*GROUP, F.col("cnt").alias("old"))
         grown = changed.withColumnRenamed("cnt", "new").join(old, list(GROUP), "left")
         first = F.coalesce("old", F.lit(0)) + 1
         counts.append(each_in_range(grown, "cnt", first, F.col("new")), batch)
         totals.upsert(changed, batch)
 
-    updates = _totals(job, source, window, delay, wall_clock)
+    updates = _totals(source, window, wall_clock)
     job.for_each_batch("counts", updates, publish, mode="update")
     return job
 
 
-def _totals(
-    job: Job, source: DataFrame, window: timedelta, delay: timedelta, wall_clock: bool
-) -> DataFrame:
+def _totals(source: DataFrame, window: timedelta, wall_clock: bool) -> DataFrame:
     timed = source.withColumn("ts", F.current_timestamp()) if wall_clock else source
-    events = job.watermarked(timed, delay, is_promotion())
-    counts = window_aggregate(events, ["behavior", "channel"], Sliding(window, window))
-    return with_window_start(counts, window)
+    return marketing.channel_counts(timed, window)

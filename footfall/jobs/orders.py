@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from footfall.analyses import orders
 from footfall.analyses.orders import ORDER_DELAY, PAY_TIMEOUT, RECEIPT_TOLERANCE, is_order_event
-from footfall.functions.predicates import is_create, is_pay
+from footfall.functions.predicates import filled, is_create, is_pay
 from footfall.functions.time import shifted
 from footfall.sources.formats import ORDERS, RECEIPTS
 from footfall.storage import staged
+from footfall.streaming.intake import Arrival, Input, take_in
 from footfall.streaming.job import Job
 from footfall.streaming.patterns import follow_episodes, follow_pattern
 
@@ -32,7 +33,7 @@ def overdue_orders(
     def report(ended: DataFrame, batch: int) -> None:
         overdue.append(ended.withColumnRenamed("first_ts", "create_ts"), batch)
 
-    events = job.records(source, ORDERS, strict).drop("tx_id")
+    events = [Input(source, ORDERS, strict, unused=("tx_id",))]
     follow_episodes(job, events, delay, ["order_id"], is_create(), is_pay(), timeout, report)
     return job
 
@@ -58,7 +59,7 @@ def order_payments(
 
     follow_pattern(
         job,
-        job.records(source, ORDERS, strict),
+        [Input(source, ORDERS, strict)],
         delay,
         keep=is_order_event(),
         match=partial(orders.payment_outcomes, timeout=timeout),
@@ -83,7 +84,7 @@ def unpaired_orders(
     unpaired = job.table("unpaired", "create_seq bigint, order_id bigint, create_ts timestamp")
     follow_pattern(
         job,
-        job.records(source, ORDERS, strict).drop("tx_id"),
+        [Input(source, ORDERS, strict, unused=("tx_id",))],
         delay,
         keep=is_order_event(),
         match=partial(orders.unpaired, timeout=timeout),
@@ -106,7 +107,8 @@ def reconcile_payments(
 ) -> Job:
     """Write pays with their receipts to `matched`, and after `tolerance` the rest to `unmatched`.
 
-    The two feeds share one clock, so `delay` must also cover how far one may trail the other.
+    Time goes by the slower feed, so either may trail the other by any amount; `delay` only has to
+    cover the disorder within a feed. While one is silent, the other's rows wait.
     """
     job = Job(source.sparkSession, output, checkpoint)
     result = (
@@ -114,21 +116,21 @@ def reconcile_payments(
         "receipt_seq bigint, pay_channel string, receipt_ts timestamp"
     )
     matched, unmatched = job.table("matched", result), job.table("unmatched", result)
-    is_receipt, is_matched = F.col("event_type").isNull(), F.col("status") == "matched"
+    is_receipt, is_matched = filled("is_receipt"), F.col("status") == "matched"
 
     def route(decided: DataFrame, batch: int) -> None:
         with staged(decided) as rows:
             matched.append(rows.where(is_matched), batch)
             unmatched.append(rows.where(~is_matched), batch)
 
-    pays = job.records(source, ORDERS, strict).where(is_pay())
-    confirmations = job.records(receipts, RECEIPTS, strict, quarantine="receipt_quarantine")
+    marked = receipts.withColumn("is_receipt", F.lit(True))
+    confirmations = Input(marked, RECEIPTS, strict, quarantine="receipt_quarantine")
     latest = F.greatest("pay_ts", "receipt_ts")
     follow_pattern(
         job,
-        pays.unionByName(confirmations, allowMissingColumns=True),
+        [Input(source, ORDERS, strict), confirmations],
         delay,
-        keep=F.lit(True),
+        keep=is_pay() | is_receipt,
         match=lambda both: orders.reconcile(both, both.where(is_receipt), tolerance),
         decided_at=F.when(is_matched, latest).otherwise(shifted(latest, tolerance)),
         reach=2 * tolerance,
@@ -145,17 +147,22 @@ def order_status(
     timeout: timedelta = PAY_TIMEOUT,
     strict: bool = False,
 ) -> Job:
-    """Keep every order's payment status in `orders`, correcting it however late an event comes."""
+    """Keep every order's payment status in `orders`, correcting it however late an event comes.
+
+    An order's first create and first pay merge in any order. So a batch only stores what it knows
+    itself, and never reads the table.
+    """
     job = Job(source.sparkSession, output, checkpoint)
     schema = (
         "order_id bigint, create_ts timestamp, pay_ts timestamp, pay_seq bigint, "
         "tx_id string, status string"
     )
-    table = job.keyed_table("orders", schema, ["order_id"])
+    merge = partial(orders.merged_status, timeout=timeout)
+    table = job.keyed_table("orders", schema, ["order_id"], merge)
 
-    def merge(events: DataFrame, batch: int) -> None:
-        earlier = table.read(before=batch, among=events.select("order_id").distinct())
-        table.upsert(orders.order_status(events, earlier, timeout), batch)
+    def store(arrivals: list[Arrival], batch: int) -> None:
+        if arrivals[0].count:
+            table.upsert(orders.order_status(arrivals[0].in_order(), timeout), batch)
 
-    job.for_each_batch("orders", job.records(source, ORDERS, strict).where(is_order_event()), merge)
+    take_in(job, "orders", [Input(source, ORDERS, strict)], store)
     return job

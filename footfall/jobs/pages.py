@@ -16,12 +16,15 @@ from footfall.analyses.pages import (
 from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO
 from footfall.operators.ranking import Labels, top_per_window
-from footfall.operators.windows import Sliding, clip, each_window
+from footfall.operators.windows import Sliding, each_window
 from footfall.sources.formats import ACCESS_LOG, access_log
+from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.steps import Step, process_in_steps
 from footfall.streaming.windows import follow_counts
 
+_UNCOUNTED = ("ip", "user_id", "method")
+
 
 def hot_pages(
     source: DataFrame,
@@ -43,7 +46,7 @@ def hot_pages(
         ranking = top_per_window(closed, "url", window, top)
         reports.append(page_leaderboards(ranking, labels), batch)
 
-    hits = job.records(source, access_log(zone), strict)
+    hits = Input(source, access_log(zone), strict, _UNCOUNTED)
     follow_counts(job, hits, delay, filled("url"), "url", window, publish)
     return job
 
@@ -56,19 +59,24 @@ def page_listings(
     window: Sliding = SLIDING_TEN_MINUTES,
     zone: str = "UTC",
     delay: timedelta = ACCESS_DELAY,
+    wall_clock: bool = False,
     strict: bool = False,
 ) -> Job:
-    """Write all requests for each URL in each closed window, as one text, to `listings`."""
+    """Write all requests for each URL in each closed window, as one text, to `listings`.
+
+    With `wall_clock`, windows go by the time at which a request is read, and the clock closes them.
+    """
     job = Job(source.sparkSession, output, checkpoint)
     listings = job.table("listings", "window_end timestamp, url string, listing string")
+    logged = "logged_ts" if wall_clock else "ts"
 
     def publish(step: Step) -> None:
-        closed = clip(listing_stretches(step.known, window), window, step.previous, step.watermark)
+        closed = listing_stretches(step.known, window, (step.previous, step.watermark), logged)
         listings.append(each_window(closed, window), step.batch)
         step.carry(step.known.where(step.within(window.size)))
 
-    hits = job.records(source, access_log(zone), strict)
-    process_in_steps(job, hits, delay, filled("url"), publish, takes_late=True)
+    hits = Input(source, access_log(zone), strict, wall_clock=wall_clock)
+    process_in_steps(job, [hits], delay, filled("url"), publish, takes_late=True)
     return job
 
 
@@ -83,7 +91,7 @@ def wall_clock_page_counts(
     """Append each URL's hits per window of processing time to `counts`, ignoring the log's clock.
 
     A hit is stamped with its micro-batch's start, which the checkpoint records for any replay.
-    A window is written by the first micro-batch after its end.
+    A window is written when the clock passes its end, whether or not more hits come.
     """
     job = Job(source.sparkSession, output, checkpoint)
     counts = job.table("counts", "window_end timestamp, url string, cnt bigint")
@@ -91,6 +99,6 @@ def wall_clock_page_counts(
     def publish(closed: DataFrame, batch: int) -> None:
         counts.append(each_window(closed, window), batch)
 
-    hits = job.records(source, ACCESS_LOG, strict).withColumn("ts", F.current_timestamp())
+    hits = Input(source, ACCESS_LOG, strict, _UNCOUNTED, wall_clock=True)
     follow_counts(job, hits, ZERO, filled("url"), "url", window, publish)
     return job

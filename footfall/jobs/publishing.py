@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.predicates import filled
 from footfall.sources.formats import behavior_line
-from footfall.sources.text import read_text
+from footfall.sources.text import scan_text
 from footfall.sources.topics import Topic
 
 
@@ -12,7 +12,7 @@ def publish_files(
     spark: SparkSession, path: str, topic: Topic, line_end: str | None = None
 ) -> None:
     """Publish a text file or folder, one record per line and with nothing parsed or left out."""
-    topic.publish(read_text(spark, path, line_end))
+    topic.publish(scan_text(spark, path, line_end))
 
 
 def publish_records(behavior: DataFrame, topic: Topic, rejects: str) -> None:

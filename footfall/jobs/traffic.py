@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analyses.audience import SKETCH_LOG_SIZE
@@ -10,7 +10,7 @@ from footfall.analyses.items import BEHAVIOR_DELAY
 from footfall.analyses.shoppers import SESSION_GAP, session_counts
 from footfall.functions.hashing import BITMAP_BITS, bitmap_offset
 from footfall.functions.predicates import filled, is_view
-from footfall.functions.time import HOUR, duration, micros
+from footfall.functions.time import HOUR, duration
 from footfall.operators.bitmaps import bit_address, set_bits
 from footfall.operators.windows import Sliding
 from footfall.sources.formats import BEHAVIOR
@@ -29,8 +29,8 @@ def page_views(
 ) -> Job:
     """Append each closed window's number of events, of any behaviour, to `counts`."""
     job = Job(source.sparkSession, output, checkpoint)
-    events = job.watermarked(job.records(source, BEHAVIOR, strict), delay, F.lit(True))
-    job.append("counts", window_aggregate(events, [], Sliding(window, window)))
+    events, windows = job.records(source, BEHAVIOR, strict), Sliding(window, window)
+    job.append("counts", window_aggregate(job, events, delay, F.lit(True), [], windows))
     return job
 
 
@@ -45,11 +45,15 @@ def unique_visitors(
 ) -> Job:
     """Append each closed window's exact number of viewing users to `counts`."""
     job = Job(source.sparkSession, output, checkpoint)
-    views = _visits(job, source, delay, strict)
-    # Unlike `dropDuplicates`, an aggregate folds a busy user's rows before they are shuffled.
-    visitors = views.groupBy(F.window("ts", duration(window)), "user_id").count()
-    counts = visitors.groupBy("window").agg(F.count("*").alias("cnt"))
-    job.append("counts", counts.select(F.col("window.end").alias("window_end"), "cnt"))
+
+    def count(views: DataFrame) -> DataFrame:
+        # Unlike `dropDuplicates`, an aggregate folds a busy user's rows before they are shuffled.
+        visitors = views.groupBy(F.window("ts", duration(window)), "user_id").count()
+        counts = visitors.groupBy("window").agg(F.count("*").alias("cnt"))
+        return counts.select(F.col("window.end").alias("window_end"), "cnt")
+
+    events = job.records(source, BEHAVIOR, strict)
+    job.append("counts", job.aggregated(events, delay, _is_visit(), window, count))
     return job
 
 
@@ -74,21 +78,15 @@ def bitmap_visitors(
     counts = job.keyed_table("counts", "window_end timestamp, cnt bigint", ["window_end"])
 
     def publish(changed: DataFrame, batch: int) -> None:
-        # A window that ended this long before one with events has been closed by the watermark.
-        newest = changed.agg(F.max(F.unix_micros("window_end"))).first()[0]
-        still_open = F.unix_micros("window_end") >= newest - micros(2 * window + delay)
-        bitmaps.upsert(changed, batch, retain=still_open)
+        bitmaps.upsert(changed, batch)
         touched = changed.select("window_end").distinct()
         counts.upsert(set_bits(bitmaps.read(batch + 1, among=touched), ["window_end"]), batch)
 
     offset = bitmap_offset(F.col("user_id"), bits)
-    views = _visits(job, source, delay, strict).withColumn("offset", offset)
-    words = window_aggregate(
-        views.withColumns(bit_address(F.col("offset"))),
-        ["word"],
-        Sliding(window, window),
-        F.bit_or("mask").alias("mask"),
-    )
+    events = job.records(source, BEHAVIOR, strict).withColumn("offset", offset)
+    addressed = events.withColumns(bit_address(F.col("offset")))
+    windows, mask = Sliding(window, window), F.bit_or("mask").alias("mask")
+    words = window_aggregate(job, addressed, delay, _is_visit(), ["word"], windows, mask)
     job.for_each_batch("counts", words, publish, mode="update")
     return job
 
@@ -106,8 +104,8 @@ def approximate_visitors(
     job = Job(source.sparkSession, output, checkpoint)
     visitors = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LOG_SIZE))
     measures = F.count("*").alias("views"), visitors.alias("visitors")
-    views = _visits(job, source, delay, strict)
-    job.append("counts", window_aggregate(views, [], Sliding(window, window), *measures))
+    events, windows = job.records(source, BEHAVIOR, strict), Sliding(window, window)
+    job.append("counts", window_aggregate(job, events, delay, _is_visit(), [], windows, *measures))
     return job
 
 
@@ -125,14 +123,16 @@ def user_sessions(
     Each input task merges its own rows into sessions first, so a crawler's rows never meet in one.
     """
     job = Job(source.sparkSession, output, checkpoint)
-    events = job.watermarked(job.records(source, BEHAVIOR, strict), delay, filled("user_id"))
-    visits = events.groupBy("user_id", F.session_window("ts", duration(gap))).agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *session_counts()
-    )
-    job.append("sessions", visits.drop("session_window"))
-    return job
 
+    def sessions(events: DataFrame) -> DataFrame:
+        visits = events.groupBy("user_id", F.session_window("ts", duration(gap)))
+        bounds = F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
+        return visits.agg(*bounds, *session_counts()).drop("session_window")
 
-def _visits(job: Job, source: DataFrame, delay: timedelta, strict: bool) -> DataFrame:
     events = job.records(source, BEHAVIOR, strict)
-    return job.watermarked(events, delay, is_view() & filled("user_id"))
+    job.append("sessions", job.aggregated(events, delay, filled("user_id"), gap, sessions))
+    return job
+
+
+def _is_visit() -> Column:
+    return is_view() & filled("user_id")

@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO, floor_to, micros, period_start
+from footfall.operators.joins import Lookup
+from footfall.operators.skew import group_limit
+
+# Bounds, in microseconds since 1970, between which every window ends.
+ALL_TIME = (-(1 << 62), 1 << 62)
 
 _LEAST_SLIDES_PER_BLOCK = 512
 _WINDOWS_PER_GATHERED_BLOCK = 2
@@ -86,12 +91,41 @@ def sweep(
     return totals.where(F.col("since") < F.col("until"))
 
 
-def gather(panes: DataFrame, keys: Sequence[str], windows: Sliding, value: str) -> DataFrame:
+def busy_keys(events: DataFrame, keys: Sequence[str], windows: Sliding) -> Lookup:
+    """Find the keys whose windows of one block, all gathered, would be too much for one task."""
+    block = period_start("ts", _WINDOWS_PER_GATHERED_BLOCK * windows.size)
+    copies = (F.count("*") * (windows.size // windows.slide)).alias("copies")
+    loads = events.groupBy(*keys, block).agg(copies)
+    return Lookup.of(loads.where(F.col("copies") > group_limit(events)).select(*keys).distinct())
+
+
+def gather(
+    panes: DataFrame,
+    keys: Sequence[str],
+    windows: Sliding,
+    value: str,
+    busy: Lookup,
+    ending: tuple[int, int] = ALL_TIME,
+) -> DataFrame:
     """Turn a value per key and pane into the array of a window's values, in time order.
 
-    The result is `(*keys, since, until, value)`. It is swept in blocks like a sum, and the arrays
-    only come into being after the shuffle.
+    The result is `(*keys, since, until, value)`, for the windows that `clip` keeps for `ending`. The
+    panes of `busy` keys are sent to each of their windows, which different tasks then put together.
     """
+    if not busy.count:
+        return _gather_by_block(panes, keys, windows, value, ending)
+    quiet, crowded = (busy.join_to(panes, keys, how) for how in ("left_anti", "left_semi"))
+    copies = each_window(clip(crowded.withColumns(windows.stretch()), windows, *ending), windows)
+    in_order = F.sort_array(F.collect_list(F.struct("ts", value)))[value].alias(value)
+    apart = copies.groupBy(*keys, F.unix_micros("window_end").alias("since")).agg(in_order)
+    apart = apart.withColumn("until", F.col("since") + micros(windows.slide))
+    return _gather_by_block(quiet, keys, windows, value, ending).unionByName(apart)
+
+
+def _gather_by_block(
+    panes: DataFrame, keys: Sequence[str], windows: Sliding, value: str, ending: tuple[int, int]
+) -> DataFrame:
+    """Sweep in blocks like a sum, so that the arrays only come into being after the shuffle."""
     size = micros(windows.size)
     width = _WINDOWS_PER_GATHERED_BLOCK * size
 
@@ -104,8 +138,9 @@ def gather(panes: DataFrame, keys: Sequence[str], windows: Sliding, value: str)
     edges = (
         panes.withColumns(windows.stretch())
         .select(*keys, F.inline(F.array(enter, carry, leave)))
-        .where(filled("block"))
+        .where(F.col("block") + width > ending[0])
         .withColumn("since", F.greatest("at", "block"))
+        .where(F.col("since") <= ending[1])
     )
     in_block = Window.partitionBy(*keys, "block").orderBy("at")
     gathered = edges.select(
@@ -114,7 +149,7 @@ def gather(panes: DataFrame, keys: Sequence[str], windows: Sliding, value: str)
         F.coalesce(F.lead("since").over(in_block), F.col("block") + width).alias("until"),
         F.collect_list(value).over(in_block.rangeBetween(1 - size, 0)).alias(value),
     )
-    return gathered.where((F.col("since") < F.col("until")) & (F.size(value) > 0))
+    return clip(gathered.where(F.size(value) > 0), windows, *ending)
 
 
 def count_stretches(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:

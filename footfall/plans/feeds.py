@@ -1,5 +1,7 @@
 """Loading, publishing and checking the feeds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from footfall.sources.tables import read_table, stream_table
 from footfall.sources.text import write_text
 from footfall.sources.topics import Topic
 from footfall.storage import work_folder
-from footfall.streaming.replay import Feed, replay
+from footfall.streaming.replay import Feed, OrderedTextFeed, replay
 
 _DELAYS = {
     "behavior_log": BEHAVIOR_DELAY,
@@ -27,6 +29,7 @@ _DELAYS = {
     "login_log": LOGIN_DELAY,
     "order_log": ORDER_DELAY,
 }
+_ORDERED_FEEDS = ("order_lines", "login_lines", "ad_click_lines")
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -128,7 +131,7 @@ def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     home = work_folder(spark, "topics").path
     topic = Topic(home)
     publish_records(read_table(spark, data_dir, "behavior_log"), topic, f"{home}/rejects")
-    lines = topic.read_lines(spark).withColumn("value", F.col("line"))
+    lines = topic.scan_lines(spark).select("seq", "line", F.col("line").alias("value"))
     return BEHAVIOR.records(lines, strict=True).drop("seq")
 
 
@@ -142,6 +145,24 @@ WHERE epoch_us(ts) BETWEEN 0 AND 9999999999999999
   AND NOT regexp_matches(ifnull(behavior, ''), '[,\\r\\n]')"""
 
 
+def text_feed_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream order, login and click lines from plain text files, and give each its `line_no`."""
+
+    def numbered(name: str) -> DataFrame:
+        job = replay(spark, data_dir, jobs.number_lines, OrderedTextFeed(name), widen_delay=False)
+        return job.read("lines").select(F.lit(name), "seq", "line").toDF("feed", "line_no", "line")
+
+    return reduce(DataFrame.union, map(numbered, _ORDERED_FEEDS))
+
+
+NUMBERED_LINES_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{feed}' AS feed, row_number() OVER (ORDER BY seq) AS line_no, line
+FROM {feed} WHERE NOT regexp_matches(line, '[\\r\\n\\x{{FEFF}}]')"""
+    for feed in _ORDERED_FEEDS
+)
+
+
 def behavior_merge_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream behaviour, with its redeliveries, into a table that holds each record once."""
     job = replay(spark, data_dir, jobs.merge_once, Feed("behavior_log"), loads=3, widen_delay=False)

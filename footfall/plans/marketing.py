@@ -30,7 +30,8 @@ def channel_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into a table that has those counts up to date after every batch."""
-    return replay(spark, data_dir, jobs.channel_counts, Feed("market_events")).read("totals")
+    job = replay(spark, data_dir, jobs.channel_counts, Feed("market_events"), widen_delay=False)
+    return job.read("totals")
 
 
 CHANNEL_COUNTS_SQL = f"SELECT * FROM {sql.counted(_in_days_sql('ts'), _GROUP)}"
@@ -59,7 +60,8 @@ FROM {_in_days_sql("ts")}"""
 
 def channel_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events, and write for each the count so far of its day, behaviour and channel."""
-    job = replay(spark, data_dir, jobs.channel_running_counts, Feed("market_events"))
+    feed = Feed("market_events")
+    job = replay(spark, data_dir, jobs.channel_running_counts, feed, widen_delay=False)
     return job.read("counts")
 
 

@@ -105,3 +105,10 @@ def stream_wall_clock_page_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Stream stored hits into counts per URL and window of the time at which they are processed."""
     job = replay(spark, data_dir, jobs.wall_clock_page_counts, Feed("page_hits"), widen_delay=False)
     return job.read("counts")
+
+
+def page_listings_wall_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream access log lines into listings per URL and window of the time at which they are read."""
+    feed = Feed("access_lines")
+    job = replay(spark, data_dir, jobs.page_listings, feed, widen_delay=False, wall_clock=True)
+    return job.read("listings")

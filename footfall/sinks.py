@@ -4,14 +4,27 @@ Where Spark's file sink cannot serve, a batch is written under a hidden name and
 the file system must rename folders atomically. Nothing is ever overwritten.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.storage import Folder, OwnFolder
 
+COMPACTION_SETTING = "spark.footfall.compactBatches"
+
+_COMPACT_EVERY = "64"
+# How keys of each type become whole numbers, and back.
+_ORDINALS = {
+    "timestamp": (F.unix_micros, F.timestamp_micros),
+    "date": (F.unix_date, F.date_from_unix_date),
+    "bigint": (F.col, F.lit),
+    "int": (F.col, F.lit),
+}
+
 
 class FileSinkTable:
     """A table that Spark's own streaming file sink writes."""
@@ -45,37 +58,42 @@ class BatchTable:
         """List the stored batches in ascending order."""
         return [n for n in self._folder.numbers("batch") if before is None or n < before]
 
-    def append(self, rows: DataFrame, batch: int, note: str | None = None) -> None:
-        """Store the rows, and any short note with them, unless this batch is already there."""
+    def latest(self, before: int | None = None) -> int | None:
+        """Give the number of the last stored batch, if there is one."""
+        return max(self.batches(before), default=None)
+
+    def append(self, rows: DataFrame | None, batch: int, note: object = None) -> None:
+        """Store any rows, and any short note as JSON, unless this batch is already there."""
         target = self._folder / f"batch={batch}"
         if target.exists():
             return
         draft = OwnFolder(self._folder, "_draft")
-        rows.select(*self.columns).to(self._fields).write.mode("append").parquet(draft.path)
+        if rows is not None:
+            rows.select(*self.columns).to(self._fields).write.mode("append").parquet(draft.path)
         if note is not None:
-            draft.write_text("_note", note)
+            draft.write_text("_note", json.dumps(note))
         draft.publish_as(target)
         self._written_here[batch] = draft
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table, or what it held before some batch."""
-        return self.read_numbered(before).drop("batch")
+        rows = self._folder.spark.read.schema(f"{self._schema}, batch bigint").parquet(self.path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
-    def note(self, batch: int) -> str:
+    def note(self, batch: int):
         """Read the note that was stored with a batch."""
-        return (self._folder / f"batch={batch}").read_text("_note")
+        return json.loads((self._folder / f"batch={batch}").read_text("_note"))
 
     def read_batch(self, batch: int | None) -> DataFrame:
         """Read one stored batch, or no rows for None."""
-        if batch is None:
-            return self.read().limit(0)
-        return self._folder.spark.read.schema(self._schema).parquet(f"{self.path}/batch={batch}")
+        return self.read_batches([] if batch is None else [batch]).drop("batch")
 
-    def read_numbered(self, before: int | None = None) -> DataFrame:
-        """Like `read`, with the column `batch`."""
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """Read some stored batches, with the column `batch`; no others are even listed."""
         reader = self._folder.spark.read.schema(f"{self._schema}, batch bigint")
-        rows = reader.parquet(self.path)
-        return rows if before is None else rows.where(F.col("batch") < before)
+        paths = [f"{self.path}/batch={batch}" for batch in batches]
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def stream(self) -> DataFrame:
         """Follow the table as a stream of its rows, with their `batch`."""
@@ -91,30 +109,50 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only the changed rows, and a read takes each key's latest. Every so many
-    batches the table is also written whole, so a read never has more than those to merge. Batches
-    must come in ascending order.
+    An upsert writes only the changed rows, and a read takes each key's latest, or combines them all
+    with `merge`. Every so many batches, their changes are compacted into a segment, with a note of
+    its range of keys. Older segments are never rewritten, and no row is cut. Batches must come in
+    ascending order.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 64):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._changes = BatchTable(folder / "changes", schema)
-        self._snapshots = BatchTable(folder / "snapshots", schema)
+        self._segments = BatchTable(folder / "segments", schema)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._merge = merge or self._latest_versions
+        self._compact_every = int(folder.spark.conf.get(COMPACTION_SETTING, _COMPACT_EVERY))
+        self._ranges_of = cache(self._segments.note)
 
-    def upsert(self, rows: DataFrame, batch: int, retain: Column | None = None) -> None:
-        """Replace or add rows. Stored rows that fail `retain` may be dropped from now on."""
+    def next_batch(self) -> int:
+        """Give a batch number after all that are stored, for a writer that has none of its own."""
+        return max(self._changes.batches(), default=-1) + 1
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Replace or add rows."""
         self._changes.append(rows, batch)
-        latest = max(self._snapshots.batches(), default=None)
-        unmerged = [n for n in self._changes.batches(batch + 1) if latest is None or n > latest]
-        if len(unmerged) < self._snapshot_every:
-            return
-        current = self.read(before=batch + 1)
-        self._snapshots.append(current if retain is None else current.where(retain), batch)
-        if latest is not None:
-            # The snapshot before this one stays, for a replay of this batch and for open readers.
-            self._snapshots.forget(before=latest)
-            self._changes.forget(before=latest)
+        loose = self._loose_batches(batch + 1)
+        if len(loose) >= self._compact_every:
+            changes = self._changes.read_batches(loose)
+            merged = self._merge(changes).sortWithinPartitions(*self._keys)
+            self._segments.append(merged, batch, note=_key_ranges(changes.select(*self._keys)))
+            # These changes stay until the next time, for a replay of this batch and open readers.
+            self._changes.forget(before=loose[0])
+
+    def expire(self, key: str, below: int) -> None:
+        """Let go of the oldest segments of this run, as far as all their values of `key` are less.
+
+        Dates count in days and times in microseconds since 1970.
+        """
+        for batch in self._segments.batches()[:-1]:
+            if self._overlaps(batch, {key: (below, float("inf"))}):
+                return
+            self._segments.forget(before=batch + 1)
 
     def stream(self) -> DataFrame:
         """Follow the table as a stream of the upserted rows, with their `batch`."""
@@ -123,14 +161,41 @@ class KeyedTable:
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Read the table, or what it held before some batch.
 
-        `among` has some of the key columns, and limits the rows before their versions are merged.
+        `among` has some of the key columns, and limits the rows. Segments outside its range of keys
+        are not opened, and the range is pushed down to the scan of the rest.
         """
-        versions = self._changes.read_numbered(before)
-        if snapshots := self._snapshots.batches(before):
-            snapshot = self._snapshots.read_numbered().where(F.col("batch") == snapshots[-1])
-            versions = snapshot.unionByName(versions.where(F.col("batch") > snapshots[-1]))
+        segments, loose = self._segments.batches(before), self._loose_batches(before)
+        ranges = _key_ranges(among) if among is not None and (segments or loose) else {}
+        versions = self._changes.read_batches(loose).unionByName(
+            self._segments.read_batches([n for n in segments if self._overlaps(n, ranges)])
+        )
+        for key, kind in versions.dtypes:
+            if key in ranges:
+                low, high = (_ORDINALS[kind][1](F.lit(bound)) for bound in ranges[key])
+                versions = versions.where(F.col(key).between(low, high))
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
-        columns = self._changes.columns
-        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self._keys]
-        return versions.groupBy(*self._keys).agg(*values).select(*columns)
+        return self._merge(versions).select(*self._changes.columns)
+
+    def _loose_batches(self, before: int | None) -> list[int]:
+        compacted = self._segments.latest(before)
+        return [n for n in self._changes.batches(before) if compacted is None or n > compacted]
+
+    def _overlaps(self, segment: int, ranges: dict) -> bool:
+        held = self._ranges_of(segment)
+        return all(
+            key in held and held[key][0] <= high and low <= held[key][1]
+            for key, (low, high) in ranges.items()
+        )
+
+    def _latest_versions(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self._changes.columns if name not in self._keys]
+        return versions.groupBy(*self._keys).agg(*(F.max_by(v, "batch").alias(v) for v in values))
+
+
+def _key_ranges(keys: DataFrame) -> dict[str, list[int]]:
+    """Give the least and greatest value of each column of numbers or times that has any."""
+    numbers = {name: _ORDINALS[kind][0](name) for name, kind in keys.dtypes if kind in _ORDINALS}
+    bounds = [F.array(F.min(number), F.max(number)).alias(name) for name, number in numbers.items()]
+    found = keys.agg(*bounds).first().asDict() if bounds else {}
+    return {name: pair for name, pair in found.items() if None not in pair}

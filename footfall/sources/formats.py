@@ -40,7 +40,7 @@ class LineFormat:
 
     def records(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Replace good lines by their fields. With `strict`, a bad line fails the query."""
-        checked, good = self._checked(lines), F.col("reason").isNull()
+        checked, good = self.checked(lines), F.col("reason").isNull()
         kept = [name for name in checked.columns if name not in ("line", "reason")]
         if not strict:
             return checked.where(good).select(*kept)
@@ -54,10 +54,11 @@ class LineFormat:
 
         The reasons are `empty`, `short` (too few fields), `bad_field` and `bad_time`.
         """
-        bad = self._checked(lines).where(F.col("reason").isNotNull())
+        bad = self.checked(lines).where(F.col("reason").isNotNull())
         return bad.select("seq", "line", "reason")
 
-    def _checked(self, lines: DataFrame) -> DataFrame:
+    def checked(self, lines: DataFrame) -> DataFrame:
+        """Add to all lines their fields, and the `reason` why they are bad or else null."""
         split = lines.withColumn("parts", F.split("line", self.separator, self._needed + 1))
         parsed = split.select(*lines.columns, self._record)
         return parsed.withColumn("reason", self._reason).drop("found")

@@ -3,10 +3,7 @@
 `seq` is a record's position in its feed. It rises with arrival and breaks ties in event time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-_BITS_WITHIN_FILE = 31
+from pyspark.sql import DataFrame, SparkSession
 
 LINES_SCHEMA = "seq bigint, line string"
 
@@ -48,12 +45,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, batch_limit: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, at most `batch_limit` per micro-batch."""
+    """Stream the Parquet files that appear under a folder, at most `batch_limit` per batch."""
     options = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
-def feed_position(within_file: str) -> Column:
-    """Make a `seq` from the second in which a row's file was written and a position in the file."""
-    written = F.unix_seconds("_metadata.file_modification_time")
-    return F.shiftleft(written, _BITS_WITHIN_FILE) + F.col(within_file)
+    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)

@@ -1,17 +1,27 @@
-"""Text files as tables or streams of `(seq, line)`."""
+"""Text files as tables or streams of lines.
 
-from collections.abc import Iterator
+A feed's order is by file name and then by place in the file. With `oldest_first`, files go by their
+time of modification before their name. Any usual line end is accepted unless one is named.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.tables import LINES_SCHEMA, feed_position
+from footfall.sources.positions import file_origin, numbered, unplaced_lines
 
 
-def read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read a file or folder of lines. Any usual line end is accepted unless one is named."""
-    return _unnumbered(spark.read.text(path, lineSep=line_end))
+def scan_text(
+    spark: SparkSession, path: str, line_end: str | None = None, oldest_first: bool = False
+) -> DataFrame:
+    """Read a file or folder as `(seq, line, origin)` with a null `seq`, for work without order."""
+    return _lines(spark.read.text(path, lineSep=line_end), oldest_first)
+
+
+def read_text(
+    spark: SparkSession, path: str, line_end: str | None = None, oldest_first: bool = False
+) -> DataFrame:
+    """Read a file or folder as `(seq, line)`, numbered from 1."""
+    return numbered(scan_text(spark, path, line_end, oldest_first))
 
 
 def write_text(lines: DataFrame, path: str) -> None:
@@ -24,42 +34,17 @@ def stream_text(
     path: str,
     batch_limit: int | None = None,
     line_end: str | None = None,
-    numbered: bool = False,
+    oldest_first: bool = False,
 ) -> DataFrame:
-    """Stream the text files that appear in a folder, at most `batch_limit` per micro-batch.
+    """Stream the text files that appear under a folder, at most `batch_limit` per micro-batch.
 
-    Text carries no positions, so `seq` is null unless `numbered` is set, as it must be for jobs
-    that break ties in time by arrival. It then rises with the second in which a file was last
-    written, and within a file from line to line.
+    A job numbers the lines as it takes them in: each micro-batch in the feed's order, and after
+    all earlier ones. Spark fills a limited batch with the oldest files.
     """
     options = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-    text = spark.readStream.options(**options).text(path, lineSep=line_end)
-    return _numbered(text) if numbered else _unnumbered(text)
-
-
-def _unnumbered(text: DataFrame) -> DataFrame:
-    return text.select(F.lit(None).cast("bigint").alias("seq"), F.col("value").alias("line"))
-
-
-def _numbered(text: DataFrame) -> DataFrame:
-    """Count the lines of each file split on from the split's byte offset.
-
-    A line has at least one byte, so the numbers of two splits never overlap. Streams have no
-    built-in row counter, which is why this step runs in Python.
-    """
+    text = spark.readStream.options(**options).text(path, lineSep=line_end, recursiveFileLookup=True)
+    return _lines(text, oldest_first)
 
-    def count_on(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, position = None, 0
-        for chunk in chunks:
-            for (file, start), lines in chunk.groupby(["file", "start"], sort=False)["line"]:
-                if (file, start) != split:
-                    split, position = (file, start), start
-                yield pd.DataFrame({"seq": range(position, position + len(lines)), "line": lines})
-                position += len(lines)
 
-    located = text.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        feed_position("_metadata.file_block_start").alias("start"),
-        F.col("value").alias("line"),
-    )
-    return located.mapInPandas(count_on, LINES_SCHEMA)
+def _lines(text: DataFrame, oldest_first: bool) -> DataFrame:
+    return unplaced_lines(text, F.col("value"), file_origin(oldest_first))

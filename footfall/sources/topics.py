@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from footfall.sources.tables import feed_position
+from footfall.sources.positions import file_origin, numbered, unplaced_lines
 
 # The name of the topic that carries behaviour lines.
 BEHAVIOR_TOPIC = "hotitems"
@@ -52,15 +52,29 @@ class Topic:
             F.col("value").cast("string"),
         )
 
+    def scan_lines(self, spark: SparkSession) -> DataFrame:
+        """Read all values from the earliest on, as `(seq, line, origin)` with a null `seq`."""
+        return self._lines(spark.read)
+
     def read_lines(self, spark: SparkSession) -> DataFrame:
-        """Read all values from the earliest on, as `(seq, line)` with the offset for `seq`."""
-        return _as_lines(self._records(spark.read))
+        """Read them as `(seq, line)`, numbered from 1 by partition and then by offset.
+
+        In a folder, each file is a partition, and older files come first.
+        """
+        return numbered(self.scan_lines(spark))
 
     def stream_lines(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """Stream the same, at most `batch_limit` records (from a folder: files) per micro-batch."""
+        """Stream them, at most `batch_limit` records (from a folder: files) per micro-batch.
+
+        A job numbers each micro-batch in that order, after all earlier ones.
+        """
         limit = "maxOffsetsPerTrigger" if self.brokers else "maxFilesPerTrigger"
         options = {limit: batch_limit} if batch_limit else {}
-        return _as_lines(self._records(spark.readStream.options(**options)))
+        return self._lines(spark.readStream.options(**options))
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        origin = F.struct("partition") if self.brokers else file_origin(oldest_first=True)
+        return unplaced_lines(self._records(reader), F.col("value").cast("string"), origin)
 
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.brokers:
@@ -71,9 +85,4 @@ class Topic:
             }
             return reader.format("kafka").options(**options).load()
         records = reader.schema(_RECORD_SCHEMA).parquet(f"{self.location}/{self.name}")
-        offset = feed_position("_metadata.row_index")
-        return records.withColumns({"topic": F.lit(self.name), "offset": offset})
-
-
-def _as_lines(records: DataFrame) -> DataFrame:
-    return records.select(F.col("offset").alias("seq"), F.col("value").cast("string").alias("line"))
+        return records.withColumn("topic", F.lit(self.name))

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and intermediate tables kept in them."""
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -77,7 +78,7 @@ class OwnFolder(Folder):
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a single-machine session may go without one; it gets a temporary folder.
+    Only a single-machine session may go without one; it gets a folder for the life of the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -85,7 +86,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+    temporary = tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -144,31 +147,35 @@ def frees_intermediates[**P](build: Callable[P, DataFrame]) -> Callable[P, DataF
     return tidy
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` by writing them to shared storage, which outlives executors."""
-    return _store(rows, Scratch.track(work_folder(rows.sparkSession, "table")))
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free, at the end of the block, every table that was stored within it."""
+    with Scratch() as scratch:
+        yield
+        scratch.keep_only()
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Cut the lineage of `rows` by writing them to shared storage, which outlives executors.
+
+    The table is read by the session `reader`, by default that of the rows.
+    """
+    folder = Scratch.track(work_folder(reader or rows.sparkSession, "table"))
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also give the values of some aggregates, taken during the write."""
     seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(seen, *named)), seen.get
+    return materialize(rows.observe(seen, *named), reader), seen.get
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of the block; the table is removed afterwards.
-
-    It is read by the session `reader`, by default that of the rows.
-    """
-    folder = work_folder(reader or rows.sparkSession, "stage")
-    try:
-        yield _store(rows, folder)
-    finally:
-        folder.remove()
-
-
-def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of the block, which is one of `temporary_tables`."""
+    with temporary_tables():
+        yield materialize(rows)

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.functions.time import ZERO, duration
+from footfall.functions.time import DAY, ZERO, duration, shifted
 from footfall.session import settings, unless_set
 from footfall.sinks import BatchTable, FileSinkTable, KeyedTable
 from footfall.sources.formats import LineFormat
-from footfall.storage import Folder, OwnFolder, staged
+from footfall.sources.positions import ORIGIN
+from footfall.storage import Folder, OwnFolder, materialize_measured, temporary_tables
 
 # Microseconds since 1970 of a time some 95,000 years on: past any event plus any allowed delay.
 END_OF_TIME = 3 * 10**18
@@ -27,6 +28,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# The clock is a source that does not know by itself where the input of a `catch_up` ends.
+_CLOCK_SETTINGS = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+# Spark's watermark starts at 1970. Moved on by this much, any time since the year 1 lies after it.
+_EPOCH_SHIFT = 2000 * 365 * DAY
 _FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # A query copies the session's settings as it starts, so jobs on other threads must wait their turn.
@@ -45,40 +50,64 @@ class Job:
         self.output = Folder(spark, output)
         self.checkpoint = Folder(spark, checkpoint)
         self._signals = self.checkpoint / "signals"
+        self._settings: dict[str, str] = {}
         self._writers: list[DataStreamWriter] = []
         self.outputs: dict[str, FileSinkTable | BatchTable | KeyedTable] = {}
 
     def records(
         self, source: DataFrame, line_format: LineFormat, strict: bool, quarantine: str = QUARANTINE
     ) -> DataFrame:
-        """Parse a stream of lines; a stream of typed records is taken as it is.
+        """Parse a stream of lines for Spark's own stateful operators; take typed records as they are.
 
-        Bad lines go to the output `quarantine`, or with `strict` fail the job.
+        Bad lines go to the output `quarantine`, or with `strict` fail the job. Lines get no `seq`
+        here; jobs that need one, and all that work batch by batch, use `intake` instead.
         """
         if "line" not in source.columns:
             return source
         if not strict:
             self.append(quarantine, line_format.rejects(source))
-        return line_format.records(source, strict)
+        return line_format.records(source.drop(ORIGIN), strict)
 
-    def with_end_marker(self, events: DataFrame) -> DataFrame:
-        """Add to a stream the row that `finish` sends: `ts` is `END_OF_TIME`, all else null."""
-        signals = self.spark.readStream.text(self._signals.create().path, recursiveFileLookup=True)
-        marker = signals.select(F.timestamp_micros(F.col("value").cast("bigint")).alias("ts"))
-        return events.unionByName(marker, allowMissingColumns=True)
+    def signals(self, ticking: bool = False) -> DataFrame:
+        """Stream the times `ts` that pass without an event: `END_OF_TIME`, once `finish` sends it.
 
-    def watermarked(self, events: DataFrame, delay: timedelta, keep: Column) -> DataFrame:
-        """Give the events that meet `keep`, under a watermark `delay` behind the newest of all."""
-        marked = self.with_end_marker(events.where(F.col("ts").isNotNull()))
+        With `ticking`, the start of the micro-batch also comes, about once a second.
+        """
+        sent = self.spark.readStream.text(self._signals.create().path, recursiveFileLookup=True)
+        times = sent.select(F.timestamp_micros(F.col("value").cast("bigint")).alias("ts"))
+        if not ticking:
+            return times
+        self._settings |= _CLOCK_SETTINGS
+        ticks = self.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+        return times.union(ticks.select(F.current_timestamp()))
+
+    def aggregated(
+        self,
+        events: DataFrame,
+        delay: timedelta,
+        keep: Column,
+        period: timedelta,
+        aggregate: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Aggregate the events that meet `keep`, under a watermark `delay` behind the newest of all.
+
+        `aggregate` sees times that are later by a multiple of `period`, the slide of its windows.
+        All times in its result are moved back.
+        """
+        shift = -(-_EPOCH_SHIFT // period) * period
+        timed = events.where(F.col("ts").isNotNull()).withColumn("ts", shifted("ts", shift))
+        marked = timed.unionByName(self.signals(), allowMissingColumns=True)
         # Spark moves a filter in front of the watermark unless it involves the event time. Other
         # rows would then no longer move time on, so `keep` is made part of the test on `ts`.
         wanted = F.coalesce(keep & (F.unix_micros("ts") < END_OF_TIME), F.lit(False))
-        return marked.withWatermark("ts", duration(delay)).where(wanted)
+        result = aggregate(marked.withWatermark("ts", duration(delay)).where(wanted))
+        times = [name for name, kind in result.dtypes if kind == "timestamp"]
+        return result.withColumns({name: shifted(name, -shift) for name in times})
 
     def append(self, name: str, stream: DataFrame) -> None:
         """Write a stream's final rows to the output `name`."""
         table = self.outputs[name] = FileSinkTable(self.output / name, stream.schema.toDDL())
-        self._add(name, stream.writeStream.format("parquet").option("path", table.path))
+        self.add_query(name, stream.writeStream.format("parquet").option("path", table.path))
 
     def for_each_batch(
         self,
@@ -94,20 +123,27 @@ class Job:
         """
 
         def on_batch(micro_batch: DataFrame, batch: int) -> None:
-            with staged(micro_batch, self.spark) as rows:
-                if not rows.isEmpty():
+            with temporary_tables():
+                rows, found = materialize_measured(micro_batch, self.spark, count=F.count("*"))
+                if found["count"]:
                     handle(rows, batch)
 
-        self._add(name, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        self.add_query(name, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 
     def table(self, name: str, schema: str) -> BatchTable:
         """Declare an output that batch handlers append to."""
         table = self.outputs[name] = BatchTable(self.output / name, schema)
         return table
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> KeyedTable:
         """Declare an output that batch handlers upsert into."""
-        table = self.outputs[name] = KeyedTable(self.output / name, schema, keys)
+        table = self.outputs[name] = KeyedTable(self.output / name, schema, keys, merge)
         return table
 
     def state_folder(self, name: str) -> Folder:
@@ -158,14 +194,15 @@ class Job:
             draft.publish_as(self._signals.create() / "end")
         await_all(self._start(flush=True, availableNow=True))
 
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
+    def add_query(self, name: str, writer: DataStreamWriter) -> None:
+        """Make a query part of the job, with a checkpoint under this name."""
         location = self.checkpoint / f"queries/{name}"
         self._writers.append(writer.option("checkpointLocation", location.path))
 
     def _start(self, flush: bool, **trigger) -> list[StreamingQuery]:
         self._claim_output()
-        flushing = {_FLUSH_SETTING: str(flush).lower()}
-        with _STARTING, settings(self.spark, unless_set(self.spark, _STATE_DEFAULTS) | flushing):
+        needed = self._settings | {_FLUSH_SETTING: str(flush).lower()}
+        with _STARTING, settings(self.spark, unless_set(self.spark, _STATE_DEFAULTS) | needed):
             return [writer.trigger(**trigger).start() for writer in self._writers]
 
     def _claim_output(self) -> None:

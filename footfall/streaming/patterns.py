@@ -10,6 +10,7 @@ from footfall.functions.predicates import filled
 from footfall.functions.time import micros
 from footfall.operators.episodes import candidates, chosen
 from footfall.storage import staged
+from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.steps import Step, process_in_steps
 
@@ -20,7 +21,7 @@ _SALTS = 32
 
 def follow_pattern(
     job: Job,
-    events: DataFrame,
+    inputs: Sequence[Input],
     delay: timedelta,
     keep: Column,
     match: Callable[[DataFrame], DataFrame],
@@ -38,12 +39,12 @@ def follow_pattern(
         emit(match(step.settled).where(step.passes(decided_at)), step.batch)
         step.carry(step.known.where(step.within(reach)))
 
-    process_in_steps(job, events, delay, keep, handle)
+    process_in_steps(job, inputs, delay, keep, handle)
 
 
 def follow_episodes(
     job: Job,
-    events: DataFrame,
+    inputs: Sequence[Input],
     delay: timedelta,
     keys: Sequence[str],
     opens: Column,
@@ -66,7 +67,7 @@ def follow_episodes(
             step.carry(_without_members(step.known.where(step.within(horizon)), reaching, keys))
 
     keep = filled(*keys) & (opens | closes)
-    process_in_steps(job, events, delay, keep, handle)
+    process_in_steps(job, inputs, delay, keep, handle)
 
 
 def _without_members(recent: DataFrame, ended: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import SECOND
@@ -15,12 +15,12 @@ from footfall.sources.formats import LINE_FORMATS
 from footfall.sources.tables import SCHEMAS, read_table, stream_parquet
 from footfall.sources.text import stream_text, write_text
 from footfall.sources.topics import Topic
-from footfall.storage import Folder, materialize, work_folder
+from footfall.storage import Folder, materialize, temporary_tables, work_folder
 from footfall.streaming.job import Job
 
 _ROWS_PER_PARTITION = 2_000_000
 _ROWS_PER_LOAD = 500_000_000
-_MOST_LOADS = 240
+_FEWEST_LOADS = 2
 _MOST_SCANS = 5
 
 
@@ -49,6 +49,18 @@ class TextFeed(Feed):
         return stream_text(inbox.spark, (inbox / self.name).path, line_end="\n")
 
 
+class OrderedTextFeed(TextFeed):
+    """A stored feed of lines that reaches the job as text files whose names ascend with `seq`.
+
+    Lines that a text file cannot carry, such as null ones or those with a line end, are left out.
+    """
+
+    def deliver(self, rows: DataFrame, inbox: Folder) -> None:
+        folder = inbox / self.name
+        lines = rows.where(~F.col("line").rlike("[\r\n\ufeff]")).orderBy("seq")
+        write_text(lines, f"{folder.path}/load-{len(folder.names('load-*')):09}")
+
+
 class TopicFeed(Feed):
     """A stored feed of lines that reaches the job through a topic."""
 
@@ -64,21 +76,22 @@ def replay(
     data_dir: str,
     build: Callable[..., Job],
     *feeds: Feed,
-    loads: int = 2,
+    loads: int | None = None,
     widen_delay: bool = True,
     **options,
 ) -> Job:
     """Build a job with `options`, run it over whole feeds and return it, finished.
 
-    The rows arrive unchanged and in `seq` order, cut into `loads`, or into more if they are very
-    many. The job stops after each load and resumes from its checkpoint. With `widen_delay` its
-    `delay` is set just long enough for the disorder between the loads, so that no row is late.
+    The rows arrive unchanged and in `seq` order, cut into `loads`: by default two, or one per 500
+    million rows. The job stops after each load and resumes from its checkpoint. With `widen_delay`
+    its `delay` is set just long enough for the disorder between the loads, so that no row is late.
     """
-    stored = [_StoredFeed(feed, read_table(spark, data_dir, feed.name)) for feed in feeds]
-    size = sum(feed.size for feed in stored)
-    loads = min(max(loads, ceil(size / _ROWS_PER_LOAD)), _MOST_LOADS)
+    tables = [read_table(spark, data_dir, feed.name) for feed in feeds]
+    size = sum(table.count() for table in tables)
+    loads = loads or max(_FEWEST_LOADS, ceil(size / _ROWS_PER_LOAD))
+    stored = [_StoredFeed(feed, table, loads) for feed, table in zip(feeds, tables)]
     if widen_delay:
-        options["delay"] = _disorder(stored, loads) + SECOND
+        options["delay"] = _disorder(stored) + SECOND
 
     # The checkpoint fixes the number of state partitions, so size it for these feeds.
     partitions = max(spark.sparkContext.defaultParallelism, size // loads // _ROWS_PER_PARTITION)
@@ -89,8 +102,8 @@ def replay(
             (inbox / feed.name).create()
         streams = [feed.stream(inbox) for feed in feeds]
         job = build(*streams, f"{home.path}/output", f"{home.path}/checkpoint", **options)
-        with settings(spark, sizing):
-            for number, load in enumerate(zip(*(feed.cut(loads) for feed in stored))):
+        with settings(spark, sizing), temporary_tables():
+            for number, load in enumerate(zip(*(feed.cut() for feed in stored))):
                 if number:
                     job.catch_up(flush=False)
                 for feed, rows in zip(feeds, load):
@@ -102,38 +115,35 @@ def replay(
 
 
 class _StoredFeed:
-    """A feed's table, with its size and the quantiles of `seq` at which it can be cut."""
+    """A feed's table, and the quantiles of `seq` at which it is cut into loads."""
 
-    def __init__(self, feed: Feed, table: DataFrame):
+    def __init__(self, feed: Feed, table: DataFrame, loads: int):
         self._table, self._format = table, LINE_FORMATS.get(feed.name)
-        shares = [number / _MOST_LOADS for number in range(_MOST_LOADS)]
-        self.size, quantiles = table.agg(F.count("*"), F.percentile_approx("seq", shares)).first()
-        self._quantiles = quantiles or [0] * _MOST_LOADS
+        shares = [number / loads for number in range(loads)]
+        quantiles = table.agg(F.percentile_approx("seq", shares)).first()[0] or [0] * loads
+        self._cuts = quantiles[1:]
 
-    def cut(self, loads: int) -> list[DataFrame]:
+    def cut(self) -> list[DataFrame]:
         """Give the rows of each load."""
         table = self._table
-        if loads > _MOST_SCANS:
+        if len(self._cuts) >= _MOST_SCANS:
             # Once the files go by `seq`, each load skips those of the others.
             table = materialize(table.repartitionByRange("seq"))
-        return [table.where(inside) for inside in self._ranges(loads)]
+        above = [F.lit(True), *(F.col("seq") > cut for cut in self._cuts)]
+        up_to = [*(F.col("seq") <= cut for cut in self._cuts), F.lit(True)]
+        return [table.where(low & high) for low, high in zip(above, up_to)]
 
-    def times(self, loads: int) -> DataFrame:
+    def times(self) -> DataFrame:
         """Give every event's `load` and `second`."""
         events = self._format.records(self._table) if self._format else self._table
-        load = F.coalesce(*[F.when(inside, n) for n, inside in enumerate(self._ranges(loads))])
+        cuts = F.lit(self._cuts).cast("array<bigint>")
+        load = F.size(F.filter(cuts, lambda cut: cut < F.col("seq")))
         return events.select(load.alias("load"), F.unix_seconds("ts").alias("second")).dropna()
 
-    def _ranges(self, loads: int) -> list[Column]:
-        cuts = [self._quantiles[number * _MOST_LOADS // loads] for number in range(1, loads)]
-        above = [F.lit(True), *(F.col("seq") > cut for cut in cuts)]
-        up_to = [*(F.col("seq") <= cut for cut in cuts), F.lit(True)]
-        return [low & high for low, high in zip(above, up_to)]
-
 
-def _disorder(stored: Sequence[_StoredFeed], loads: int) -> timedelta:
+def _disorder(stored: Sequence[_StoredFeed]) -> timedelta:
     """Bound how far an event lies behind the newest event of an earlier load."""
-    times = reduce(DataFrame.union, [feed.times(loads) for feed in stored])
+    times = reduce(DataFrame.union, [feed.times() for feed in stored])
     spans = sorted(times.groupBy("load").agg(F.min("second"), F.max("second")).collect())
     lags = [
         newest + 1 - oldest

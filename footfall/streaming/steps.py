@@ -6,7 +6,7 @@ overlap. Here a micro-batch is instead joined by the recent past, from a small t
 through the same skew-proof operators as stored data. The allowed delay decides what is final.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO, micros
 from footfall.sinks import BatchTable
+from footfall.streaming.intake import Arrival, Input, take_in, united
 from footfall.streaming.job import END_OF_TIME, Job
 
 TOO_LATE = "too_late"
@@ -56,7 +57,7 @@ class Step:
 
 def process_in_steps(
     job: Job,
-    events: DataFrame,
+    inputs: Sequence[Input],
     delay: timedelta,
     keep: Column,
     handle: Callable[[Step], None],
@@ -65,34 +66,38 @@ def process_in_steps(
 ) -> None:
     """Hand each micro-batch's events that meet `keep` to `handle`, which must end with a `carry`.
 
-    The watermark is `delay` behind the newest of all events. It is stored together with the carried
-    rows, so a step that is repeated after a crash sees exactly what it saw the first time. Events
-    behind the watermark go to the output `too_late`, unless the handler `takes_late` ones.
+    The watermark is `delay` behind the newest event of the slowest input, so an input that trails
+    or is silent holds time back for all. It is stored together with the carried rows, so a step that
+    is repeated after a crash sees exactly what it saw the first time. Events behind the watermark go
+    to the output `too_late`, unless the handler `takes_late` ones.
     """
     if delay < ZERO:
         raise ValueError(f"the delay cannot be negative: {delay}")
-    schema = events.schema.toDDL()
+    schema = united(feed.shape for feed in inputs).schema.toDDL()
     carries = BatchTable(job.state_folder("carried"), carry_schema or schema)
     too_late = None if takes_late else job.table(TOO_LATE, schema)
     time = F.unix_micros("ts")
 
-    def on_batch(rows: DataFrame, batch: int) -> None:
-        last = max(carries.batches(before=batch), default=None)
-        previous = -END_OF_TIME if last is None else int(carries.note(last))
-        oldest, newest = rows.agg(F.min(time), F.max(time)).first()
-        watermark = max(previous, newest - micros(delay))
+    def on_batch(arrivals: list[Arrival], batch: int) -> None:
+        last = carries.latest(before=batch)
+        previous, *reached = [-END_OF_TIME] * (1 + len(inputs)) if last is None else carries.note(last)
+        reached = [_later(before, new.newest) for before, new in zip(reached, arrivals)]
+        watermark = _later(max(previous, min(reached) - micros(delay)), arrivals[0].signal)
 
-        kept = rows.where("_kept").drop("_kept")
-        if too_late and oldest < previous:
+        kept = united(new.in_order() for new in arrivals).where(filled("ts") & keep)
+        if too_late and any(new.oldest is not None and new.oldest < previous for new in arrivals):
             too_late.append(kept.where(time < previous), batch)
             kept = kept.where(time >= previous)
 
         def carry(onward: DataFrame) -> None:
-            finished = newest == END_OF_TIME
-            carries.append(onward.limit(0) if finished else onward, batch, note=str(watermark))
+            rows = onward if watermark < END_OF_TIME else None
+            carries.append(rows, batch, note=[watermark, *reached])
             carries.forget(before=last or 0)
 
         handle(Step(batch, previous, watermark, kept, carries.read_batch(last), carry))
 
-    marked = job.with_end_marker(events.where(filled("ts")).withColumn("_kept", keep))
-    job.for_each_batch("steps", marked, on_batch)
+    take_in(job, "steps", inputs, on_batch)
+
+
+def _later(time: int, other: int | None) -> int:
+    return time if other is None else max(time, other)

@@ -1,6 +1,7 @@
 """Window aggregates on streams. A late event still counts in those of its windows that are open."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,26 +9,37 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import duration
 from footfall.operators.windows import Sliding, clip, count_stretches
+from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.steps import Step, process_in_steps
 
 
 def window_aggregate(
-    events: DataFrame, keys: Sequence[str], windows: Sliding, *aggregates: Column
+    job: Job,
+    events: DataFrame,
+    delay: timedelta,
+    keep: Column,
+    keys: Sequence[str],
+    windows: Sliding,
+    *aggregates: Column,
 ) -> DataFrame:
-    """Aggregate a watermarked stream, as `(window_end, *keys, *aggregates)`; by default count.
+    """Aggregate the events that meet `keep`, as `(window_end, *keys, *aggregates)`; or count them.
 
     Spark's state has a row for every key and open window. That suits back-to-back windows, and jobs
     that write all those rows anyway; for the others there is `follow_counts`.
     """
-    window = F.window("ts", duration(windows.size), duration(windows.slide))
-    totals = events.groupBy(window, *keys).agg(*(aggregates or [F.count("*").alias("cnt")]))
-    return totals.select(F.col("window.end").alias("window_end"), *totals.columns[1:])
+
+    def per_window(kept: DataFrame) -> DataFrame:
+        window = F.window("ts", duration(windows.size), duration(windows.slide))
+        totals = kept.groupBy(window, *keys).agg(*(aggregates or [F.count("*").alias("cnt")]))
+        return totals.select(F.col("window.end").alias("window_end"), *totals.columns[1:])
+
+    return job.aggregated(events, delay, keep, windows.slide, per_window)
 
 
 def follow_counts(
     job: Job,
-    events: DataFrame,
+    events: Input,
     delay: timedelta,
     keep: Column,
     key: str,
@@ -36,7 +48,7 @@ def follow_counts(
 ) -> None:
     """Emit a key's counts over the windows that close, as stretches `(key, since, until, cnt)`.
 
-    Only pane counts are carried, so the state does not grow with the number of overlapping windows.
+    Only pane counts are staged and carried, however many events and overlapping windows there are.
     """
 
     def handle(step: Step) -> None:
@@ -44,8 +56,8 @@ def follow_counts(
         emit(closed, step.batch)
         step.carry(still_open)
 
-    counted = events.select(F.when(keep, F.col(key)).alias(key), "ts", one_event())
-    process_in_steps(job, counted, delay, F.col(key).isNotNull(), handle, takes_late=True)
+    panes = replace(events, counted_by=(F.when(keep, F.col(key)).alias(key), windows.pane()))
+    process_in_steps(job, [panes], delay, F.col(key).isNotNull(), handle, takes_late=True)
 
 
 def close_windows(

@@ -76,6 +76,11 @@ def assert_rows(result, expected):
     assert bag(result) == Counter(expected)
 
 
+def stored_tables(spark):
+    """Give the names of the intermediate tables in the session's shared folder."""
+    return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*")}
+
+
 def grouped(rows, key):
     groups = {}
     for row in rows:

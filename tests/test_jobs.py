@@ -17,13 +17,25 @@ from footfall.jobs.hourly_traffic import HourlyTraffic
 from footfall.operators.capping import DailyCap
 from footfall.operators.windows import Sliding
 from footfall.plans.items import stream_item_counts_watermarked
-from footfall.plans.pages import stream_wall_clock_page_counts
+from footfall.plans.pages import page_listings_wall_clock_job, stream_wall_clock_page_counts
 from footfall.sinks import BatchTable
-from footfall.sources.formats import LOGINS
+from footfall.sources.formats import ACCESS_LOG, LOGINS
 from footfall.sources.tables import SCHEMAS, read_table
 from footfall.streaming.job import Job
 from footfall.streaming.replay import Feed, replay
-from tests.helpers import Bench, assert_rows, at, bag, having, line, read_feed, records, table
+from tests.helpers import (
+    Bench,
+    assert_rows,
+    at,
+    bag,
+    grouped,
+    having,
+    line,
+    read_feed,
+    records,
+    table,
+    write_feeds,
+)
 
 HOURLY = Sliding(HOUR, HOUR)
 CAP_OF_TWO = DailyCap(("user_id", "ad_id"), limit=2, utc_offset=ZERO)
@@ -285,6 +297,24 @@ def test_the_true_delay_keeps_at_least_the_timely_views(spark, odd_dir):
     assert timely <= counts <= every
 
 
+def test_the_true_delay_drops_a_view_that_comes_loads_late(spark, tmp_path):
+    seconds = [0, 4000, 8000, 12_000, 16_000, 20_000, 24_000, 1]
+    rows = [(seq, 1, 7, 5, "pv", at(second), at(0)) for seq, second in enumerate(seconds)]
+    counts = stream_item_counts_watermarked(spark, write_feeds(tmp_path, behavior_log=rows))
+    assert_rows(counts.groupBy().sum("cnt"), [(12 * 7,)])
+
+
+def test_every_request_is_listed_in_order_in_sixty_windows_of_the_wall_clock(spark, odd_dir):
+    hits = records(ACCESS_LOG.records(read_table(spark, odd_dir, "access_lines")).orderBy("seq"))
+    listings = grouped(records(page_listings_wall_clock_job(spark, odd_dir)), lambda row: row.url)
+    for url, own in grouped(hits, lambda hit: hit.url).items():
+        texts = [f"({h.ip},{h.user_id},{h.ts.timestamp() * 1000:.0f},{h.method},{url})" for h in own]
+        listed = [row.listing.removeprefix(f"{url}:") for row in listings.pop(url)]
+        assert max(listed, key=len) == ",".join(texts)
+        assert sum(len(listing) + 1 for listing in listed) == 60 * sum(len(t) + 1 for t in texts)
+    assert not listings
+
+
 def test_every_hit_lands_in_sixty_windows_of_the_wall_clock(spark, odd_dir):
     hits = Counter(hit.url for hit in having(read_feed(odd_dir, "page_hits"), "url"))
     counts = stream_wall_clock_page_counts(spark, odd_dir)

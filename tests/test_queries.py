@@ -70,6 +70,7 @@ JOBS = [
     (feeds.ingest_logins, feeds.PARSED_LOGINS_SQL),
     (feeds.ingest_orders, feeds.PARSED_ORDERS_SQL),
     (feeds.publish_behavior_topic_job, feeds.PUBLISHED_LINES_SQL),
+    (feeds.text_feed_order_job, feeds.NUMBERED_LINES_SQL),
     (feeds.behavior_merge_once, feeds.DISTINCT_BEHAVIOR_SQL),
     (items.item_view_counts_job, items.ITEM_VIEW_COUNTS_FROM_LINES_SQL),
     (items.hot_items_job, items.ITEM_LEADERBOARDS_FROM_LINES_SQL),

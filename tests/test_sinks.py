@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.session import settings
-from footfall.sinks import BatchTable, KeyedTable
-from footfall.storage import Folder, materialize, shared_root, staged
-from tests.helpers import assert_rows, table
+from footfall.sinks import COMPACTION_SETTING, BatchTable, KeyedTable
+from footfall.storage import Folder, frees_intermediates, materialize, shared_root, staged
+from tests.helpers import assert_rows, stored_tables, table
 
 SCHEMA = "key int, value string"
 
@@ -36,8 +36,9 @@ def test_only_batches_of_the_same_run_are_forgotten(spark, tmp_path):
     assert this_run.batches() == [0, 2]
 
 
-def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
-    keyed = KeyedTable(Folder(spark, str(tmp_path)), SCHEMA, ["key"], snapshot_every=2)
+def test_upserts_survive_compactions_and_repeats(spark, tmp_path):
+    with settings(spark, {COMPACTION_SETTING: "2"}):
+        keyed = KeyedTable(Folder(spark, str(tmp_path)), SCHEMA, ["key"])
     current = {}
     for batch, change in enumerate([(1, "a"), (2, "b"), (1, None), (3, "c"), (2, "d"), (3, "e")]):
         for _ in range(2):
@@ -49,10 +50,31 @@ def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
     assert "batch=0" not in os.listdir(tmp_path / "changes")
 
 
-def test_a_snapshot_sheds_rows_that_are_not_retained(spark, tmp_path):
-    keyed = KeyedTable(Folder(spark, str(tmp_path)), SCHEMA, ["key"], snapshot_every=1)
-    keyed.upsert(table(spark, SCHEMA, [(1, "old"), (2, "new")]), 0, retain=F.col("key") > 1)
-    assert_rows(keyed.read(), [(2, "new")])
+def test_a_small_lookup_opens_only_the_segments_of_its_keys(spark, tmp_path):
+    with settings(spark, {COMPACTION_SETTING: "1"}):
+        keyed = KeyedTable(Folder(spark, str(tmp_path)), SCHEMA, ["key"])
+    for batch in range(4):
+        keys = spark.range(10_000 * batch, 10_000 * (batch + 1))
+        keyed.upsert(keys.selectExpr("int(id) AS key", "string(id) AS value"), batch)
+    found = keyed.read(among=table(spark, "key int", [(20_007,)]))
+    assert_rows(found, [(20_007, "20007")])
+    assert all("/segments/batch=2/" in file for file in found.inputFiles())
+
+    keyed.expire("key", below=19_999)
+    assert tuple(keyed.read().agg(F.min("key"), F.count("*")).first()) == (10_000, 30_000)
+
+
+def test_only_the_tables_that_a_result_reads_are_left(spark):
+    @frees_intermediates
+    def in_passes(fail):
+        last = materialize(materialize(spark.range(3)).where("id > 0"))
+        return last.select("missing") if fail else last
+
+    before = stored_tables(spark)
+    with pytest.raises(Exception, match="missing"):
+        in_passes(fail=True)
+    assert_rows(in_passes(fail=False), [(1,), (2,)])
+    assert len(stored_tables(spark) - before) == 1
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

@@ -3,12 +3,13 @@
 import os
 from unittest.mock import Mock, call
 
+from footfall.jobs.feeds import number_lines
 from footfall.jobs.publishing import publish_files, publish_records
 from footfall.session import settings
+from footfall.sources.positions import numbered
 from footfall.sources.tables import SCHEMAS
-from footfall.sources.text import stream_text
+from footfall.sources.text import read_text, stream_text
 from footfall.sources.topics import Topic
-from footfall.streaming.job import Job
 from tests.helpers import assert_rows, at, table
 
 
@@ -19,16 +20,13 @@ def test_numbered_lines_keep_their_order_across_splits_and_files(spark, tmp_path
         (inbox / name).write_text("\r\n".join(map(str, numbers)))
         os.utime(inbox / name, (written, written))
 
-    job = Job(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
-    job.append("lines", stream_text(spark, str(inbox), numbered=True))
-    small_pieces = {
-        "spark.sql.files.maxPartitionBytes": "1000",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "70",
-    }
-    with settings(spark, small_pieces):
+    source = stream_text(spark, str(inbox), oldest_first=True)
+    job = number_lines(source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         job.catch_up()
-    lines = dict(job.read("lines").collect())
-    assert [lines[seq] for seq in sorted(lines)] == [str(number) for number in range(901)]
+        by_name = read_text(spark, str(inbox))
+    assert_rows(job.read("lines"), enumerate(map(str, range(901)), start=1))
+    assert_rows(by_name, enumerate(map(str, [900, *range(900)]), start=1))
 
 
 def test_a_file_is_published_line_for_line(spark, tmp_path):
@@ -62,10 +60,14 @@ def test_a_kafka_topic_is_subscribed_from_its_earliest_record(spark):
     # There is no broker: the address is made up, and the reader only records what it is asked.
     reader = Mock()
     reader.format.return_value = reader.options.return_value = reader
-    reader.load.return_value = spark.sql("SELECT 41L AS offset, binary('é,1') AS value")
+    reader.load.return_value = spark.sql(
+        "SELECT partition, 41L AS offset, binary(line) AS value "
+        "FROM VALUES (1, 'b'), (0, 'é,1') AS records(partition, line)"
+    )
 
     topic = Topic("kafka://broker.invalid:9092")
-    assert_rows(topic.stream_lines(Mock(readStream=reader), batch_limit=500), [(41, "é,1")])
+    lines = topic.stream_lines(Mock(readStream=reader), batch_limit=500)
+    assert_rows(numbered(lines), [(1, "é,1"), (2, "b")])
     reader.format.assert_called_once_with("kafka")
     assert {k: v for made in reader.options.call_args_list for k, v in made.kwargs.items()} == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
