@@ -73,37 +73,40 @@ def category_overlap(behavior: DataFrame) -> DataFrame:
     )
 
 
-def new_visitors(behavior: DataFrame, filter_path: str, capacity: int | None = None) -> DataFrame:
+def new_visitors(behavior: DataFrame, filter_path: str, capacity: int = 0) -> DataFrame:
     """Count each UTC day's `visitors`, and the `new_visitors` that a Bloom filter has not seen.
 
-    The filter at `filter_path` remembers earlier runs. Each run stores a new version under its
-    latest day, so there is one run a day, and repeating it gives the same answer. A returning user
-    is never taken for new. The first run sizes the filter for `capacity` users, by default twice
-    those that it sees.
+    The filter at `filter_path` remembers every earlier run, and a returning user is never taken for
+    new. The bits of a run's own days are stored by day, so a day can be run again or in parts. When
+    a run's users might overfill the filter, it gets another layer: for twice as many, or for
+    `capacity` if that is more.
     """
     day = F.unix_date(calendar_date("ts")).alias("day")
     visitors, found = materialize_measured(
         visits(behavior).select(day, "user_id").distinct(),
-        first=F.coalesce(F.min("day"), F.lit(0)),
-        last=F.max("day"),
+        first=F.min("day"),
         users=F.approx_count_distinct("user_id"),
     )
     folder = Folder(behavior.sparkSession, filter_path)
-    versions = BatchTable(folder, f"blocks bigint, {BloomFilter.SCHEMA}")
-    bloom, stored = BloomFilter.for_capacity(capacity or _AUDIENCE_GROWTH * found["users"]), None
-    if earlier := versions.batches(before=found["last"]):
-        stored = versions.read_batch(earlier[-1]).withColumn("day", F.lit(found["first"] - 1))
-        bloom = BloomFilter(stored.first()["blocks"])
-
-    words = bloom.words(visitors, "user_id")
-    if stored is not None:
-        words = words.unionByName(stored.drop("blocks"), allowMissingColumns=True)
-    if found["last"] is not None:
-        updated = bloom.merged(words).withColumn("blocks", F.lit(bloom.blocks))
-        versions.append(updated, found["last"])
-    return (
-        bloom.with_seen(words, "day")
-        .where(filled("user_id"))
-        .groupBy(F.date_from_unix_date("day").alias("view_date"))
-        .agg(F.count("*").alias("visitors"), F.count_if(~F.col("seen")).alias("new_visitors"))
+    versions = BatchTable(folder, f"day int, {BloomFilter.SCHEMA}")
+    last = versions.latest()
+    note = {"layers": [], "since": found["first"]} if last is None else versions.note(last)
+    bloom, stored = BloomFilter(tuple(note["layers"])), versions.read_batch(last)
+    if last is None or bloom.members(stored) + found["users"] > bloom.capacity:
+        bloom = bloom.with_layer(max(capacity, _AUDIENCE_GROWTH * found["users"]))
+
+    earlier = stored.withColumn("sets", F.lit(True))
+    words = bloom.words(visitors, "user_id").unionByName(earlier, allowMissingColumns=True)
+    if found["first"] is not None:
+        since = min(note["since"], found["first"])
+        dated = F.when(F.col("day") < found["first"], since).otherwise(F.col("day")).alias("day")
+        updated = bloom.merged(words.where("sets"), dated)
+        version = 0 if last is None else last + 1
+        versions.append(updated, version, note={"layers": bloom.layers, "since": since})
+
+    tested = bloom.with_seen(words, "day").where(filled("user_id"))
+    if len(bloom.layers) > 1:
+        tested = tested.groupBy("day", "user_id").agg(F.bool_or("seen").alias("seen"))
+    return tested.groupBy(F.date_from_unix_date("day").alias("view_date")).agg(
+        F.count("*").alias("visitors"), F.count_if(~F.col("seen")).alias("new_visitors")
     )

@@ -7,6 +7,7 @@ ever holds a whole bitmap.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import log1p
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 _WORD_SHIFT = 6
 _BLOCK_WORDS = ("word0", "word1", "word2", "word3")
+_BLOCK_BITS = len(_BLOCK_WORDS) << _WORD_SHIFT
 _BITS_PER_MEMBER = 24
 
 
@@ -34,34 +36,53 @@ def _bit(offset: Column) -> Column:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The layout of a blocked Bloom filter (Putze, Sanders and Singler, 2007).
+    """The layout of a blocked Bloom filter (Putze, Sanders and Singler, 2007) that grows in layers.
 
-    A member sets eight bits within one block of four words, so testing it takes one row.
+    A member sets eight bits within one block of four words, so testing it takes one row per layer.
+    `layers` has their numbers of blocks, which rise and so also name them. Members go into the last.
     """
 
-    blocks: int
+    layers: tuple[int, ...] = ()
 
-    SCHEMA = "block bigint, " + ", ".join(f"{word} bigint" for word in _BLOCK_WORDS)
+    SCHEMA = "layer bigint, block bigint, " + ", ".join(f"{word} bigint" for word in _BLOCK_WORDS)
 
-    @classmethod
-    def for_capacity(cls, members: int) -> "BloomFilter":
-        """Size a filter at three bytes a member, for about two false positives in 10,000."""
-        return cls(members * _BITS_PER_MEMBER // (len(_BLOCK_WORDS) << _WORD_SHIFT) + 1)
+    @property
+    def capacity(self) -> int:
+        """The members that the last layer takes for about two false positives in 10,000."""
+        return self.layers[-1] * _BLOCK_BITS // _BITS_PER_MEMBER if self.layers else 0
+
+    def with_layer(self, members: int) -> "BloomFilter":
+        """Add a layer for so many members, and for twice those of the last at least."""
+        blocks = max(members, 2 * self.capacity) * _BITS_PER_MEMBER // _BLOCK_BITS + 1
+        return BloomFilter((*self.layers, blocks))
+
+    def members(self, words: DataFrame) -> float:
+        """Estimate from its share of set bits how many members the last layer has."""
+        last = self.merged(words.where(F.col("layer") == self.layers[-1]))
+        ones = last.agg(F.sum(sum(F.bit_count(word) for word in _BLOCK_WORDS))).first()[0] or 0
+        size = self.layers[-1] * _BLOCK_BITS
+        return -size / (2 * len(_BLOCK_WORDS)) * log1p(-ones / (size + 1))
 
     def words(self, rows: DataFrame, member: str) -> DataFrame:
-        """Add to each row the block of its member and the bits that the member sets in it."""
-        hashed = F.xxhash64(member, F.lit("bits"))
+        """Repeat each row per layer, with its member's block and bits, and whether it `sets` them."""
+        layered = rows.withColumn("layer", F.explode(F.lit([*self.layers]).cast("array<bigint>")))
+        hashed, layer = F.xxhash64(member, F.lit("bits")), F.col("layer")
         bits = [_bit(F.shiftright(hashed, _WORD_SHIFT * n)) for n in range(2 * len(_BLOCK_WORDS))]
         masks = {word: bits.pop().bitwiseOR(bits.pop()) for word in _BLOCK_WORDS}
-        return rows.withColumns({"block": F.pmod(F.xxhash64(member), F.lit(self.blocks)), **masks})
+        place = {"block": F.pmod(F.xxhash64(member), layer), "sets": layer == self.layers[-1]}
+        return layered.withColumns(place | masks)
 
-    def merged(self, words: DataFrame) -> DataFrame:
-        """Merge rows of words into the filter's one row per block."""
-        return words.groupBy("block").agg(*[F.bit_or(word).alias(word) for word in _BLOCK_WORDS])
+    def merged(self, words: DataFrame, *apart: Column) -> DataFrame:
+        """Merge rows of words into one per block, and per value of any columns kept `apart`."""
+        blocks = words.groupBy("layer", "block", *apart)
+        return blocks.agg(*[F.bit_or(word).alias(word) for word in _BLOCK_WORDS])
 
     def with_seen(self, words: DataFrame, period: str) -> DataFrame:
         """Add `seen`: are all of a row's bits set by rows with a smaller whole-number `period`?"""
-        before = Window.partitionBy("block").orderBy(period)
+        before = Window.partitionBy("layer", "block").orderBy(period)
         before = before.rangeBetween(Window.unboundedPreceding, -1)
-        covered = [F.bit_or(w).over(before).bitwiseAND(F.col(w)) == F.col(w) for w in _BLOCK_WORDS]
+        covered = [
+            F.bit_or(F.when(F.col("sets"), word)).over(before).bitwiseAND(word) == word
+            for word in map(F.col, _BLOCK_WORDS)
+        ]
         return words.withColumn("seen", F.coalesce(reduce(and_, covered), F.lit(False)))

@@ -101,6 +101,21 @@ def test_the_stored_filter_serves_the_next_run_and_a_repeat(spark, tmp_path):
     assert row.new_visitors == 0
 
 
+def test_a_second_run_on_one_day_is_remembered(spark, tmp_path):
+    for first in (0, 500):
+        audience.new_visitors(crowd(spark, first, first + 500), str(tmp_path))
+    (row,) = records(audience.new_visitors(crowd(spark, 0, 1000, day=1), str(tmp_path)))
+    assert row.new_visitors == 0
+
+
+def test_the_filter_stays_accurate_while_the_audience_grows_fiftyfold(spark, tmp_path):
+    known = 0
+    for day, new in enumerate((1000, 13_000, 1000, 35_000, 1000)):
+        everyone = crowd(spark, 0, known := known + new, day=day)
+        (row,) = records(audience.new_visitors(everyone, str(tmp_path)))
+        assert 0.98 * new <= row.new_visitors <= new
+
+
 def test_late_rows_do_not_make_the_filter_forget(spark, tmp_path):
     audience.new_visitors(crowd(spark, 0, 100), str(tmp_path))
     arrivals = crowd(spark, 0, 101, day=1).union(crowd(spark, 100, 101, day=0))
