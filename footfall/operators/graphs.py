@@ -1,20 +1,24 @@
 """Iterative graph algorithms over tables of edges `(source, target)`.
 
 Each pass writes its result to shared storage, so lineage stays short and a lost executor costs at
-most one pass. Hubs are handled by the salted joins of `operators.joins`.
+most one pass. Tables are freed once no later pass reads them. Hubs are handled by the salted joins
+of `operators.joins`.
 """
 
-from math import isclose
+from math import ceil, isclose
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import Lookup, Salted
-from footfall.storage import materialize, materialize_measured
+from footfall.operators.skew import group_limit
+from footfall.session import settings
+from footfall.storage import Scratch, frees_intermediates, materialize, materialize_measured
 
 _STEPS_PER_PASS = 6
 
 
+@frees_intermediates
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Give `(node, score)`, the long-run visiting probabilities of a random walk.
 
@@ -34,10 +38,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     )
     if not nodes.count:
         return nodes.table.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
-    numbered = materialize(_relabelled(edges, nodes.only("name", "node"), "name", "node"))
-    by_source = Salted(numbered, ["source"])
-    scores = _settled(by_source, nodes.only("node", "dead_end"), damping, tolerance)
-    return scores.join(nodes.table, "node").select(F.col("name").alias("node"), "score")
+    relabelled = _relabelled(edges, nodes.only("name", "node"), "name", "node")
+    numbered, found = materialize_measured(relabelled, edges=F.count("*"))
+    by_source = Salted(numbered.select("source", "target", "share"), ["source"])
+    layout = _fixed_layout(edges.sparkSession, ceil(found["edges"] / group_limit(edges)))
+    with settings(edges.sparkSession, layout), by_source.partitioned():
+        scores = _settled(by_source, nodes.only("node", "dead_end"), damping, tolerance)
+    return nodes.join_to(scores, ["node"]).select(F.col("name").alias("node"), "score")
+
+
+def _fixed_layout(spark: SparkSession, useful_tasks: int) -> dict[str, str]:
+    """Give settings under which summed scores land in the partitions that hold their edges.
+
+    A step is then one shuffle, which is cheaper than a broadcast even for a small graph.
+    """
+    tasks = min(useful_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
 
 
 def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) -> DataFrame:
@@ -46,15 +62,13 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
     The mass that jumps is measured once per pass and held for its steps. Whatever it is held at,
     the steps converge on a multiple of the answer, at least at the rate `damping`.
     """
+    passed_on = (F.col("score") * F.col("share") * damping).alias("score")
 
     def inflow(current: DataFrame) -> DataFrame:
         sent = edges.join(current.select(F.col("node").alias("source"), "score"))
         return sent.select(F.col("target").alias("node"), passed_on)
 
-    passed_on = (F.col("score") * F.col("share") * damping).alias("score")
-    contraction, moves = damping**_STEPS_PER_PASS, []
-    scores, jumping = nodes.table.withColumn("score", F.lit(1 / nodes.count)), 1 - damping
-    while True:
+    def one_pass(scores: DataFrame, jumping: float) -> tuple[DataFrame, dict]:
         jumps = nodes.table.withColumn("score", F.lit(jumping / nodes.count))
         before = scores.select("node", F.col("score").alias("before"))
         for _ in range(_STEPS_PER_PASS - 1):
@@ -63,7 +77,7 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
         arrivals = inflow(scores)
         for extra in (jumps, before):
             arrivals = arrivals.unionByName(extra, allowMissingColumns=True)
-        scores, found = materialize_measured(
+        return materialize_measured(
             arrivals.groupBy("node").agg(
                 F.sum("score").alias("score"),
                 F.max("before").alias("before"),
@@ -73,15 +87,22 @@ def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) ->
             stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
             moved=F.sum(F.abs(F.col("score") - F.col("before"))),
         )
-        if 2 * found["moved"] * contraction / (1 - contraction) < tolerance * found["mass"]:
-            return scores.select("node", (F.col("score") / found["mass"]).alias("score"))
-        moves.append(found["moved"])
-        ahead = _moves_to_come(moves)
-        if ahead:
-            moves.clear()
-        scores = scores.withColumn("score", (1 + ahead) * F.col("score") - ahead * F.col("before"))
-        now_jumping = (1 - damping) * found["mass"] + damping * found["stuck"]
-        jumping = (1 + ahead) * now_jumping - ahead * jumping
+
+    contraction, moves = damping**_STEPS_PER_PASS, []
+    scores, jumping = nodes.table.withColumn("score", F.lit(1 / nodes.count)), 1 - damping
+    with Scratch() as scratch:
+        while True:
+            scores, found = one_pass(scores, jumping)
+            scratch.keep_only(scores)
+            if 2 * found["moved"] * contraction / (1 - contraction) < tolerance * found["mass"]:
+                return scores.select("node", (F.col("score") / found["mass"]).alias("score"))
+            moves.append(found["moved"])
+            if ahead := _moves_to_come(moves):
+                moves.clear()
+            leap = (1 + ahead) * F.col("score") - ahead * F.col("before")
+            now_jumping = (1 - damping) * found["mass"] + damping * found["stuck"]
+            scores = scores.withColumn("score", leap)
+            jumping = (1 + ahead) * now_jumping - ahead * jumping
 
 
 def _moves_to_come(moves: list[float]) -> float:
@@ -92,25 +113,28 @@ def _moves_to_come(moves: list[float]) -> float:
     return rate / (1 - rate) if rate < 0.5 and isclose(rate, earlier_rate, rel_tol=0.1) else 0.0
 
 
+@frees_intermediates
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Give `(node, depth, via)` for all that can be reached from the table `roots` of `node`.
 
-    `via` is the smallest node, one step nearer, with an edge to it. Edges into nodes that have been
-    reached are shed as the search goes.
+    `via` is the smallest node, one step nearer, with an edge to it. The edges are stored once, and
+    only the nodes that a level arrives at are compared with those visited before.
     """
+    edges = materialize(edges)
     nobody = F.lit(None).cast(edges.schema["source"].dataType).alias("via")
-    frontier = Lookup.of(roots.select("node", nobody))
-    levels = [frontier.table.withColumn("depth", F.lit(0))]
-    while frontier.count:
-        reached = frontier.only("node")
-        edges = materialize(reached.renamed(node="target").join_to(edges, ["target"], "left_anti"))
-        leaving = reached.renamed(node="source").join_to(edges, ["source"], "left_semi")
-        arrivals = leaving.groupBy(F.col("target").alias("node"))
-        frontier = Lookup.of(arrivals.agg(F.min("source").alias("via")))
-        levels.append(frontier.table.withColumn("depth", F.lit(len(levels))))
-    return _union_all(levels).select("node", "depth", "via")
+    levels = [Lookup.of(roots.select("node", F.lit(0).alias("depth"), nobody))]
+    while True:
+        visited = _united(levels)
+        if not levels[-1].count:
+            return visited.table
+        frontier = levels[-1].only("node").renamed(node="source")
+        leaving = frontier.join_to(edges, ["source"], "left_semi")
+        arrivals = leaving.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("via"))
+        fresh = visited.only("node").join_to(arrivals, ["node"], "left_anti")
+        levels.append(Lookup.of(fresh.select("node", F.lit(len(levels)).alias("depth"), "via")))
 
 
+@frees_intermediates
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give `(node, component)` for the ends of undirected edges; a component is named by a member.
 
@@ -122,12 +146,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     option = F.explode(F.array("node", "neighbour")).alias("option")
     chosen = F.min_by("option", F.xxhash64("option")).alias("component")
     one_way = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
-    merges = []
-    while not merges or not edges.isEmpty():
-        options = edges.select(both_ways).select("node", option)
-        merges.append(Lookup.of(options.groupBy("node").agg(chosen)))
-        merged = _relabelled(edges, merges[-1], "node", "component").withColumns(one_way)
-        edges = materialize(merged.where(F.col("source") != F.col("target")).distinct())
+    merges, found = [], {"edges": None}
+    with Scratch() as scratch:
+        while found["edges"] != 0:
+            options = edges.select(both_ways).select("node", option)
+            merges.append(Lookup.of(options.groupBy("node").agg(chosen)))
+            merged = _relabelled(edges, merges[-1], "node", "component").withColumns(one_way)
+            between = merged.where(F.col("source") != F.col("target")).distinct()
+            edges, found = materialize_measured(between, edges=F.count("*"))
+            scratch.keep_only(edges, *(merge.table for merge in merges))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -146,7 +173,9 @@ def _relabelled(edges: DataFrame, labels: Lookup, old: str, new: str) -> DataFra
     return edges
 
 
-def _union_all(tables: list[DataFrame]) -> DataFrame:
+def _united(tables: list[Lookup]) -> Lookup:
     """Unite by halves, so that the plan stays shallow for any number of tables."""
-    middle = len(tables) // 2
-    return _union_all(tables[:middle]).union(_union_all(tables[middle:])) if middle else tables[0]
+    if not (middle := len(tables) // 2):
+        return tables[0]
+    one, other = _united(tables[:middle]), _united(tables[middle:])
+    return Lookup(one.table.union(other.table), one.count + other.count, one.size + other.size)

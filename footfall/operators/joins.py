@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from footfall.functions.time import elapsed, floor_to, micros
 from footfall.operators.skew import group_limit, group_sizes
-from footfall.storage import materialize, materialize_measured
+from footfall.storage import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.footfall.broadcastBytes"
 
@@ -42,6 +43,11 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(size, fixed)
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """Give the columns, as text where they hold a map, which Spark does not hash."""
+    return [rows[name].cast("string") if "map<" in kind else rows[name] for name, kind in rows.dtypes]
+
+
 class Salted:
     """Rows whose busiest keys are split into parts, ready for any number of shuffle joins.
 
@@ -56,17 +62,29 @@ class Salted:
         parts = F.ceil(F.col("size") / group_limit(rows)).alias("_parts")
         sizes = group_sizes(rows, keys).select(F.col("group").alias("_key"), parts)
         busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_HOT_KEYS)
-        self._parts = materialize(busiest)
-        self._balanced = self._parts.isEmpty()
+        self._parts, found = materialize_measured(busiest, keys=F.count("*"))
+        self._salt = ["_salt"] if found["keys"] else []
+        if self._salt:
+            self._rows = self._salted(rows, F.pmod(F.xxhash64(*_hashable(rows)), F.col("_parts")))
+
+    @contextmanager
+    def partitioned(self) -> Iterator[None]:
+        """Shuffle and sort the rows once for all joins of the block; lost parts are recomputed."""
+        unsorted, keys = self._rows, [*self._keys, *self._salt]
+        self._rows = unsorted.repartition(*keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield
+        finally:
+            self._rows.unpersist()
+            self._rows = unsorted
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         # The hints keep Spark from broadcasting a side on a guess at its size.
-        if self._balanced:
-            return self._rows.join(other.hint("merge"), self._keys, how)
-        rows = self._salted(self._rows, F.pmod(F.xxhash64(*self._rows.columns), F.col("_parts")))
-        copies = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        return rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        if self._salt:
+            other = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        joined = self._rows.join(other.hint("merge"), [*self._keys, *self._salt], how)
+        return joined.drop(*self._salt)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         # As a struct, a null key finds its own entry.
@@ -88,6 +106,12 @@ class Lookup:
         table, found = materialize_measured(rows, count=F.count("*"), size=_stored_bytes(rows))
         return cls(table, found["count"], found["size"])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _BROADCAST_BYTES)
+        return self.size <= int(limit)
+
     def only(self, *columns: str) -> "Lookup":
         """Give the same table with fewer columns."""
         return Lookup(self.table.select(*columns), self.count, self.size)
@@ -98,7 +122,7 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows` to the table: by broadcast if it is small, else with busy keys salted."""
-        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _BROADCAST_BYTES)):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         return Salted(rows, keys).join(self.table, how)
 
