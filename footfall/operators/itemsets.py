@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import Lookup
-from footfall.storage import materialize
+from footfall.storage import Scratch, frees_intermediates, materialize
 
+_SUFFIXES_PER_PIECE = 64
 
+
+@frees_intermediates
 def frequent_sets(contents: DataFrame, basket: Sequence[str], item: str, needed: int) -> DataFrame:
     """Give `(items, n_items, baskets)` for the sets in at least `needed` baskets.
 
@@ -28,16 +31,21 @@ def frequent_sets(contents: DataFrame, basket: Sequence[str], item: str, needed:
     singles = contents.withColumn("items", F.col(item).cast("string"))
     levels = [frequent(singles.groupBy("items").agg(F.count("*").alias("baskets")))]
     baskets = levels[0].join_to(singles, ["items"], "left_semi").groupBy(*basket)
-    whole = baskets.agg(F.sort_array(F.collect_list(item)).alias("rest")).withColumns(
+    projected = baskets.agg(F.sort_array(F.collect_list(item)).alias("rest")).withColumns(
         {"items": F.lit(None).cast("string"), "baskets": F.lit(1)}
     )
-    projected = _grown(whole)
-    while levels[-1].count:
-        # Baskets with the same items after a set are one row from here on.
-        alike = projected.where(F.size("rest") > 0).groupBy("items", "rest")
-        grown = _grown(materialize(alike.agg(F.sum("baskets").alias("baskets"))))
-        levels.append(frequent(grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))))
-        projected = levels[-1].join_to(grown, ["items"], "left_semi")
+    with Scratch() as scratch:
+        while levels[-1].count:
+            # Baskets with the same items after a set are one row from here on.
+            alike = _grown(projected).groupBy("items", "rest")
+            projected = materialize(alike.agg(F.sum("baskets").alias("baskets")))
+            longer = projected.withColumn("next", F.explode("rest")).groupBy("items", "next")
+            found = frequent(longer.agg(F.sum("baskets").alias("baskets")))
+            named = found.table.withColumn("items", F.concat_ws(",", "items", "next"))
+            levels.append(Lookup(named, found.count, found.size))
+            if found.count:
+                projected = _pruned(projected, found.table)
+            scratch.keep_only(projected, *(level.table for level in levels))
 
     sized = [
         level.table.select("items", F.lit(size).alias("n_items"), "baskets")
@@ -46,10 +54,27 @@ def frequent_sets(contents: DataFrame, basket: Sequence[str], item: str, needed:
     return reduce(DataFrame.union, sized)
 
 
+def _pruned(projected: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Keep in the `rest` after a set only the items with which that set is still frequent."""
+    allowed = Lookup.of(extensions.groupBy("items").agg(F.collect_list("next").alias("allowed")))
+    rest = F.array_intersect("rest", "allowed").alias("rest")
+    return allowed.join_to(projected, ["items"]).select("items", rest, "baskets")
+
+
 def _grown(projected: DataFrame) -> DataFrame:
-    """Extend a set by each item of the `rest` of its basket, leaving what comes after that item."""
-    taken = projected.select("*", F.posexplode("rest").alias("index", "taken"))
-    return taken.select(
+    """Extend a set by each item but the last of its `rest`, leaving what comes after that item.
+
+    A long rest is first dealt out in pieces, so that no task makes all of its suffixes.
+    """
+    starts = F.sequence(F.lit(1), F.size("rest") - 1, F.lit(_SUFFIXES_PER_PIECE))
+    pieces = (
+        projected.where(F.size("rest") > 1)
+        .withColumn("start", F.explode(starts))
+        .withColumn("rest", F.slice("rest", "start", F.size("rest")))
+        .repartition("items", "rest")
+    )
+    heads = F.slice("rest", 1, F.least(F.size("rest") - 1, F.lit(_SUFFIXES_PER_PIECE)))
+    return pieces.select("*", F.posexplode(heads).alias("index", "taken")).select(
         F.concat_ws(",", "items", "taken").alias("items"),
         F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         "baskets",

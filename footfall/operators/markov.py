@@ -5,19 +5,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.storage import materialize_measured
+from footfall.operators.joins import Lookup
+from footfall.storage import Scratch, materialize_measured
 
 _DENSE_STATES = 500
 _NEGLIGIBLE = 1e-15
+_STEPS_PER_PASS = 8
 
 
 def expected_visits(moves: DataFrame, dense_states: int = _DENSE_STATES) -> DataFrame:
     """Give `(source, target, visits)`: how often a walk from one state later enters another.
 
     `moves` is `(source, target, chance)` over text states, and every walk must end sooner or later.
-    The series Q + Q^2 + ... is summed by doubling. That only adds and multiplies, so a pair has a
-    row exactly if there is a way. Up to `dense_states` states are solved as a matrix in memory,
-    and more by joins.
+    The series Q + Q^2 + ... is summed until nothing of the walks is left. That only adds and
+    multiplies, so a pair without a way has no row. Up to `dense_states` states are solved as a matrix
+    in memory, and more by following the sparse moves with joins.
     """
     states = moves.select(F.explode(F.array("source", "target"))).distinct()
     small = states.limit(dense_states + 1).count() <= dense_states
@@ -46,18 +48,21 @@ def _in_memory(moves: DataFrame) -> DataFrame:
 
 
 def _by_joins(moves: DataFrame) -> DataFrame:
-    series = moves.select("source", "target", "chance", F.col("chance").alias("visits"))
-    while True:
-        first = series.drop("visits").toDF("source", "via", "there")
-        longer = first.join(series.withColumnRenamed("source", "via"), "via").select(
-            "source",
-            "target",
-            *[(F.col("there") * F.col(name)).alias(name) for name in ("chance", "visits")],
-        )
-        terms = longer.union(series.withColumn("chance", F.lit(0.0))).groupBy("source", "target")
-        series, found = materialize_measured(
-            terms.agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits")),
-            walking=F.coalesce(F.sum("chance"), F.lit(0.0)),
-        )
-        if found["walking"] <= _NEGLIGIBLE:
-            return series.drop("chance")
+    onward = Lookup.of(moves.select("source", "target", "chance").toDF("target", "next", "share"))
+    walks = onward.table.toDF("source", "target", "chance").withColumn("visits", F.col("chance"))
+    arriving, sums = F.col("chance") * F.col("share"), [F.sum(n).alias(n) for n in walks.columns[2:]]
+    with Scratch() as scratch:
+        while True:
+            terms, walking = walks.withColumn("chance", F.lit(0.0)), walks.where("chance > 0")
+            for left in reversed(range(_STEPS_PER_PASS)):
+                moved = onward.join_to(walking, ["target"]).groupBy("source", "next")
+                walking = moved.agg(F.sum(arriving)).toDF("source", "target", "chance")
+                still = F.lit(0.0) if left else F.col("chance")
+                terms = terms.union(walking.select("source", "target", still, "chance"))
+            walks, found = materialize_measured(
+                terms.groupBy("source", "target").agg(*sums),
+                walking=F.coalesce(F.sum("chance"), F.lit(0.0)),
+            )
+            scratch.keep_only(walks)
+            if found["walking"] <= _NEGLIGIBLE:
+                return walks.drop("chance")

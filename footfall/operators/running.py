@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import MINUTE, floor_to, micros
 from footfall.operators.skew import is_crowded
+from footfall.storage import materialize
 
 TIME_SLICE = 5 * MINUTE
 
@@ -79,6 +80,9 @@ def running(
     finest, of_slices = _finest_level(order, F.col(part))
     rows = rows.withColumn(part, finest)
     totals = rows.groupBy(*keys, part).agg(aggregate(name).alias(name))
+    if level > 1:
+        # Each further level reads its rows twice, and must not go back to the events for them.
+        totals = materialize(totals)
     earlier = running(totals, keys, of_slices, name, aggregate, F.col(name), inclusive=False)
     openings = earlier.where(F.col(name).isNotNull()).withColumn(carried, F.lit(True))
 

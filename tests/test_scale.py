@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.analyses.pages import window_listings
 from footfall.functions.time import MINUTE
 from footfall.operators.joins import Lookup, with_nearby
 from footfall.operators.running import by_time, running
-from footfall.plans import ads, items, pages
+from footfall.operators.skew import GROUP_LIMIT_SETTING
+from footfall.plans import ads, feeds, items, pages
 from footfall.session import settings
-from tests.helpers import AS_IF_LARGE, bag
+from tests.helpers import AS_IF_LARGE, bag, stored_tables
 from tests.test_queries import REPORTS
 
 
@@ -62,6 +64,31 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, plan, how):
         assert digest(salted) == digest(rows.join(lookup.table, "key", how))
 
 
+def test_the_listings_of_one_busy_url_are_built_by_many_tasks(spark):
+    url = F.when(F.col("id") % 10 > 0, "/").otherwise(F.col("id").cast("string")).alias("url")
+    visitor = [F.lit("-").alias(name) for name in ("ip", "user_id", "method")]
+    within_a_block = F.timestamp_seconds(F.col("id") % 590).alias("ts")
+    hits = spark.range(600).select(F.col("id").alias("seq"), within_a_block, url, *visitor)
+    in_one_task = bag(window_listings(hits))
+    many_tasks = AS_IF_LARGE | {GROUP_LIMIT_SETTING: "1000", "spark.sql.shuffle.partitions": "12"}
+    with settings(spark, many_tasks):
+        listings = window_listings(hits)
+        tasks = listings.withColumn("task", F.spark_partition_id()).collect()
+        assert len({row.task for row in tasks if row.url == "/"}) >= 10
+        assert bag(listings) == in_one_task
+
+
+def test_the_lateness_audit_scans_each_feed_once_beside_its_stored_totals(spark, odd_dir, plan):
+    assert plan(feeds.lateness_audit(spark, odd_dir)).count(f"{odd_dir}/") == 5
+
+
+@pytest.mark.parametrize("query", [pages.page_importance, pages.page_click_depth])
+def test_graph_queries_leave_only_the_tables_that_they_read(spark, odd_dir, query):
+    before = stored_tables(spark)
+    read = {file.split("/")[-2] for file in query(spark, odd_dir).inputFiles()}
+    assert stored_tables(spark) - before <= read
+
+
 @pytest.fixture
 def flood(spark):
     """Events of which a third are copies of one, under positions of their own."""
