@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.llm.crf import ChainCrf, Step
 from footfall.llm.html_blocks import CONTENT, Block, leaf_blocks
 from footfall.llm.page_layouts import starter_pages
-from footfall.llm.rows import whole_text
+from footfall.llm.rows import hash_sample, whole_text
 from footfall.llm.tasks import with_computed
 
 _SENTENCE_ENDS = ".!?…。"
@@ -29,13 +29,13 @@ def fit_extractor(
     label themselves. So many `starters` from `page_layouts` are added, which alone train the model
     if the table is empty.
     """
-    usable = pages.where(F.octet_length("html") <= longest_page)
     if "main_blocks" in pages.columns:
-        usable = usable.where(F.col("main_blocks").isNotNull())
+        pages = pages.where(F.col("main_blocks").isNotNull())
     else:
-        usable = usable.withColumn("main_blocks", F.lit(None).cast("array<string>"))
-    candidates = usable.select(F.xxhash64("html", F.lit(seed)).alias("draw"), "html", "main_blocks")
-    sample = candidates.orderBy("draw").limit(sample_pages).drop("draw").collect()
+        pages = pages.withColumn("main_blocks", F.lit(None).cast("array<string>"))
+    usable = pages.where(F.octet_length("html") <= longest_page).select("html", "main_blocks")
+    draw = F.xxhash64("html", F.lit(seed))
+    sample = hash_sample(usable, draw, sample_pages, pages.count()).collect()
 
     examples = []
     for html, main_blocks in [*sample, *starter_pages(starters, seed)]:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.centroids import CentroidGraph, balanced_centroids
+from footfall.llm.rows import hash_sample
 from footfall.llm.tasks import map_batches, map_groups, with_computed
 from footfall.llm.text import offsets_of
 from footfall.operators.joins import Lookup
@@ -83,7 +84,7 @@ def build_index(
         return None
     usable, radius = _usable(vectors, shape.dimensions), shape.radius
     count = min(max_lists, ceil(4 * sqrt(shape.rows)))
-    _, sample = _sample(usable, min(sample_rows, 32 * count), shape.dimensions, seed)
+    _, sample = _sample(vectors, min(sample_rows, 32 * count), shape.dimensions, seed)
     graph = CentroidGraph(balanced_centroids(_on_sphere(sample, radius), count, seed), seed)
 
     def post(embeddings: pa.Array) -> dict:
@@ -107,7 +108,7 @@ def calibrated_ratio(
 
     These come from comparing at most `sample_queries` queries, picked by a hash, with all rows.
     """
-    ids, vectors = _sample(_usable(queries, index.dimensions), sample_queries, index.dimensions, 1)
+    ids, vectors = _sample(queries, sample_queries, index.dimensions, seed=1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -165,8 +166,11 @@ def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(usable: DataFrame, rows: int, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    drawn = usable.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(rows).toArrow()
+def _sample(
+    vectors: DataFrame, rows: int, dimensions: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    draw = F.xxhash64("vec_id", F.lit(seed))
+    drawn = hash_sample(_usable(vectors, dimensions), draw, rows, vectors.count()).toArrow()
     values = drawn["embedding"].combine_chunks().flatten().to_numpy()
     return drawn["vec_id"].to_numpy(), values.astype(np.float64).reshape(-1, dimensions)
 

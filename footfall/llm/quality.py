@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import text
 from footfall.llm.isolation import IsolationForest
-from footfall.llm.rows import whole_text
+from footfall.llm.rows import hash_sample, whole_text
 from footfall.llm.tasks import with_computed
 from footfall.storage import staged
 
@@ -77,8 +77,8 @@ def fit_quality_model(
     passed = statistics.where(~F.col("base_failed")).select("doc_id", _features().alias("features"))
     verdicts = known.agg((F.max("quality") > 0).alias("good"))
     with staged(passed.join(verdicts.hint("merge"), "doc_id")) as labelled:
-        drawn = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "features").limit(sample_rows)
-        sample = drawn.toArrow()
+        draw = F.xxhash64("doc_id", "features", F.lit(seed))
+        sample = hash_sample(labelled, draw, sample_rows, labelled.count()).toArrow()
         points, good = _matrix(sample["features"].combine_chunks()), sample["good"].to_numpy()
         forest = IsolationForest.fit(points, good, trees, tree_rows, seed)
         step = F.ceil(F.col("anomaly") * _SCORE_STEPS).alias("step")

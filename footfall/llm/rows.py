@@ -1,9 +1,11 @@
 """Column helpers that leave a caller's own columns alone, whatever they are called."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import Lookup
+from footfall.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,3 +52,33 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
     joined = Lookup.of(table.select("key", found)).join_to(packed, ["key"], "left")
     return joined.select("row.*", F.col("found").alias(name))
+
+
+def hash_sample(rows: DataFrame, draw: Column, limit: int, total: int) -> DataFrame:
+    """Pick up to `limit` of about `total` rows: one for each of the least 64-bit hashes `draw`.
+
+    Only about twice as many ever leave their tasks, however many tasks there are.
+    """
+    name, share = unused_name(rows, "draw"), min(1.0, 2 * limit / max(total, 1))
+    likely = rows.withColumn(name, draw).where(F.col(name) / 2.0**64 + 0.5 <= share)
+    return likely.dropDuplicates([name]).orderBy(name).limit(limit).drop(name)
+
+
+def with_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0, by file name and place in the file.
+
+    That is the order in which a sorted table was written, which a scan does not keep. Rows that do
+    not come straight from Parquet are stored first.
+    """
+    try:
+        found = rows.metadataColumn("_metadata")
+        rows.select(found["row_index"])
+    except AnalysisException:
+        return with_file_order(materialize(rows), name)
+    places = rows.select(F.struct("*").alias("row"), found["file_path"], found["row_index"])
+    places = places.toDF("row", "key", "index")
+    files = places.groupBy("key").agg((F.max("index") + 1).alias("size"))
+    first = F.sum("size").over(Window.orderBy("key")) - F.col("size")
+    placed = attach(places, F.col("key"), files.select("key", first.alias("first")), "file")
+    row = F.col("row").withField(name, F.col("file.first") + F.col("index"))
+    return placed.select(row.alias("row")).select("row.*")
