@@ -16,7 +16,7 @@ from footfall.llm import warc_format
 from footfall.llm.rows import attach, unused_name, whole_text
 from footfall.llm.tasks import map_batches, map_slices, with_computed
 from footfall.llm.warc_format import FormatError, record_uri
-from footfall.storage import Folder, OwnFolder, Scratch
+from footfall.storage import Folder, OwnFolder, temporary_tables
 
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
@@ -71,20 +71,30 @@ def write_warc(
     originals = copies.agg(first, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
 
     target = Folder(pages.sparkSession, path)
-    draft = OwnFolder(Folder(pages.sparkSession, target.location.getParent().toString()), "draft")
-    with Scratch() as scratch:
-        linked = attach(rows, F.col("key"), originals, "original").drop("key")
-        members = map_slices(linked, partial(_members, date, segment_bytes), "payload", "value binary")
-        # Spark's text writer takes any bytes to any file system, with safe retries. The separator
-        # that it adds is the last byte of each gzip member: the top byte of a length, so zero.
-        writer = members.select(F.col("value").cast("string")).write.mode("append")
-        writer.options(lineSep="\0", maxRecordsPerFile=records_per_file).text(draft.path)
-        scratch.keep_only()
-    for name in draft.names("part-*.txt"):
-        archive = draft / f"{name.removesuffix('.txt')}.warc.gz"
-        if not draft.files.rename((draft / name).location, archive.location):
+    if target.exists():
+        raise FileExistsError(path)
+    draft = OwnFolder(Folder(pages.sparkSession, target.location.getParent().toString()), "_draft")
+    try:
+        with temporary_tables():
+            linked = attach(rows, F.col("key"), originals, "original").drop("key")
+            framed = partial(_members, date, segment_bytes)
+            members = map_slices(linked, framed, "payload", "value binary")
+            _write_members(members, draft, records_per_file)
+        draft.publish_as(target)
+    except BaseException:
+        draft.remove()
+        raise
+
+
+def _write_members(members: DataFrame, folder: OwnFolder, per_file: int) -> None:
+    # Spark's text writer takes any bytes to any file system, with safe retries. The separator
+    # that it adds is the last byte of each gzip member: the top byte of a length, so zero.
+    writer = members.select(F.col("value").cast("string")).write.mode("append")
+    writer.options(lineSep="\0", maxRecordsPerFile=per_file).text(folder.path, compression="none")
+    for name in folder.names("part-*.txt"):
+        archive = folder / f"{name.removesuffix('.txt')}.warc.gz"
+        if not folder.files.rename((folder / name).location, archive.location):
             raise OSError(f"cannot name {archive.path}")
-    draft.publish_as(target)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
