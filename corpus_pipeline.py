@@ -4,6 +4,9 @@
 
 Each stage takes a session, the documents that the stage before kept, and the corpus's folder. Its
 result is written to shared storage and read back, so a lost executor costs part of one stage.
+
+In every stage a null text is empty, ids and sources may be null, rows may repeat, an empty table
+gives an empty one, and further columns pass through. Each operator's docstring has the details.
 """
 
 import argparse
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import bpe, mixing, quality, secret_scan, simhash
 from footfall.llm.queries import CURRICULUM, read_corpus
-from footfall.llm.rows import whole_text
+from footfall.llm.rows import whole_text, with_file_order
 from footfall.session import build_session
 from footfall.storage import Scratch, materialize
 
@@ -39,10 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by `token_ids` and `n_tokens`; `lossless` tells that they decode to it."""
+    """Replace each text by `token_ids` and `n_tokens`; `lossless` tells that they decode to it.
+
+    `position` is the row's place in the order in which the stage before wrote it.
+    """
     count, lossless = F.size("token_ids").cast("bigint"), F.col("decoded") == whole_text()
-    coded = bpe.round_trip(docs).withColumns({"n_tokens": count, "lossless": lossless})
-    return coded.drop("text", "decoded")
+    coded = bpe.round_trip(with_file_order(docs, "position"))
+    return coded.withColumns({"n_tokens": count, "lossless": lossless}).drop("text", "decoded")
 
 
 STAGES = [
