@@ -1,5 +1,7 @@
 from collections import Counter
+from itertools import chain
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -32,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, corpus,
     words = [sum(len(corpora.words_of(row.text)) for row in rows) for rows in (mixed, redacted)]
     assert words[0] / words[1] == pytest.approx(1.5, abs=0.03)
 
-    assert Counter(row.doc_id for row in encoded) == uses
+    written = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(tables[4].inputFiles())]
+    assert sorted((row.position, row.doc_id) for row in encoded) == [*enumerate(chain(*written))]
     for row in encoded:
         assert row.lossless and row.token_ids == tokenizer.encode(after[row.doc_id]).ids
 
@@ -45,3 +48,10 @@ def test_whole_run_on_odd_tables(spark, tmp_path, docs):
     rows = corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids").collect()
     assert {row.doc_id for row in rows} == ({6, 7, None, -8} if docs else set())
     assert all(row.lossless and row.key == "key" for row in rows)
+
+
+def test_the_last_stage_takes_odd_rows_that_come_from_no_file(spark):
+    rows = corpus_pipeline.tokenize(spark, corpora.odd_frame(spark), "").drop("token_ids").collect()
+    in_order = sorted(rows, key=lambda row: row.position)
+    assert [row.doc_id for row in in_order] == [doc[0] for doc in corpora.odd_documents()]
+    assert all(row.lossless and row.row == "row" for row in rows)
