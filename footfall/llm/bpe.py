@@ -76,8 +76,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 class Encoding:
     """The pre-tokens of a batch of texts, and the tokens of each.
 
-    `data` and `offsets` are as from `text.flat_bytes`. `cuts` has the byte offsets of the pre-tokens,
-    `blank` marks the bytes of white space, and `tokens` has a list per pre-token.
+    `data` and `offsets` are as from `text.flat_bytes`. `cuts` has the byte offsets of the
+    pre-tokens, `blank` marks the bytes of white space, and `tokens` has a list per pre-token.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array):

@@ -45,12 +45,16 @@ class CentroidGraph:
 
     def distances(self, point: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Give squared distances to some centroids, never quite zero, so that ratios exist."""
-        return np.maximum(self._squares[nodes] - 2 * (self.centroids[nodes] @ point) + point @ point, 1e-12)
+        squares = self._squares[nodes] - 2 * (self.centroids[nodes] @ point) + point @ point
+        return np.maximum(squares, 1e-12)
 
-    def search(self, point: np.ndarray, beam: int, ratio: float = 1) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, point: np.ndarray, beam: int, ratio: float = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Give the centroids met on the way to a point, and their `distances`, nearest first.
 
-        The search goes on from the `beam` nearest so far and from all within `ratio` of the nearest.
+        The search goes on from the `beam` nearest so far and from all within `ratio` of the
+        nearest.
         """
         met = np.zeros(len(self.centroids), bool)
         fresh = nodes = self._entries

@@ -37,20 +37,22 @@ class ChainCrf:
         """Maximise the likelihood of labelled chains, less an L2 `penalty`, by Adam."""
         corpus = _Corpus([example for example in examples if example[0]])
         values, mean, spread = np.zeros((3, 8 + len(corpus.names)))
+        transitions, weights = values[:8].reshape(2, 2, 2), values[8:]
         for done in range(1, passes + 1):
-            slope = corpus.gradient(values[8:], values[:8].reshape(2, 2, 2)) + penalty * values
+            slope = corpus.gradient(weights, transitions) + penalty * values
             mean += (1 - _MOMENTUM) * (slope - mean)
             spread += (1 - _SMOOTHING) * (slope**2 - spread)
             scale = np.sqrt(spread / (1 - _SMOOTHING**done)) + 1e-8
             values -= _LEARNING_RATE * mean / (1 - _MOMENTUM**done) / scale
-        return cls(dict(zip(corpus.names, values[8:].tolist())), values[:8].reshape(2, 2, 2).tolist())
+        return cls(dict(zip(corpus.names, weights.tolist())), transitions.tolist())
 
     def decode(self, chain: Sequence[Step]) -> list[bool]:
         """Find the most probable labels by the Viterbi algorithm."""
         best_false = best_true = 0.0
         choices: list[tuple[bool, bool]] = []
         for features, tied in chain:
-            (stay_false, rise), (fall, stay_true) = self.transitions[tied] if choices else [[0, 0]] * 2
+            moves = self.transitions[tied] if choices else [[0.0, 0.0], [0.0, 0.0]]
+            (stay_false, rise), (fall, stay_true) = moves
             into_false = best_false + stay_false, best_true + fall
             into_true = best_false + rise, best_true + stay_true
             choices.append((into_false[1] > into_false[0], into_true[1] > into_true[0]))
@@ -69,7 +71,8 @@ class _Corpus:
     def __init__(self, examples: Sequence[tuple[Sequence[Step], Sequence[bool]]]):
         steps = [step for chain, _ in examples for step in chain]
         self.names: dict[Hashable, int] = {}
-        numbers = [self.names.setdefault(f, len(self.names)) for step in steps for f in step.features]
+        features = [feature for step in steps for feature in step.features]
+        numbers = [self.names.setdefault(feature, len(self.names)) for feature in features]
         self._features = np.array(numbers, np.int64)
         self._owners = owners(offsets_of([len(step.features) for step in steps]))
         self._tied = np.array([step.tied for step in steps], np.int64)
@@ -96,7 +99,9 @@ class _Corpus:
         total = np.logaddexp(through[:, 0], through[:, 1])
         excess = np.exp(through[:, 1] - total) - self._labels
         at = self._followers
-        pairs = np.exp(forward[at - 1, :, None] + moves[at] + (backward - total[:, None])[at, None, :])
+        onward = (backward - total[:, None])[at, None, :]
+        pairs = np.exp(forward[at - 1, :, None] + moves[at] + onward)
         pairs[np.arange(len(at)), self._labels[at - 1], self._labels[at]] -= 1
         by_tie = [pairs[self._tied[at] == tied].sum(axis=0).ravel() for tied in (0, 1)]
-        return np.concatenate([*by_tie, np.bincount(self._features, excess[self._owners], len(weights))])
+        by_feature = np.bincount(self._features, excess[self._owners], len(weights))
+        return np.concatenate([*by_tie, by_feature])

@@ -22,7 +22,7 @@ def fit_extractor(
     starters: int = 300,
     seed: int = 0,
 ) -> ChainCrf:
-    """Train on up to `sample_pages` pages of up to `longest_page` bytes, picked by a hash of `html`.
+    """Train on up to `sample_pages` pages of up to `longest_page` bytes, picked by a hash.
 
     If `pages` has the column `main_blocks`, it lists the texts of each page's main blocks in order,
     and rows in which it is null are not used. Otherwise the pages whose markup announces an article
@@ -55,7 +55,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """
 
     def kernel(htmls: pa.Array) -> dict:
-        return {"text": pa.array([main_text(html, model) for html in htmls.to_pylist()], pa.string())}
+        texts = [main_text(html, model) for html in htmls.to_pylist()]
+        return {"text": pa.array(texts, pa.string())}
 
     return with_computed(pages, kernel, [whole_text("html")], "text string")
 

@@ -23,8 +23,8 @@ ROLE_WORDS = {
 
 _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr "
+    "picture q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
 _BREAKS = frozenset("body head hr html".split())
@@ -125,8 +125,8 @@ class _Page:
         role, hidden = _announced(tag, attributes)
         if tag not in _INLINE:
             ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
-            while tag not in _UNSEEN and self._open[depth := self._open[-1].block_depth].tag in ended:
-                self._close_from(depth)
+            while tag not in _UNSEEN and self._open[self._open[-1].block_depth].tag in ended:
+                self._close_from(self._open[-1].block_depth)
         outer = self._open[-1]
         hidden = hidden or outer.hidden
         is_block = not hidden and (tag not in _INLINE or role not in (None, CONTENT))

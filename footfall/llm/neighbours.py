@@ -2,8 +2,9 @@
 
 The design follows SPANN (Chen et al., 2021). Only the centroids are in memory, in a graph. A vector
 near a border is posted to several lists. A query reads the lists whose centroids are within a ratio
-of its distance to the nearest one, and scores their vectors exactly. For clustering, vectors get one
-more component that puts them all on a sphere, where the largest inner product is the least distance.
+of its distance to the nearest one, and scores their vectors exactly. For clustering, vectors get
+one more component that puts them all on a sphere, where the largest inner product is the least
+distance.
 
 Tables have the columns `vec_id` and `embedding`; others are ignored. A row takes no part if its id
 is null, or if its vector is null, zero, not finite throughout or not of the index's length. Of the
@@ -72,9 +73,9 @@ def build_index(
 ) -> PostingIndex | None:
     """Index every vector of the commonest length; give None if no row takes part.
 
-    For `n` vectors, `4 * sqrt(n)` centroids, `max_lists` at most, are fitted on at most `sample_rows`
-    rows picked by a hash. A vector is posted to up to `replicas` lists whose squared distance is
-    within `border_ratio` of the least.
+    For `n` vectors, `4 * sqrt(n)` centroids, `max_lists` at most, are fitted on at most
+    `sample_rows` rows picked by a hash. A vector is posted to up to `replicas` lists whose squared
+    distance is within `border_ratio` of the least.
     """
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     lengths = vectors.where(_sound()).groupBy(F.size("embedding").alias("dimensions"))
@@ -119,7 +120,9 @@ def calibrated_ratio(
     found = index.postings.join(F.broadcast(exact), "vec_id").select("query_id", "lists").collect()
     points = dict(zip(ids.tolist(), _query_points(vectors)))
     nearest = {query: index.graph.search(point, _BEAM)[1][0] for query, point in points.items()}
-    needed = [index.graph.distances(points[query], lists).min() / nearest[query] for query, lists in found]
+    needed = [
+        index.graph.distances(points[query], lists).min() / nearest[query] for query, lists in found
+    ]
     return max(1.0, np.quantile(needed or [1.0], recall, method="higher")) * (1 + 1e-9)
 
 
@@ -140,7 +143,8 @@ def search(
 
     asking = _usable(queries, index.dimensions)
     probes = materialize(with_computed(asking, probe, [F.col("embedding")], "lists array<bigint>"))
-    both = index.postings.withColumn("asks", F.lit(False)).union(probes.withColumn("asks", F.lit(True)))
+    posted = index.postings.withColumn("asks", F.lit(False))
+    both = posted.union(probes.withColumn("asks", F.lit(True)))
     entries = both.withColumn("list", F.explode("lists")).drop("lists")
 
     asks = F.col("asks")
@@ -149,7 +153,8 @@ def search(
     shaped = Lookup.of(shapes.where(F.least("blocks", "parts") > 0)).join_to(entries, ["list"])
     own = F.pmod(F.xxhash64("vec_id"), F.when(asks, F.col("blocks")).otherwise(F.col("parts")))
     others = F.when(asks, F.col("parts")).otherwise(F.col("blocks"))
-    tile = F.when(asks, F.xxhash64("list", own, "other")).otherwise(F.xxhash64("list", "other", own))
+    block_and_part = F.when(asks, F.array(own, "other")).otherwise(F.array("other", own))
+    tile = F.xxhash64("list", block_and_part)
     copies = shaped.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
     tiles = copies.select(tile.alias("tile"), "asks", "vec_id", "embedding")
     return _ranked(map_groups(tiles, "tile", partial(_score_tiles, k), _HITS, _ROWS_AT_ONCE), k)
@@ -204,7 +209,8 @@ def _score_tiles(k: int, batch: pa.RecordBatch) -> dict:
     ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
     asks = batch["asks"].to_numpy(zero_copy_only=False)
     found = []
-    for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1):
+    borders = np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1
+    for rows in np.split(np.arange(len(ids)), borders):
         asking, posted = rows[asks[rows]], rows[~asks[rows]]
         found.append(_best_pairs(ids[asking], vectors[asking], ids[posted], vectors[posted], k))
     return _hit_lists(found, k)
@@ -213,7 +219,7 @@ def _score_tiles(k: int, batch: pa.RecordBatch) -> dict:
 def _best_pairs(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give `(query_id, vec_id, score)` for each query's `k` best vectors and any that tie with them.
+    """Give `(query_id, vec_id, score)` for each query's `k` best vectors.
 
     A matrix product, whose rounding depends on the shapes, only draws up the short list. Its pairs
     are summed again in the order of the components, so equal vectors always get equal scores.

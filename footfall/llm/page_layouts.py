@@ -72,7 +72,8 @@ class _Writer:
 
     def _chrome(self, role: str) -> str:
         count = self._random.randint(1, 7)
-        links = [f"<a>{self._sentence(1, 6 if role == 'sidebar' else 2)}</a> " for _ in range(count)]
+        longest = 6 if role == "sidebar" else 2
+        links = [f"<a>{self._sentence(1, longest)}</a> " for _ in range(count)]
         listed = f"<ul><li>{'<li>'.join(links)}</ul>" if count % 3 else "".join(links)
         heading = self._random.choice(["<h1>{}</h1>", "<h3>{}</h3>", "<div>{}</div>", ""])
         blurb = self._random.choice(["<p>{}</p>", "{}"]).format(self._sentence(3, 30))
@@ -80,7 +81,8 @@ class _Writer:
             case "menu":
                 body = listed
             case "header" | "sidebar":
-                body = heading.format(self._sentence(1, 4)) + self._random.choice([listed, blurb + listed])
+                title = heading.format(self._sentence(1, 4))
+                body = title + self._random.choice([listed, blurb + listed])
             case "comments":
                 body = "".join(self._comment() for _ in range(count))
             case _:

@@ -82,7 +82,7 @@ def _classes(code_points: np.ndarray) -> np.ndarray:
 
 
 def _classify(character: str) -> int:
-    """Ask `tokenizers`, once per character, since Python's Unicode tables may be another version."""
+    """Ask `tokenizers`, once per character, as Python may know another version of Unicode."""
     splitter = ByteLevel(add_prefix_space=False)
     for kind, member in ((_LETTER, "a"), (_NUMBER, "0"), (_OTHER, "!")):
         if len(splitter.pre_tokenize_str(member + character)) == 1:

@@ -73,7 +73,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @frees_intermediates
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to WARC files with revisits for copies, and report what reading them gives."""
+    """Write all pages to WARC files, with revisits for copies, and report what is read back."""
     folder = work_folder(spark, "archives")
     try:
         path = f"{folder.path}/pages"
@@ -113,10 +113,11 @@ def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every page's article, by a model trained on some of the pages and on starter layouts."""
+    """Extract every page's article, by a model trained on some pages and on starter layouts."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = extraction.extract_main_text(pages, extraction.fit_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 @frees_intermediates
@@ -144,10 +145,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = materialize(quality.rule_statistics(docs).drop("text"))
     model = quality.fit_quality_model(statistics, read_corpus(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.judge(statistics, model).select("doc_id", *counts, "base_failed", "kept", "anomaly")
+    judged = quality.judge(statistics, model)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every run of 35 words that occurs twice or more, and report what each document keeps."""
-    cleaned = repeats.remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    """Remove every run of 35 words that occurs twice or more, and report what is kept."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", digest)

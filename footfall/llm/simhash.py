@@ -55,9 +55,11 @@ def near_duplicate_groups(
     """
     prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     members = _with_components(materialize(prints), max_distance, bucket_rows)
-    groups = members.groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    named = Lookup.of(groups.where(F.col("n") > 1).drop("n")).join_to(members, ["component"], "left")
-    return named.select("doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id"))
+    groups = members.groupBy("component").agg(F.min("doc_id"), F.count("*"))
+    shared = groups.toDF("component", "first", "size").where(F.col("size") > 1).drop("size")
+    named = Lookup.of(shared).join_to(members, ["component"], "left")
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 @frees_intermediates

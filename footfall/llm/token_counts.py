@@ -28,7 +28,7 @@ _EDITED = f"text string, n_chars_encoded bigint, {_COUNTED}"
 
 
 class CountTree:
-    """Sums `(characters, tokens)` in heap order: the root is node 1, and the leaves the last half."""
+    """Sums `(characters, tokens)` in heap order: node 1 is the root, the last half are leaves."""
 
     def __init__(self, nodes: np.ndarray):
         self._nodes = nodes
@@ -61,7 +61,7 @@ class CountTree:
         return int(self._nodes[1, _TOKENS])
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """Give the leaf that holds a character, or the nearest one, and where it starts and ends."""
+        """Give the leaf that holds a character, or the nearest, and where it starts and ends."""
         position = min(position, self.characters - 1)
         width, node, start = len(self._nodes) // 2, 1, 0
         while node < width:
@@ -73,8 +73,8 @@ class CountTree:
     def replace(self, first: int, stop: int, segments: np.ndarray) -> None:
         """Put segments in place of a range of leaves, and update the sums above them.
 
-        If they do not fit, the later leaves move up and all sums are taken anew. Earlier leaves keep
-        their numbers either way.
+        If they do not fit, the later leaves move up and all sums are taken anew. Earlier leaves
+        keep their numbers either way.
         """
         nodes, width = self._nodes, len(self._nodes) // 2
         low, high = width + first, width + stop
@@ -115,15 +115,18 @@ def count_tokens(
 
 
 def apply_edits(
-    counted: DataFrame, tokenizer_path: str | None = None, segment_pretokens: int = SEGMENT_PRETOKENS
+    counted: DataFrame,
+    tokenizer_path: str | None = None,
+    segment_pretokens: int = SEGMENT_PRETOKENS,
 ) -> DataFrame:
     """Apply the column `edits` to rows of `count_tokens`, updating `text`, `n_tokens` and the tree.
 
     An edit `(start, end, replacement)` is in code points of the text before all edits, with the end
     excluded. Edits go by start, then end, then as listed; each is clipped to the text and to what
-    earlier ones left. A null replacement deletes, an edit without both bounds is ignored, and a null
-    text is empty. `n_chars_encoded` tells how much text was encoded again: the touched segments and
-    a few characters of context. A tree that is null or not of the text's length is built anew.
+    earlier ones left. A null replacement deletes, an edit without both bounds is ignored, and a
+    null text is empty. `n_chars_encoded` tells how much text was encoded again: the touched
+    segments and a few characters of context. A tree that is null or not of the text's length is
+    built anew.
     """
     definition = read_tokenizer(tokenizer_path)
 
@@ -180,7 +183,8 @@ def edit_batch(
     for (row, region), segments in reversed(recounted):
         trees[row].replace(region.first, region.stop, segments)
         encoded[row] += region.end - region.start
-    return {"text": pa.array(edited, pa.string()), "n_chars_encoded": encoded} | _tree_columns(trees)
+    changed = {"text": pa.array(edited, pa.string()), "n_chars_encoded": encoded}
+    return changed | _tree_columns(trees)
 
 
 def _edited(

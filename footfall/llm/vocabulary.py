@@ -1,9 +1,9 @@
 """Byte-level BPE vocabularies, and encoding words by a walk over their trie.
 
 A prefix of a BPE encoding is the encoding of its own bytes. So an encoding is fixed by its last
-token, which is the one token that ends the bytes and that BPE would not merge with the last token of
-what comes before it (van Antwerpen and Neubeck, 2024). A depth-first walk hands these last tokens
-down the trie, and each prefix is solved once, however many words share it.
+token, which is the one token that ends the bytes and that BPE would not merge with the last token
+of what comes before it (van Antwerpen and Neubeck, 2024). A depth-first walk hands these last
+tokens down the trie, and each prefix is solved once, however many words share it.
 """
 
 import json
@@ -24,9 +24,9 @@ _MEMO_ENTRIES = 500_000
 class Trie:
     """The trie of distinct, non-empty words, as arrays over its nodes in depth-first order.
 
-    `labels` has the byte on the edge into each node, `depths` its distance from the root, and `ends`
-    the node at which each word ends. Words are inserted in sorted order, in which each adds a node
-    per byte beyond what it shares with the word before.
+    `labels` has the byte on the edge into each node, `depths` its distance from the root, and
+    `ends` the node at which each word ends. Words are inserted in sorted order, in which each adds
+    a node per byte beyond what it shares with the word before.
     """
 
     def __init__(self, words: pa.Array):
@@ -50,7 +50,8 @@ class Vocabulary:
         settings = json.loads(definition)
         _check_supported(settings)
         ids, alphabet = settings["model"]["vocab"], _byte_alphabet()
-        self.specials = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        added = settings["added_tokens"]
+        self.specials = {token["content"].encode(): token["id"] for token in added}
         self._ids = {bytes([byte]): ids[letter] for letter, byte in alphabet.items()}
         self._ranks: dict[tuple[int, int], int] = {}
         self._origins: dict[int, tuple[int, int, int]] = {}
@@ -67,7 +68,8 @@ class Vocabulary:
         for name, token in ids.items():
             if token not in spellings:
                 spellings[token] = bytes(map(alphabet.get, name))
-        self.spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
+        # The last entry is empty, and stands for every unknown id.
+        self.spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
         self._stems = {spelt[:end] for spelt in self._ids for end in range(1, len(spelt) + 1)}
         self._steps = _Memo(self._step)
         self._fitting = _Memo(lambda pair: self._stay_apart(pair >> 32, pair & 0xFFFFFFFF))

@@ -52,12 +52,13 @@ def write_warc(
 ) -> None:
     """Write a record per row `(page_id, url, html)` to `*.warc.gz` files in the new folder `path`.
 
-    Of the rows with equal payloads of at least `min_revisit_bytes`, that with the smallest `page_id`
-    (null last) is a response, and the others revisit it. Responses are chunked, and segmented beyond
-    `segment_bytes`. Each record is a gzip member. The folder appears only once it is complete.
+    Of the rows with equal payloads of at least `min_revisit_bytes`, that with the smallest
+    `page_id` (null last) is a response, and the others revisit it. Responses are chunked, and
+    segmented beyond `segment_bytes`. Each record is a gzip member. The folder appears only once it
+    is complete.
 
-    A null `html` is empty and a null `url` is `about:blank`. Rows that are equal in all three columns
-    are one capture, written as often as it is given. Other columns are ignored.
+    A null `html` is empty and a null `url` is `about:blank`. Rows that are equal in all three
+    columns are one capture, written as often as it is given. Other columns are ignored.
     """
     if not 0 < segment_bytes <= _LONGEST_SEGMENT:
         raise ValueError(f"a segment must hold between 1 and {_LONGEST_SEGMENT} bytes")
@@ -110,7 +111,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A record that is stored twice is read twice.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc*").load(path)
-    records = _parsed(files, segments=False).unionByName(_reassembled(_parsed(files, segments=True)))
+    whole, segments = _parsed(files, segments=False), _parsed(files, segments=True)
+    records = whole.unionByName(_reassembled(segments))
     kinds = {"page_id": "bigint", "captured_at": "timestamp"}
     return records.withColumns({name: F.col(name).try_cast(kind) for name, kind in kinds.items()})
 
@@ -125,9 +127,11 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     wanted = records.where(revisit).select(target.alias("record_id")).distinct()
     responses = records.where(F.col("record_type") == "response").dropDuplicates(["record_id"])
     referred = responses.join(wanted.hint("merge"), "record_id", "left_semi")
-    found = attach(records, target, referred.select(F.col("record_id").alias("key"), "page_id", *columns), name)
+    originals = referred.select(F.col("record_id").alias("key"), "page_id", *columns)
+    found = attach(records, target, originals, name)
     taken = {c: F.when(revisit, F.col(name)[c]).otherwise(F.col(c)) for c in columns}
-    return found.withColumns(taken | {"refers_to": F.when(revisit, F.col(name)["page_id"])}).drop(name)
+    page = F.when(revisit, F.col(name)["page_id"])
+    return found.withColumns(taken | {"refers_to": page}).drop(name)
 
 
 def _members(date: str, segment_bytes: int, pages: pa.RecordBatch) -> dict:
@@ -216,7 +220,8 @@ def _reassembled(segments: DataFrame) -> DataFrame:
 
     def decode(*columns: pa.Array) -> dict:
         rows = zip(*(column.to_pylist() for column in columns))
-        return _by_column([{"problem": gap} if gap else _decoded(*rest) for *rest, gap in rows], bodies)
+        decoded = [{"problem": gap} if gap else _decoded(*record) for *record, gap in rows]
+        return _by_column(decoded, bodies)
 
     inputs = [F.col(name) for name in ("block", "record_type", "payload_digest", "gap")]
     decoded = with_computed(checked, decode, inputs, ", ".join(map(" ".join, bodies.items())))

@@ -24,7 +24,8 @@ def sha256(text: str) -> str:
 def prose(seed: object, words: int) -> str:
     random = Random(str(seed))
     syllables = "an be co da el fi go hu is ja ké lo mu ne or pa".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    made = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(made)
 
 
 def odd_documents() -> list[tuple[int | None, str | None, str | None]]:

@@ -43,11 +43,13 @@ def test_report_matches_the_library(spark, corpus_dir, corpus, tokenizer):
         ids = tokenizer.encode(doc["text"], add_special_tokens=False).ids
         texts = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
         expected[doc["doc_id"]] = (len(ids), *map(corpora.sha256, texts))
-    assert {row[0]: row[1:] for row in queries.token_round_trip(spark, corpus_dir).collect()} == expected
+    rows = queries.token_round_trip(spark, corpus_dir).collect()
+    assert {row.doc_id: row[1:] for row in rows} == expected
 
 
 def test_odd_rows_survive_encoding_and_decoding(spark, tokenizer):
-    rows = bpe.decode(bpe.encode(corpora.odd_frame(spark).withColumn("token_ids", F.lit(0)))).collect()
+    docs = corpora.odd_frame(spark).withColumn("token_ids", F.lit(0))
+    rows = bpe.decode(bpe.encode(docs)).collect()
     corpora.assert_same_documents(rows, corpora.odd_documents())
     for row in rows:
         assert row.token_ids == tokenizer.encode(row.text or "", add_special_tokens=False).ids

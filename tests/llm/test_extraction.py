@@ -1,6 +1,6 @@
 import re
 from html import unescape
-from itertools import product
+from itertools import compress, product
 from random import Random
 
 import pytest
@@ -41,7 +41,8 @@ def test_report_gives_each_article_also_of_pages_not_trained_on(spark, samples):
         article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
         text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page_id] = (url, text, len(text))
-    assert {r[0]: r[1:] for r in queries.main_texts(spark, f"{samples}/sf0.1").collect()} == expected
+    rows = queries.main_texts(spark, f"{samples}/sf0.1").collect()
+    assert {row.page_id: row[1:] for row in rows} == expected
 
 
 @pytest.mark.parametrize("html", LAYOUTS, ids=range(len(LAYOUTS)))
@@ -50,9 +51,11 @@ def test_hand_written_layouts(model, html):
 
 
 def test_a_model_trained_on_given_labels_is_accurate_on_held_out_pages(spark):
-    labelled = spark.createDataFrame(starter_pages(200, 1), "html string, main_blocks array<string>")
+    schema = "html string, main_blocks array<string>"
+    labelled = spark.createDataFrame(starter_pages(200, seed=1), schema)
     model = extraction.fit_extractor(labelled, starters=0)
-    exact = [extraction.main_text(html, model) == " ".join(main) for html, main in starter_pages(200, 2)]
+    held_out = starter_pages(200, seed=2)
+    exact = [extraction.main_text(html, model) == " ".join(main) for html, main in held_out]
     assert sum(exact) >= 0.9 * len(exact)
 
 
@@ -81,7 +84,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
         chain = [Step(random.sample("abcde", 2), random.random() < 0.5) for _ in range(6)]
 
         def score(labels):
-            own = sum(crf.weights[f] for step, main in zip(chain, labels) if main for f in step.features)
+            own = sum(crf.weights[f] for step in compress(chain, labels) for f in step.features)
             return own + sum(moves[s.tied][a][b] for s, a, b in zip(chain[1:], labels, labels[1:]))
 
         best = max(map(score, product([False, True], repeat=6)))
@@ -95,5 +98,6 @@ def test_odd_rows_with_a_model_from_an_empty_table(spark):
     pages = corpora.with_clashing_columns(pages).withColumn("text", F.lit(0))
     model = extraction.fit_extractor(pages.limit(0))
     rows = extraction.extract_main_text(pages, model).collect()
-    assert len(rows) == 5 and all(row.text == expected[row.html] and row.key == "key" for row in rows)
+    assert len(rows) == 5
+    assert all(row.text == expected[row.html] and row.key == "key" for row in rows)
     assert extraction.extract_main_text(pages.limit(0), model).collect() == []

@@ -42,7 +42,8 @@ def assert_follows_targets(planned):
 def test_report_meets_the_targets(spark, corpus_dir, corpus):
     rows = {row.doc_id: row for row in queries.curriculum_mix(spark, corpus_dir).collect()}
     assert len(rows) == len(corpus["documents"])
-    assert_follows_targets([((d["text"], d["source"]), rows[d["doc_id"]]) for d in corpus["documents"]])
+    docs = corpus["documents"]
+    assert_follows_targets([((doc["text"], doc["source"]), rows[doc["doc_id"]]) for doc in docs])
 
 
 def test_odd_rows_meet_the_targets_under_any_partitioning(spark, without_broadcasts):
@@ -60,7 +61,11 @@ def test_the_order_of_the_mix_follows_the_schedule(spark):
     names = F.lit(["rising", "falling", "middle", "unscheduled"])
     source = names[F.col("id") % 4].alias("source")
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), source)
-    curves = [("rising", [0.0, 0.0, 1.0]), ("falling", [1.0, 0.0, 0.0]), ("middle", [0.0, 1.0, 0.0])]
+    curves = [
+        ("rising", [0.0, 0.0, 1.0]),
+        ("falling", [1.0, 0.0, 0.0]),
+        ("middle", [0.0, 1.0, 0.0]),
+    ]
     mixed = mixing.mix_documents(docs, spark.createDataFrame(curves, SCHEDULE), budget_share=0.8)
     order = [row.source for row in mixed.collect()]
     assert [Counter(order[at : at + 800]) for at in range(0, len(order), 800)] == [
@@ -72,8 +77,9 @@ def test_the_order_of_the_mix_follows_the_schedule(spark):
 
 
 def test_negative_weights_are_refused(spark):
+    schedule = spark.createDataFrame([("a", [1.0, -1.0])], SCHEDULE)
     with pytest.raises(Exception, match="not negative"):
-        mixing.plan_mix(corpora.odd_frame(spark), spark.createDataFrame([("a", [1.0, -1.0])], SCHEDULE))
+        mixing.plan_mix(corpora.odd_frame(spark), schedule)
 
 
 def test_tables_without_words(spark):

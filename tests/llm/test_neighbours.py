@@ -15,7 +15,8 @@ VECTORS = "vec_id bigint, embedding array<float>"
 def brute_force(vectors, query, k):
     ids, matrix = list(vectors), np.array(list(vectors.values()), np.float64)
     scores = np.cumsum(matrix * np.array(vectors[query], np.float64), axis=1)[:, -1].tolist()
-    return sorted(((i, s) for i, s in zip(ids, scores) if i != query), key=lambda h: (-h[1], h[0]))[:k]
+    hits = [hit for hit in zip(ids, scores) if hit[0] != query]
+    return sorted(hits, key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
 def by_query(rows):
@@ -31,7 +32,8 @@ def recall(vectors, rows, k):
     assert set(found) == {i for i in vectors if i % 20 == 0}
     assert all(hits == sorted(set(hits), key=lambda h: (-h[1], h[0])) for hits in found.values())
     assert {len(hits) for hits in found.values()} == {k}
-    return np.mean([len(set(hits) & set(brute_force(vectors, q, k))) / k for q, hits in found.items()])
+    true_hits = [set(hits) & set(brute_force(vectors, query, k)) for query, hits in found.items()]
+    return np.mean([len(hits) / k for hits in true_hits])
 
 
 def test_report_reaches_its_recall_with_exact_scores(spark, corpus_dir, corpus):

@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, corpus,
 def test_whole_run_on_odd_tables(spark, tmp_path, docs):
     frame = corpora.with_clashing_columns(spark.createDataFrame(docs, corpora.DOCUMENTS))
     frame.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids").collect()
     assert {row.doc_id for row in rows} == ({6, 7, None, -8} if docs else set())
     assert all(row.lossless and row.key == "key" for row in rows)

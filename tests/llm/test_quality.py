@@ -18,14 +18,16 @@ def base_statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeats = len({at + i for at, triple in enumerate(triples) if counts[triple] > 1 for i in range(3)})
+    repeated = [at for at, triple in enumerate(triples) if counts[triple] > 1]
+    repeats = len({at + step for at in repeated for step in range(3)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
 def test_statistics_of_odd_rows_match_plain_python(spark):
-    rows = quality.rule_statistics(corpora.odd_frame(spark).withColumn("n_words", F.lit("x"))).collect()
+    docs = corpora.odd_frame(spark).withColumn("n_words", F.lit("x"))
+    rows = quality.rule_statistics(docs).collect()
     corpora.assert_same_documents(rows, corpora.odd_documents())
     for row in rows:
         assert tuple(row[name] for name in BASE) == base_statistics(row.text)
@@ -39,7 +41,8 @@ def test_report_matches_plain_python(spark, corpus_dir, corpus):
 
 
 def test_forest_separates_held_out_labels(spark, samples):
-    docs, labels = (queries.read_corpus(spark, f"{samples}/sf0.1", t) for t in ("documents", "labels"))
+    docs = queries.read_corpus(spark, f"{samples}/sf0.1", "documents")
+    labels = queries.read_corpus(spark, f"{samples}/sf0.1", "labels")
     statistics, held_out = quality.rule_statistics(docs), F.col("doc_id") % 2 == 1
     model = quality.fit_quality_model(statistics, labels.where(~held_out))
     judged = quality.judge(statistics, model).join(labels.where(held_out), "doc_id")
@@ -51,7 +54,8 @@ def test_forest_separates_held_out_labels(spark, samples):
 def test_without_usable_labels_only_the_fixed_rules_reject(spark):
     passing = [doc for doc in corpora.odd_documents() if not base_statistics(doc[1])[-1]]
     for labels in ([], [(6, 1), (6, 0), (7, None), (None, 0)]):
-        kept = quality.drop_low_quality(corpora.odd_frame(spark), spark.createDataFrame(labels, LABELS))
+        table = spark.createDataFrame(labels, LABELS)
+        kept = quality.drop_low_quality(corpora.odd_frame(spark), table)
         corpora.assert_same_documents(kept.collect(), passing)
 
 

@@ -35,7 +35,7 @@ def expected_groups(docs):
     distinct = {value for _, value in prints}
     reach = classes(distinct, close_pairs(distinct, 4))
     return Counter(
-        (doc_id, own, min((i for i, f in prints if f in reach[own] and i is not None), default=None))
+        (doc_id, own, min({i for i, other in prints if other in reach[own]} - {None}, default=None))
         for doc_id, own in prints
     )
 

@@ -8,7 +8,8 @@ from tests.llm import corpora
 from tests.llm.test_bpe import FRAGMENTS, tricky_text
 
 EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
-long_text = strategies.lists(strategies.sampled_from(FRAGMENTS), min_size=80, max_size=200).map("".join)
+fragment = strategies.sampled_from(FRAGMENTS)
+long_text = strategies.lists(fragment, min_size=80, max_size=200).map("".join)
 one_edit = strategies.tuples(strategies.integers(0, 90), strategies.integers(0, 12), tricky_text)
 
 
@@ -31,10 +32,12 @@ def test_counts_stay_exact_through_successive_edits(vocabulary, tokenizer, text,
     for steps in passes:
         edits, expected, at = [], "", 0
         for skip, length, replacement in steps:
-            edits.append({"start": at + skip, "end": at + skip + length, "replacement": replacement})
+            start = at + skip
+            edits.append({"start": start, "end": start + length, "replacement": replacement})
             expected += text[at : at + skip] + replacement
             at += skip + length
-        edited = token_counts.edit_batch(vocabulary, pa.array([text]), trees, pa.array([edits]), pretokens)
+        batch = pa.array([text]), trees, pa.array([edits])
+        edited = token_counts.edit_batch(vocabulary, *batch, pretokens)
         text, trees = expected + text[at:], edited["count_tree"]
         assert edited["text"].to_pylist() == [text]
         assert edited["n_tokens"].to_pylist() == [count(tokenizer, text)]

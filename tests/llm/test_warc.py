@@ -36,7 +36,8 @@ def expected_report(pages):
 
 def test_report_on_the_sample(spark, corpus_dir, corpus):
     rows = queries.archive_round_trip(spark, corpus_dir).collect()
-    assert Counter(map(tuple, rows)) == expected_report([tuple(p.values()) for p in corpus["pages"]])
+    pages = [tuple(page.values()) for page in corpus["pages"]]
+    assert Counter(map(tuple, rows)) == expected_report(pages)
 
 
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
@@ -49,11 +50,14 @@ def test_report_on_odd_tables(spark, tmp_path, without_broadcasts, pages):
 
 def test_payloads_come_back_from_segments_in_different_files(spark, tmp_path):
     folder, pages = tmp_path / "crawl", spark.createDataFrame(ODD_PAGES, PAGES)
-    warc.write_warc(pages, str(folder), min_revisit_bytes=1, segment_bytes=30_000, records_per_file=4)
+    small_files = {"segment_bytes": 30_000, "records_per_file": 4}
+    warc.write_warc(pages, str(folder), min_revisit_bytes=1, **small_files)
     files = list(folder.glob("*.warc.gz"))
-    assert len(files) > 7 and all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1") for f in files)
+    assert len(files) > 7
+    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1") for file in files)
 
-    rows = warc.resolve_revisits(materialize(warc.read_warc(spark, str(folder))), ["payload"]).collect()
+    records = materialize(warc.read_warc(spark, str(folder)))
+    rows = warc.resolve_revisits(records, ["payload"]).collect()
     expected = Counter((page_id, html or "") for page_id, _, html in ODD_PAGES)
     assert Counter((row.page_id, row.payload.decode()) for row in rows) == expected
     assert {row.page_id for row in rows if row.record_type == "revisit"} == {5, None, 8}
@@ -66,7 +70,7 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     block = warc_format.chunked_response(b"0123456789" * 30, 64)
 
     def segments(page_id, block=block, **more):
-        names = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:test:{page_id}>", "Page-ID": page_id}
+        names = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:{page_id}>", "Page-ID": page_id}
         place = {"WARC-Date": "2024-01-01T00:00:00Z", "WARC-Target-URI": "http://a.example/"}
         return list(warc_format.segmented(names | place | more, block, 100))
 
@@ -92,6 +96,7 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
 
 
 def test_chunk_extensions_trailers_and_plain_bodies():
-    chunked = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\nA;x=1\r\n0123\r\n6789\r\n0\r\nT: v\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n"
+    chunked = head + b"A;x=1\r\n0123\r\n6789\r\n0\r\nT: v\r\n\r\n"
     assert warc_format.response_payload(chunked) == b"0123\r\n6789"
     assert warc_format.response_payload(b"HTTP/1.0 200 OK\r\n\r\n3\r\nabc") == b"3\r\nabc"
