@@ -37,8 +37,8 @@ class HourlyTraffic:
     def load(self, behavior: DataFrame, day: date) -> None:
         """Take in a UTC day's arrivals. New days go oldest first.
 
-        Loading a day again replaces its earlier load, so a day can be loaded before it is over. With
-        the same rows, that changes nothing.
+        Loading a day again replaces its earlier load, so a day can be loaded before it is over.
+        With the same rows, that changes nothing.
         """
         number = (day - _EPOCH).days
         current = {batch >> _ATTEMPT_BITS: batch for batch in self._loads.batches()}
@@ -68,7 +68,7 @@ class HourlyTraffic:
             self._loads.append(rows, batch, note=summary)
 
     def _recount(self, loads: DataFrame, replaced: DataFrame, since: int) -> None:
-        """Upsert all hours from `since` on. One that only the replaced load had gets null events."""
+        """Upsert all hours from `since` on. One that only `replaced` had gets null events."""
         totals = (
             loads.unionByName(replaced.select("window_end"), allowMissingColumns=True)
             .where(F.col("window_end") >= F.timestamp_micros(F.lit(since)))

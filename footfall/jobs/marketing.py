@@ -1,7 +1,7 @@
 """Live counts per behaviour and channel, from typed marketing events. Uninstalls do not count.
 
-With `wall_clock`, an event counts in the window in which it is processed, whatever its own time.
-A window's state is one number per behaviour and channel, so it is kept for good, and an event counts
+With `wall_clock`, an event counts in the window in which it is processed, whatever its own time. A
+window's state is one number per behaviour and channel, so it is kept for good, and an event counts
 however late it comes.
 """
 

@@ -18,8 +18,8 @@ def purchase_propensity(behavior: DataFrame, training_days: int = 3) -> DataFram
     """Give `(user_id, past_buys, bought, probability)` for everyone seen before the held-out day.
 
     A logistic regression learns from the last `training_days` before it, each time predicting one
-    day from all earlier ones. Only if those days lack buyers or non-buyers altogether, so that there
-    is nothing to fit, does the probability come straight from the user's own rate of buying.
+    day from all earlier ones. Only if those days lack buyers or non-buyers altogether, so that
+    there is nothing to fit, does the probability come straight from the user's own rate of buying.
     """
     user_days = behavior.where(filled("user_id", "ts")).groupBy("user_id", day_number())
     split = Holdout.of(

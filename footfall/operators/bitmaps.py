@@ -39,7 +39,8 @@ class BloomFilter:
     """The layout of a blocked Bloom filter (Putze, Sanders and Singler, 2007) that grows in layers.
 
     A member sets eight bits within one block of four words, so testing it takes one row per layer.
-    `layers` has their numbers of blocks, which rise and so also name them. Members go into the last.
+    `layers` has their numbers of blocks, which rise and so also name them. Members go into the
+    last.
     """
 
     layers: tuple[int, ...] = ()
@@ -64,7 +65,7 @@ class BloomFilter:
         return -size / (2 * len(_BLOCK_WORDS)) * log1p(-ones / (size + 1))
 
     def words(self, rows: DataFrame, member: str) -> DataFrame:
-        """Repeat each row per layer, with its member's block and bits, and whether it `sets` them."""
+        """Repeat each row per layer, with its member's block and bits, and if it `sets` them."""
         layered = rows.withColumn("layer", F.explode(F.lit([*self.layers]).cast("array<bigint>")))
         hashed, layer = F.xxhash64(member, F.lit("bits")), F.col("layer")
         bits = [_bit(F.shiftright(hashed, _WORD_SHIFT * n)) for n in range(2 * len(_BLOCK_WORDS))]

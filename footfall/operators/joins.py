@@ -45,7 +45,9 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 def _hashable(rows: DataFrame) -> list[Column]:
     """Give the columns, as text where they hold a map, which Spark does not hash."""
-    return [rows[name].cast("string") if "map<" in kind else rows[name] for name, kind in rows.dtypes]
+    return [
+        rows[name].cast("string") if "map<" in kind else rows[name] for name, kind in rows.dtypes
+    ]
 
 
 class Salted:

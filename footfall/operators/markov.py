@@ -18,8 +18,8 @@ def expected_visits(moves: DataFrame, dense_states: int = _DENSE_STATES) -> Data
 
     `moves` is `(source, target, chance)` over text states, and every walk must end sooner or later.
     The series Q + Q^2 + ... is summed until nothing of the walks is left. That only adds and
-    multiplies, so a pair without a way has no row. Up to `dense_states` states are solved as a matrix
-    in memory, and more by following the sparse moves with joins.
+    multiplies, so a pair without a way has no row. Up to `dense_states` states are solved as a
+    matrix in memory, and more by following the sparse moves with joins.
     """
     states = moves.select(F.explode(F.array("source", "target"))).distinct()
     small = states.limit(dense_states + 1).count() <= dense_states
@@ -50,7 +50,8 @@ def _in_memory(moves: DataFrame) -> DataFrame:
 def _by_joins(moves: DataFrame) -> DataFrame:
     onward = Lookup.of(moves.select("source", "target", "chance").toDF("target", "next", "share"))
     walks = onward.table.toDF("source", "target", "chance").withColumn("visits", F.col("chance"))
-    arriving, sums = F.col("chance") * F.col("share"), [F.sum(n).alias(n) for n in walks.columns[2:]]
+    arriving = F.col("chance") * F.col("share")
+    sums = [F.sum(name).alias(name) for name in ("chance", "visits")]
     with Scratch() as scratch:
         while True:
             terms, walking = walks.withColumn("chance", F.lit(0.0)), walks.where("chance > 0")

@@ -109,8 +109,9 @@ def gather(
 ) -> DataFrame:
     """Turn a value per key and pane into the array of a window's values, in time order.
 
-    The result is `(*keys, since, until, value)`, for the windows that `clip` keeps for `ending`. The
-    panes of `busy` keys are sent to each of their windows, which different tasks then put together.
+    The result is `(*keys, since, until, value)`, for the windows that `clip` keeps for `ending`.
+    The panes of `busy` keys are sent to each of their windows, which different tasks then put
+    together.
     """
     if not busy.count:
         return _gather_by_block(panes, keys, windows, value, ending)

@@ -108,7 +108,7 @@ def stream_wall_clock_page_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def page_listings_wall_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream access log lines into listings per URL and window of the time at which they are read."""
+    """Stream access log lines into listings per URL and window of the time they are read at."""
     feed = Feed("access_lines")
     job = replay(spark, data_dir, jobs.page_listings, feed, widen_delay=False, wall_clock=True)
     return job.read("listings")

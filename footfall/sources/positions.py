@@ -1,9 +1,9 @@
 """Giving lines that come without a `seq` their places in their feed.
 
 Such lines have a null `seq` and an `origin`: a struct that names the file split or topic partition
-they were read from, and that sorts as these do in the feed. The lines of one origin are read in order
-by one task. So they get consecutive row ids, and once they are stored, a shift per origin turns those
-into positions. No line is shuffled for this.
+they were read from, and that sorts as these do in the feed. The lines of one origin are read in
+order by one task. So they get consecutive row ids, and once they are stored, a shift per origin
+turns those into positions. No line is shuffled for this.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,7 @@ def unplaced_lines(rows: DataFrame, line: Column, origin: Column) -> DataFrame:
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
-    """Fill `seq` with ids that rise by one within an origin. They hold only once they are stored."""
+    """Fill `seq` with ids that rise by one within an origin. They only hold once stored."""
     return lines.withColumn("seq", F.monotonically_increasing_id())
 
 

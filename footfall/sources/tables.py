@@ -47,4 +47,5 @@ def stream_parquet(
 ) -> DataFrame:
     """Stream the Parquet files that appear under a folder, at most `batch_limit` per batch."""
     options = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -42,7 +42,8 @@ def stream_text(
     all earlier ones. Spark fills a limited batch with the oldest files.
     """
     options = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-    text = spark.readStream.options(**options).text(path, lineSep=line_end, recursiveFileLookup=True)
+    reader = spark.readStream.options(**options)
+    text = reader.text(path, lineSep=line_end, recursiveFileLookup=True)
     return _lines(text, oldest_first)
 
 

@@ -89,8 +89,8 @@ def take_in(
 ) -> None:
     """Call `handle(arrivals, batch)` per micro-batch, with an arrival per input.
 
-    A crash may repeat a call, with the same records under the same positions. Tables that are stored
-    during a call are freed after it.
+    A crash may repeat a call, with the same records under the same positions. Tables that are
+    stored during a call are freed after it.
     """
     doors = [_Door(job, feed, f"input{number}") for number, feed in enumerate(inputs)]
     streams = [door.packed() for door in doors]

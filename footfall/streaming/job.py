@@ -57,7 +57,7 @@ class Job:
     def records(
         self, source: DataFrame, line_format: LineFormat, strict: bool, quarantine: str = QUARANTINE
     ) -> DataFrame:
-        """Parse a stream of lines for Spark's own stateful operators; take typed records as they are.
+        """Parse a stream of lines for Spark's stateful operators; typed records pass as they are.
 
         Bad lines go to the output `quarantine`, or with `strict` fail the job. Lines get no `seq`
         here; jobs that need one, and all that work batch by batch, use `intake` instead.
@@ -89,7 +89,7 @@ class Job:
         period: timedelta,
         aggregate: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Aggregate the events that meet `keep`, under a watermark `delay` behind the newest of all.
+        """Aggregate the events that meet `keep`, with a watermark `delay` behind the newest of all.
 
         `aggregate` sees times that are later by a multiple of `period`, the slide of its windows.
         All times in its result are moved back.

@@ -67,9 +67,9 @@ def process_in_steps(
     """Hand each micro-batch's events that meet `keep` to `handle`, which must end with a `carry`.
 
     The watermark is `delay` behind the newest event of the slowest input, so an input that trails
-    or is silent holds time back for all. It is stored together with the carried rows, so a step that
-    is repeated after a crash sees exactly what it saw the first time. Events behind the watermark go
-    to the output `too_late`, unless the handler `takes_late` ones.
+    or is silent holds time back for all. It is stored together with the carried rows, so a step
+    that is repeated after a crash sees exactly what it saw the first time. Events behind the
+    watermark go to the output `too_late`, unless the handler `takes_late` ones.
     """
     if delay < ZERO:
         raise ValueError(f"the delay cannot be negative: {delay}")
@@ -80,7 +80,8 @@ def process_in_steps(
 
     def on_batch(arrivals: list[Arrival], batch: int) -> None:
         last = carries.latest(before=batch)
-        previous, *reached = [-END_OF_TIME] * (1 + len(inputs)) if last is None else carries.note(last)
+        outset = [-END_OF_TIME] * (1 + len(inputs))
+        previous, *reached = outset if last is None else carries.note(last)
         reached = [_later(before, new.newest) for before, new in zip(reached, arrivals)]
         watermark = _later(max(previous, min(reached) - micros(delay)), arrivals[0].signal)
 

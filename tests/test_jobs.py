@@ -308,7 +308,10 @@ def test_every_request_is_listed_in_order_in_sixty_windows_of_the_wall_clock(spa
     hits = records(ACCESS_LOG.records(read_table(spark, odd_dir, "access_lines")).orderBy("seq"))
     listings = grouped(records(page_listings_wall_clock_job(spark, odd_dir)), lambda row: row.url)
     for url, own in grouped(hits, lambda hit: hit.url).items():
-        texts = [f"({h.ip},{h.user_id},{h.ts.timestamp() * 1000:.0f},{h.method},{url})" for h in own]
+        texts = [
+            f"({hit.ip},{hit.user_id},{hit.ts.timestamp() * 1000:.0f},{hit.method},{url})"
+            for hit in own
+        ]
         listed = [row.listing.removeprefix(f"{url}:") for row in listings.pop(url)]
         assert max(listed, key=len) == ",".join(texts)
         assert sum(len(listing) + 1 for listing in listed) == 60 * sum(len(t) + 1 for t in texts)
