@@ -7,7 +7,7 @@ _SPLIT_PASSES = 4
 
 
 def balanced_centroids(points: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Give up to `count` distinct centroids of equally large clusters.
+    """Give up to `count` distinct centroids of equally large clusters, all on the unit sphere.
 
     Clusters are halved again and again by 2-means, with the border held where the sizes are even.
     """
@@ -24,24 +24,44 @@ def balanced_centroids(points: np.ndarray, count: int, seed: int) -> np.ndarray:
             members = members[np.argsort(members @ direction, kind="stable")]
             direction = members[border:].mean(axis=0) - members[:border].mean(axis=0)
         waiting += (members[:border], wanted // 2), (members[border:], wanted - wanted // 2)
-    return np.unique(np.array(centroids, np.float32), axis=0).astype(np.float64)
+    # Left inside the sphere, the centroid of a loose cluster would look near to every point.
+    norms = np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+    return np.unique((centroids / norms).astype(np.float32), axis=0).astype(np.float64)
 
 
 class CentroidGraph:
-    """Centroids linked to their nearest ones, and by a few random cycles that connect them all."""
+    """Centroids linked both ways to near ones, and by a random cycle that connects them all."""
 
-    def __init__(self, centroids: np.ndarray, seed: int, degree: int = 16, cycles: int = 4):
+    def __init__(self, centroids: np.ndarray, seed: int, degree: int = 12):
         self.centroids = centroids
         self._squares = (centroids**2).sum(axis=1)
-        count, random = len(centroids), np.random.default_rng(seed)
-        nearest = []
-        for block in np.array_split(centroids, 1 + count**2 // _BLOCK_CELLS):
-            order = np.argpartition(self._squares - 2 * block @ centroids.T, min(degree, count - 1))
-            nearest.append(order[:, : degree + 1].astype(np.int32))
-        tours = [random.permutation(count).astype(np.int32) for _ in range(cycles)]
-        onward = [np.roll(tour, -1)[np.argsort(tour)] for tour in tours]
-        self._links = np.column_stack([np.concatenate(nearest), *onward])
-        self._entries = tours[0][:degree]
+        count = len(centroids)
+        tour = np.random.default_rng(seed).permutation(count)
+        blocks = np.array_split(tour, 1 + count**2 // _BLOCK_CELLS)
+        near = np.concatenate([self._neighbours(block, degree) for block in blocks])
+        ends = np.column_stack([near, np.roll(tour, -1)])
+        links = np.union1d(tour[:, None] * count + ends, ends * count + tour[:, None])
+        self._links = np.split(links % count, np.searchsorted(links, count * np.arange(1, count)))
+        self._entries = tour[:degree]
+
+    def _neighbours(self, nodes: np.ndarray, degree: int) -> np.ndarray:
+        """Give each node's nearest centroids, and as many that lie in different directions.
+
+        Each of those is the nearest that no earlier one is nearer to than the node is. They lead
+        out of a dense knot of centroids, whose nearest ones are all within it.
+        """
+
+        def to_all(origins: np.ndarray) -> np.ndarray:
+            products = self.centroids[origins] @ self.centroids.T
+            return self._squares[origins, None] - 2 * products + self._squares
+
+        open_distances = to_all(nodes)
+        open_distances[np.arange(len(nodes)), nodes] = np.inf
+        chosen = [np.argsort(open_distances)[:, :degree]]
+        for _ in range(degree):
+            chosen.append(open_distances.argmin(axis=1))
+            open_distances[to_all(chosen[-1]) <= open_distances] = np.inf
+        return np.column_stack(chosen)
 
     def distances(self, point: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Give squared distances to some centroids, never quite zero, so that ratios exist."""
@@ -66,7 +86,7 @@ class CentroidGraph:
             if not visited.any():
                 order = np.argsort(distances, kind="stable")
                 return nodes[order], distances[order]
-            linked = self._links[nodes[visited]].ravel()
+            linked = np.concatenate([self._links[node] for node in nodes[visited].tolist()])
             fresh = np.flatnonzero(np.bincount(linked[~met[linked]]))
             nodes = np.concatenate([nodes, fresh])
             distances = np.concatenate([distances, self.distances(point, fresh)])

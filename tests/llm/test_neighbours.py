@@ -79,9 +79,19 @@ def test_no_queries_or_no_candidates(spark, rows):
 
 def test_the_graph_finds_the_nearest_of_balanced_centroids_without_meeting_most():
     points = np.random.default_rng(1).normal(size=(32_000, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
     graph = CentroidGraph(balanced_centroids(points, 1000, seed=0), seed=0)
     nearest = [graph.distances(point, np.arange(1000)).argmin() for point in points[:8000]]
     assert np.bincount(nearest).max() <= 4 * 8
     searches = [graph.search(point, beam=8)[0] for point in points[:300]]
     assert np.mean([met[0] == best for met, best in zip(searches, nearest)]) >= 0.95
     assert np.mean([len(met) for met in searches]) < 400
+
+
+def test_the_graph_leads_into_dense_knots_of_near_copies():
+    random = np.random.default_rng(2)
+    points = random.normal(size=(16_000, 64))
+    points[:1500] = np.repeat(points[:5], 300, axis=0) + random.normal(size=(1500, 64)) / 20
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = CentroidGraph(balanced_centroids(points, 500, seed=0), seed=0)
+    assert all(graph.search(point, beam=8)[1][0] < 0.1 for point in points[:1500:50])
