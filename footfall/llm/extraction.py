@@ -89,6 +89,7 @@ def _chain(blocks: list[Block]) -> list[Step]:
         if block.roles[-1:] in ((), (CONTENT,)):
             prose[block.container] += len(block.text) * (1 - block.link_share)
     most_prose = max(prose.values(), default=0) or 1
+    longest = max((len(block.text) for block in blocks), default=1)
     unannounced = "outside" if any(block.roles == (CONTENT,) for block in blocks) else "plain"
 
     chain, previous = [], None
@@ -107,6 +108,8 @@ def _chain(blocks: list[Block]) -> list[Step]:
             (zone, "words", min(text.count(" ").bit_length(), 6)),
             (zone, "links", round(3 * link_share)),
             (zone, "sentence", text[-1] in _SENTENCE_ENDS),
+            (zone, "of the longest", int(4 * len(text) / longest)),
+            (zone, "last", len(chain) + 1 == len(blocks)),
             (zone, "prose around", int(4 * prose[container] / most_prose)),
         ]
         chain.append(Step(features, tied=(container, roles) == previous))
@@ -115,7 +118,7 @@ def _chain(blocks: list[Block]) -> list[Step]:
 
 
 def _without_page_wide_roles(blocks: list[Block]) -> list[Block]:
-    """Ignore a wrapper around all parts of a page, such as a form or the class "has-sidebar"."""
+    """Ignore a wrapper around all parts of a page, such as a form."""
     paths = {block.roles for block in blocks}
     if len(paths) < 2 or not (wide := set.intersection(*map(set, paths)) - {CONTENT}):
         return blocks

@@ -12,7 +12,7 @@ CONTENT = "content"
 ROLE_WORDS = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination toolbar",
     "header": "header masthead topbar banner",
-    "footer": "footer contentinfo copyright legal",
+    "footer": "footer foot contentinfo copyright legal",
     "sidebar": "aside sidebar side complementary widget related recommended share social",
     "notice": "dialog notice cookie cookies consent gdpr alert popup modal",
     "advert": "ad ads advert adverts advertisement sponsor sponsored promo",
@@ -28,6 +28,7 @@ _INLINE = frozenset(
 )
 _EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
 _BREAKS = frozenset("body head hr html".split())
+_GROUPING = frozenset("blockquote dl figure ol section ul".split())
 _UNSEEN = frozenset("audio canvas datalist object svg template video".split())
 # The open elements that a start tag ends by implication, beside a paragraph.
 _IMPLIED_ENDS = {
@@ -49,6 +50,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Names that tell of a state or a topic, such as "has-comments", and not of the element itself.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -58,7 +61,8 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     `roles` lists what its ancestors announce, from the outermost to the nearest, each once.
-    `container` numbers the element around the block's own, which has the tag `parent_tag`.
+    `container` numbers the element around the block's own, which has the tag `parent_tag`. Lists
+    and sections count as part of the element that they lie in.
     """
 
     text: str
@@ -109,6 +113,7 @@ class _Page:
         self.blocks: list[Block] = []
         self._open = [_Element("body", 0, (), False, False, 0)]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._containers: set[int] = set()
         self._texts: list[str] = []
         self._linked = self._elements = 0
 
@@ -137,7 +142,8 @@ class _Page:
         self._elements += 1
         self._depths[tag].append(len(self._open))
         in_link = outer.in_link or tag == "a"
-        self._open.append(_Element(tag, self._elements, roles, hidden, in_link, block_depth))
+        number = outer.number if tag in _GROUPING and not role else self._elements
+        self._open.append(_Element(tag, number, roles, hidden, in_link, block_depth))
 
     def close(self, tag: str) -> None:
         depths = self._depths[tag]
@@ -151,6 +157,10 @@ class _Page:
         if text := " ".join(raw.split()):
             depth = self._open[-1].block_depth
             own, parent = self._open[depth], self._open[self._open[max(depth - 1, 0)].block_depth]
+            if own.number in self._containers:
+                # Loose text is a sibling of the blocks that came before it in its element.
+                parent = own
+            self._containers.add(parent.number)
             share = self._linked / len(raw)
             self.blocks.append(Block(text, share, own.tag, parent.tag, own.roles, parent.number))
         self._texts, self._linked = [], 0
@@ -179,4 +189,5 @@ def _announced(tag: str, attributes: str) -> tuple[str | None, bool]:
 
 @lru_cache(maxsize=4096)
 def _roles_named(value: str) -> tuple[str | None, ...]:
-    return tuple(_ROLE_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(value))
+    words = _NAME_WORD.findall(_MODIFIER.sub("", value))
+    return tuple(_ROLE_OF_WORD.get(word.lower()) for word in words)

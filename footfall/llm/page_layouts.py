@@ -39,13 +39,21 @@ class _Writer:
         above, article, below = self._some(_ABOVE, 0.6), self._article(), self._some(_BELOW, 0.6)
         if self._style != "bare" and self._random.random() < 0.3:
             article = f"<main>{article}{self._some(('sidebar', 'comments'), 0.6)}</main>"
+        elif self._random.random() < 0.2:
+            side = self._chrome("sidebar", boxed=False)
+            cells = self._random.sample([side, article], 2)
+            article = f"<table><tr><td>{'<td>'.join(cells)}</table>"
         wrapper = self._random.choice(["div"] * 7 + ["form"] * (self._style != "bare"))
         return f"<body><{wrapper}>{above}{article}{below}</{wrapper}></body>", self._main
 
     def _article(self) -> str:
         parts = [self._main_block("h1", 1, 12)]
-        for _ in range(self._random.randint(1, 12)):
-            parts.append(self._main_block("p", 15, 120))
+        paragraphs = self._random.randint(0, 12)
+        if not paragraphs:
+            self._main.append(self._sentence(20, 600))
+            parts.append(self._main[-1])
+        for _ in range(paragraphs):
+            parts.append(self._main_block("p", 2, 120))
             match self._random.randrange(10):
                 case 0 | 1:
                     tags = ("h2", "h3", "p", "div", "pre", "blockquote", "figcaption")
@@ -70,7 +78,7 @@ class _Writer:
     def _some(self, roles: tuple[str, ...], chance: float) -> str:
         return "".join(self._chrome(role) for role in roles if self._random.random() < chance)
 
-    def _chrome(self, role: str) -> str:
+    def _chrome(self, role: str, boxed: bool = True) -> str:
         count = self._random.randint(1, 7)
         longest = 6 if role == "sidebar" else 2
         links = [f"<a>{self._sentence(1, longest)}</a> " for _ in range(count)]
@@ -82,12 +90,12 @@ class _Writer:
                 body = listed
             case "header" | "sidebar":
                 title = heading.format(self._sentence(1, 4))
-                body = title + self._random.choice([listed, blurb + listed])
+                body = title + self._random.choice([listed, blurb + listed, listed + blurb])
             case "comments":
                 body = "".join(self._comment() for _ in range(count))
             case _:
                 body = blurb + self._random.choice(["", links[0]])
-        return self._region(role, body, announced=self._random.random() < 0.95)
+        return self._region(role, body, announced=self._random.random() < 0.95) if boxed else body
 
     def _comment(self) -> str:
         remark = f"<div><a>{self._sentence(1, 2)}</a></div><p>{self._sentence(3, 70)}</p>"

@@ -26,6 +26,7 @@ LAYOUTS = [
     f"<nav>{MENU}</nav><table><tr><td>{MENU}<td>{STORY}</table><div class=footer>{OTHER}</div>",
     f"<form id=page><nav>{MENU}</nav><article>{STORY}</article><footer>{OTHER}</footer></form>",
     f"<div class='page has-sidebar'><article>{STORY}</article><div id=sidebar>{OTHER}</div></div>",
+    f"<nav>{MENU}</nav><div class=with-sidebar><article class='has-comments'>{STORY}</article>",
 ]
 
 
