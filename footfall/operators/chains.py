@@ -14,7 +14,7 @@ from footfall.functions.predicates import filled
 from footfall.functions.time import floor_to
 from footfall.operators.joins import Lookup
 from footfall.operators.running import Order, running
-from footfall.storage import materialize
+from footfall.storage import Scratch, materialize
 
 LONGEST_ARRAY = 100_000
 
@@ -105,9 +105,11 @@ def _by_doubling(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
 
     jumps = Lookup.of(linked.where(F.col("is_end") & filled("next")).select(*node, "next"))
     reached = rows.groupBy(*keys).agg(F.min("start").alias("start"))
-    while jumps.count:
-        reached = materialize(reached.union(reached.join(jumps.table, node).drop("start")))
-        onward = jumps.renamed(next="further").renamed(start="next")
-        twice = onward.join_to(jumps.table, [*keys, "next"])
-        jumps = Lookup.of(twice.select(*node, F.col("further").alias("next")))
+    with Scratch() as scratch:
+        while jumps.count:
+            reached = materialize(reached.union(reached.join(jumps.table, node).drop("start")))
+            onward = jumps.renamed(next="further").renamed(start="next")
+            twice = onward.join_to(jumps.table, [*keys, "next"])
+            jumps = Lookup.of(twice.select(*node, F.col("further").alias("next")))
+            scratch.keep_only(reached, jumps.table)
     return rows.join(reached, node, "left_semi")
