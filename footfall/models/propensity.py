@@ -2,7 +2,6 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +41,9 @@ def purchase_propensity(behavior: DataFrame, training_days: int = 3) -> DataFram
         points = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
         labelled = points.where(for_training).withColumn("label", F.col("bought").cast("double"))
         model = LogisticRegression(regParam=1e-3, family="binomial", tol=1e-4).fit(labelled)
-        of_buying = vector_to_array("probability")[1]
-        scored = model.transform(points).withColumn("probability", of_buying)
+        # As an expression, scoring needs neither vectors nor the model on the executors.
+        terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+        scored = examples.withColumn("probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))
     return scored.where(~for_training).select("user_id", "past_buys", "bought", "probability")
 
 
