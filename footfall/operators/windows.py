@@ -118,7 +118,9 @@ def gather(
     quiet, crowded = (busy.join_to(panes, keys, how) for how in ("left_anti", "left_semi"))
     copies = each_window(clip(crowded.withColumns(windows.stretch()), windows, *ending), windows)
     in_order = F.sort_array(F.collect_list(F.struct("ts", value)))[value].alias(value)
-    apart = copies.groupBy(*keys, F.unix_micros("window_end").alias("since")).agg(in_order)
+    # Grouped by a struct, the copies are shuffled even if the lookup left them together by key.
+    window = F.struct(*keys, F.unix_micros("window_end").alias("since")).alias("window")
+    apart = copies.groupBy(window).agg(in_order).select("window.*", value)
     apart = apart.withColumn("until", F.col("since") + micros(windows.slide))
     return _gather_by_block(quiet, keys, windows, value, ending).unionByName(apart)
 
