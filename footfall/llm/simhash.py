@@ -163,9 +163,13 @@ def _tiled(index: DataFrame) -> DataFrame:
 
 
 def _verified_forest(max_distance: int, index: pa.RecordBatch) -> dict:
-    """Pair each entry with those after it in its bucket, and unite the pairs that are close."""
+    """Pair each entry with those after it in its bucket, and unite the pairs that are close.
+
+    Every edge leads to the least fingerprint of its tree, whatever the order of the rows. A task
+    that runs again after an executor is lost therefore gives the same edges.
+    """
     buckets, prints = index["bucket"].to_numpy(), index["fingerprint"].to_numpy()
-    nodes, distinct = text.numbered(prints)
+    distinct, nodes = np.unique(prints, return_inverse=True)
     roots, bits = np.arange(len(distinct)), prints.view(np.uint64)
     left, gap = np.arange(len(index)), 0
     while len(left):
@@ -174,8 +178,8 @@ def _verified_forest(max_distance: int, index: pa.RecordBatch) -> dict:
         left = left[buckets[left] == buckets[left + gap]]
         close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
         roots = _united(roots, nodes[close], nodes[close + gap])
-    joined, values = np.flatnonzero(roots != np.arange(len(roots))), distinct.to_numpy()
-    return {"source": values[joined], "target": values[roots[joined]]}
+    joined = np.flatnonzero(roots != np.arange(len(roots)))
+    return {"source": distinct[joined], "target": distinct[roots[joined]]}
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -155,7 +155,7 @@ class _Memo(dict):
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """Map the letters of token names to bytes: visible Latin-1 as it is, the rest from U+0100 on."""
+    """Map the letters of token names to bytes: visible Latin-1 as it is, the rest from U+0100."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != text.SPACE]
     hidden = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}

@@ -65,6 +65,7 @@ def test_no_link_is_lost_or_invented_however_buckets_are_split(spark, distance,
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
     links = simhash.spanning_links(table, distance, bucket_rows).collect()
     assert classes(prints, links) == classes(prints, close_pairs(prints, distance))
+    assert all(target < source for source, target in links)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
