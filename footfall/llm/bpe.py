@@ -19,7 +19,8 @@ from footfall.llm.tasks import with_computed
 from footfall.llm.vocabulary import Vocabulary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-TRIE_TEXT_BYTES = 9 << 19
+# A little over half an Arrow batch. More would share more prefixes, and take more memory.
+TRIE_TEXT_BYTES = 2_200_000
 
 
 def read_tokenizer(path: str | None = None) -> str:

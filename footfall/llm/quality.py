@@ -30,6 +30,7 @@ _SYMBOLS = b"#*$%&|<>"
 # ASCII punctuation other than that of ordinary sentences.
 _MARKS = _SYMBOLS + b"!+/=@[\\]^_`{}~"
 _SCORE_STEPS = 1000
+_COUNTS = ", ".join(f"{name} bigint" for name in STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,8 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     A null or empty text has all counts 0 and fails. Every row is measured on its own, repeated ones
     too. Other columns are kept, but for those with these names.
     """
-    schema = ", ".join(f"{name} bigint" for name in STATISTICS)
-    words, repeats = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-    return with_computed(docs, _measure, [whole_text()], schema).withColumn("base_failed", failed)
+    measured = with_computed(docs, _measure, [whole_text()], _COUNTS)
+    return measured.withColumn("base_failed", _fails_a_rule())
 
 
 def fit_quality_model(
@@ -74,56 +73,69 @@ def fit_quality_model(
     Without both good and bad rows nothing says where it lies, and the forest rejects no document.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
-    passed = statistics.where(~F.col("base_failed")).select("doc_id", _features().alias("features"))
+    passed = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
     verdicts = known.agg((F.max("quality") > 0).alias("good"))
     with staged(passed.join(verdicts.hint("merge"), "doc_id")) as labelled:
-        draw = F.xxhash64("doc_id", "features", F.lit(seed))
+        draw = F.xxhash64("doc_id", *STATISTICS, F.lit(seed))
         sample = hash_sample(labelled, draw, sample_rows, labelled.count()).toArrow()
-        points, good = _matrix(sample["features"].combine_chunks()), sample["good"].to_numpy()
-        forest = IsolationForest.fit(points, good, trees, tree_rows, seed)
+        points = _features({name: sample[name].to_numpy() for name in STATISTICS})
+        forest = IsolationForest.fit(points, sample["good"].to_numpy(), trees, tree_rows, seed)
         step = F.ceil(F.col("anomaly") * _SCORE_STEPS).alias("step")
-        histogram = _scored(labelled, F.col("features"), forest).groupBy(step, "good").count()
+        histogram = _scored(labelled, forest).groupBy(step, "good").count()
         return QualityModel(forest, _best_threshold(histogram.collect()))
 
 
 def judge(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add `anomaly`, the forest's score, and `kept`: no rule failed and the score is low enough."""
-    kept = ~F.col("base_failed") & (F.col("anomaly") <= model.threshold)
-    return _scored(statistics, _features(), model.forest).withColumn("kept", kept)
+    return _scored(statistics, model.forest).withColumn("kept", _is_kept(model))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep, with their columns unchanged, the documents that a model fitted on them keeps."""
     model = fit_quality_model(rule_statistics(docs.select("doc_id", "text")), labels)
-    judged = judge(rule_statistics(docs.select(F.struct("*").alias("row"), "text")), model)
-    return judged.where("kept").select("row.*")
+
+    def measure_and_score(texts: pa.Array) -> dict:
+        counts = _measure(texts)
+        return counts | {"anomaly": model.forest.score(_features(counts))}
+
+    # As one kernel, the two steps need one Python worker per task.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    scored = with_computed(rows, measure_and_score, [whole_text()], f"{_COUNTS}, anomaly double")
+    return scored.where(_is_kept(model)).select("row.*")
+
+
+def _fails_a_rule() -> Column:
+    words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+
+
+def _is_kept(model: QualityModel) -> Column:
+    return ~_fails_a_rule() & (F.col("anomaly") <= model.threshold)
 
 
-def _features() -> Column:
+def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
     """Turn the counts into ratios that do not grow with length and span about one unit."""
 
-    def ratio(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
+    def ratio(part: str, whole: str) -> np.ndarray:
+        return counts[part] / np.maximum(counts[whole], 1)
 
-    return F.array(
-        F.log1p(ratio("word_chars", "n_words")),
-        F.sqrt(ratio("n_symbols", "n_words")),
-        F.sqrt(ratio("n_marks", "n_words")),
+    ratios = [
+        np.log1p(ratio("word_chars", "n_words")),
+        np.sqrt(ratio("n_symbols", "n_words")),
+        np.sqrt(ratio("n_marks", "n_words")),
         ratio("n_capitals", "word_chars"),
         ratio("n_dup_lines", "n_lines"),
         ratio("n_repeat_words", "n_words"),
-    )
-
-
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1 if len(features) else 0)
+    ]
+    return np.column_stack(ratios)
 
 
-def _scored(rows: DataFrame, features: Column, forest: IsolationForest) -> DataFrame:
-    def score(values: pa.Array) -> dict:
-        return {"anomaly": forest.score(_matrix(values))}
+def _scored(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
+    def score(rows: pa.Array) -> dict:
+        columns = rows.flatten().to_numpy().reshape(len(rows), -1).T
+        return {"anomaly": forest.score(_features(dict(zip(STATISTICS, columns))))}
 
-    return with_computed(rows, score, [features], "anomaly double")
+    return with_computed(statistics, score, [F.array(*STATISTICS)], "anomaly double", 1 << 14)
 
 
 def _best_threshold(histogram: list[tuple[int, bool, int]]) -> float:

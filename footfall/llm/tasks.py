@@ -22,7 +22,7 @@ from footfall.storage import work_folder
 
 _LIBRARY = __name__.partition(".")[0]
 _SLICE_BYTES = 1 << 20
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -46,6 +46,7 @@ def with_computed(
             pa.record_batch(kernel(*(column[part] for column in columns))).to_struct_array()
             for part in _slices(columns[0], slice_bytes)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     _prepare(rows.sparkSession)
