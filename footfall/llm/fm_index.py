@@ -11,6 +11,21 @@ from footfall.llm.text import offsets_of
 _BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
+class BitVector:
+    """Packed bits that count their ones before any position in constant time."""
+
+    def __init__(self, bits: np.ndarray):
+        padded = np.pad(bits, (0, 64 - len(bits) % 64))
+        self.words = np.packbits(padded, bitorder="little").view("<u8")
+        self._ones_before_word = offsets_of(np.bitwise_count(self.words)).astype(np.uint32)
+
+    def rank(self, positions: np.ndarray) -> np.ndarray:
+        """Count the ones before each position."""
+        word = positions >> 6
+        within = np.bitwise_count(self.words.take(word) & _BITS_BELOW.take(positions & 63))
+        return self._ones_before_word.take(word) + within
+
+
 class WaveletTree:
     """A sequence in about its entropy in bits: each node halves the weight of its symbols.
 
@@ -21,52 +36,48 @@ class WaveletTree:
         self.smaller = smaller = offsets_of(np.bincount(symbols))
         low, high = np.array([0]), np.array([len(smaller) - 1])
         levels, nodes = [], 1
+        self._depths = np.zeros(len(smaller) - 1, np.uint8)
         while len(low):
             middle = np.searchsorted(smaller, (smaller[low] + smaller[high]) // 2)
             splits, sizes = np.clip(middle, low + 1, high - 1), smaller[high] - smaller[low]
             bits = symbols >= np.repeat(splits, sizes)
             low, high = np.concatenate([low, splits]), np.concatenate([splits, high])
             inner = high - low > 1
-            children = np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(2, -1).T
-            levels.append((bits, sizes, splits, children))
+            children = np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(2, -1)
+            levels.append((bits, sizes, splits, children.T.ravel()))
+            self._depths[low] = len(levels)
             going_on = np.repeat(inner, smaller[high] - smaller[low])
             symbols = np.concatenate([symbols[~bits], symbols[bits]])[going_on]
             low, high, nodes = low[inner], high[inner], nodes + inner.sum()
 
         bits, sizes, self._splits, self._children = map(np.concatenate, zip(*levels))
-        padded = np.pad(bits, (0, 64 - len(bits) % 64))
-        self.words = np.packbits(padded, bitorder="little").view("<u8")
-        self._ones_before_word = offsets_of(np.bitwise_count(self.words)).astype(np.uint32)
-        self._starts = offsets_of(sizes)
-        self._ones_before_node = self._ones(self._starts).astype(np.int64)
+        self.bits, self._starts = BitVector(bits), offsets_of(sizes)
+        self._ones_before = self.bits.rank(self._starts).astype(np.int64)
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Count each symbol before each of the positions in its column."""
-        ranks = np.empty_like(positions)
-        lanes, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        while len(lanes):
-            right = symbols >= self._splits[nodes]
-            ones = self._ones(self._starts[nodes] + positions) - self._ones_before_node[nodes]
-            positions = np.where(right, ones, positions - ones)
+        # With the deepest leaves last, those still under way at each level are a slice.
+        order = np.argsort(self._depths[symbols], kind="stable")
+        symbols, descended = symbols[order], positions.take(order, axis=1)
+        nodes, within = np.zeros(len(symbols), np.int64), descended
+        for arrived in np.bincount(self._depths[symbols])[:-1]:
+            symbols, nodes, within = symbols[arrived:], nodes[arrived:], within[:, arrived:]
+            right = symbols >= self._splits.take(nodes)
+            ones = self.bits.rank(self._starts.take(nodes) + within) - self._ones_before.take(nodes)
+            within -= ones
+            within += right * (ones - within)
             nodes = self._children.take(2 * nodes + right)
-            if nodes.min() < 0:
-                done, going = np.flatnonzero(nodes < 0), np.flatnonzero(nodes >= 0)
-                ranks[:, lanes[done]] = positions.take(done, axis=1)
-                lanes, nodes, symbols = lanes[going], nodes[going], symbols[going]
-                positions = positions.take(going, axis=1)
+        ranks = np.empty_like(positions)
+        ranks[:, order] = descended
         return ranks
 
-    def _ones(self, positions: np.ndarray) -> np.ndarray:
-        word = positions >> 6
-        within = np.bitwise_count(self.words.take(word) & _BITS_BELOW.take(positions & 63))
-        return self._ones_before_word.take(word) + within
-
 
 class FmIndex:
-    """The index of a text of passages, each ended by a 0."""
+    """The index of a text of passages, each ended by a 0. Those marked `doubled` count twice."""
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, doubled: np.ndarray):
         order, shared = _sorted_suffixes(symbols)
+        self._doubled = BitVector(doubled[order])
         self.size = len(symbols)
         self.transform = WaveletTree(symbols[order - 1])
         # A tree of minima, in heap order, over what each suffix shares with the one before it.
@@ -92,7 +103,8 @@ class FmIndex:
             at, lengths, ranges = at[going], lengths[going], ranges.take(going, axis=1)
             wanted = symbols[at]
             narrowed = self.transform.smaller[wanted] + self.transform.rank(wanted, ranges)
-            grows = narrowed[1] - narrowed[0] >= occurrences
+            before, through = narrowed + self._doubled.rank(narrowed)
+            grows = through - before >= occurrences
             ranges, lengths = np.where(grows, narrowed, ranges), lengths + grows
             statistics[at] = lengths
             stuck = ~grows & (lengths > 0)
@@ -124,10 +136,10 @@ def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes by prefix doubling; also give what neighbours share, within a passage."""
     size, ends = len(symbols), symbols == 0
     ranks = np.where(ends, np.cumsum(ends), symbols + ends.sum()).astype(np.int32)
-    rounds: list[np.ndarray] = []
-    while not rounds or ranks.max() < size:
-        reach = 1 << len(rounds)
-        rounds.append(ranks)
+    by_reach: list[np.ndarray] = []
+    while not by_reach or ranks.max() < size:
+        reach = 1 << len(by_reach)
+        by_reach.append(ranks)
         keys = ranks.astype(np.int64) << 32
         keys[:-reach] += ranks[reach:]
         order = np.argsort(keys)
@@ -135,7 +147,7 @@ def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranks[order] = np.cumsum(np.diff(keys[order], prepend=0) > 0)
 
     shared = np.zeros(size - 1, np.int64)
-    while rounds:
-        ranks = rounds.pop()
-        shared += (ranks[order[:-1] + shared] == ranks[order[1:] + shared]) << len(rounds)
+    while by_reach:
+        ranks = by_reach.pop()
+        shared += (ranks[order[:-1] + shared] == ranks[order[1:] + shared]) << len(by_reach)
     return order, shared

@@ -62,7 +62,7 @@ def _repeated_spans(docs: DataFrame, window: int, shard_passages: int) -> DataFr
     cuts = _shared_cuts(texts.withColumn("start", F.lit(0)), window, anchor_words=-(-window // 3))
     cuts = _with_crowded_anchors_split(texts, cuts, window, shard_passages)
 
-    # However many copies a passage has, it is read from one document, and indexed twice at most.
+    # However many copies a passage has, it is read from one document and indexed once.
     one = F.min(F.struct("key", "start", "length")).alias("one")
     distinct = cuts.groupBy(_PASSAGE).agg(one, (F.count("*") > 1).alias("copied"))
     passages = _with_text(texts, distinct.select("one.*", *_PASSAGE, "copied"))
@@ -181,7 +181,7 @@ def _search_shard(window: int, passages: pa.RecordBatch) -> dict:
     offsets = words.firsts + np.arange(len(words.firsts))
     owners = text.owners(offsets)
     copied = passages["copied"].to_numpy(zero_copy_only=False)[owners]
-    index = FmIndex(np.concatenate([symbols, symbols[copied]]))
+    index = FmIndex(symbols, doubled=copied)
 
     statistics = index.matching_statistics(symbols, occurrences=2)
     maximal = np.flatnonzero((statistics >= window) & (statistics >= np.roll(statistics, 1)))

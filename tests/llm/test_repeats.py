@@ -41,12 +41,14 @@ def assert_matches_brute_force(rows, texts, window):
 def test_matching_statistics_equal_counting_substrings(passages, occurrences):
     text = "".join(f"{passage} " for passage in passages)
     symbols = np.unique(list(text), return_inverse=True)[1]
-    counts = Counter(p[i:j] for p in passages for j in range(len(p) + 1) for i in range(j))
+    index = FmIndex(symbols, doubled=np.arange(len(text)) <= len(passages[0]))
+    held = [passages[0], *passages]
+    counts = Counter(p[i:j] for p in held for j in range(len(p) + 1) for i in range(j))
     expected = [
         max((n for n in range(1, 21) if counts[text[at : at + n]] >= occurrences), default=0)
         for at in range(len(text))
     ]
-    assert FmIndex(symbols).matching_statistics(symbols, occurrences).tolist() == expected
+    assert index.matching_statistics(symbols, occurrences).tolist() == expected
 
 
 def test_wavelet_tree_ranks_and_takes_about_the_entropy():
@@ -55,7 +57,7 @@ def test_wavelet_tree_ranks_and_takes_about_the_entropy():
     tree, asked, ends = WaveletTree(symbols), symbols[:200], random.integers(0, 20_001, (1, 200))
     assert tree.rank(asked, ends)[0].tolist() == [(symbols[:e] == s).sum() for s, e in zip(asked, ends[0])]
     shares = np.bincount(symbols) / len(symbols)
-    assert 8 * tree.words.nbytes / len(symbols) < 2 - (shares * np.log2(shares)).sum()
+    assert 8 * tree.bits.words.nbytes / len(symbols) < 2 - (shares * np.log2(shares)).sum()
 
 
 def test_report_matches_brute_force(spark, corpus_dir, corpus):
