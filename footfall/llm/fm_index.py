@@ -117,7 +117,8 @@ class FmIndex:
         lengths = self._minima[self._width + ranges].max(axis=0)
         wider, partial = np.tile([[0], [self.size]], len(lengths)), lengths > 0
         for side, direction in enumerate((-1, 1)):
-            wider[side, partial] = self._first_below(ranges[side, partial], lengths[partial], direction)
+            starts = ranges[side, partial]
+            wider[side, partial] = self._first_below(starts, lengths[partial], direction)
         return wider, lengths
 
     def _first_below(self, starts: np.ndarray, bounds: np.ndarray, direction: int) -> np.ndarray:

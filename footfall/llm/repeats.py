@@ -3,9 +3,10 @@
 Streaming all documents through all shards would be quadratic. Instead, text is routed by content.
 The *anchor* of a window is its run of a third as many words with the least hash, so equal windows
 have equal anchors. Neighbouring windows with one anchor form a *passage*, and all passages of an
-anchor go to one shard. A shard therefore sees every occurrence of each of its windows. It indexes its
-passages, streams them through the index, and reports where the matching statistics for two
-occurrences reach the window's length. Passages whose anchor occurs once need no shard.
+anchor go to one shard. A shard therefore sees every occurrence of each of its windows. It indexes
+its passages, streams them through the index, and reports where the matching statistics for two
+occurrences reach the window's length. Passages whose anchor occurs once need no shard, and those of
+one anchor are told apart by a 64-bit digest.
 """
 
 from functools import partial
@@ -41,8 +42,8 @@ def remove_repeats(
     """Add `repeated_spans`, `n_words`, `n_removed` and `kept_text` to every document.
 
     A word is removed if it lies in `window` consecutive words that also start anywhere else, in any
-    document or its own. All occurrences go. The spans `(start, end)` count words from 0, with the end
-    excluded, and `kept_text` joins the other words by one space.
+    document or its own. All occurrences go. The spans `(start, end)` count words from 0, with the
+    end excluded, and `kept_text` joins the other words by one space.
 
     A null or blank text has no words. Repeated rows are copies of each other like any others, and
     `doc_id` may be null or repeat. Other columns are kept, but for those with these names.
@@ -51,7 +52,8 @@ def remove_repeats(
     found = attach(docs, document_key(), _repeated_spans(docs, window, shard_passages), name)
     spanned = found.withColumn("repeated_spans", F.coalesce(F.col(name)["spans"], F.array()))
     schema = "n_words bigint, n_removed bigint, kept_text string"
-    return with_computed(spanned.drop(name), _without, [whole_text(), F.col("repeated_spans")], schema)
+    inputs = [whole_text(), F.col("repeated_spans")]
+    return with_computed(spanned.drop(name), _without, inputs, schema)
 
 
 def _repeated_spans(docs: DataFrame, window: int, shard_passages: int) -> DataFrame:
@@ -103,8 +105,10 @@ def _with_text(texts: DataFrame, cuts: DataFrame) -> DataFrame:
     wanted = Lookup.of(cuts.groupBy("key").agg(listed))
     needed = Lookup.of(wanted.table.select("key")).join_to(texts, ["key"], "left_semi")
     sources = needed.dropDuplicates(["key"]).join(wanted.table.hint("merge"), "key")
-    read = with_computed(sources, _read_passages, [F.col("text"), F.col("cuts")], "text array<string>")
-    return read.select("key", F.inline(F.arrays_zip("cuts", "text"))).select("key", "cuts.*", "text")
+    inputs = [F.col("text"), F.col("cuts")]
+    read = with_computed(sources, _read_passages, inputs, "text array<string>")
+    passages = read.select("key", F.inline(F.arrays_zip("cuts", "text")))
+    return passages.select("key", "cuts.*", "text")
 
 
 def _merged(intervals: DataFrame) -> DataFrame:
@@ -113,7 +117,8 @@ def _merged(intervals: DataFrame) -> DataFrame:
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     marked = intervals.distinct().withColumn("opens", F.col("start") > reached)
     spans = marked.withColumn("span", F.count_if("opens").over(ordered)).groupBy("key", "span")
-    bounds = spans.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("bounds"))
+    extent = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+    bounds = spans.agg(extent.alias("bounds"))
     return bounds.groupBy("key").agg(F.array_sort(F.collect_list("bounds")).alias("spans"))
 
 
@@ -128,7 +133,7 @@ def _cut(window: int, anchor_words: int, batch: pa.RecordBatch) -> dict:
 
     opens = np.ones(len(begins), bool)
     opens[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
-    # In periodic text one anchor can go on for ever, so its windows are dealt into several passages.
+    # In periodic text one anchor can go on for ever, so its windows make several passages.
     index = np.arange(len(begins))
     firsts = np.flatnonzero((index - np.maximum.accumulate(index * opens)) % choices == 0)
     stops = np.append(firsts, len(begins))[1:]
@@ -199,7 +204,8 @@ def _without(texts: pa.Array, spans: pa.ListArray) -> dict:
     )
     kept = np.cumsum(opened - closed)[:-1] == 0
     sizes = np.diff(words.starts)
-    spaced = text.pieces(words.data[np.repeat(kept, sizes)], text.offsets_of(sizes * kept)[words.firsts])
+    offsets = text.offsets_of(sizes * kept)[words.firsts]
+    spaced = text.pieces(words.data[np.repeat(kept, sizes)], offsets)
     return {
         "n_words": np.diff(words.firsts),
         "n_removed": text.count_marked(~kept, words.firsts),

@@ -15,7 +15,10 @@ from tests.llm.corpora import prose
 def without_repeats(texts, window):
     """Map each text to `(n_words, n_removed, kept_text)` by counting every window."""
     documents = [corpora.words_of(text) for text in texts]
-    windows = [[" ".join(w[at : at + window]) for at in range(len(w) - window + 1)] for w in documents]
+    windows = [
+        [" ".join(words[at : at + window]) for at in range(len(words) - window + 1)]
+        for words in documents
+    ]
     counts = Counter(run for own in windows for run in own)
     results = {}
     for text, words, own in zip(texts, documents, windows):
@@ -55,7 +58,8 @@ def test_wavelet_tree_ranks_and_takes_about_the_entropy():
     random = np.random.default_rng(0)
     symbols = np.unique(random.zipf(1.5, 20_000), return_inverse=True)[1]
     tree, asked, ends = WaveletTree(symbols), symbols[:200], random.integers(0, 20_001, (1, 200))
-    assert tree.rank(asked, ends)[0].tolist() == [(symbols[:e] == s).sum() for s, e in zip(asked, ends[0])]
+    counted = [(symbols[:end] == symbol).sum() for symbol, end in zip(asked, ends[0])]
+    assert tree.rank(asked, ends)[0].tolist() == counted
     shares = np.bincount(symbols) / len(symbols)
     assert 8 * tree.bits.words.nbytes / len(symbols) < 2 - (shares * np.log2(shares)).sum()
 
@@ -64,7 +68,8 @@ def test_report_matches_brute_force(spark, corpus_dir, corpus):
     texts = {doc["doc_id"]: doc["text"] for doc in corpus["documents"]}
     results = without_repeats(list(texts.values()), 35)
     expected = {i: (*results[t][:2], corpora.sha256(results[t][2])) for i, t in texts.items()}
-    assert {row[0]: row[1:] for row in queries.repeated_passages(spark, corpus_dir).collect()} == expected
+    rows = queries.repeated_passages(spark, corpus_dir).collect()
+    assert {row.doc_id: row[1:] for row in rows} == expected
 
 
 def test_odd_rows_and_exact_boundaries(spark):
