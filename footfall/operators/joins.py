@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from footfall.functions.time import elapsed, floor_to, micros
 from footfall.operators.skew import group_limit, group_sizes
-from footfall.storage import materialize_measured
+from footfall.storage import cached, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.footfall.broadcastBytes"
 
@@ -71,14 +71,11 @@ class Salted:
 
     @contextmanager
     def partitioned(self) -> Iterator[None]:
-        """Shuffle and sort the rows once for all joins of the block; lost parts are recomputed."""
+        """Shuffle and sort the rows once for all joins of the block."""
         unsorted, keys = self._rows, [*self._keys, *self._salt]
-        self._rows = unsorted.repartition(*keys).sortWithinPartitions(*keys).persist()
-        try:
+        with cached(unsorted.repartition(*keys).sortWithinPartitions(*keys)) as self._rows:
             yield
-        finally:
-            self._rows.unpersist()
-            self._rows = unsorted
+        self._rows = unsorted
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; `how` is `inner`, `left`, `left_semi` or `left_anti`."""

@@ -166,9 +166,9 @@ class KeyedTable:
         """
         segments, loose = self._segments.batches(before), self._loose_batches(before)
         ranges = _key_ranges(among) if among is not None and (segments or loose) else {}
-        versions = self._changes.read_batches(loose).unionByName(
-            self._segments.read_batches([n for n in segments if self._overlaps(n, ranges)])
-        )
+        versions = self._changes.read_batches(loose)
+        if needed := [segment for segment in segments if self._overlaps(segment, ranges)]:
+            versions = versions.unionByName(self._segments.read_batches(needed))
         for key, kind in versions.dtypes:
             if key in ranges:
                 low, high = (_ORDINALS[kind][1](F.lit(bound)) for bound in ranges[key])

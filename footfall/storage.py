@@ -179,3 +179,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of the block, which is one of `temporary_tables`."""
     with temporary_tables():
         yield materialize(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of the block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,9 +1,9 @@
 """Taking micro-batches in: lines are parsed once, numbered, and staged for a batch handler."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,13 @@ from footfall.functions.predicates import filled
 from footfall.sinks import BatchTable
 from footfall.sources.formats import LineFormat
 from footfall.sources.positions import ORIGIN, with_positions, with_row_ids
-from footfall.storage import materialize_measured, temporary_tables
+from footfall.storage import cached, materialize_measured, temporary_tables
 from footfall.streaming.job import QUARANTINE, Job
 
-united = partial(reduce, lambda one, other: one.unionByName(other, allowMissingColumns=True))
+
+def united(tables: Iterable[DataFrame]) -> DataFrame:
+    """Unite tables or streams by name, with nulls in the columns that some lack."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Input:
         """Whether there is anything to parse."""
         return self.line_format is not None and "line" in self.source.columns
 
-    @property
+    @cached_property
     def shape(self) -> DataFrame:
         """A stream with the columns of the records that a handler gets."""
         records = self.parsed(self.source.withColumn("_now", F.current_timestamp()))
@@ -98,9 +101,7 @@ def take_in(
     stream = united([*streams, signals.select(F.unix_micros("ts").alias("_signal"))])
 
     def on_batch(micro_batch: DataFrame, batch: int) -> None:
-        with temporary_tables(), ExitStack() as cleanup:
-            if len(doors) > 1:
-                cleanup.callback(micro_batch.persist().unpersist)
+        with temporary_tables(), cached(micro_batch) if len(doors) > 1 else nullcontext():
             handle([door.admit(micro_batch, batch) for door in doors], batch)
 
     stamped = stream.withColumn("_now", F.current_timestamp())

@@ -86,10 +86,15 @@ def replay(
     million rows. The job stops after each load and resumes from its checkpoint. With `widen_delay`
     its `delay` is set just long enough for the disorder between the loads, so that no row is late.
     """
-    tables = [read_table(spark, data_dir, feed.name) for feed in feeds]
-    size = sum(table.count() for table in tables)
-    loads = loads or max(_FEWEST_LOADS, ceil(size / _ROWS_PER_LOAD))
-    stored = [_StoredFeed(feed, table, loads) for feed, table in zip(feeds, tables)]
+
+    def cut_into(parts: int) -> list[_StoredFeed]:
+        return [_StoredFeed(feed, read_table(spark, data_dir, feed.name), parts) for feed in feeds]
+
+    stored = cut_into(tried := loads or _FEWEST_LOADS)
+    size = sum(feed.size for feed in stored)
+    loads = loads or max(tried, ceil(size / _ROWS_PER_LOAD))
+    if loads != tried:
+        stored = cut_into(loads)
     if widen_delay:
         options["delay"] = _disorder(stored) + SECOND
 
@@ -115,13 +120,13 @@ def replay(
 
 
 class _StoredFeed:
-    """A feed's table, and the quantiles of `seq` at which it is cut into loads."""
+    """A feed's table, its size, and the quantiles of `seq` at which it is cut into loads."""
 
     def __init__(self, feed: Feed, table: DataFrame, loads: int):
         self._table, self._format = table, LINE_FORMATS.get(feed.name)
         shares = [number / loads for number in range(loads)]
-        quantiles = table.agg(F.percentile_approx("seq", shares)).first()[0] or [0] * loads
-        self._cuts = quantiles[1:]
+        self.size, quantiles = table.agg(F.count("*"), F.percentile_approx("seq", shares)).first()
+        self._cuts = (quantiles or [0] * loads)[1:]
 
     def cut(self) -> list[DataFrame]:
         """Give the rows of each load."""
