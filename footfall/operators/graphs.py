@@ -3,11 +3,16 @@
 Each pass writes its result to shared storage, so lineage stays short and a lost executor costs at
 most one pass. Tables are freed once no later pass reads them. Hubs are handled by the salted joins
 of `operators.joins`.
+
+PageRank and the search partition their edges once, together with a link from every node to itself
+that carries its own state along. A step is then one join and one aggregate, and a pass has several.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil, isclose
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import Lookup, Salted
@@ -38,71 +43,69 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     )
     if not nodes.count:
         return nodes.table.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
-    relabelled = _relabelled(edges, nodes.only("name", "node"), "name", "node")
-    numbered, found = materialize_measured(relabelled, edges=F.count("*"))
-    by_source = Salted(numbered.select("source", "target", "share"), ["source"])
-    layout = _fixed_layout(edges.sparkSession, ceil(found["edges"] / group_limit(edges)))
-    with settings(edges.sparkSession, layout), by_source.partitioned():
-        scores = _settled(by_source, nodes.only("node", "dead_end"), damping, tolerance)
+    weighted = edges.select("source", "target", "share")
+    numbered = _relabelled(weighted, nodes.only("name", "node"), "name", "node")
+    with _partitioned_links(numbered, nodes.table.drop("name")) as links:
+        scores = _settled(links, nodes.only("node"), damping, tolerance)
     return nodes.join_to(scores, ["node"]).select(F.col("name").alias("node"), "score")
 
 
-def _fixed_layout(spark: SparkSession, useful_tasks: int) -> dict[str, str]:
-    """Give settings under which summed scores land in the partitions that hold their edges.
+@contextmanager
+def _partitioned_links(edges: DataFrame, nodes: DataFrame) -> Iterator[Salted]:
+    """Give the edges, and a link that `stays` for each `node`, ready to be joined by `source`.
 
-    A step is then one shuffle, which is cheaper than a broadcast even for a small graph.
+    Within the block, what is aggregated per node lands in the partition that holds its links. A
+    step is then one shuffle, which is cheaper than a broadcast even for a small graph.
     """
+    loop = {"source": F.col("node"), "target": F.col("node"), "stays": F.lit(True)}
+    moving, staying = edges.withColumn("stays", F.lit(False)), nodes.withColumns(loop).drop("node")
+    both = moving.unionByName(staying, allowMissingColumns=True)
+    stored, found = materialize_measured(both, count=F.count("*"))
+    links = Salted(stored, ["source"], found["count"])
+
+    spark, useful_tasks = edges.sparkSession, ceil(found["count"] / group_limit(edges)) or 1
     tasks = min(useful_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    layout = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, layout), links.partitioned():
+        yield links
 
 
-def _settled(edges: Salted, nodes: Lookup, damping: float, tolerance: float) -> DataFrame:
+def _settled(links: Salted, nodes: Lookup, damping: float, tolerance: float) -> DataFrame:
     """Run the power iteration, several steps to a pass.
 
-    The mass that jumps is measured once per pass and held for its steps. Whatever it is held at,
-    the steps converge on a multiple of the answer, at least at the rate `damping`.
+    A mass of 1 jumps to every node in every step, so all steps run the same generated code. They
+    converge on a multiple of the answer, at least at the rate `damping`. Between passes the scores
+    are scaled so that as much mass leaves by jumps as arrives.
     """
-    passed_on = (F.col("score") * F.col("share") * damping).alias("score")
-
-    def inflow(current: DataFrame) -> DataFrame:
-        sent = edges.join(current.select(F.col("node").alias("source"), "score"))
-        return sent.select(F.col("target").alias("node"), passed_on)
-
-    def one_pass(scores: DataFrame, jumping: float) -> tuple[DataFrame, dict]:
-        jumps = nodes.table.withColumn("score", F.lit(jumping / nodes.count))
-        before = scores.select("node", F.col("score").alias("before"))
-        for _ in range(_STEPS_PER_PASS - 1):
-            arrivals = inflow(scores).union(jumps.select("node", "score"))
-            scores = arrivals.groupBy("node").agg(F.sum("score").alias("score"))
-        arrivals = inflow(scores)
-        for extra in (jumps, before):
-            arrivals = arrivals.unionByName(extra, allowMissingColumns=True)
-        return materialize_measured(
-            arrivals.groupBy("node").agg(
-                F.sum("score").alias("score"),
-                F.max("before").alias("before"),
-                F.bool_or("dead_end").alias("dead_end"),
-            ),
-            mass=F.sum("score"),
-            stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
-        )
+    score, before, stays = F.col("score"), F.col("before"), F.col("stays")
+    arrival = F.col("target").alias("source")
+    gathered = [
+        F.sum(F.when(stays, 1.0).otherwise(score * F.col("share") * damping)).alias("score"),
+        F.max(F.when(stays, before)).alias("before"),
+        F.bool_or("dead_end").alias("is_stuck"),
+    ]
+    measures = {
+        "mass": F.sum(score),
+        "stuck": F.sum(F.when(F.col("is_stuck"), score).otherwise(0.0)),
+        "moved": F.sum(F.abs(score - before)),
+    }
 
     contraction, moves = damping**_STEPS_PER_PASS, []
-    scores, jumping = nodes.table.withColumn("score", F.lit(1 / nodes.count)), 1 - damping
+    scores, start = nodes.table.toDF("source"), F.lit(1 / (1 - damping))
     with Scratch() as scratch:
         while True:
-            scores, found = one_pass(scores, jumping)
+            scores = scores.select("source", start.alias("score"), start.alias("before"))
+            for _ in range(_STEPS_PER_PASS):
+                scores = links.join(scores).groupBy(arrival).agg(*gathered)
+            scores, found = materialize_measured(scores, **measures)
             scratch.keep_only(scores)
             if 2 * found["moved"] * contraction / (1 - contraction) < tolerance * found["mass"]:
-                return scores.select("node", (F.col("score") / found["mass"]).alias("score"))
-            moves.append(found["moved"])
+                return scores.select("source", score / found["mass"]).toDF("node", "score")
+            moves.append(found["moved"] / found["mass"])
             if ahead := _moves_to_come(moves):
                 moves.clear()
-            leap = (1 + ahead) * F.col("score") - ahead * F.col("before")
-            now_jumping = (1 - damping) * found["mass"] + damping * found["stuck"]
-            scores = scores.withColumn("score", leap)
-            jumping = (1 + ahead) * now_jumping - ahead * jumping
+            jumping = ((1 - damping) * found["mass"] + damping * found["stuck"]) / nodes.count
+            start = ((1 + ahead) * score - ahead * before) / ((1 + ahead) * jumping - ahead)
 
 
 def _moves_to_come(moves: list[float]) -> float:
@@ -117,21 +120,29 @@ def _moves_to_come(moves: list[float]) -> float:
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Give `(node, depth, via)` for all that can be reached from the table `roots` of `node`.
 
-    `via` is the smallest node, one step nearer, with an edge to it. The edges are stored once, and
-    only the nodes that a level arrives at are compared with those visited before.
+    `via` is the smallest node, one step nearer, with an edge to it. In each step, only the `fresh`
+    nodes, which the step before arrived at, send anything along their edges.
     """
-    edges = materialize(edges)
-    nobody = F.lit(None).cast(edges.schema["source"].dataType).alias("via")
-    levels = [Lookup.of(roots.select("node", F.lit(0).alias("depth"), nobody))]
-    while True:
-        visited = _united(levels)
-        if not levels[-1].count:
-            return visited.table
-        frontier = levels[-1].only("node").renamed(node="source")
-        leaving = frontier.join_to(edges, ["source"], "left_semi")
-        arrivals = leaving.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("via"))
-        fresh = visited.only("node").join_to(arrivals, ["node"], "left_anti")
-        levels.append(Lookup.of(fresh.select("node", F.lit(len(levels)).alias("depth"), "via")))
+    depth, stays = F.col("depth"), F.col("stays")
+    held = F.struct(depth, "via", F.lit(False).alias("fresh"))
+    sent = F.struct((depth + 1).alias("depth"), F.col("source").alias("via"), "fresh")
+    shortest = F.min(F.when(stays, held).otherwise(sent))
+    gathered = [shortest[name].alias(name) for name in ("depth", "via", "fresh")]
+    active, arrival = stays | F.col("fresh"), F.col("target").alias("source")
+
+    edges, roots = materialize(edges.select("source", "target")), materialize(roots.select("node"))
+    nobody = F.lit(None).cast(edges.schema["source"].dataType)
+    reached = roots.select("node", F.lit(0), nobody, F.lit(True))
+    reached = reached.toDF("source", "depth", "via", "fresh")
+    nodes = roots.union(edges.select("target")).distinct()
+    with _partitioned_links(edges, nodes) as links, Scratch() as scratch:
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                reached = links.join(reached).where(active).groupBy(arrival).agg(*gathered)
+            reached, found = materialize_measured(reached, fresh=F.count_if("fresh"))
+            scratch.keep_only(reached)
+            if not found["fresh"]:
+                return reached.select(F.col("source").alias("node"), "depth", "via")
 
 
 @frees_intermediates
@@ -171,11 +182,3 @@ def _relabelled(edges: DataFrame, labels: Lookup, old: str, new: str) -> DataFra
         found = labels.renamed(**{old: end}).join_to(edges, [end])
         edges = found.drop(end).withColumnRenamed(new, end)
     return edges
-
-
-def _united(tables: list[Lookup]) -> Lookup:
-    """Unite by halves, so that the plan stays shallow for any number of tables."""
-    if not (middle := len(tables) // 2):
-        return tables[0]
-    one, other = _united(tables[:middle]), _united(tables[middle:])
-    return Lookup(one.table.union(other.table), one.count + other.count, one.size + other.size)

@@ -56,17 +56,20 @@ class Salted:
     The thousand busiest keys get parts in proportion to their rows; no other key can hold more than
     a thousandth of the rows. Only those keys' rows are copied on the other side of a join. Sizes
     are estimated, which affects the balance and never the result. Rows that are equal in all
-    columns share a part, and are left to Spark's own splitting of skewed join partitions.
+    columns share a part, and are left to Spark's own splitting of skewed join partitions. Where the
+    `count` of the rows is known and too low for any key to need parts, nothing is estimated.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows, self._keys = rows, list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], count: int | None = None):
+        self._rows, self._keys, self._salt = rows, list(keys), []
+        if count is not None and count <= group_limit(rows):
+            return
         parts = F.ceil(F.col("size") / group_limit(rows)).alias("_parts")
         sizes = group_sizes(rows, keys).select(F.col("group").alias("_key"), parts)
         busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_HOT_KEYS)
         self._parts, found = materialize_measured(busiest, keys=F.count("*"))
-        self._salt = ["_salt"] if found["keys"] else []
-        if self._salt:
+        if found["keys"]:
+            self._salt = ["_salt"]
             self._rows = self._salted(rows, F.pmod(F.xxhash64(*_hashable(rows)), F.col("_parts")))
 
     @contextmanager
@@ -80,10 +83,10 @@ class Salted:
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         # The hints keep Spark from broadcasting a side on a guess at its size.
-        if self._salt:
-            other = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        joined = self._rows.join(other.hint("merge"), [*self._keys, *self._salt], how)
-        return joined.drop(*self._salt)
+        if not self._salt:
+            return self._rows.join(other.hint("merge"), self._keys, how)
+        copies = self._salted(other, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return self._rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         # As a struct, a null key finds its own entry.

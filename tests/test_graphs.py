@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import connected_components, page_rank
+from footfall.operators.graphs import breadth_first, connected_components, page_rank
 from footfall.operators.markov import expected_visits
+from footfall.operators.skew import GROUP_LIMIT_SETTING
 from footfall.plans import logins, marketing, pages, shoppers
 from footfall.session import settings
 from tests.helpers import (
@@ -66,6 +67,27 @@ def test_page_rank_of_a_graph_too_large_to_broadcast(spark):
     assert scores == pytest.approx(stationary_scores({e[:2]: e[2] for e in edges}), abs=1e-4)
 
 
+def test_page_rank_with_a_hub_that_is_split_over_tasks(spark):
+    edges = [(0, leaf, 1 / 30) for leaf in range(1, 31)] + [(1, 0, 0.5), (1, 1, 0.5), (2, 0, 1.0)]
+    graph = table(spark, "source bigint, target bigint, share double", edges)
+    with settings(spark, {GROUP_LIMIT_SETTING: "10"}):
+        scores = dict(page_rank(graph, tolerance=1e-3).collect())
+    expected = stationary_scores({edge[:2]: edge[2] for edge in edges})
+    assert sum(abs(scores[node] - expected[node]) for node in expected) < 1e-3
+
+
+def test_a_search_from_several_roots_through_a_split_hub_loops_and_a_long_chain(spark):
+    star = [edge for leaf in range(100, 130) for edge in ((0, leaf), (leaf, 2), (leaf, 0))]
+    edges = [*star, *pairwise(range(2, 10)), (3, 3), (3, 4), (9, 0), (-2, 0), (50, 51)]
+    graph = table(spark, "source bigint, target bigint", edges)
+    roots = table(spark, "node bigint", [(0,), (0,), (-1,), (50,)])
+    with settings(spark, {GROUP_LIMIT_SETTING: "10"}):
+        reached = breadth_first(graph, roots)
+    near = [(0, 0, None), (-1, 0, None), (50, 0, None), (51, 1, 50), (2, 2, 100)]
+    leaves, chain = [(n, 1, 0) for n in range(100, 130)], [(n, n, n - 1) for n in range(3, 10)]
+    assert_rows(reached, near + leaves + chain)
+
+
 def test_click_depth(spark, data_dir):
     urls, steps = navigation(data_dir)
     found, frontier = {"/": (0, None)}, ["/"]
