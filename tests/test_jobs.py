@@ -269,6 +269,12 @@ def test_loads_correct_past_hours_and_can_be_repeated(spark, tmp_path):
         hours.load(behavior, date(2024, 2, 29))
 
 
+def test_a_replay_has_the_loads_asked_for_however_large_the_feed(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.replay._ROWS_PER_LOAD", 10)
+    job = replay(spark, odd_dir, feeds.merge_once, Feed("behavior_log"), loads=2, widen_delay=False)
+    assert len(job.outputs["records"].batches()) == 2
+
+
 def test_a_chain_of_bursts_is_followed_through_many_batches(spark, odd_dir):
     job = replay(spark, odd_dir, logins.login_failure_bursts, Feed("login_log"), loads=6)
     stored = login_reports.failure_bursts(read_table(spark, odd_dir, "login_log"))

@@ -69,6 +69,19 @@ def test_purchase_propensity(spark, data_dir):
         assert np.mean(chances) == pytest.approx(np.mean(bought), rel=0.25)
 
 
+def test_propensity_is_learned_from_two_buyers_and_from_history_of_any_age(spark, tmp_path):
+    # Users 0, 1 and 2 saved items a year ago, and 0 and 1 then bought. Users 3 to 5 did neither.
+    year_ago = [(user, "cart" if user < 3 else "pv", -365) for user in range(6) for _ in range(5)]
+    events = [*year_ago, (0, "buy", -2), (1, "buy", -1), (5, "pv", 0)]
+    rows = [
+        (seq, user, 1, 1, behavior, at(86_400 * day), at(0))
+        for seq, (user, behavior, day) in enumerate(events)
+    ]
+    result = shoppers.purchase_propensity(spark, write_feeds(tmp_path, behavior_log=rows))
+    chances = dict(result.select("user_id", "probability").collect())
+    assert chances[2] > 5 * chances[3]
+
+
 def test_user_segments(spark, data_dir):
     counts = Counter((r.user_id, r.behavior) for r in read_feed(data_dir, "behavior_log"))
     result = records(shoppers.user_segments(spark, data_dir).orderBy("views", "user_id"))
