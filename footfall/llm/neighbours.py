@@ -18,7 +18,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.centroids import CentroidGraph, balanced_centroids
@@ -51,6 +51,23 @@ class PostingIndex:
         """The length of the indexed vectors."""
         return self.graph.centroids.shape[1] - 1
 
+    def contenders(self, k: int) -> DataFrame:
+        """Give the postings that can be among any query's best `k`.
+
+        Copies of a vector tie, so none can beat the `k + 1` with the least ids, of which one may be
+        the query. A crowd of copies is thus never compared with itself pair by pair. Crowds are
+        spotted by their hashes, and cut short in each task before their vectors are shuffled.
+        """
+        hashed = self.postings.withColumn("hash", F.xxhash64("embedding"))
+        sizes = hashed.groupBy("hash").count()
+        crowds = Lookup.of(sizes.where(F.col("count") > k + 1).select("hash"))
+        if not crowds.count:
+            return self.postings
+        place = F.row_number().over(Window.partitionBy("hash", "embedding").orderBy("vec_id"))
+        copies = crowds.join_to(hashed, ["hash"], "left_semi").withColumn("place", place)
+        firsts = copies.where(F.col("place") <= k + 1).drop("place")
+        return crowds.join_to(hashed, ["hash"], "left_anti").unionByName(firsts).drop("hash")
+
 
 @frees_intermediates
 def nearest_neighbours(
@@ -116,7 +133,7 @@ def calibrated_ratio(
             rows = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
             yield _hit_lists([_best_pairs(ids, vectors, *rows, k)], k)
 
-    exact = _ranked(map_batches(index.postings.drop("lists"), compare, _HITS), k)
+    exact = _ranked(map_batches(index.contenders(k).drop("lists"), compare, _HITS), k)
     found = index.postings.join(F.broadcast(exact), "vec_id").select("query_id", "lists").collect()
     points = dict(zip(ids.tolist(), _query_points(vectors)))
     nearest = {query: index.graph.search(point, _BEAM)[1][0] for query, point in points.items()}
@@ -143,7 +160,7 @@ def search(
 
     asking = _usable(queries, index.dimensions)
     probes = materialize(with_computed(asking, probe, [F.col("embedding")], "lists array<bigint>"))
-    posted = index.postings.withColumn("asks", F.lit(False))
+    posted = index.contenders(k).withColumn("asks", F.lit(False))
     both = posted.union(probes.withColumn("asks", F.lit(True)))
     entries = both.withColumn("list", F.explode("lists")).drop("lists")
 

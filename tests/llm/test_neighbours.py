@@ -60,6 +60,19 @@ def test_clusters_of_unequal_norms_and_a_crowd_of_copies_in_small_tiles(spark):
     assert by_query(rows)[60] == brute_force(vectors, 60, 10)
 
 
+def test_only_the_first_copies_of_a_vector_contend_and_every_answer_stays_exact(spark):
+    matrix = np.random.default_rng(3).normal(size=(300, 4))
+    matrix[::3], matrix[1::30] = [3, 3, 0, 0], [0, 0, -3, 3]
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    table = spark.createDataFrame(list(vectors.items()), VECTORS)
+
+    index = neighbours.build_index(table)
+    outranked = {*range(0, 300, 3)[6:], *range(1, 300, 30)[6:]}
+    assert {row.vec_id for row in index.contenders(5).collect()} == set(vectors) - outranked
+    found = neighbours.search(index, table, 5, ratio=inf).collect()
+    assert by_query(found) == {query: brute_force(vectors, query, 5) for query in vectors}
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark, without_broadcasts):
     sound = {0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 0.0], -20: [-3.0, 1.0], 5: [0.0, 2.0]}
     unsound = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 2.0, 3.0]]
