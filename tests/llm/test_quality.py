@@ -51,6 +51,13 @@ def test_forest_separates_held_out_labels(spark, samples):
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 
+def test_the_filter_keeps_what_the_report_keeps(spark, corpus_dir):
+    docs = queries.read_corpus(spark, corpus_dir, "documents")
+    kept = quality.drop_low_quality(docs, queries.read_corpus(spark, corpus_dir, "labels"))
+    expected = queries.quality_verdicts(spark, corpus_dir).where("kept")
+    assert sorted(kept.select("doc_id").collect()) == sorted(expected.select("doc_id").collect())
+
+
 def test_without_usable_labels_only_the_fixed_rules_reject(spark):
     passing = [doc for doc in corpora.odd_documents() if not base_statistics(doc[1])[-1]]
     for labels in ([], [(6, 1), (6, 0), (7, None), (None, 0)]):
