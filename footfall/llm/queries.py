@@ -44,7 +44,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's secrets by pattern, and list all its findings as `kind:start:end`.
 
-    `base_sha256` digests the list without the findings by entropy. An assignment spans its value.
+    `base_sha256` digests the list without the findings by entropy. An assignment spans its whole
+    match, from its name to the end of its value.
     """
     scanned = secret_scan.find_secrets(read_corpus(spark, data_dir, "documents"))
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
