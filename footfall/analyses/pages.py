@@ -32,6 +32,8 @@ LONGEST_STEP = 30 * MINUTE
 PAGE_LABELS = Labels("窗口结束时间", "URL", "热度")
 # A request in a listing: its ip, user id, time in milliseconds, method and URL.
 _REQUEST = "(%s,%s,%s,%s,%s)"
+# When listings are shared out among tasks, a request weighs one more row for so many bytes.
+_ROW_BYTES = 64
 
 
 def hit_counts(hits: DataFrame, windows: Sliding = SLIDING_TEN_MINUTES) -> DataFrame:
@@ -68,7 +70,9 @@ def listing_stretches(
     in_order = F.sort_array(F.collect_list(F.struct("ts", "seq", request.alias("text"))))
     panes = hits.groupBy("url", windows.pane())
     texts = panes.agg(F.array_join(in_order["text"], ",").alias("requests"))
-    listed = gather(texts, ["url"], windows, "requests", busy_keys(hits, ["url"], windows), ending)
+    size = F.octet_length(F.concat_ws(",", "ip", "user_id", "method", "url"))
+    busy = busy_keys(hits, ["url"], windows, 1 + F.floor(size / _ROW_BYTES))
+    listed = gather(texts, ["url"], windows, "requests", busy, ending)
     listing = F.concat("url", F.lit(":"), F.array_join("requests", ",")).alias("listing")
     return listed.select("url", "since", "until", listing)
 

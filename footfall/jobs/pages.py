@@ -16,6 +16,7 @@ from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO
 from footfall.operators.ranking import Labels, top_per_window
 from footfall.operators.windows import Sliding, each_window
+from footfall.sinks import large_value_options
 from footfall.sources.formats import ACCESS_LOG, access_log
 from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
@@ -66,7 +67,8 @@ def page_listings(
     With `wall_clock`, windows go by the time at which a request is read, and the clock closes them.
     """
     job = Job(source.sparkSession, output, checkpoint)
-    listings = job.table("listings", "window_end timestamp, url string, listing string")
+    schema = "window_end timestamp, url string, listing string"
+    listings = job.table("listings", schema, large_value_options("listing"))
     logged = "logged_ts" if wall_clock else "ts"
 
     def publish(step: Step) -> None:

@@ -1,13 +1,16 @@
 """Estimates of how unevenly rows are grouped. They steer how work is split, never what it gives."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_LIMIT_SETTING = "spark.footfall.groupRows"
+TASK_ROWS_SETTING = "spark.footfall.taskRows"
 
 _GROUP_ROWS = "100000"
+_TASK_ROWS = "1000000"
 _COUNTED_PER_FULL_GROUP = 1000
 
 
@@ -16,6 +19,16 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, _GROUP_ROWS))
 
 
+def tasks_for(rows: DataFrame, expanded: float) -> int:
+    """Give the number of tasks for a step that turns `rows` into about `expanded` rows.
+
+    Spark sizes tasks by what they read, which is too coarse where they multiply it.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, _TASK_ROWS))
+    return max(spark.sparkContext.defaultParallelism, ceil(expanded / per_task))
+
+
 def group_sizes(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame:
     """Estimate the `size` of each large `group`, a struct, by counting a share of the rows."""
     share = min(1.0, _COUNTED_PER_FULL_GROUP / group_limit(rows))

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import filled
 from footfall.functions.time import ZERO, floor_to, micros, period_start
 from footfall.operators.joins import Lookup
-from footfall.operators.skew import group_limit
+from footfall.operators.skew import group_limit, tasks_for
 
 # Bounds, in microseconds since 1970, between which every window ends.
 ALL_TIME = (-(1 << 62), 1 << 62)
 
 _LEAST_SLIDES_PER_BLOCK = 512
 _WINDOWS_PER_GATHERED_BLOCK = 2
+_SLIDES_PER_PIECE = 4
 
 
 @dataclass(frozen=True)
@@ -91,12 +92,16 @@ def sweep(
     return totals.where(F.col("since") < F.col("until"))
 
 
-def busy_keys(events: DataFrame, keys: Sequence[str], windows: Sliding) -> Lookup:
-    """Find the keys whose windows of one block, all gathered, would be too much for one task."""
+def busy_keys(events: DataFrame, keys: Sequence[str], windows: Sliding, weight: Column) -> Lookup:
+    """Find the keys whose windows of one block, all gathered, would be too much for one task.
+
+    An event counts as `weight` rows, and `copies` is the number of rows in all of a key's windows.
+    """
     block = period_start("ts", _WINDOWS_PER_GATHERED_BLOCK * windows.size)
-    copies = (F.count("*") * (windows.size // windows.slide)).alias("copies")
-    loads = events.groupBy(*keys, block).agg(copies)
-    return Lookup.of(loads.where(F.col("copies") > group_limit(events)).select(*keys).distinct())
+    copies = (F.sum(weight) * (windows.size // windows.slide)).alias("copies")
+    blocks = events.groupBy(*keys, block).agg(copies).groupBy(*keys)
+    loads = blocks.agg(F.max("copies").alias("peak"), F.sum("copies").alias("copies"))
+    return Lookup.of(loads.where(F.col("peak") > group_limit(events)).drop("peak"))
 
 
 def gather(
@@ -110,21 +115,49 @@ def gather(
     """Turn a value per key and pane into the array of a window's values, in time order.
 
     The result is `(*keys, since, until, value)`, for the windows that `clip` keeps for `ending`.
-    The panes of `busy` keys are sent to each of their windows, which different tasks then put
-    together.
+    The windows of `busy` keys are put together a few at a time, by as many tasks as they fill.
     """
     if not busy.count:
         return _gather_by_block(panes, keys, windows, value, ending)
     quiet, crowded = (busy.join_to(panes, keys, how) for how in ("left_anti", "left_semi"))
-    copies = each_window(clip(crowded.withColumns(windows.stretch()), windows, *ending), windows)
-    in_order = F.sort_array(F.collect_list(F.struct("ts", value)))[value].alias(value)
-    # Grouped by a struct, the copies are shuffled even if the lookup left them together by key.
-    window = F.struct(*keys, F.unix_micros("window_end").alias("since")).alias("window")
-    apart = copies.groupBy(window).agg(in_order).select("window.*", value)
-    apart = apart.withColumn("until", F.col("since") + micros(windows.slide))
+    wanted_share = min(1, (ending[1] - ending[0] + micros(windows.slide)) / micros(windows.size))
+    tasks = max(
+        int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        tasks_for(panes, busy.table.agg(F.sum("copies")).first()[0] * wanted_share),
+    )
+    stretches = clip(crowded.withColumns(windows.stretch()), windows, *ending)
+    apart = _gather_by_piece(stretches, keys, windows, value, tasks)
     return _gather_by_block(quiet, keys, windows, value, ending).unionByName(apart)
 
 
+def _gather_by_piece(
+    stretches: DataFrame, keys: Sequence[str], windows: Sliding, value: str, tasks: int
+) -> DataFrame:
+    """Send each pane once to every piece, a few windows in a row, in which it is needed."""
+    slide = F.lit(micros(windows.slide)).cast("bigint")
+    width = _SLIDES_PER_PIECE * micros(windows.slide)
+    first, step = floor_to(F.col("since"), width), F.lit(width).cast("bigint")
+    pieces = (
+        stretches.withColumn("piece", F.explode(F.sequence(first, F.col("until") - slide, step)))
+        # Shuffling first also keeps the task that copies a pane from collecting all those copies.
+        .repartition(tasks, *keys, "piece")
+        .groupBy(*keys, "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "since", "until", value))).alias("held"))
+    )
+
+    def lies_in(end: Column) -> Callable[[Column], Column]:
+        return lambda pane: (pane["since"] <= end) & (end < pane["until"])
+
+    ends = F.sequence("piece", F.col("piece") + step - slide, slide)
+    used = F.filter(ends, lambda end: F.exists("held", lies_in(end)))
+    return pieces.withColumn("since", F.explode(used)).select(
+        *keys,
+        "since",
+        (F.col("since") + slide).alias("until"),
+        F.filter("held", lies_in(F.col("since")))[value].alias(value),
+    )
+
+
 def _gather_by_block(
     panes: DataFrame, keys: Sequence[str], windows: Sliding, value: str, ending: tuple[int, int]
 ) -> DataFrame:

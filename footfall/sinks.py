@@ -5,7 +5,7 @@ the file system must rename folders atomically. Nothing is ever overwritten.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,20 @@ _ORDINALS = {
 }
 
 
+def large_value_options(column: str) -> dict[str, str]:
+    """Give the options for writing a table in which `column` has values of many megabytes.
+
+    By default Parquet buffers 100 to 10,000 rows before it looks at their size, holds each row
+    group's extreme values until the file is closed, and makes row groups too large to read at once.
+    """
+    return {
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "1",
+        f"parquet.column.statistics.enabled#{column}": "false",
+        "parquet.block.size": str(8 << 20),
+    }
+
+
 class FileSinkTable:
     """A table that Spark's own streaming file sink writes."""
 
@@ -46,7 +60,8 @@ class FileSinkTable:
 class BatchTable:
     """An append-only table, partitioned by the `batch` that brought each row."""
 
-    def __init__(self, folder: Folder, schema: str):
+    def __init__(self, folder: Folder, schema: str, write_options: Mapping[str, str] | None = None):
+        self._write_options = write_options or {}
         self._fields = StructType.fromDDL(schema).toNullable()
         self.columns = self._fields.names
         self.path = folder.path
@@ -69,7 +84,8 @@ class BatchTable:
             return
         draft = OwnFolder(self._folder, "_draft")
         if rows is not None:
-            rows.select(*self.columns).to(self._fields).write.mode("append").parquet(draft.path)
+            writer = rows.select(*self.columns).to(self._fields).write
+            writer.options(**self._write_options).mode("append").parquet(draft.path)
         if note is not None:
             draft.write_text("_note", json.dumps(note))
         draft.publish_as(target)

@@ -1,6 +1,6 @@
 """A streaming job: the queries that share an output folder and a checkpoint folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from threading import Lock
 
@@ -130,9 +130,11 @@ class Job:
 
         self.add_query(name, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
 
-    def table(self, name: str, schema: str) -> BatchTable:
+    def table(
+        self, name: str, schema: str, write_options: Mapping[str, str] | None = None
+    ) -> BatchTable:
         """Declare an output that batch handlers append to."""
-        table = self.outputs[name] = BatchTable(self.output / name, schema)
+        table = self.outputs[name] = BatchTable(self.output / name, schema, write_options)
         return table
 
     def keyed_table(

@@ -1,18 +1,21 @@
 """What keeps the queries fit for large tables: their plans, and their handling of busy keys."""
 
 import re
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.analyses.pages import window_listings
 from footfall.functions.time import MINUTE
+from footfall.jobs.pages import page_listings
 from footfall.operators.joins import Lookup, with_nearby
 from footfall.operators.running import by_time, running
-from footfall.operators.skew import GROUP_LIMIT_SETTING
+from footfall.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from footfall.plans import ads, feeds, items, pages
 from footfall.session import settings
-from tests.helpers import AS_IF_LARGE, bag, stored_tables
+from tests.helpers import AS_IF_LARGE, Bench, bag, stored_tables
 from tests.test_queries import REPORTS
 
 
@@ -78,6 +81,21 @@ def test_the_listings_of_one_busy_url_are_built_by_many_tasks(spark):
         assert bag(listings) == in_one_task
 
 
+@pytest.mark.parametrize("task_rows, least_files", [(100_000, 6), (10**9, 1)])
+def test_long_listings_are_written_a_few_at_a_time(spark, tmp_path, task_rows, least_files):
+    # The users are made up for the test; their names are random so that they do not compress.
+    users = [Random(number).randbytes(5000).hex() for number in range(150)]
+    lines = [f"192.0.2.1 {user} - 01/03/2024:00:00:00 +0000 GET /" for user in users]
+    with settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
+        job = Bench(spark, tmp_path, page_listings, wall_clock=True).finish(*lines)
+    whole = "/:" + ",".join(f"(192.0.2.1,{user},1709251200000,GET,/)" for user in users)
+    assert bag(job.read("listings").select(F.col("listing") == whole)) == {(True,): 60}
+
+    files = [pq.read_metadata(path) for path in tmp_path.glob("output/listings/*/*.parquet")]
+    assert sum(file.num_rows > 0 for file in files) >= least_files
+    assert max(f.row_group(n).num_rows for f in files for n in range(f.num_row_groups)) <= 8
+
+
 def test_the_lateness_audit_scans_each_feed_once_beside_its_stored_totals(spark, odd_dir, plan):
     assert plan(feeds.lateness_audit(spark, odd_dir)).count(f"{odd_dir}/") == 5
 
