@@ -79,6 +79,15 @@ def plan_mix(
     return unpack(lined_up.select("row", plan.alias(name)).select("row.*", name), name)
 
 
+def order_mix(plan: DataFrame, *ties: str) -> DataFrame:
+    """Repeat a plan's rows for each `position` of their `positions`, and range-sort them by it.
+
+    The columns `ties` order the rows of one position.
+    """
+    uses = plan.withColumn("position", F.explode("positions")).drop("positions")
+    return uses.orderBy("position", *ties)
+
+
 def mix_documents(
     docs: DataFrame,
     schedule: DataFrame,
@@ -95,8 +104,7 @@ def mix_documents(
         (draw() if order is None else order).alias("draw"),
     )
     plan = plan_mix(packed, schedule, budget_share, max_epochs, F.col("size"), F.col("draw"))
-    uses = plan.select("document", F.explode("positions").alias("position"))
-    return uses.orderBy("position", "document.source").select("document.*")
+    return order_mix(plan.select("document", "positions"), "document.source").select("document.*")
 
 
 def _targets(

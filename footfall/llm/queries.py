@@ -20,7 +20,7 @@ from footfall.llm import (
     token_counts,
     warc,
 )
-from footfall.llm.rows import word_count
+from footfall.llm.rows import with_file_order, word_count
 from footfall.storage import frees_intermediates, materialize, work_folder
 
 QUERY_ID_STEP = 20
@@ -123,20 +123,28 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @frees_intermediates
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a mix of 150% of all words, in two epochs at most, with the sources on `CURRICULUM`."""
+    """Mix 150% of all words, in two epochs at most, with the sources on `CURRICULUM`.
+
+    The mix is sorted into its training order, and each document's uses are read from it: the words
+    `taken`, and the first and last position and step, or nulls. Steps number the mix's rows from 0.
+    """
     docs = read_corpus(spark, data_dir, "documents")
     sizes = materialize(docs.select("doc_id", "source", word_count().alias("size"), mixing.draw()))
     schedule = mixing.cyclic_schedule(sizes, CURRICULUM)
     plan = mixing.plan_mix(sizes, schedule, size=F.col("size"), order=F.col("draw"))
-    return plan.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "taken",
-        F.array_min("positions").alias("first_position"),
-        F.array_max("positions").alias("last_position"),
+    # Ids may repeat, so each planned row gets a number under which its uses find back to it.
+    plan = materialize(plan.drop("taken").withColumn("entry", F.monotonically_increasing_id()))
+    mix = materialize(mixing.order_mix(plan, "source", "draw").select("entry", "size", "position"))
+    steps = with_file_order(mix, "step")
+    uses = steps.groupBy("entry").agg(
+        F.sum("size").alias("taken"),
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
     )
+    targets = plan.select("entry", "doc_id", "size", "source_size", "target")
+    return targets.join(uses.hint("merge"), "entry", "left").drop("entry").fillna(0, ["taken"])
 
 
 @frees_intermediates

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import mixing, queries
+from footfall.session import settings
+from tests.helpers import AS_IF_LARGE
 from tests.llm import corpora
 
 SCHEDULE = "source string, weights array<double>"
@@ -46,6 +48,21 @@ def test_report_meets_the_targets(spark, corpus_dir, corpus):
     assert_follows_targets([((doc["text"], doc["source"]), rows[doc["doc_id"]]) for doc in docs])
 
 
+def test_report_gives_the_steps_at_which_the_mix_has_each_document(spark, tmp_path):
+    rows = [(n, "w " * (n % 7), ("a", "b", "c", None)[n % 4]) for n in range(90)]
+    docs = spark.createDataFrame(rows, corpora.DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mix = mixing.mix_documents(docs, mixing.cyclic_schedule(docs, queries.CURRICULUM)).collect()
+    with settings(spark, AS_IF_LARGE):
+        report = queries.curriculum_mix(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in report) == list(range(90))
+    for row in report:
+        steps = [step for step, used in enumerate(mix) if used.doc_id == row.doc_id]
+        assert row.first_step == min(steps, default=None)
+        assert row.last_step == max(steps, default=None)
+        assert row.taken == len(steps) * row.size
+
+
 def test_odd_rows_meet_the_targets_under_any_partitioning(spark, without_broadcasts):
     def planned(docs):
         return mixing.plan_mix(docs, mixing.cyclic_schedule(docs, queries.CURRICULUM)).collect()
