@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 
 from footfall.analyses.items import SLIDING_HOUR, TOP, view_counts
 from footfall.functions.time import duration, micros
+from footfall.operators.skew import tasks_for
 from footfall.operators.windows import Sliding
 
 EVENTS_VIEW = "item_events"
 VIEW_COUNTS_VIEW = "item_view_counts"
 
 # Events are counted per pane first. With an item's panes in one place, its windows are then summed
-# without shuffling a row for each of them.
+# without shuffling a row for each of them. The number of tasks goes by the windows that they make.
 _COUNT_TABLE = f"""
 WITH panes AS (
-  SELECT /*+ REPARTITION(item_id) */
+  SELECT /*+ REPARTITION({{tasks}}, item_id) */
          item_id, unix_micros(ts) - pmod(unix_micros(ts), :slide) AS pane, count(*) AS cnt
   FROM {EVENTS_VIEW}
   WHERE item_id IS NOT NULL AND ts IS NOT NULL
@@ -46,7 +47,11 @@ def event_counts(events: DataFrame, windows: Sliding = SLIDING_HOUR) -> DataFram
     Every behaviour counts. The result is `(item_id, window_end, cnt)`.
     """
     events.createOrReplaceTempView(EVENTS_VIEW)
-    query, length = (_COUNT_STREAM, duration) if events.isStreaming else (_COUNT_TABLE, micros)
+    if events.isStreaming:
+        query, length = _COUNT_STREAM, duration
+    else:
+        tasks = tasks_for(events, events.count() * (windows.size // windows.slide))
+        query, length = _COUNT_TABLE.format(tasks=tasks), micros
     lengths = {"size": length(windows.size), "slide": length(windows.slide)}
     return events.sparkSession.sql(query, args=lengths)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.analyses import item_sql
 from footfall.analyses.pages import window_listings
 from footfall.functions.time import MINUTE
 from footfall.jobs.pages import page_listings
@@ -96,6 +97,19 @@ def test_long_listings_are_written_a_few_at_a_time(spark, tmp_path, task_rows, l
     assert max(f.row_group(n).num_rows for f in files for n in range(f.num_row_groups)) <= 8
 
 
+def one_event_per_item(spark, count):
+    return spark.range(count).selectExpr("id AS item_id", "timestamp_seconds(0) AS ts")
+
+
+def test_the_sql_ranking_is_cut_short_in_tasks_sized_by_their_windows(spark, plan):
+    with settings(spark, {TASK_ROWS_SETTING: "1200"}):
+        ranking = item_sql.rank(item_sql.event_counts(one_event_per_item(spark, 2000)), top=2)
+    cutting_stage = plan(ranking).split("Exchange")[1:3]
+    assert re.search("WindowGroupLimit.*Partial", cutting_stage[0])
+    assert re.match(r" hashpartitioning\(item_id#\w+, 20\)", cutting_stage[1])
+    assert bag(ranking.select("item_id", "row_num")) == {(0, 1): 12, (1, 2): 12}
+
+
 def test_the_lateness_audit_scans_each_feed_once_beside_its_stored_totals(spark, odd_dir, plan):
     assert plan(feeds.lateness_audit(spark, odd_dir)).count(f"{odd_dir}/") == 5
 
