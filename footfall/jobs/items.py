@@ -1,5 +1,6 @@
 """Hot items, from the behaviour feed."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -16,13 +17,16 @@ from footfall.analyses.items import (
 )
 from footfall.functions.predicates import filled, is_view
 from footfall.operators.changelogs import ranking_changes
-from footfall.operators.ranking import Labels, top_n, top_per_window
-from footfall.operators.windows import Sliding
+from footfall.operators.ranking import Labels, top_per_window
+from footfall.operators.windows import Sliding, each_window
 from footfall.sources.formats import BEHAVIOR
 from footfall.storage import staged
 from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
-from footfall.streaming.windows import follow_counts, window_aggregate
+from footfall.streaming.windows import follow_counts
+
+_COUNTS = "window_end timestamp, item_id bigint, cnt bigint"
+_UNCOUNTED = ("user_id", "category_id", "arrived_at")
 
 
 def item_view_counts(
@@ -36,7 +40,12 @@ def item_view_counts(
 ) -> Job:
     """Append each item's views per window to `counts`, when the window closes."""
     job = Job(source.sparkSession, output, checkpoint)
-    job.append("counts", _view_counts(job, source, window, delay, strict))
+    counts = job.table("counts", _COUNTS)
+
+    def publish(closed: DataFrame, batch: int) -> None:
+        counts.append(each_window(closed, window), batch)
+
+    _view_counts(job, source, window, delay, strict, publish)
     return job
 
 
@@ -60,7 +69,7 @@ def hot_items(
         ranking = top_per_window(closed, "item_id", window, top)
         reports.append(item_leaderboards(ranking, labels, zone), batch)
 
-    events = Input(source, BEHAVIOR, strict, unused=("user_id", "category_id", "arrived_at"))
+    events = Input(source, BEHAVIOR, strict, _UNCOUNTED)
     follow_counts(job, events, delay, is_view(), "item_id", window, publish)
     return job
 
@@ -78,15 +87,15 @@ def hot_items_traced(
     """Rank hot items and keep each stage: the input in `data`, counts in `agg`, and `ranking`."""
     job = Job(source.sparkSession, output, checkpoint)
     job.append("data", source)
-    counts = job.table("agg", "window_end timestamp, item_id bigint, cnt bigint")
+    counts = job.table("agg", _COUNTS)
     ranking = job.table("ranking", "window_end timestamp, rank int, item_id bigint, cnt bigint")
 
     def publish(closed: DataFrame, batch: int) -> None:
-        counts.append(closed, batch)
-        ranking.append(top_n(closed, ["window_end"], "item_id", top), batch)
+        counts.append(each_window(closed, window), batch)
+        ranking.append(top_per_window(closed, "item_id", window, top), batch)
 
     # All counts of a window leave the state in the same micro-batch, so each is ranked whole.
-    job.for_each_batch("ranking", _view_counts(job, source, window, delay, strict), publish)
+    _view_counts(job, source, window, delay, strict, publish)
     return job
 
 
@@ -125,7 +134,14 @@ def hot_items_sql(
 
 
 def _view_counts(
-    job: Job, source: DataFrame, window: Sliding, delay: timedelta, strict: bool
-) -> DataFrame:
-    events = job.records(source, BEHAVIOR, strict)
-    return window_aggregate(job, events, delay, is_view() & filled("item_id"), ["item_id"], window)
+    job: Job,
+    source: DataFrame,
+    window: Sliding,
+    delay: timedelta,
+    strict: bool,
+    publish: Callable[[DataFrame, int], None],
+) -> None:
+    if job.checkpoint.names("queries/*/state"):
+        raise RuntimeError(f"{job.checkpoint.path} holds a state per window and cannot be resumed")
+    events = Input(source, BEHAVIOR, strict, _UNCOUNTED)
+    follow_counts(job, events, delay, is_view(), "item_id", window, publish, awaits_flush=True)

@@ -53,6 +53,7 @@ class Job:
         self._settings: dict[str, str] = {}
         self._writers: list[DataStreamWriter] = []
         self.outputs: dict[str, FileSinkTable | BatchTable | KeyedTable] = {}
+        self.flushes = True
 
     def records(
         self, source: DataFrame, line_format: LineFormat, strict: bool, quarantine: str = QUARANTINE
@@ -176,7 +177,7 @@ class Job:
     def catch_up(self, flush: bool = True) -> None:
         """Process the input that is there and stop, leaving open what is still open.
 
-        Without `flush`, what the last micro-batch closes is only written by the next run.
+        Without `flush`, what the last micro-batch closes may wait for the next one, or `finish`.
         """
         self._require_open()
         await_all(self._start(flush, availableNow=True))
@@ -203,6 +204,7 @@ class Job:
 
     def _start(self, flush: bool, **trigger) -> list[StreamingQuery]:
         self._claim_output()
+        self.flushes = flush
         needed = self._settings | {_FLUSH_SETTING: str(flush).lower()}
         with _STARTING, settings(self.spark, unless_set(self.spark, _STATE_DEFAULTS) | needed):
             return [writer.trigger(**trigger).start() for writer in self._writers]

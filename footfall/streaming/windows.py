@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import duration
 from footfall.operators.windows import Sliding, clip, count_stretches
+from footfall.sinks import BatchTable
 from footfall.streaming.intake import Input
 from footfall.streaming.job import Job
 from footfall.streaming.steps import Step, process_in_steps
@@ -25,8 +26,8 @@ def window_aggregate(
 ) -> DataFrame:
     """Aggregate the events that meet `keep`, as `(window_end, *keys, *aggregates)`; or count them.
 
-    Spark's state has a row for every key and open window. That suits back-to-back windows, and jobs
-    that write all those rows anyway; for the others there is `follow_counts`.
+    Spark's state has a row for every key and open window. That suits back-to-back windows; for
+    counts over windows that overlap there is `follow_counts`.
     """
 
     def per_window(kept: DataFrame) -> DataFrame:
@@ -45,13 +46,20 @@ def follow_counts(
     key: str,
     windows: Sliding,
     emit: Callable[[DataFrame, int], None],
+    awaits_flush: bool = False,
 ) -> None:
     """Emit a key's counts over the windows that close, as stretches `(key, since, until, cnt)`.
 
     Only pane counts are staged and carried, however many events and overlapping windows there are.
+    With `awaits_flush`, a run that does not flush closes windows one micro-batch later, as
+    `window_aggregate` does, so that batch's late events still count.
     """
+    closings = BatchTable(job.state_folder("closings"), "ts timestamp") if awaits_flush else None
 
     def handle(step: Step) -> None:
+        if closings:
+            through = step.watermark if job.flushes else step.previous
+            step = _closing_through(step, through, closings)
         closed, still_open = close_windows(step, step.known, key, windows)
         emit(closed, step.batch)
         step.carry(still_open)
@@ -60,6 +68,15 @@ def follow_counts(
     process_in_steps(job, [panes], delay, F.col(key).isNotNull(), handle, takes_late=True)
 
 
+def _closing_through(step: Step, time: int, closings: BatchTable) -> Step:
+    """Let a step close the windows up to `time`, or as far as its first attempt did."""
+    last = closings.latest(before=step.batch)
+    previous = step.previous if last is None else closings.note(last)
+    closings.append(None, step.batch, note=time)
+    closings.forget(before=last or 0)
+    return replace(step, previous=previous, watermark=closings.note(step.batch))
+
+
 def close_windows(
     step: Step, counted: DataFrame, key: str, windows: Sliding
 ) -> tuple[DataFrame, DataFrame]:

@@ -106,6 +106,32 @@ def test_windows_close_by_the_watermark_and_late_views_miss_only_closed_ones(spa
         job.catch_up()
 
 
+@pytest.mark.parametrize("build", [items.item_view_counts, items.hot_items_traced])
+def test_view_counts_keep_one_row_per_open_pane(spark, tmp_path, build):
+    Bench(spark, tmp_path, build).feed(view(1, 0), view(2, 7200), view(2, 7201))
+    carried = spark.read.parquet(f"{tmp_path}/checkpoint/tables/carried")
+    assert_rows(carried.select("item_id", "ts", "cnt"), [(2, at(7200), 2)])
+    assert not list(tmp_path.glob("checkpoint/queries/*/state"))
+
+
+def test_view_counts_refuse_a_checkpoint_with_a_state_per_window(spark, tmp_path):
+    (tmp_path / "checkpoint/queries/counts/state").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="cannot be resumed"):
+        Bench(spark, tmp_path, items.item_view_counts).job()
+
+
+def test_a_window_that_was_not_flushed_stays_open_through_a_crash(spark, tmp_path, crash_after):
+    class Unflushed(Bench):
+        def feed(self, *rows):
+            self.deliver(*rows)
+            self.job().catch_up(flush=False)
+
+    bench = Unflushed(spark, tmp_path, items.item_view_counts, window=HOURLY)
+    crash_after("counts", bench, view(1, 0), view(1, 4000))
+    job = bench.finish(view(1, 1))
+    assert_rows(job.read("counts"), [(at(3600), 1, 2), (at(7200), 1, 1)])
+
+
 def test_a_late_view_counts_in_the_leaderboards_that_are_still_open(spark, tmp_path):
     bench = Bench(spark, tmp_path, items.hot_items, window=Sliding(2 * MINUTE, MINUTE), top=1)
     bench.feed(view(1, 10), view(1, 63, behavior="buy"))
