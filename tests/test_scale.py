@@ -110,6 +110,15 @@ def test_the_sql_ranking_is_cut_short_in_tasks_sized_by_their_windows(spark, pla
     assert bag(ranking.select("item_id", "row_num")) == {(0, 1): 12, (1, 2): 12}
 
 
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_a_task_of_the_sql_counts_sums_no_more_windows_as_events_grow(spark, count):
+    with settings(spark, {TASK_ROWS_SETTING: "1200"}):
+        counts = item_sql.event_counts(one_event_per_item(spark, count))
+    tasks = bag(counts.select(F.spark_partition_id()))
+    assert tasks.total() == 12 * count
+    assert max(tasks.values()) < 2 * 1200
+
+
 def test_the_lateness_audit_scans_each_feed_once_beside_its_stored_totals(spark, odd_dir, plan):
     assert plan(feeds.lateness_audit(spark, odd_dir)).count(f"{odd_dir}/") == 5
 
