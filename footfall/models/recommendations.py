@@ -4,7 +4,7 @@ A shopper is taken to pick a category by their own taste, and then an item in it
 Tastes have a Dirichlet prior around the shop's overall mix; its strength is learned from the data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
@@ -13,11 +13,13 @@ from footfall.operators.joins import Lookup
 from footfall.operators.ranges import each_in_range
 from footfall.operators.ranking import top_n
 from footfall.operators.running import Order, running
-from footfall.storage import materialize
+from footfall.operators.skew import tasks_for
+from footfall.storage import materialize, materialize_measured
 
 # A shelf is a category. These two lie outside the 32-bit category ids.
 _NO_CATEGORY, _WHOLE_SHOP = 1 << 32, 1 << 33
 _TIE_GROUPS = 256
+_FRONT_PLACES = 256
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 0.1, 1000.0
 
 
@@ -37,19 +39,22 @@ def recommend(behavior: DataFrame, top: int = 10) -> DataFrame:
     shelf = F.coalesce(F.mode("category_id", deterministic=True), F.lit(_NO_CATEGORY))
     items = Lookup.of(met.groupBy("item_id").agg(shelf.alias("shelf"), F.count("*").alias("fans")))
     shelved = _also_in_whole_shop(items.join_to(met, ["item_id"]))
-    tastes = materialize(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("met")))
+    # The first `top + met` places of a shelf hold at least `top` items that the user has not met.
+    depth = F.col("met") + top
+    tastes = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("met"))
+    tastes, found = materialize_measured(tastes, candidates=F.sum(depth))
+    tasks = tasks_for(tastes, found["candidates"] or 0)
     stock = _also_in_whole_shop(items.table)
     shelves = Lookup.of(stock.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans")))
     prior_per_fan = _prior_per_fan(tastes, shelves.table)
 
-    # The first `top + met` places of a shelf hold at least `top` items that the user has not met.
-    wanted = each_in_range(tastes, "place", F.lit(1), F.col("met") + top)
     places = Lookup.of(_with_place(shelves.join_to(stock, ["shelf"])))
     taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("met") / F.col("shelf_fans")).otherwise(0)
     scores = (
-        places.join_to(wanted, ["shelf", "place"])
+        _candidates(tastes, places, depth, tasks)
         .select("user_id", "item_id", (F.col("fans") * (taste + prior_per_fan)).alias("score"))
         .unionByName(met.select("user_id", "item_id"), allowMissingColumns=True)
+        .repartition(tasks, "user_id", "item_id")
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"), F.bool_and(filled("score")).alias("is_new"))
         .where("is_new")
@@ -58,6 +63,18 @@ def recommend(behavior: DataFrame, top: int = 10) -> DataFrame:
     return lists.select("user_id", "rank", "item_id", "score")
 
 
+def _candidates(tastes: DataFrame, places: Lookup, depth: Column, tasks: int) -> DataFrame:
+    """Pair each taste with the items in the first `depth` places of its shelf.
+
+    Most tastes reach only the front of a shelf, and that table does not grow with the stock.
+    """
+    keys = ["shelf", "place"]
+    fronts = Lookup.of(places.table.where(F.col("place") <= _FRONT_PLACES))
+    near = each_in_range(tastes, "place", F.lit(1), F.least(depth, F.lit(_FRONT_PLACES)), tasks)
+    far = each_in_range(tastes, "place", F.lit(_FRONT_PLACES + 1), depth, tasks)
+    return fronts.join_to(near, keys).unionByName(places.join_to(far, keys))
+
+
 def _also_in_whole_shop(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
 

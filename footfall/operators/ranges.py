@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 _PIECE = 100_000
 
 
-def each_in_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def each_in_range(
+    rows: DataFrame, name: str, first: Column, last: Column, tasks: int | None = None
+) -> DataFrame:
     """Repeat each row for every integer `name` from `first` to `last`, if there are any.
 
-    A range is cut into pieces that are dealt out to all tasks before they are expanded.
+    A range is cut into pieces that are dealt out to `tasks`, by default one per core, before they
+    are expanded.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
     starts = F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(_PIECE).cast("bigint"))
     pieces = rows.where(first <= last).withColumn("_piece", F.explode(starts)).repartition(tasks)
     numbers = F.sequence("_piece", F.least(F.col("_piece") + (_PIECE - 1), last))

@@ -11,12 +11,13 @@ from footfall.analyses import item_sql
 from footfall.analyses.pages import window_listings
 from footfall.functions.time import MINUTE
 from footfall.jobs.pages import page_listings
+from footfall.models.recommendations import recommend
 from footfall.operators.joins import Lookup, with_nearby
 from footfall.operators.running import by_time, running
 from footfall.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from footfall.plans import ads, feeds, items, pages
 from footfall.session import settings
-from tests.helpers import AS_IF_LARGE, Bench, bag, stored_tables
+from tests.helpers import AS_IF_LARGE, Bench, at, bag, stored_tables, table
 from tests.test_queries import REPORTS
 
 
@@ -119,6 +120,17 @@ def test_a_task_of_the_sql_counts_sums_no_more_windows_as_events_grow(spark, cou
     assert max(tasks.values()) < 2 * 1200
 
 
+def test_recommendations_are_scored_in_tasks_sized_by_their_candidates(spark, plan):
+    # User 1 has met every item but the least popular one, which lies far back on the shelf.
+    met = [(user, item, 5, at(0)) for user in (1, 2) for item in range(299 + user)]
+    schema = "user_id bigint, item_id bigint, category_id int, ts timestamp"
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        lists = recommend(table(spark, schema, [*met, (1, 0, 5, at(86_400))]))
+    shuffled_ungrouped = r"hashpartitioning\(user_id#\w+, item_id#\w+, 13\).*\n.*Union"
+    assert re.search(shuffled_ungrouped, plan(lists))
+    assert bag(lists.drop("score")) == {(1, 1, 300): 1}
+
+
 def test_the_lateness_audit_scans_each_feed_once_beside_its_stored_totals(spark, odd_dir, plan):
     assert plan(feeds.lateness_audit(spark, odd_dir)).count(f"{odd_dir}/") == 5
 
