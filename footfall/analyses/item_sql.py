@@ -10,15 +10,24 @@ from footfall.operators.windows import Sliding
 EVENTS_VIEW = "item_events"
 VIEW_COUNTS_VIEW = "item_view_counts"
 
+# Up to so many tasks share the events of one item and pane.
+_SALTS = 64
+
 # Events are counted per pane first. With an item's panes in one place, its windows are then summed
-# without shuffling a row for each of them. The number of tasks goes by the windows that they make.
+# without shuffling a row for each of them. Both steps take as many tasks as their rows fill.
+# Most panes hold few events, so counting them before they are dealt out would save little, and
+# would keep a counter for most rows of a file split in memory.
 _COUNT_TABLE = f"""
-WITH panes AS (
-  SELECT /*+ REPARTITION({{tasks}}, item_id) */
-         item_id, unix_micros(ts) - pmod(unix_micros(ts), :slide) AS pane, count(*) AS cnt
+WITH dealt AS (
+  SELECT /*+ REPARTITION({{pane_tasks}}, item_id, pane, salt) */
+         item_id, unix_micros(ts) - pmod(unix_micros(ts), :slide) AS pane,
+         spark_partition_id() % {_SALTS} AS salt
   FROM {EVENTS_VIEW}
   WHERE item_id IS NOT NULL AND ts IS NOT NULL
-  GROUP BY ALL
+), panes AS (
+  SELECT /*+ REPARTITION({{window_tasks}}, item_id) */ item_id, pane, count(*) AS cnt
+  FROM dealt
+  GROUP BY item_id, pane, salt
 )
 SELECT item_id, timestamp_micros(window_end) AS window_end, sum(cnt) AS cnt
 FROM panes LATERAL VIEW explode(sequence(pane + :slide, pane + :size, bigint(:slide))) AS window_end
@@ -50,8 +59,12 @@ def event_counts(events: DataFrame, windows: Sliding = SLIDING_HOUR) -> DataFram
     if events.isStreaming:
         query, length = _COUNT_STREAM, duration
     else:
-        tasks = tasks_for(events, events.count() * (windows.size // windows.slide))
-        query, length = _COUNT_TABLE.format(tasks=tasks), micros
+        rows = events.count()
+        query = _COUNT_TABLE.format(
+            pane_tasks=tasks_for(events, rows),
+            window_tasks=tasks_for(events, rows * (windows.size // windows.slide)),
+        )
+        length = micros
     lengths = {"size": length(windows.size), "slide": length(windows.slide)}
     return events.sparkSession.sql(query, args=lengths)
 

@@ -120,6 +120,25 @@ def test_a_task_of_the_sql_counts_sums_no_more_windows_as_events_grow(spark, cou
     assert max(tasks.values()) < 2 * 1200
 
 
+@pytest.mark.parametrize("count, tasks", [(1000, 5), (4000, 20)])
+def test_the_sql_counts_group_events_only_in_tasks_sized_by_their_rows(spark, plan, count, tasks):
+    events = spark.range(count).selectExpr("id AS item_id", "timestamp_seconds(id) AS ts")
+    with settings(spark, {TASK_ROWS_SETTING: "200"}):
+        counts = item_sql.event_counts(events)
+    _, grouping_stage, reading_stage = plan(counts).split("Exchange")
+    assert "count(1)" in grouping_stage
+    assert re.match(rf" hashpartitioning\(.*, {tasks}\), REPARTITION_BY_NUM", reading_stage)
+    assert "Aggregate" not in reading_stage
+
+
+def test_the_sql_counts_split_a_crowded_pane_and_add_its_parts_up(spark, plan):
+    item = F.when(F.col("id") % 10 > 0, 7).alias("item_id")
+    in_one_pane = F.timestamp_seconds(F.col("id") % 300 + int(at(0).timestamp())).alias("ts")
+    counts = item_sql.event_counts(spark.range(1000, numPartitions=8).select(item, in_one_pane))
+    assert re.search(r"hashpartitioning\(item_id#\w+, pane#\w+, salt", plan(counts))
+    assert bag(counts) == {(7, at(300 * step), 900): 1 for step in range(1, 13)}
+
+
 def test_recommendations_are_scored_in_tasks_sized_by_their_candidates(spark, plan):
     # User 1 has met every item but the least popular one, which lies far back on the shelf.
     met = [(user, item, 5, at(0)) for user in (1, 2) for item in range(299 + user)]
