nearest_neighbours: walk the centroid graph in blocks of vectors

Symptom: Indexing and searching 51,282 vectors took 3,360 CPU seconds a GB, 1,802 of them in Python.
Evidence: The stage that posts vectors to lists took 19 task seconds, only 2 in the JVM; every vector walked the graph alone, in many tiny array operations.
Fix: 128 vectors take each step of the same walk together. They meet the same centroids and get the same lists.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 354 -> 279 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6828 -> 1650 s, shuffle 15.12 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 278 -> 231 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,9 +1,12 @@
 """The in-memory part of a vector index: balanced centroids, and a graph for searching them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _BLOCK_CELLS = 1 << 21
 _SPLIT_PASSES = 4
+_POINTS_AT_ONCE = 128
 
 
 def balanced_centroids(points: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -91,3 +94,53 @@ class CentroidGraph:
             nodes = np.concatenate([nodes, fresh])
             distances = np.concatenate([distances, self.distances(point, fresh)])
             unvisited = np.concatenate([unvisited & ~visited, np.ones(len(fresh), bool)])
+
+    def nearest(self, points: np.ndarray, beam: int, within: float) -> Iterator[np.ndarray]:
+        """Give each point's centroids from `search` that are `within` a ratio of the nearest.
+
+        A narrow search is mostly the overhead of small array operations, so a block of points
+        takes each step together.
+        """
+        for start in range(0, len(points), _POINTS_AT_ONCE):
+            yield from self._walk_together(points[start : start + _POINTS_AT_ONCE], beam, within)
+
+    def _walk_together(self, points: np.ndarray, beam: int, within: float) -> list[np.ndarray]:
+        """Each step meets pairs of a point, in `rows`, and a centroid, in `nodes`, sorted by point.
+
+        A beam only narrows, so a centroid is followed in the step that meets it or never.
+        """
+        met = np.zeros((len(points), len(self.centroids)), bool)
+        beams = np.full((len(points), beam), np.inf)
+        rows = np.repeat(np.arange(len(points)), len(self._entries))
+        nodes, steps = np.tile(self._entries, len(points)), []
+        while len(nodes):
+            met[rows, nodes] = True
+            starts = np.searchsorted(rows, np.arange(len(points) + 1))
+            distances = self._pair_distances(points, starts, nodes)
+            steps.append((rows, nodes, distances))
+
+            by_point = np.full((len(points), np.diff(starts).max()), np.inf)
+            by_point[rows, np.arange(len(rows)) - starts[rows]] = distances
+            beams = np.partition(np.hstack([beams, by_point]), beam - 1)[:, :beam]
+            followed = distances <= beams[rows, -1]
+            if not followed.any():
+                break
+            links = [self._links[node] for node in nodes[followed].tolist()]
+            origins = np.repeat(rows[followed], list(map(len, links)))
+            pairs = origins * len(self.centroids) + np.concatenate(links)
+            fresh = np.sort(pairs[~met.take(pairs)])
+            rows, nodes = np.divmod(fresh[np.diff(fresh, prepend=-1) > 0], len(self.centroids))
+
+        rows, nodes, distances = map(np.concatenate, zip(*steps))
+        near = np.flatnonzero(distances <= within * beams.min(axis=1)[rows])
+        near = near[np.lexsort((distances[near], rows[near]))]
+        return np.split(nodes[near], np.searchsorted(rows[near], np.arange(1, len(points))))
+
+    def _pair_distances(
+        self, points: np.ndarray, starts: np.ndarray, nodes: np.ndarray
+    ) -> np.ndarray:
+        """Give the `distances` of each point to its run of `nodes`, rounded just as there."""
+        runs = zip(points, starts.tolist(), starts[1:].tolist())
+        products = [self.centroids.take(nodes[a:b], 0) @ point for point, a, b in runs if a < b]
+        own_squares = np.repeat(np.vecdot(points, points), np.diff(starts))
+        return np.maximum(self._squares[nodes] - 2 * np.concatenate(products) + own_squares, 1e-12)

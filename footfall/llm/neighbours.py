@@ -106,10 +106,8 @@ def build_index(
     graph = CentroidGraph(balanced_centroids(_on_sphere(sample, radius), count, seed), seed)
 
     def post(embeddings: pa.Array) -> dict:
-        lists = []
-        for point in _on_sphere(_matrix(embeddings), radius):
-            nodes, distances = graph.search(point, _BEAM)
-            lists.append(nodes[distances <= border_ratio * distances[0]][:replicas])
+        points = _on_sphere(_matrix(embeddings), radius)
+        lists = [nodes[:replicas] for nodes in graph.nearest(points, _BEAM, border_ratio)]
         return {"lists": pa.array(lists, pa.list_(pa.int64()))}
 
     postings = materialize(with_computed(usable, post, [F.col("embedding")], "lists array<bigint>"))

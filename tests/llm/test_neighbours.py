@@ -108,3 +108,18 @@ def test_the_graph_leads_into_dense_knots_of_near_copies():
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     graph = CentroidGraph(balanced_centroids(points, 500, seed=0), seed=0)
     assert all(graph.search(point, beam=8)[1][0] < 0.1 for point in points[:1500:50])
+
+
+@pytest.mark.parametrize("count", [1, 2, 5, 13, 400])
+@pytest.mark.parametrize("within", [1, 1.15, inf])
+def test_points_that_walk_together_find_what_each_finds_alone(count, within):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(900, 12))
+    # Copies of the axes are equally far from many centroids, and lie on some.
+    points[::2] = np.eye(12)[random.integers(0, 12, 450)]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = CentroidGraph(balanced_centroids(points, count, seed=0), seed=0)
+    alone = [graph.search(point, beam=8) for point in points]
+    expected = [nodes[distances <= within * distances[0]].tolist() for nodes, distances in alone]
+    assert [nodes.tolist() for nodes in graph.nearest(points, 8, within)] == expected
+    assert list(graph.nearest(points[:0], 8, within)) == []
