nearest_neighbours: score and sort one short list per batch of tiles

Symptom: Searching 51,282 vectors still took 1,256 Python CPU seconds a GB.
Evidence: The scoring stage took 21 task seconds, only 3 in the JVM. Each tile summed k pairs per query exactly and sorted them, and the batch sorted them all again to discard most.
Fix: A query's leading products carry over from tile to tile within a batch. Only pairs that stay among them are summed exactly, and they are sorted once, by Arrow. The hits are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 354 -> 279 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6828 -> 1650 s, shuffle 15.12 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 278 -> 231 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -18,6 +18,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ from footfall.storage import frees_intermediates, materialize
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _HITS = "query_id bigint, hits array<struct<cost: double, vec_id: bigint>>"
+_BY_RANK = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
 _BEAM = 8
 _ROWS_AT_ONCE = 20_000
+_QUERIES_AT_ONCE = 128
 _MERGE_GROUPS = 32
 
 
@@ -128,8 +131,10 @@ def calibrated_ratio(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            rows = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
-            yield _hit_lists([_best_pairs(ids, vectors, *rows, k)], k)
+            all_ids = np.concatenate([ids, batch["vec_id"].to_numpy()])
+            all_vectors = np.concatenate([vectors, _matrix(batch["embedding"])])
+            tile = np.arange(len(ids)), np.arange(len(ids), len(all_ids))
+            yield _hit_lists(*_best_pairs(all_ids, all_vectors, [tile], k))
 
     exact = _ranked(map_batches(index.contenders(k).drop("lists"), compare, _HITS), k)
     found = index.postings.join(F.broadcast(exact), "vec_id").select("query_id", "lists").collect()
@@ -223,46 +228,87 @@ def _probed_lists(
 def _score_tiles(k: int, batch: pa.RecordBatch) -> dict:
     ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
     asks = batch["asks"].to_numpy(zero_copy_only=False)
-    found = []
     borders = np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1
-    for rows in np.split(np.arange(len(ids)), borders):
-        asking, posted = rows[asks[rows]], rows[~asks[rows]]
-        found.append(_best_pairs(ids[asking], vectors[asking], ids[posted], vectors[posted], k))
-    return _hit_lists(found, k)
+    runs = np.split(np.arange(len(ids)), borders)
+    tiles = [(rows[asks[rows]], rows[~asks[rows]]) for rows in runs]
+    return _hit_lists(*_best_pairs(ids, vectors, tiles, k))
+
+
+class _Leaders:
+    """For the rows of one batch, each query's `k` largest products in the tiles seen so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self._ids, self._vectors, self._k = ids, vectors, k
+        distinct, self._numbers = np.unique(ids, return_inverse=True)
+        self._products = np.full((len(distinct), k), -np.inf)
+        self._counted = np.zeros(len(distinct), bool)
+        norms = np.sqrt(np.vecdot(vectors, vectors))
+        self._slack = 1e-12 * norms * norms.max(initial=0)
+
+    def bar(self, asking: np.ndarray) -> np.ndarray:
+        """Give the product below which, rounding allowed for, no pair is among a query's best."""
+        return self._products[self._numbers[asking], 0] - self._slack[asking]
+
+    def short_list(self, asking: np.ndarray, posted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Take in a tile, and give its pairs of rows that reach the bar, with their products."""
+        rough = self._vectors[asking] @ self._vectors[posted].T
+        itself = self._ids[asking, None] == self._ids[posted]
+        rough[itself] = -np.inf
+        # A vector that is posted to several lists must not take several of the leading places.
+        repeated = np.flatnonzero(self._counted[self._numbers[posted]])
+        self._counted[self._numbers[posted]] = True
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            queries = self._numbers[asking[start : start + _QUERIES_AT_ONCE]]
+            rivals = np.hstack([rough[start : start + _QUERIES_AT_ONCE], self._products[queries]])
+            rivals[:, repeated] = -np.inf
+            self._products[queries] = np.partition(rivals, -self._k)[:, -self._k :]
+        listed = np.flatnonzero(~itself & (rough >= self.bar(asking)[:, None]))
+        rows, columns = np.divmod(listed, len(posted))
+        return asking[rows], posted[columns], rough[rows, columns]
 
 
 def _best_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    ids: np.ndarray, vectors: np.ndarray, tiles: list[tuple[np.ndarray, np.ndarray]], k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give `(query_id, vec_id, score)` for each query's `k` best vectors.
+    """Give `(query_id, vec_id, score)` for each query's `k` best vectors in all its `tiles`.
 
-    A matrix product, whose rounding depends on the shapes, only draws up the short list. Its pairs
-    are summed again in the order of the components, so equal vectors always get equal scores.
+    A tile names the rows that ask and those that are posted. A matrix product, whose rounding
+    depends on the shapes, only draws up the short list, and only that is scored exactly and sorted.
     """
-    other = query_ids[:, None] != ids
-    rough = np.where(other, queries @ vectors.T, -np.inf)
-    bar = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else -np.inf
-    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
-    asking, posted = np.nonzero(other & (rough >= (bar - slack)[:, None]))
-    scores = np.zeros(len(asking))
-    for of_queries, of_vectors in zip(queries.T.copy(), vectors.T.copy()):
-        scores += of_queries[asking] * of_vectors[posted]
-    return _cut_to_best(query_ids[asking], ids[posted], scores, k)
+    leaders, found = _Leaders(ids, vectors, k), []
+    for asking, posted in tiles:
+        found.append(leaders.short_list(asking, posted))
+        if len(found[-1][0]) > 2 * k * len(asking):
+            # Many ties are settled at once, so that they do not pile up from tile to tile.
+            found[-1] = _cut_to_best(ids, vectors, *found[-1][:2], k)
+    asking, posted, scores = map(np.concatenate, zip(*found))
+    found.clear()
+    close = scores >= leaders.bar(asking)
+    asking, posted = asking[close], posted[close]
+    asking, posted, scores = _cut_to_best(ids, vectors, asking, posted, k)
+    return ids[asking], ids[posted], scores
 
 
 def _cut_to_best(
-    queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+    ids: np.ndarray, vectors: np.ndarray, asking: np.ndarray, posted: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep the `k` best distinct pairs of each query, sorted by query and rank."""
-    order = np.lexsort((ids, -scores, queries))
-    repeats = np.flatnonzero((np.diff(queries[order]) == 0) & (np.diff(ids[order]) == 0))
-    order = np.delete(order, repeats)
-    order = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
-    return queries[order], ids[order], scores[order]
-
+    """Score pairs of rows, and keep each query's `k` best distinct ones, by query and rank.
 
-def _hit_lists(found: list[tuple[np.ndarray, ...]], k: int) -> dict:
-    queries, ids, scores = _cut_to_best(*map(np.concatenate, zip(*found)), k)
+    Scores are summed in the order of the components, so equal vectors always get equal scores.
+    """
+    scores = np.zeros(len(asking))
+    for component in map(np.ascontiguousarray, vectors.T):
+        scores += component[asking] * component[posted]
+    pairs = pa.record_batch({"query_id": ids[asking], "score": scores, "vec_id": ids[posted]})
+    order = pc.sort_indices(pairs, _BY_RANK).to_numpy()
+    repeats = (np.diff(ids[asking[order]]) == 0) & (np.diff(ids[posted[order]]) == 0)
+    order = np.delete(order, np.flatnonzero(repeats))
+    queries = ids[asking[order]]
+    order = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+    return asking[order], posted[order], scores[order]
+
+
+def _hit_lists(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> dict:
     distinct, counts = np.unique(queries, return_counts=True)
     hits = pa.StructArray.from_arrays([-scores, ids], ["cost", "vec_id"])
     lists = pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), hits)

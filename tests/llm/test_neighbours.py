@@ -2,6 +2,7 @@ from collections import defaultdict
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,41 @@ def test_no_queries_or_no_candidates(spark, rows):
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.collect() == []
 
 
+def hits_in_tiles(vectors, asking, posting_lists, k):
+    rows = [
+        {"tile": tile, "asks": asks, "vec_id": vec_id, "embedding": vectors[vec_id]}
+        for tile, posted in enumerate(posting_lists)
+        for asks, ids in ((True, asking), (False, posted))
+        for vec_id in ids
+    ]
+    found = pa.table(neighbours._score_tiles(k, pa.RecordBatch.from_pylist(rows))).to_pylist()
+    return {row["query_id"]: [(h["vec_id"], -h["cost"]) for h in row["hits"]] for row in found}
+
+
+def test_only_the_best_pairs_over_all_tiles_of_a_query_are_scored_exactly(monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(400, 8)).tolist()))
+    scored, cut_to_best = [], neighbours._cut_to_best
+
+    def counting(*arguments):
+        scored.append(len(arguments[2]))
+        return cut_to_best(*arguments)
+
+    monkeypatch.setattr(neighbours, "_cut_to_best", counting)
+    found = hits_in_tiles(vectors, range(150), [range(n, 400, 10) for n in range(10)], 5)
+    assert found == {query: brute_force(vectors, query, 5) for query in range(150)}
+    assert sum(scored) == 150 * 5
+
+
+@pytest.mark.parametrize("k", [1, 5, 100])
+@pytest.mark.parametrize("distinct", [2, 60])
+def test_tiles_that_overlap_tie_or_are_empty_give_each_neighbour_once(k, distinct):
+    matrix = np.random.default_rng(6).normal(size=(distinct, 8))
+    vectors = {vec_id: matrix[vec_id % distinct].tolist() for vec_id in range(60)}
+    posting_lists = [[7], range(20, 60), [], range(20, 60), range(40), range(60)]
+    found = hits_in_tiles(vectors, [0, 7, 59], posting_lists, k)
+    assert found == {query: brute_force(vectors, query, k) for query in (0, 7, 59)}
+
+
 def test_the_graph_finds_the_nearest_of_balanced_centroids_without_meeting_most():
     points = np.random.default_rng(1).normal(size=(32_000, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
