nearest_neighbours: drop repeated hits after sorting them

Symptom: Searching 51,282 vectors took 1,440 JVM CPU seconds a GB, most of them after all scores were known.
Evidence: The two stages that merge a query's hits took 5 and 13 JVM CPU seconds. array_distinct cannot hash structs, so it compared every two hits of a group.
Fix: Hits are sorted first, as they had to be anyway, and one that repeats the hit before it is dropped. The rows are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 354 -> 279 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6828 -> 1650 s, shuffle 15.12 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 278 -> 231 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -19,7 +19,7 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.centroids import CentroidGraph, balanced_centroids
@@ -317,9 +317,16 @@ def _hit_lists(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> dict
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Merge each query's lists of hits, in two steps so that no group gathers all of them."""
-    gathered = F.array_distinct(F.flatten(F.collect_list("hits")))
-    best = F.slice(F.sort_array(gathered), 1, k).alias("hits")
-    partly = hits.groupBy("query_id", F.pmod(F.hash("hits"), F.lit(_MERGE_GROUPS))).agg(best)
-    listed = partly.groupBy("query_id").agg(best).select("query_id", F.posexplode("hits"))
+
+    def is_new(hit: Column, place: Column) -> Column:
+        return ~hit["vec_id"].eqNullSafe(F.get("hits", place - 1)["vec_id"])
+
+    def best(groups: GroupedData) -> DataFrame:
+        ordered = groups.agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        # Sorting puts repeats side by side. `array_distinct` would compare every two structs.
+        return ordered.select("query_id", F.slice(F.filter("hits", is_new), 1, k).alias("hits"))
+
+    partly = best(hits.groupBy("query_id", F.pmod(F.hash("hits"), F.lit(_MERGE_GROUPS))))
+    listed = best(partly.groupBy("query_id")).select("query_id", F.posexplode("hits"))
     score = (0.0 - F.col("col.cost")).alias("score")
     return listed.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", score)

@@ -126,6 +126,16 @@ def test_tiles_that_overlap_tie_or_are_empty_give_each_neighbour_once(k, distinc
     assert found == {query: brute_force(vectors, query, k) for query in (0, 7, 59)}
 
 
+def test_hits_are_merged_by_one_sort_a_step_without_comparing_all_pairs(spark, capsys):
+    lists = [[(-2.0, 9), (-1.0, 4)], [(-2.0, 9), (-1.0, 3), (-1.0, 4)], [(0.5, 1)], []]
+    rows = [(1, hits) for hits in lists * 2] + [(2, [(0.0, 9)])] * 3
+    ranked = neighbours._ranked(spark.createDataFrame(rows, neighbours._HITS), 3)
+    ranked.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "array_distinct" not in plan and plan.count("sort_array") == 2
+    assert by_query(ranked.collect()) == {1: [(9, 2.0), (3, 1.0), (4, 1.0)], 2: [(9, 0.0)]}
+
+
 def test_the_graph_finds_the_nearest_of_balanced_centroids_without_meeting_most():
     points = np.random.default_rng(1).normal(size=(32_000, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
