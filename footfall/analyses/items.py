item_counts_on_time: shuffle views by pane, not by arrival

Symptom: Counting 2.6 million events (0.04 GB) wrote and read 187 MB of shuffle.
Evidence: Every event was shuffled to fold copies (49 MB) and again to sort it by arrival (73 MB), then as a pane (24 MB) and as that pane's edges (40 MB).
Fix: Only each pane's first and last arrivals are sorted. Views look up their closed windows in a table of at most 13 rows per five minutes, which is broadcast only while it measures small, and a pane's edges are made after the last shuffle. The rows are the same.
Effect: at 1 GB of input CPU 393 -> 359 s, shuffle 2.00 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 72 MB; at 6 GB of input CPU 1657 -> 1163 s, shuffle 11.70 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.41 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 604 -> 270 MB; with hot keys, at 1 GB of input CPU 341 -> 378 s, shuffle 1.87 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 69 MB.

@@ -13,7 +13,6 @@ from footfall.functions.time import (
     SECOND,
     calendar_date,
     clock_text,
-    floor_to,
     micros,
     period_end,
 )
@@ -21,7 +20,8 @@ from footfall.operators.capping import DailyCap
 from footfall.operators.changelogs import ranking_history
 from footfall.operators.joins import Lookup
 from footfall.operators.ranking import Labels, leaderboards, top_per_window
-from footfall.operators.running import by_arrival, running
+from footfall.operators.skew import group_limit, shuffle_tasks
+from footfall.operators.watermarks import Watermark
 from footfall.operators.windows import (
     Sliding,
     count_stretches,
@@ -31,6 +31,7 @@ from footfall.operators.windows import (
     sliding_counts,
     sliding_distinct,
     sweep,
+    sweep_parts,
 )
 
 SLIDING_HOUR = Sliding(HOUR, 5 * MINUTE)
@@ -43,6 +44,9 @@ ITEM_LABELS = Labels("窗口结束时间", "商品ID", "商品热度")
 # So many tasks merge the sketches of all input tasks, before one merges theirs.
 _SKETCH_MERGERS = 512
 
+# Up to so many tasks share the views of one item and pane.
+_SALTS = 64
+
 
 def item_views(behavior: DataFrame) -> DataFrame:
     """Keep the views that have an item and a time."""
@@ -139,26 +143,23 @@ def counts_on_time(
     A row's watermark is `delay` before the newest time among the rows that arrived ahead of it. A
     view is dropped from those of its windows that end at or before its watermark.
     """
-    viewed = F.when(is_view(), F.col("item_id")).alias("item_id")
-    records = behavior.where(filled("ts")).groupBy("seq", "ts", viewed).agg(F.count("*").alias("n"))
-    stamped = running(
-        records, [], by_arrival(), "newest", F.max, F.unix_micros("ts"), inclusive=False
-    )
-    slide = micros(windows.slide)
-    first_open = floor_to(F.col("newest") - micros(delay), slide) + slide
-    cut = F.least(F.greatest("since", first_open), "until").alias("cut")
-    late = _stretch(since=F.col("since"), until=F.col("cut"), cnt=F.lit(0), dropped=F.col("n"))
-    kept = _stretch(since=F.col("cut"), until=F.col("until"), cnt=F.col("n"), dropped=F.lit(0))
-    stretches = (
-        stamped.where(filled("item_id"))
-        .withColumns(windows.stretch())
-        .groupBy("item_id", "since", "until", cut)
-        .agg(F.sum("n").alias("n"))
-        .select("item_id", F.inline(F.array(late, kept)))
-        .where(F.col("since") < F.col("until"))
-    )
-    totals = sweep(stretches, ["item_id"], windows, ["cnt", "dropped"])
-    return each_window(totals.where(F.col("cnt") + F.col("dropped") > 0).drop("changed"), windows)
+    records = behavior.where(filled("ts"))
+    watermark = Watermark.over(records, windows, delay)
+    views = records.where(is_view() & filled("item_id")).select("item_id", "seq", "ts")
+    # Views are dealt out before they are counted: Spark would size the counting tasks by bytes, and
+    # give each too many of these narrow rows. Only a flood in one pane makes tasks share a count.
+    tasks = shuffle_tasks(views, 2 * watermark.count)
+    salts = min(_SALTS, 1 + watermark.busiest // group_limit(views))
+    salted = watermark.stamp(views).withColumn("salt", F.spark_partition_id() % salts)
+    alike = ["item_id", "since", "closed", "salt"]
+    panes = salted.repartition(tasks, *alike).groupBy(*alike).count()
+
+    since, count = F.col("since"), F.col("count")
+    cut, until = since + F.col("closed"), since + micros(windows.size)
+    late = _stretch(since=since, until=cut, cnt=F.lit(0), dropped=count)
+    kept = _stretch(since=cut, until=until, cnt=count, dropped=F.lit(0))
+    totals = sweep_parts(panes, ["item_id"], windows, ["cnt", "dropped"], [late, kept], tasks)
+    return each_window(totals.where(F.col("cnt") + F.col("dropped") > 0), windows)
 
 
 def _stretch(**fields: Column) -> Column:

@@ -96,7 +96,7 @@ class Salted:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of measured size, with one row per key, for other rows to look up."""
+    """A stored table of measured size, with one or a few rows per key, for others to look up."""
 
     table: DataFrame
     count: int

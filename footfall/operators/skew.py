@@ -29,6 +29,12 @@ def tasks_for(rows: DataFrame, expanded: float) -> int:
     return max(spark.sparkContext.defaultParallelism, ceil(expanded / per_task))
 
 
+def shuffle_tasks(rows: DataFrame, expanded: float) -> int:
+    """Like `tasks_for`, but never fewer than the session's shuffle partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, tasks_for(rows, expanded))
+
+
 def group_sizes(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame:
     """Estimate the `size` of each large `group`, a struct, by counting a share of the rows."""
     share = min(1.0, _COUNTED_PER_FULL_GROUP / group_limit(rows))

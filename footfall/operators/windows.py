@@ -92,6 +92,34 @@ def sweep(
     return totals.where(F.col("since") < F.col("until"))
 
 
+def sweep_parts(
+    panes: DataFrame,
+    keys: Sequence[str],
+    windows: Sliding,
+    amounts: Sequence[str],
+    parts: Sequence[Column],
+    tasks: int,
+) -> DataFrame:
+    """`sweep` the `parts` of each pane's stretch, which begins at `since`, in so many `tasks`.
+
+    Parts and result have `since`, `until` and the `amounts`. A pane is shuffled as one row to each
+    block that it reaches, one or two, and only there turns into its parts and their edges.
+    """
+    width = max(micros(windows.size), _LEAST_SLIDES_PER_BLOCK * micros(windows.slide))
+    since, start, stop = F.col("since"), F.col("start"), F.col("start") + width
+    last = since + micros(windows.size - windows.slide)
+    starts = F.sequence(floor_to(since, width), last, F.lit(width).cast("bigint"))
+    stretches = (
+        panes.withColumn("start", F.explode(starts))
+        .repartition(tasks, *keys, "start")
+        .select(*keys, "start", F.inline(F.array(*parts)))
+        .withColumns({"since": F.greatest(since, start), "until": F.least("until", stop)})
+        .where(since < F.col("until"))
+    )
+    totals = sweep(stretches, [*keys, "start"], windows, amounts)
+    return totals.where(since < stop).drop("start", "changed")
+
+
 def busy_keys(events: DataFrame, keys: Sequence[str], windows: Sliding, weight: Column) -> Lookup:
     """Find the keys whose windows of one block, all gathered, would be too much for one task.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.analyses import item_sql
+from footfall.analyses.items import SLIDING_HOUR, counts_on_time
 from footfall.analyses.pages import window_listings
 from footfall.functions.time import MINUTE
 from footfall.jobs.pages import page_listings
@@ -15,6 +16,7 @@ from footfall.models.recommendations import recommend
 from footfall.operators.joins import Lookup, with_nearby
 from footfall.operators.running import by_time, running
 from footfall.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
+from footfall.operators.watermarks import Watermark
 from footfall.plans import ads, feeds, items, pages
 from footfall.session import settings
 from tests.helpers import AS_IF_LARGE, Bench, at, bag, stored_tables, table
@@ -154,6 +156,37 @@ def test_the_lateness_audit_scans_each_feed_once_beside_its_stored_totals(spark,
     assert plan(feeds.lateness_audit(spark, odd_dir)).count(f"{odd_dir}/") == 5
 
 
+def views_of(spark, count, item, second):
+    return spark.range(count, numPartitions=8).selectExpr(
+        "id AS seq", f"{item} AS item_id", "'pv' AS behavior", f"timestamp_seconds({second}) AS ts"
+    )
+
+
+@pytest.mark.parametrize("count, tasks", [(1000, 5), (4000, 20)])
+def test_the_on_time_counts_shuffle_twice_into_tasks_sized_by_their_rows(spark, plan, count, tasks):
+    with settings(spark, {TASK_ROWS_SETTING: "400"}):
+        text = plan(counts_on_time(views_of(spark, count, item="id", second="id")))
+    sweeping_stage, *others = text.split("Exchange hashpartitioning")
+    assert sweeping_stage.count("Generate inline") == 2 and len(others) == 2
+    assert all(re.match(rf"\(item_id.*, {tasks}\), REPARTITION_BY_NUM", stage) for stage in others)
+
+
+def test_the_on_time_counts_split_a_flooded_pane_and_add_its_parts_up(spark, plan):
+    flooded = views_of(spark, 1000, item="7L", second=int(at(0).timestamp()))
+    with settings(spark, {GROUP_LIMIT_SETTING: "150"}):
+        counts = counts_on_time(flooded)
+    assert "SPARK_PARTITION_ID() % 7" in plan(counts)
+    assert bag(counts) == {(at(300 * step), 7, 1000, 0): 1 for step in range(1, 13)}
+
+
+@pytest.mark.parametrize("count", [2000, 200_000])
+def test_the_phases_of_a_watermark_do_not_grow_with_the_events(spark, count):
+    over_twenty_panes = F.timestamp_seconds(F.col("id") * 6000 / count).alias("ts")
+    events = spark.range(count).select(F.col("id").alias("seq"), over_twenty_panes)
+    watermark = Watermark.over(events, SLIDING_HOUR, MINUTE)
+    assert watermark.count == count and watermark.phases.count <= 13 * (20 + 12)
+
+
 @pytest.mark.parametrize("query", [pages.page_importance, pages.page_click_depth])
 def test_graph_queries_leave_only_the_tables_that_they_read(spark, odd_dir, query):
     before = stored_tables(spark)
