user_sessions: shuffle a user's events once

Symptom: Summarising 2.6 million events (0.04 GB) wrote and read 176 MB of shuffle.
Evidence: The plan had seven shuffles and a sort-merge join. Every user was spread by time cell and item as if they were a crawler; counting distinct items alone shuffled 47 and 32 MB after the join.
Fix: Events are dealt out once by user, and cells, visits and distinct items are all found there. Users whom a small sample shows to be too busy for one task are still spread by cell and item. The rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 466 -> 369 s, shuffle 1.95 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.64 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 503 -> 69 MB; at 6 GB of input CPU 1419 -> 948 s, shuffle 11.91 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 3.85 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 76 MB; with hot keys, at 1 GB of input CPU 380 -> 386 s, shuffle 1.75 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.62 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 76 MB.

@@ -11,8 +11,10 @@ from footfall.functions.predicates import filled, is_purchase, is_save, is_view
 from footfall.functions.time import MINUTE, calendar_date
 from footfall.operators.funnels import Funnel, funnel_counts
 from footfall.operators.itemsets import frequent_sets
+from footfall.operators.joins import Lookup
 from footfall.operators.sessions import session_cell, session_cells
-from footfall.storage import materialize
+from footfall.operators.skew import group_limit, group_sizes, shuffle_tasks
+from footfall.storage import materialize, materialize_measured
 
 SESSION_GAP = 30 * MINUTE
 
@@ -27,21 +29,44 @@ def session_counts() -> list[Column]:
 
 
 def sessions(behavior: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Summarise each visit: its times, events, views, purchases and distinct items."""
+    """Summarise each visit: its times, events, views, purchases and distinct items.
+
+    A user's events are shuffled once, to one task. Only users with too many for that, such as
+    crawlers, are spread over tasks by cell and item, which takes several shuffles.
+    """
     events = behavior.where(filled("user_id", "ts"))
+    sizes, found = materialize_measured(
+        group_sizes(events, ["user_id"]), total=F.sum("size"), largest=F.max("size")
+    )
+    tasks, limit = shuffle_tasks(events, found["total"] or 0), group_limit(events)
+    if (found["largest"] or 0) <= limit:
+        return _sessions_by_user(events, gap, tasks)
+    busy = Lookup.of(sizes.where(F.col("size") > limit).select("group.user_id"))
+    quiet, crowded = (busy.join_to(events, ["user_id"], how) for how in ("left_anti", "left_semi"))
+    return _sessions_by_user(quiet, gap, tasks).unionByName(_sessions_by_cell(crowded, gap, tasks))
+
+
+def _sessions_by_user(events: DataFrame, gap: timedelta, tasks: int) -> DataFrame:
+    dealt, items = events.repartition(tasks, "user_id"), F.collect_set("item_id").alias("items")
+    cells = session_cells(dealt, ["user_id"], gap, *session_counts(), items)
+    return _summed_up(cells, F.size(F.array_distinct(F.flatten(F.collect_list("items")))))
+
+
+def _sessions_by_cell(events: DataFrame, gap: timedelta, tasks: int) -> DataFrame:
     cells = materialize(session_cells(events, ["user_id"], gap, *session_counts()))
     items = events.where(filled("item_id")).select("user_id", session_cell(gap), "item_id")
     numbers = cells.select("user_id", "cell", "session_no")
-    placed = items.distinct().join(numbers, ["user_id", "cell"])
-    return (
-        cells.unionByName(placed, allowMissingColumns=True)
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            *[F.sum(name).alias(name) for name in ("events", "views", "buys")],
-            F.count_distinct("item_id").alias("distinct_items"),
-        )
+    placed = items.distinct().join(numbers, ["user_id", "cell"]).drop("cell")
+    once = placed.repartition(tasks, "user_id", "session_no", "item_id").distinct()
+    return _summed_up(cells.unionByName(once, allowMissingColumns=True), F.count("item_id"))
+
+
+def _summed_up(cells: DataFrame, distinct_items: Column) -> DataFrame:
+    return cells.groupBy("user_id", "session_no").agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        *[F.sum(name).alias(name) for name in ("events", "views", "buys")],
+        distinct_items.cast("bigint").alias("distinct_items"),
     )
 
 

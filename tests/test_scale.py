@@ -2,12 +2,13 @@
 
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.analyses import item_sql
+from footfall.analyses import item_sql, shoppers
 from footfall.analyses.items import SLIDING_HOUR, counts_on_time
 from footfall.analyses.pages import window_listings
 from footfall.functions.time import MINUTE
@@ -187,6 +188,26 @@ def test_the_phases_of_a_watermark_do_not_grow_with_the_events(spark, count):
     assert watermark.count == count and watermark.phases.count <= 13 * (20 + 12)
 
 
+@pytest.mark.parametrize("count, tasks", [(1000, 5), (4000, 20)])
+def test_visits_take_one_shuffle_into_tasks_sized_by_their_rows(spark, plan, count, tasks):
+    events = views_of(spark, count, item="id", second="id").withColumn("user_id", F.col("seq") % 50)
+    with settings(spark, {TASK_ROWS_SETTING: "200", GROUP_LIMIT_SETTING: "1000"}):
+        _, *shuffles = plan(shoppers.sessions(events)).split("Exchange")
+    assert len(shuffles) == 1
+    assert re.match(rf" hashpartitioning\(user_id#\w+, {tasks}\)", shuffles[0])
+
+
+def test_the_events_of_a_crawler_are_never_gathered_in_one_task(spark, monkeypatch):
+    user = F.when(F.col("seq") % 3 == 0, -1).otherwise(F.col("seq") % 30)
+    events = views_of(spark, 3000, item="id % 900", second="id").withColumn("user_id", user)
+    by_user = Mock(wraps=shoppers._sessions_by_user)
+    monkeypatch.setattr(shoppers, "_sessions_by_user", by_user)
+    with settings(spark, {GROUP_LIMIT_SETTING: "500"}):
+        visits = shoppers.sessions(events)
+    assert max(bag(by_user.call_args.args[0].select("user_id")).values()) == 100
+    assert bag(visits.select("events", "distinct_items")) == {(1000, 300): 1, (100, 30): 20}
+
+
 @pytest.mark.parametrize("query", [pages.page_importance, pages.page_click_depth])
 def test_graph_queries_leave_only_the_tables_that_they_read(spark, odd_dir, query):
     before = stored_tables(spark)
